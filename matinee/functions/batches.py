@@ -1,11 +1,22 @@
 """Conversions between the Arrow batch that a task receives and NumPy arrays."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+_TILE_NUMBERS = 2**18
+
+
+def tiles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a matrix with ``width`` numbers for each of their rows stays small."""
+    height = max(1, _TILE_NUMBERS // width)
+    for batch in batches:
+        yield from (batch.slice(start, height) for start in range(0, len(batch), height))
+
 
 def to_matrix(vectors: ArrowColumn, size: int) -> np.ndarray:
     """A column of lists of ``size`` numbers as a double-precision matrix."""

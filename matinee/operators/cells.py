@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.functions.batches import to_lists, to_matrix
+from matinee.functions.batches import tiles, to_lists, to_matrix
 from matinee.functions.matching import ROUNDING_SLACK
 from matinee.functions.vectors import constant, length, mean_vector
 from matinee.limits import BLOCK_NUMBERS
@@ -22,7 +22,6 @@ from matinee.sources.scratch import materialize
 
 MAX_CELLS = 16_384
 _SAMPLE_PER_CELL = 64
-_TILE_NUMBERS = 2**20
 
 
 class Outline(NamedTuple):
@@ -54,19 +53,13 @@ def extended(schema: StructType, columns: str) -> StructType:
     return StructType([*schema, *StructType.fromDDL(columns)])
 
 
-def _tiles(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
-    height = max(1, _TILE_NUMBERS // cells)
-    for batch in batches:
-        yield from (batch.slice(start, height) for start in range(0, len(batch), height))
-
-
 def _with_cell(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         offsets = (known**2).sum(axis=1) / 2
-        for tile in _tiles(batches, len(known)):
+        for tile in tiles(batches, len(known)):
             points = to_matrix(tile["features"], known.shape[1])
             cell = (points @ known.T - offsets).argmax(axis=1).astype(np.int32)
             radius = np.linalg.norm(points - known[cell], axis=1)
@@ -143,7 +136,7 @@ class CellIndex:
 
         def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells, *outline = shared.value
-            for tile in _tiles(batches, len(cells)):
+            for tile in tiles(batches, len(cells)):
                 stops, counts = route(Outline(*outline), tile, to_matrix(tile["features"], size))
                 yield tile.append_column("route", to_lists(cells[stops], counts))
 

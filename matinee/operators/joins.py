@@ -5,11 +5,12 @@ Otherwise both sides are shuffled, and the rows of hot keys are salted over many
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.session import shuffle_partitions
@@ -38,6 +39,15 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
 
 
+def salt_of(rows: DataFrame, salts: int) -> Column:
+    """One of ``salts`` numbers per row. A retried task must agree with the first, so it hashes the row.
+
+    Computed fractions can differ in their last bit between attempts and are left out.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "map<" not in kind]
+    return F.pmod(F.hash(*exact), salts)
+
+
 class Salting:
     """How to split the hot values of ``key`` in ``facts``; they are looked for on first use.
 
@@ -59,17 +69,21 @@ class Salting:
         hot = [value for value, share in shares.items() if share * partitions > 0.5]
         return hot, math.ceil(8 * partitions * max(shares.values(), default=0))
 
+    @property
+    def has_hot_keys(self) -> bool:
+        return bool(self._hot[0])
+
     @property
     def join_columns(self) -> list[str]:
-        return [self._key, _SALT] if self._hot[0] else [self._key]
+        return [self._key, _SALT] if self.has_hot_keys else [self._key]
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of the salts, as a function of the row so that retries agree."""
+        """Give each row of a hot key one of the salts."""
         hot, salts = self._hot
         if not hot:
             return facts
         crowded = F.col(self._key).isNull() | F.col(self._key).isin(hot)
-        return facts.withColumn(_SALT, F.when(crowded, F.pmod(F.hash(*facts.columns), salts)).otherwise(0))
+        return facts.withColumn(_SALT, F.when(crowded, salt_of(facts, salts)).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once per salt."""
@@ -102,18 +116,28 @@ def lookup(
     return salting.scatter(facts).join(salting.replicate(dimension), salting.join_columns, how).drop(_SALT)
 
 
-@contextmanager
-def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that inner-joins ``facts`` to one table after another, as an iteration needs.
+class ArrangedFacts(NamedTuple):
+    """Rows that are already salted, partitioned and sorted for joins on one key."""
 
-    ``facts`` is salted, shuffled and sorted once and kept for the length of the block, so that each join
-    moves only the other side. Results must be computed before the block ends.
-    """
+    rows: DataFrame
+    salting: Salting
+
+    def join(self, dimension: DataFrame) -> DataFrame:
+        """An inner join that moves only ``dimension``."""
+        replicated = self.salting.replicate(dimension).hint("merge")
+        return self.rows.join(replicated, self.salting.join_columns).drop(_SALT)
+
+
+@contextmanager
+def repeated_lookup(facts: DataFrame, key: str) -> Iterator[ArrangedFacts]:
+    """Shuffle ``facts`` once for the many joins of an iteration, and keep them until the block ends."""
     salting = Salting(facts, key)
     columns = salting.join_columns
-    arranged = salting.scatter(facts).repartition(shuffle_partitions(facts.sparkSession), *columns)
-    arranged = arranged.sortWithinPartitions(*columns).persist()
+    rows = salting.scatter(facts).repartition(shuffle_partitions(facts.sparkSession), *columns)
+    rows = rows.sortWithinPartitions(*columns).persist()
     try:
-        yield lambda dimension: arranged.join(salting.replicate(dimension).hint("merge"), columns).drop(_SALT)
+        # Spark relies on the layout of a cached table only once the table has been computed.
+        rows.count()
+        yield ArrangedFacts(rows, salting)
     finally:
-        arranged.unpersist()
+        rows.unpersist()

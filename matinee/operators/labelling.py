@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee import defaults
-from matinee.functions.vectors import dot, mean_vector, squared_distance
+from matinee.functions.vectors import dot, is_sound, mean_vector, squared_distance
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import number_rows
 from matinee.operators.search import top_matches
@@ -45,12 +45,12 @@ def _with_nearest(points: DataFrame, centres: DataFrame, key: str, size: int, de
 def nearest_labels(points: DataFrame, centres: DataFrame, key: str, size: int) -> DataFrame:
     """Replace each point's ``features`` by the ``nearest`` centre's label and its ``squared_distance``.
 
-    ``centres`` is any table of ``label`` and ``features``. Ties go to the smaller label; without any centre
+    ``centres`` is any table of ``label`` and ``features``. Ties go to the smaller label; without a sound centre
     both columns are null.
     """
     own = points.drop("features").columns
     bare = centres.select("label", F.col("features").cast("array<double>"), F.lit(0.0).alias("scatter"))
-    numbered, count = number_rows(bare, ["label", "features"], "centre_id")
+    numbered, count = number_rows(bare.where(is_sound("features", size)), ["label", "features"], "centre_id")
     if count:
         found = _with_nearest(points, numbered, key, size, defaults.TIE_DECIMALS)
     else:

@@ -1,59 +1,96 @@
 """Regularised least squares over the rating matrix, as joins and sums in double precision.
 
-Every step reduces an id's ratings to a fixed number of sums. These combine before the shuffle, so a user or
-movie with any number of ratings costs no task more than its share.
+Every step reduces an id's ratings to a fixed number of sums. Sums can be taken in parts and added up, so a
+user or movie with any number of ratings costs no task more than its share.
 """
 
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.batches import to_lists, to_matrix
+from matinee.functions.batches import tiles, to_lists, to_matrix
 from matinee.operators.factors import FactorModel, both_sides
-from matinee.operators.joins import lookup, repeated_lookup
+from matinee.operators.joins import Salting, lookup, repeated_lookup
 from matinee.sources.scratch import materialize
 
-_BIAS_PASSES_PER_QUERY = 5
+Batches = Iterator[pa.RecordBatch]
+# Ids in ascending order, and a row of numbers for each.
+Keyed = Iterator[tuple[np.ndarray, np.ndarray]]
 
+_BIAS_PASSES_PER_QUERY = 3
 
-def solve_vectors(rated: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
+
+def _added_up(parts: Keyed) -> Keyed:
+    """Add up the rows of each id. The last id of a part is held back, as the next part may continue it."""
+    held = None
+    for ids, rows in parts:
+        starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+        ids, sums = ids[starts], np.add.reduceat(rows, starts)
+        if held and held[0][0] == ids[0]:
+            sums[0] += held[1][0]
+        elif held:
+            ids, sums = np.concatenate([held[0], ids]), np.concatenate([held[1], sums])
+        held = ids[-1:], sums[-1:]
+        yield ids[:-1], sums[:-1]
+    if held:
+        yield held
+
+
+def solve_vectors(rated: DataFrame, key: str, rank: int, reg: float, salting: Salting) -> DataFrame:
     """Per ``key``: ``n_ratings``, and the ``features`` x that best explain its rows' ``rating``.
 
     Each row carries the other side's vector as ``features``. The vector x minimises the sum of
     (rating - x . features)^2 plus ``reg`` * n_ratings * |x|^2 (Zhou et al., 2008).
+
+    A row's products are several times its size, so rows are shuffled first and multiplied after. Only if
+    ``salting`` splits a hot key over several tasks does it take a second shuffle, of the sums.
     """
     if reg <= 0:
         raise ValueError(f"reg must be positive for the solution to be unique, got {reg}")
-    elements = [f"double(get(features, {index}))" for index in range(rank)]
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(elements, 2))
-    targets = ", ".join(f"sum({a} * rating)" for a in elements)
-    equations = rated.groupBy(key).agg(
-        F.count("*").alias("n_ratings"),
-        F.expr(f"array({products})").alias("products"),
-        F.expr(f"array({targets})").alias("targets"),
-    )
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, columns = np.triu_indices(rank)
-        for batch in batches:
-            gram = np.empty((len(batch), rank, rank))
-            gram[:, rows, columns] = gram[:, columns, rows] = to_matrix(batch["products"], len(rows))
-            gram += reg * np.asarray(batch["n_ratings"])[:, None, None] * np.eye(rank)
-            solutions = np.linalg.solve(gram, to_matrix(batch["targets"], rank)[:, :, None])
-            features = to_lists(solutions, np.full(len(batch), rank))
-            yield batch.select([key, "n_ratings"]).append_column("features", features)
-
-    return equations.mapInArrow(solve, f"{key} bigint, n_ratings bigint, features array<double>")
+    upper = np.triu_indices(rank)
+    width = 1 + rank + len(upper[0])
+
+    def sum_products(batches: Batches) -> Keyed:
+        def products(tile: pa.RecordBatch) -> np.ndarray:
+            x, rating = to_matrix(tile["features"], rank).T.copy(), np.asarray(tile["rating"])
+            return np.vstack([np.ones(len(tile)), x * rating, x[upper[0]] * x[upper[1]]]).T
+
+        return _added_up((np.asarray(tile[key]), products(tile)) for tile in tiles(batches, width))
+
+    def hand_on(totals: Keyed) -> Batches:
+        for ids, sums in totals:
+            yield pa.record_batch({key: ids, "sums": to_lists(sums, np.full(len(ids), width))})
+
+    def sum_parts(batches: Batches) -> Keyed:
+        return _added_up((np.asarray(tile[key]), to_matrix(tile["sums"], width)) for tile in tiles(batches, width))
+
+    def solve(totals: Keyed) -> Batches:
+        for ids, sums in totals:
+            counts, targets, products = np.split(sums, [1, 1 + rank], axis=1)
+            gram = np.empty((len(ids), rank, rank))
+            gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = products
+            vectors = np.linalg.solve(gram + reg * counts[:, :, None] * np.eye(rank), targets[:, :, None])
+            features = to_lists(vectors, np.full(len(ids), rank))
+            yield pa.record_batch({key: ids, "n_ratings": counts[:, 0].astype(np.int64), "features": features})
+
+    schema = f"{key} bigint, n_ratings bigint, features array<double>"
+    rows = salting.scatter(rated).repartition(*salting.join_columns)
+    rows = rows.select(F.col(key).cast("bigint"), "rating", "features").sortWithinPartitions(key)
+    if not salting.has_hot_keys:
+        return rows.mapInArrow(lambda batches: solve(sum_products(batches)), schema)
+    parts = rows.mapInArrow(lambda batches: hand_on(sum_products(batches)), f"{key} bigint, sums array<double>")
+    parts = parts.repartition(key).sortWithinPartitions(key)
+    return parts.mapInArrow(lambda batches: solve(sum_parts(batches)), schema)
 
 
 def fold_in_users(ratings: DataFrame, movie_vectors: DataFrame, rank: int, reg: float) -> DataFrame:
     """Solve each user's vector from their ratings of the movies that have one."""
-    triples = ratings.select("user_id", "movie_id", "rating")
-    return solve_vectors(lookup(triples, movie_vectors, "movie_id"), "user_id", rank, reg)
+    triples = materialize(ratings.select("user_id", "movie_id", "rating"))
+    rated = lookup(triples, movie_vectors, "movie_id")
+    return solve_vectors(rated, "user_id", rank, reg, Salting(triples, "user_id"))
 
 
 def alternate(ratings: DataFrame, start: DataFrame, rank: int, reg: float, iterations: int) -> FactorModel:
@@ -68,8 +105,8 @@ def alternate(ratings: DataFrame, start: DataFrame, rank: int, reg: float, itera
     movies = movies.withColumn("features", F.coalesce("features", F.array_repeat(F.lit(0.0), rank)))
     with repeated_lookup(triples, "movie_id") as by_movie, repeated_lookup(triples, "user_id") as by_user:
         for _ in range(iterations):
-            users = materialize(solve_vectors(by_movie(movies), "user_id", rank, reg))
-            movies = materialize(solve_vectors(by_user(users), "movie_id", rank, reg))
+            users = materialize(solve_vectors(by_movie.join(movies), "user_id", rank, reg, by_user.salting))
+            movies = materialize(solve_vectors(by_user.join(users), "movie_id", rank, reg, by_movie.salting))
     return FactorModel(users, movies, rank)
 
 
@@ -90,9 +127,9 @@ def fit_biases(ratings: DataFrame, iterations: int, damping: float) -> DataFrame
     with repeated_lookup(centred, "movie_id") as by_movie, repeated_lookup(centred, "user_id") as by_user:
         movies = biases(centred.withColumn("bias", F.lit(0.0)), "movie_id")
         for done in range(2, iterations + 1):
-            movies = biases(by_user(biases(by_movie(movies), "user_id")), "movie_id")
+            movies = biases(by_user.join(biases(by_movie.join(movies), "user_id")), "movie_id")
             if done % _BIAS_PASSES_PER_QUERY == 0 or done == iterations:
                 movies = materialize(movies)
-        users = materialize(biases(by_movie(movies), "user_id"))
+        users = materialize(biases(by_movie.join(movies), "user_id"))
     fitted = both_sides(users, movies)
     return fitted.select("side", "id", "n_ratings", (F.col("bias") + mean).alias("expected_rating"))

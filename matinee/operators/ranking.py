@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import constant
+from matinee.operators.joins import salt_of
 from matinee.session import shuffle_partitions
 from matinee.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: in
 
     spark = rows.sparkSession
     if count >= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first(rows, *group, F.pmod(F.hash(*rows.columns), shuffle_partitions(spark)))
+        rows = first(rows, *group, salt_of(rows, shuffle_partitions(spark)))
     return first(rows, *group)
 
 

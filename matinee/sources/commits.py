@@ -5,7 +5,6 @@ follow the latest record, so a write that stops half way is never seen and nothi
 """
 
 import json
-from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
 
@@ -25,8 +24,8 @@ class CommitLog:
 
     def version(self) -> int:
         """The number of the last record published; 0 if there is none."""
-        newest = files.last_match(self._spark, f"{self._records}/*.json")
-        return int(PurePosixPath(newest).stem) if newest else 0
+        newest = files.last_file_name(self._spark, self._records, ".json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def latest(self) -> Record | None:
         """The last record published, with its number as ``version``; None if there is none."""

@@ -1,5 +1,6 @@
 """Small-file operations on any file system that the cluster can reach."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -11,11 +12,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, by name, that matches a glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def last_file_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The last name, in alphabetical order, of the files in ``folder`` that end in ``suffix``."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    system, pattern = _locate(spark, f"{literal}/*{suffix}")
+    matches = system.globStatus(pattern)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

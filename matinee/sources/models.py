@@ -103,6 +103,8 @@ class ModelRegistry:
 
     def promote(self, name: str) -> None:
         """Put a saved model in service. Promoting an earlier one rolls back."""
+        if not CommitLog(self._spark, self.store(name).path).version():
+            raise FileNotFoundError(f"no model named {name} has been saved in {self._path}")
         self._log.publish({"model": name}, self._log.version())
 
     def in_service(self) -> SavedModel | None:
