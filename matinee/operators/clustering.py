@@ -92,7 +92,8 @@ def fit_centres(points: DataFrame, settings: KMeansSettings) -> Centres:
     if len(centres) < settings.k:
         for _ in range(points.select("features").distinct().limit(settings.k).count() - len(centres)):
             farthest = assign(points, centres).orderBy(F.desc("squared_distance"), "features").first()
-            centres = refine_centres(points, [*centres, farthest.features], settings.iterations, settings.tolerance).centres
+            centres.append(farthest.features)
+            centres = refine_centres(points, centres, settings.iterations, settings.tolerance).centres
     return centres
 
 

@@ -161,4 +161,4 @@ def enrichment_stages(movies: DataFrame, links: DataFrame, responses: DataFrame,
         .otherwise("not_stored")
     )
     rows = catalogue(movies).join(progress, "movie_id", "left").join(stored, "movie_id", "left")
-    return rows.select("movie_id", stage.alias("stage"), F.zeroifnull("n_fetches").alias("n_fetches"), "last_success_at")
+    return rows.select("movie_id", stage.alias("stage"), "n_fetches", "last_success_at").fillna({"n_fetches": 0})

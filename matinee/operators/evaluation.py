@@ -67,7 +67,7 @@ class Duel(NamedTuple):
 
 
 def head_to_head(ratings: DataFrame, new: FactorModel, current: FactorModel, train_mean: float | None) -> Duel:
-    """Judge two models on the same ratings."""
+    """Measure two models on the same ratings."""
     both = current.predict(materialize(new.predict(ratings)).withColumnRenamed("prediction", "new"))
     predictions = (F.col("new"), F.col("prediction"), F.lit(train_mean).cast("double"))
     errors = (root_mean_square(prediction_error(prediction)) for prediction in predictions)

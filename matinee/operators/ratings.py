@@ -73,19 +73,25 @@ def with_bucket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", rating_bucket(F.col("user_id"), F.col("movie_id")))
 
 
-def movie_totals(users: DataFrame) -> DataFrame:
-    """Per movie named in any list: ``n_entries``, and ``n_ratings`` and ``mean_rating`` of those rated."""
-    named = entries(users).where(F.col("movie_id").isNotNull())
-    return named.groupBy("movie_id").agg(
+def entry_counts(users: DataFrame) -> DataFrame:
+    """``n_entries`` per movie named in any list. Only the movie ids are read."""
+    named = users.select(F.explode("movies.movieid").alias("movie_id")).dropna()
+    return named.groupBy("movie_id").agg(F.count("*").alias("n_entries"))
+
+
+def popular(users: DataFrame, threshold: int = defaults.POPULARITY_THRESHOLD) -> DataFrame:
+    """The `entry_counts` of the movies named by strictly more than ``threshold`` entries."""
+    return entry_counts(users).where(F.col("n_entries") > threshold)
+
+
+def mean_ratings(users: DataFrame, threshold: int = 0) -> DataFrame:
+    """``n_ratings`` and ``mean_rating`` of each rated movie named by more than ``threshold`` entries."""
+    totals = entries(users).groupBy("movie_id").agg(
         F.count("*").alias("n_entries"),
         F.count("rating").alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
     )
-
-
-def popular(users: DataFrame, threshold: int = defaults.POPULARITY_THRESHOLD) -> DataFrame:
-    """The `movie_totals` of the movies named by strictly more than ``threshold`` entries."""
-    return movie_totals(users).where(F.col("n_entries") > threshold)
+    return totals.where(F.col("n_entries") > threshold).drop("n_entries").dropna()
 
 
 def movie_summaries(users: DataFrame) -> DataFrame:

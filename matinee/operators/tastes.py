@@ -42,7 +42,7 @@ def genre_ratings_by_segment(users: DataFrame, movies: DataFrame) -> DataFrame:
 
 def genre_charts(totals: DataFrame, movies: DataFrame, length: int) -> DataFrame:
     """Per genre, the ``length`` movies of ``totals`` with the highest ``mean_rating``."""
-    rated = totals.dropna(subset="mean_rating").join(catalogue(movies), "movie_id")
+    rated = totals.join(catalogue(movies), "movie_id")
     rated = rated.withColumn("genre", F.explode(distinct_genres("genres")))
     best = top_per_group(rated, ["genre"], [F.desc("mean_rating"), "movie_id"], length)
     return best.select("genre", "rank", "movie_id", "title", "n_ratings", "mean_rating")
@@ -56,7 +56,7 @@ def _correlation(left: str, right: str) -> Column:
 def against_votes(totals: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per genre, the movies' own mean ratings beside their outside vote averages, and the correlation."""
     voted = flatten(enriched).where((F.col("vote_count") > 0) & is_finite(F.col("vote_average")))
-    both = totals.dropna(subset="mean_rating").join(voted, "movie_id")
+    both = totals.join(voted, "movie_id")
     both = both.withColumn("genre", F.explode(distinct_genres("genres")))
     return both.groupBy("genre").agg(
         F.count("*").alias("n_movies"),

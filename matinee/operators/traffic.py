@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.dates import MICROS_PER_SECOND, micros_between, utc_month, whole_units
 from matinee.operators.catalog import by_genre
-from matinee.operators.ratings import distinct_events, entry_count, event_columns, movie_totals
+from matinee.operators.ratings import distinct_events, entry_count, entry_counts, event_columns
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -30,7 +30,7 @@ def activity(users: DataFrame, events: DataFrame) -> DataFrame:
     timed = distinct_events(events.dropna(subset="rated_at"), "rated_at", "received_at")
     delay = whole_units(micros_between("rated_at", "received_at"), MICROS_PER_SECOND)
     per_user = users.select(F.lit("entries_per_user").alias("measure"), entry_count("movies").alias("value"))
-    per_movie = movie_totals(users).select(F.lit("entries_per_movie"), "n_entries")
+    per_movie = entry_counts(users).select(F.lit("entries_per_movie"), "n_entries")
     return per_user.union(per_movie).union(timed.select(F.lit("delay_seconds"), delay))
 
 

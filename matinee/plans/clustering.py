@@ -30,12 +30,14 @@ _CONCURRENT_FITS = 4
 
 
 def _movie_points(spark: SparkSession, source: Source, features: Features, size: int) -> DataFrame:
-    vectors = read_as_stored(spark, source, "movie_vectors").withColumnRenamed("movieid", "movie_id")
+    read = read_collection if features == "features" else read_as_stored
+    vectors = read(spark, source, "movie_vectors").withColumnRenamed("movieid", "movie_id")
     return clustering.sound_points(vectors, features, size).select("movie_id", "features")
 
 
 def _points_by_first_genre(spark: SparkSession, source: Source, size: int) -> DataFrame:
-    labels = catalogue(read_collection(spark, source, "movies")).select("movie_id", first_genre("genres").alias("label"))
+    movies = catalogue(read_collection(spark, source, "movies"))
+    labels = movies.select("movie_id", first_genre("genres").alias("label"))
     return _movie_points(spark, source, "features", size).join(labels, "movie_id", "left")
 
 
@@ -186,7 +188,8 @@ def cluster_users_by_taste(
     gender, age and occupation to ``segments``.
     """
     users = read_collection(spark, source, "users").select(F.col("_id").alias("user_id"), *DEMOGRAPHICS)
-    points = clustering.sound_points(users.join(read_model(spark, source, model_name, rank).users, "user_id"), "features", rank)
+    tastes = read_model(spark, source, model_name, rank).users
+    points = clustering.sound_points(users.join(tastes, "user_id"), "features", rank)
     centres = clustering.fit_centres(points, KMeansSettings(k, seed))
     segmented = clustering.assign(points, centres).drop("features")
     folder = output_folder(spark, output_dir, "cluster_users_by_taste")

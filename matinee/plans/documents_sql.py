@@ -17,7 +17,7 @@ _SCANNED = f"""
         SELECT *, CASE WHEN json_valid(doc) THEN doc::JSON END AS body,
                coalesce(json_extract(body, '$.movies[*]'), []) AS items
         FROM user_docs),
-    judged AS (
+    classified AS (
         SELECT *, CASE WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                        WHEN NOT ({_is_integer("body -> '_id'", "BIGINT")}
                                  AND {_is_integer("body -> 'age'", "INT")}
@@ -38,7 +38,7 @@ _SCANNED = f"""
                CASE WHEN status = 'ok' THEN len(items) END AS n_entries,
                CASE WHEN status = 'ok' THEN coalesce(list_sum((good ->> '$.movies[*].rating')::INT[]), 0)
                END::BIGINT AS rating_sum
-        FROM judged)
+        FROM classified)
 """
 
 SCAN_COLLECTION = f"{_SCANNED} SELECT * EXCLUDE (exported_at) FROM scanned"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee import defaults
 from matinee.operators import descriptions
 from matinee.operators.catalog import linked_movies
-from matinee.operators.ratings import movie_totals
+from matinee.operators.ratings import entry_counts
 from matinee.sources.collections import Source, read_collection, read_links
 from matinee.sources.scratch import materialize, output_folder
 from matinee.sources.tables import StoredTable, working_copy
@@ -58,7 +58,8 @@ def resolve_descriptions(
     Answers are written to ``fetched_payloads`` before use, so a rerun asks only for the ids that failed. The
     service sees at most ``tasks`` times ``calls_per_task`` requests at a time.
     """
-    wanted = materialize(descriptions.linked_numbers(read_collection(spark, source, "movies"), read_links(spark, source)))
+    movies = read_collection(spark, source, "movies")
+    wanted = materialize(descriptions.linked_numbers(movies, read_links(spark, source)))
     logged = read_collection(spark, source, "movie_payloads").dropna(subset="payload")
     stored = descriptions.latest_successes(logged).select("tmdb_id", F.col("payload").alias("stored"))
     folder = output_folder(spark, output_dir, "resolve_descriptions")
@@ -67,7 +68,8 @@ def resolve_descriptions(
     def resolved() -> DataFrame:
         rows = wanted.join(stored, "tmdb_id", "left").join(table.read(), "tmdb_id", "left")
         origin = F.when(F.isnotnull("stored"), "stored").when(F.isnotnull("payload"), "fetched").otherwise("failed")
-        return rows.select("tmdb_id", "n_movies", origin.alias("source"), F.coalesce("stored", "payload").alias("payload"))
+        payload = F.coalesce("stored", "payload")
+        return rows.select("tmdb_id", "n_movies", origin.alias("source"), payload.alias("payload"))
 
     lacking = resolved().where(F.isnull("payload")).select("tmdb_id")
     lacking = lacking.repartition(tasks or spark.sparkContext.defaultParallelism, "tmdb_id")
@@ -99,5 +101,5 @@ def enrichment_coverage(spark: SparkSession, source: Source) -> DataFrame:
         read_collection(spark, source, "movie_payloads"),
         read_collection(spark, source, "movies_full"),
     )
-    demand = movie_totals(read_collection(spark, source, "users")).select("movie_id", "n_entries")
+    demand = entry_counts(read_collection(spark, source, "users"))
     return stages.join(demand, "movie_id", "left").fillna({"n_entries": 0})

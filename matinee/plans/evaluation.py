@@ -85,13 +85,14 @@ def ranking_metrics(
     threshold: int = defaults.POPULARITY_THRESHOLD,
     length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Judge each user's list against the movies that they went on to rate 4 or more.
+    """Score each user's list against the movies that they went on to rate 4 or more.
 
     Returns precision, recall and NDCG per user, and logs the mean of each.
     """
     users = read_collection(spark, source, "users")
     model = read_model(spark, source, model_name, rank).for_users(user_ids(users))
-    liked = event_columns(read_collection(spark, source, "rating_events")).where(F.col("rating") >= defaults.LIKED_RATING)
+    events = event_columns(read_collection(spark, source, "rating_events"))
+    liked = events.where(F.col("rating") >= defaults.LIKED_RATING)
     relevant = materialize(liked.select("user_id", "movie_id").dropna().distinct())
     lists = top_movies(model.for_users(relevant).for_movies(popular(users, threshold)), length)
     quality = evaluation.ranking_quality(lists, relevant, length).join(model.users, "user_id", "left_semi")
@@ -129,7 +130,8 @@ def compare_model_lists(
     users = read_collection(spark, source, "users")
     offered = materialize(popular(users, threshold))
     models = (read_model(spark, source, *model).for_users(user_ids(users)) for model in (current, trial))
-    return evaluation.list_overlap(user_ids(users), *(top_movies(model.for_movies(offered), length) for model in models))
+    lists = (top_movies(model.for_movies(offered), length) for model in models)
+    return evaluation.list_overlap(user_ids(users), *lists)
 
 
 def cold_start_report(

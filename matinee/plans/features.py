@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee import defaults
 from matinee.operators import features, texts
 from matinee.operators.descriptions import unquoted
-from matinee.operators.ratings import movie_totals
+from matinee.operators.ratings import mean_ratings
 from matinee.session import small_table
 from matinee.sources.collections import Source, read_collection
 from matinee.sources.scratch import materialize, output_folder
@@ -55,7 +55,7 @@ def assemble_movie_features(
     The vectors are written to ``movie_vectors``, which the clustering jobs read, and each feature's mean and
     deviation to ``feature_scales``. To put later movies on the same scale, pass that folder as ``scales_dir``.
     """
-    totals = movie_totals(read_collection(spark, source, "users"))
+    totals = mean_ratings(read_collection(spark, source, "users"))
     raw = materialize(features.raw_movie_features(read_collection(spark, source, "movies_full"), totals))
     if scales_dir is None:
         scales = features.fit_scales(raw, features.MOVIE_FEATURES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee import defaults
 from matinee.operators import tastes, traffic
-from matinee.operators.ratings import event_columns, popular
+from matinee.operators.ratings import event_columns, mean_ratings
 from matinee.sources.collections import Source, read_collection
 
 
@@ -18,7 +18,7 @@ def top_rated_per_genre(
     length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
     """Chart the popular movies with the highest mean rating in each genre."""
-    totals = popular(read_collection(spark, source, "users"), threshold)
+    totals = mean_ratings(read_collection(spark, source, "users"), threshold)
     return tastes.genre_charts(totals, read_collection(spark, source, "movies"), length)
 
 
@@ -37,7 +37,7 @@ def ratings_vs_external_votes(
     spark: SparkSession, source: Source, *, threshold: int = defaults.POPULARITY_THRESHOLD
 ) -> DataFrame:
     """Compare, per genre, the popular movies' mean ratings with the description service's vote averages."""
-    totals = popular(read_collection(spark, source, "users"), threshold)
+    totals = mean_ratings(read_collection(spark, source, "users"), threshold)
     return tastes.against_votes(totals, read_collection(spark, source, "movies_full"))
 
 

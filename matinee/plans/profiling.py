@@ -1,7 +1,6 @@
 """Jobs that describe and check the collections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matinee.operators import audit, profiling
 from matinee.operators.catalog import genre_rows
@@ -119,9 +118,11 @@ def audit_collections(spark: SparkSession, source: Source, *, output_dir: str |
 
     The failing units are written with their check's name to ``audit_quarantine``.
     """
-    tables = read_collection(spark, source, "users"), read_collection(spark, source, "movies"), read_links(spark, source)
+    users, movies = read_collection(spark, source, "users"), read_collection(spark, source, "movies")
+    links = read_links(spark, source)
     folder = output_folder(spark, output_dir, "audit_collections")
-    return audit.fault_summary(deliver(audit.faults(*tables), f"{folder}/audit_quarantine"), *tables)
+    found = deliver(audit.faults(users, movies, links), f"{folder}/audit_quarantine")
+    return audit.fault_summary(found, users, movies, links)
 
 
 def sql_over_tables(

@@ -43,8 +43,8 @@ def popular_movies(
     spark: SparkSession, source: Source, *, threshold: int = defaults.POPULARITY_THRESHOLD
 ) -> DataFrame:
     """Rank the movies with more than ``threshold`` entries, the only ones that are recommended."""
-    counts = ratings.popular(read_collection(spark, source, "users"), threshold).selectExpr("movie_id", "n_entries AS n")
-    ranked, _ = number_rows(counts, [F.desc("n"), "movie_id"], "rank")
+    counts = ratings.popular(read_collection(spark, source, "users"), threshold)
+    ranked, _ = number_rows(counts.withColumnRenamed("n_entries", "n"), [F.desc("n"), "movie_id"], "rank")
     return with_titles(ranked.withColumn("rank", F.col("rank").cast("int")), read_collection(spark, source, "movies"))
 
 

@@ -4,10 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matinee.sources.schemas import SCHEMAS
 from matinee.sources.tables import StoredTable
 
+# These formats refuse to read a stored number as text, where the others convert it.
+_TYPED_FORMATS = ("parquet", "orc", "avro")
+
 
 @dataclass(frozen=True)
 class Collections:
@@ -61,5 +65,7 @@ def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def read_links(spark: SparkSession, source: Source) -> DataFrame:
-    """Read the link table as stored, since its external ids come as text or as integers."""
-    return read_as_stored(spark, source, "movies_id")
+    """Read the link table against its declared schema, even if its external ids are stored as integers."""
+    if collections_at(source).format in _TYPED_FORMATS:
+        return read_as_stored(spark, source, "movies_id").to(StructType.fromDDL(SCHEMAS["movies_id"]))
+    return read_collection(spark, source, "movies_id")

@@ -7,11 +7,11 @@ from matinee import defaults
 from matinee.functions.dates import utc_day
 from matinee.operators.catalog import with_titles
 from matinee.operators.ranking import top_per_group
-from matinee.operators.ratings import movie_totals
+from matinee.operators.ratings import entry_counts
 from matinee.sources.collections import Source, read_collection
 from matinee.sources.scratch import output_folder
 from matinee.sources.tables import StoredTable, working_copy
-from matinee.streaming.runner import CATCH_UP, Pace, each_event_once, event_stream, run_batches
+from matinee.streaming.runner import CATCH_UP, Pace, each_once, event_stream, run_batches
 
 
 def stream_popular_movies(
@@ -35,7 +35,7 @@ def stream_popular_movies(
         passed = rows.where(F.col("n_stored") + F.col("n_streamed") > threshold)
         return passed.withColumn("popular_since", F.get("earliest", lacking - 1)).drop("earliest")
 
-    opening = movie_totals(read_collection(spark, source, "users")).selectExpr(
+    opening = entry_counts(read_collection(spark, source, "users")).selectExpr(
         "movie_id", "n_entries AS n_stored", "0L AS n_streamed", "CAST(array() AS array<timestamp>) AS earliest"
     )
     tallies = working_copy(opening, f"{folder}/movie_tallies", ["movie_id"])
@@ -54,8 +54,8 @@ def stream_popular_movies(
         tallies.write(summed.withColumn("earliest", F.slice("earliest", 1, lacking)), batch)
         popular.write(popular_among(tallies.read()).join(counts, "movie_id", "left_semi"), batch)
 
-    arrivals = each_event_once(event_stream(spark, source, pace).dropna(subset="movie_id"))
-    run_batches(arrivals.select("event_id", "movie_id", "received_at"), apply, f"{folder}/_progress/popular_movies", pace)
+    arrivals = event_stream(spark, source, pace).select("event_id", "movie_id", "received_at").dropna()
+    run_batches(each_once(arrivals), apply, f"{folder}/_progress/popular_movies", pace)
     return popular.read()
 
 
@@ -84,7 +84,7 @@ def stream_trending_movies(
         best = top_per_group(counted.union(standing), ["window_start"], [F.desc("n_ratings"), "movie_id"], length)
         charts.write(with_titles(best, movies), batch)
 
-    events = each_event_once(event_stream(spark, source, pace).dropna(subset=["movie_id", "rating", "rated_at"]))
+    events = each_once(event_stream(spark, source, pace).dropna(subset=["movie_id", "rating", "rated_at"]))
     windows = events.groupBy(F.window("rated_at", f"{window_days} days", "1 day"), "movie_id")
     counts = windows.agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
     changes = counts.withColumn("window_start", utc_day("window.start")).drop("window")

@@ -13,7 +13,7 @@ from matinee.sources.collections import Source
 from matinee.sources.models import read_model
 from matinee.sources.scratch import output_folder
 from matinee.sources.tables import StoredTable
-from matinee.streaming.runner import CATCH_UP, Pace, each_event_once, event_stream, run_batches, run_streams
+from matinee.streaming.runner import CATCH_UP, Pace, each_once, event_stream, run_batches, run_streams
 
 # Events whose ids agree above these bits are written together: few files a day, and no task over 2^20 rows.
 _FILE_ID_BITS = 20
@@ -33,9 +33,12 @@ def stream_ingest_ratings(
     events = event_stream(spark, source, pace).withColumns({"received_day": utc_day("received_at"), "outcome": outcome})
 
     id_range = F.shiftright("event_id", _FILE_ID_BITS)
-    landed = each_event_once(events.where(is_complete_event())).repartition("received_day", id_range)
-    rejected = each_event_once(events.where(~is_complete_event()))
-    tables = {"landed_ratings": landed.writeStream.partitionBy("received_day"), "rejected_ratings": rejected.writeStream}
+    landed = each_once(events.where(is_complete_event())).repartition("received_day", id_range)
+    rejected = each_once(events.where(~is_complete_event()))
+    tables = {
+        "landed_ratings": landed.writeStream.partitionBy("received_day"),
+        "rejected_ratings": rejected.writeStream,
+    }
     writers = {
         f"{folder}/_progress/{name}": writer.format("parquet").option("path", f"{folder}/{name}")
         for name, writer in tables.items()
@@ -56,7 +59,7 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Keep one rating per user and movie in ``latest_ratings``: the last one made, not the last to arrive."""
     folder = output_folder(spark, output_dir, "stream_latest_ratings")
-    changes = _latest_per_pair(each_event_once(event_stream(spark, source, pace).where(is_complete_event())))
+    changes = _latest_per_pair(each_once(event_stream(spark, source, pace).where(is_complete_event())))
     table = StoredTable(spark, f"{folder}/latest_ratings", changes.schema, ["user_id", "movie_id"])
     run_batches(changes, table.write, f"{folder}/_progress/latest_ratings", pace)
     return table.read()

@@ -2,8 +2,11 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,12 +22,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 class Pace(NamedTuple):
     """How a stream is run. Without an ``interval``, such as "1 minute", it stops once it has caught up."""
 
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 1_000
     interval: str | None = None
 
 
@@ -41,22 +45,29 @@ def event_stream(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     return event_columns(stream_of(spark, source, "rating_events", pace))
 
 
-def each_event_once(events: DataFrame) -> DataFrame:
-    """Drop the copies of an event, however long after it they arrive."""
-    return events.dropDuplicates(["event_id"])
+def each_once(rows: DataFrame, key: str = "event_id") -> DataFrame:
+    """Drop the copies of a row, however long after it they arrive.
+
+    Spark shuffles every copy to the task that holds the key. Thinning them out beforehand, within each Arrow
+    batch, keeps a flood of copies of one row from landing on that one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a stream copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
+    with _starting, ExitStack() as restore:
+        for name, value in _STATE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], pace: Pace) -> None:

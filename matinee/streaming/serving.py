@@ -13,7 +13,7 @@ from matinee.sources.collections import Source, read_collection
 from matinee.sources.models import read_model
 from matinee.sources.scratch import materialize, output_folder
 from matinee.sources.tables import StoredTable
-from matinee.streaming.runner import CATCH_UP, Pace, each_event_once, event_stream, run_batches, stream_of
+from matinee.streaming.runner import CATCH_UP, Pace, each_once, event_stream, run_batches, stream_of
 
 
 def stream_serve_requests(
@@ -48,7 +48,7 @@ def stream_serve_requests(
         answers.write(given, batch)
         unanswered.write(asked.join(given, "request_id", "left_anti"), batch)
 
-    run_batches(requests.dropDuplicates(["request_id"]), apply, f"{folder}/_progress/answers", pace)
+    run_batches(each_once(requests, "request_id"), apply, f"{folder}/_progress/answers", pace)
     return answers.read()
 
 
@@ -75,7 +75,8 @@ def stream_model_error(
         "absolute": F.abs(error),
     }
     sums = "n_scored bigint, n_dropped bigint, squared double, absolute double"
-    days = StoredTable(spark, f"{folder}/daily_error", f"rated_day date, {sums}, rmse double, mae double", ["rated_day"])
+    schema = f"rated_day date, {sums}, rmse double, mae double"
+    days = StoredTable(spark, f"{folder}/daily_error", schema, ["rated_day"])
 
     def added_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("rated_day").agg(*(F.sum(name).alias(name) for name in parts))
@@ -86,7 +87,7 @@ def stream_model_error(
         means = {"rmse": F.sqrt(F.try_divide("squared", "n_scored")), "mae": F.try_divide("absolute", "n_scored")}
         days.write(added_up(arrived.union(earlier)).withColumns(means), batch)
 
-    rated = each_event_once(event_stream(spark, source, pace).where(is_complete_event() & F.isnotnull("rated_at")))
+    rated = each_once(event_stream(spark, source, pace).where(is_complete_event() & F.isnotnull("rated_at")))
     changes = rated.select("event_id", "user_id", "movie_id", "rating", utc_day("rated_at").alias("rated_day"))
     run_batches(changes, apply, f"{folder}/_progress/daily_error", pace)
     return days.read().drop("squared", "absolute")

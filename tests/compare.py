@@ -21,6 +21,11 @@ def query_duckdb(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, list | tuple):
         return (1, [_sort_key(item) for item in value])

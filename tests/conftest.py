@@ -1,6 +1,7 @@
 import logging
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +10,14 @@ from matinee import limits
 from matinee.session import build_session
 from tests import samples
 
+# Under these bounds small data takes the paths that are meant for large data.
+LOW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    limits.BROADCAST_NUMBERS.setting: 100,
+    limits.BLOCK_NUMBERS.setting: 400,
+    limits.EXACT_SEARCH_CANDIDATES.setting: 10,
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -58,11 +67,30 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Lower every size bound, so that small data takes the paths meant for large data."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(limits.BROADCAST_NUMBERS.setting, 100)
-    configure(limits.BLOCK_NUMBERS.setting, 400)
-    configure(limits.EXACT_SEARCH_CANDIDATES.setting, 10)
+    for setting, value in LOW_LIMITS.items():
+        configure(setting, value)
+
+
+@pytest.fixture(scope="session")
+def cramped(spark: SparkSession) -> SparkSession:
+    """A second session in which the low limits always hold."""
+    session = spark.newSession()
+    for setting, value in LOW_LIMITS.items():
+        session.conf.set(setting, str(value))
+    return session
+
+
+@pytest.fixture(scope="module")
+def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[object, Future]]]:
+    """Start a check for every ``case`` selected in the test module, several at a time.
+
+    On so little data a job mostly waits for Spark's scheduler, so this shortens the suite several times over.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = [test.callspec.params["case"] for test in tests if "case" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield lambda check: {case: pool.submit(check, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -92,7 +92,7 @@ def test_a_fixed_start_follows_the_definition(spark, request, data):
 
 def test_any_centres_can_be_the_start_and_one_without_points_stays(spark, tmp_path):
     source = write_collections(tmp_path, movie_vectors=CORNERS)
-    centres = {4: [1.0, 1.0], 7: [1.0, 1.0], 9: [99.0, 99.0], 12: [9.0, 9.0]}
+    centres = {4: [1.0, 1.0], 7: [1.0, 1.0], 9: [99.0, 99.0], 12: [9.0, 3.0]}
     rows = [(cluster, dim, x) for cluster, centre in centres.items() for dim, x in enumerate(centre, 1)]
     start = small_table(spark, rows, "cluster int, dim int, center double")
     result = clustering.kmeans_from_fixed_start(spark, source, start=start, size=2)

@@ -4,15 +4,11 @@ from pyspark.sql import functions as F
 from matinee.operators.joins import Salting, lookup, repeated_lookup
 from matinee.operators.ranking import latest_per_key, number_rows, top_per_group
 from matinee.session import small_table
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 
 ROWS = 30_000
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def facts(spark):
     """A third of the rows have the key 7, and a third have none."""

@@ -7,14 +7,10 @@ from matinee.operators import ratings as operators
 from matinee.plans import ratings, recommendations
 from matinee.session import small_table
 from tests import brute_force
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import write_collections
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_triples_take_any_numeric_rating(spark):
     users = small_table(spark, [(1, [(2, 3.5)])], "_id int, movies array<struct<movieId int, rating float>>")
     triples = operators.training_triples(users, strict=True)

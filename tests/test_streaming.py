@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timezone
-from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -23,87 +23,115 @@ class Feed:
 
     def __init__(self, spark, folder, job, collection):
         rows = awkward_rows()
+        self.spark, self.job, self.collection = spark, job, collection
         self.rows = rows.pop(collection)
         self.source = write_collections(folder / "data", **rows, **{collection: self.rows[0::3]})
         self.out = folder / "out"
-        self._files = folder / "data" / f"{collection}.parquet"
-        self._spark, self._job, self._collection = spark, JOBS[job], collection
 
     def deliver(self, part):
-        write_rows(self._files / f"part{part}.parquet", self._collection, self.rows[part::3])
+        path = Path(self.source, f"{self.collection}.parquet", f"part{part}.parquet")
+        write_rows(path, self.collection, self.rows[part::3])
 
     def run(self):
-        return self._job(self._spark, self.source, output_dir=str(self.out), pace=Pace(files_per_batch=1))
-
-    def run_with_a_stop(self):
-        """Stop the second batch right after its first write, deliver the last file, and run to the end."""
-        write, writes = StoredTable.write, count()
-
-        def write_then_stop(table, rows, batch=None):
-            write(table, rows, batch)
-            if batch == 1 and next(writes) == 0:
-                raise OSError("stopped")
+        return JOBS[self.job](self.spark, self.source, output_dir=str(self.out), pace=Pace(files_per_batch=1))
 
+    def run_through_a_stop(self):
+        """Run into the stop in the second batch, deliver the last file, and run to the end."""
         self.deliver(1)
-        with patch.object(StoredTable, "write", write_then_stop):
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                self.run()
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            self.run()
         self.deliver(2)
         return self.run()
 
     def table(self, name):
-        return read_collection(self._spark, str(self.out), name)
+        return read_collection(self.spark, str(self.out), name)
 
 
-@pytest.mark.parametrize(
-    "job", ["stream_latest_ratings", "stream_popular_movies", "stream_trending_movies", "stream_model_error"]
-)
-def test_a_rating_stream_resumes_without_losing_or_repeating(spark, tmp_path, job):
-    feed = Feed(spark, tmp_path, job, "rating_events")
-    assert_matches_sql(feed.run_with_a_stop(), feed.source, STATEMENTS[job])
+def ends_with_its_statement(feed):
+    assert_matches_sql(feed.run_through_a_stop(), feed.source, STATEMENTS[feed.job])
 
 
-def test_ingestion_lands_each_event_once_by_day_even_if_a_batch_is_replayed(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "stream_ingest_ratings", "rating_events")
+def lands_each_event_once_by_day(feed):
     feed.deliver(1)
     feed.run()
     # As if the job had stopped after writing its second batch but before noting so.
     for note in feed.out.glob("_progress/*/commits/*1*"):
         note.unlink()
     feed.deliver(2)
-    assert_matches_sql(feed.run(), feed.source, STATEMENTS["stream_ingest_ratings"])
+    assert_matches_sql(feed.run(), feed.source, STATEMENTS[feed.job])
     assert (feed.out / "landed_ratings" / "received_day=2024-01-31").is_dir()
-    assert rows_of(spark.read.parquet(str(feed.out / "rejected_ratings")).select("outcome").distinct()) == [("rejected",)]
+    rejected = feed.spark.read.parquet(str(feed.out / "rejected_ratings"))
+    assert_rows(rejected.select("outcome").distinct(), [["rejected"]])
 
 
-def test_user_tastes_follow_each_pairs_latest_rating(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "stream_user_factors", "rating_events")
+def solves_each_user_from_their_latest_ratings(feed):
     movies = brute_force.vectors_in(feed.source, "movie_factors", 10)
     in_order = sorted(feed.rows, key=lambda row: (row[4] or datetime.min.replace(tzinfo=timezone.utc), row[0]))
     latest = {(u, m): r for _, u, m, r, _, _ in in_order if None not in (u, r) and m in movies}
     solved = brute_force.solve_side([(*pair, rating) for pair, rating in latest.items()], movies)
     counts = Counter(user for user, _ in latest)
     expected = [(user, dim, x, counts[user]) for user in solved for dim, x in enumerate(solved[user].tolist(), 1)]
-    assert_rows(feed.run_with_a_stop(), expected)
+    assert_rows(feed.run_through_a_stop(), expected)
 
 
-def test_every_request_is_answered_or_recorded_exactly_once(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "stream_serve_requests", "user_requests")
-    answers = feed.run_with_a_stop()
-    assert_matches_sql(answers, feed.source, STATEMENTS["stream_serve_requests"])
-    answered = {row[0] for row in rows_of(answers)}
+def answers_or_records_each_request_once(feed):
+    ends_with_its_statement(feed)
+    answered = {row[0] for row in rows_of(feed.table("answers"))}
     assert_rows(feed.table("unanswered_requests"), {row for row in feed.rows if row[0] not in answered})
 
 
-def test_descriptions_end_at_the_latest_good_response_and_the_rest_is_quarantined(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "stream_refresh_descriptions", "movie_payloads")
-    assert_matches_sql(feed.run_with_a_stop(), feed.source, STATEMENTS["stream_refresh_descriptions"])
+def keeps_the_latest_good_response_and_quarantines_the_bad(feed):
+    ends_with_its_statement(feed)
     refused = f"SELECT fetch_id, status FROM ({STATEMENTS['parse_descriptions']}) WHERE status <> 'ok'"
     assert_matches_sql(feed.table("movie_payloads_quarantine").select("fetch_id", "status"), feed.source, refused)
 
 
+EXPECTATIONS = {
+    "stream_serve_requests": ("user_requests", answers_or_records_each_request_once),
+    "stream_popular_movies": ("rating_events", ends_with_its_statement),
+    "stream_trending_movies": ("rating_events", ends_with_its_statement),
+    "stream_user_factors": ("rating_events", solves_each_user_from_their_latest_ratings),
+    "stream_model_error": ("rating_events", ends_with_its_statement),
+    "stream_latest_ratings": ("rating_events", ends_with_its_statement),
+    "stream_ingest_ratings": ("rating_events", lands_each_event_once_by_day),
+    "stream_refresh_descriptions": ("movie_payloads", keeps_the_latest_good_response_and_quarantines_the_bad),
+}
+
+
+@pytest.fixture(scope="module")
+def stop_in_second_batch():
+    """Stop each job once, right after the first table write of its second batch."""
+    write, stopped = StoredTable.write, set()
+
+    def write_then_stop(table, rows, batch=None):
+        write(table, rows, batch)
+        if batch == 1 and (job_folder := Path(table.path).parent) not in stopped:
+            stopped.add(job_folder)
+            raise OSError("stopped")
+
+    with patch.object(StoredTable, "write", write_then_stop):
+        yield
+
+
+@pytest.fixture(scope="module")
+def runs(spark, tmp_path_factory, stop_in_second_batch, start_cases):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(job):
+        collection, expectation = EXPECTATIONS[job]
+        expectation(Feed(spark, folder / job, job, collection))
+
+    return start_cases(run)
+
+
+@pytest.mark.parametrize("case", EXPECTATIONS)
+def test_a_stream_resumes_without_losing_or_repeating(runs, case):
+    runs[case].result()
+
+
 def test_a_stream_leaves_no_query_or_setting_behind(spark, empty):
-    before = spark.conf.getAll
-    JOBS["stream_latest_ratings"](spark, empty)
-    assert spark.conf.getAll == before
-    assert not spark.streams.active
+    session = spark.newSession()
+    before = session.conf.getAll
+    JOBS["stream_latest_ratings"](session, empty)
+    assert session.conf.getAll == before
+    assert not session.streams.active

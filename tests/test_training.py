@@ -16,7 +16,7 @@ from matinee.sources.collections import read_collection
 from matinee.sources.models import ModelRegistry, ModelStore
 from tests import brute_force
 from tests.brute_force import bucket, errors, root_mean_square, swapped
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import moment, read_rows, write_collections
 
 TWO_CANDIDATES = als.grid_of([5], [10], [0.001, 0.1])
@@ -186,9 +186,10 @@ def test_a_user_with_a_third_of_all_ratings_is_solved_exactly_in_parts(spark, as
     rng = np.random.default_rng(0)
     movies = dict(enumerate(rng.normal(size=(500, 4))))
     ratings = [(row % 300 if row % 3 else 7, int(rng.integers(500)), float(rng.integers(6))) for row in range(9_000)]
-    vectors = small_table(spark, [(k, x.tolist()) for k, x in movies.items()], "movie_id bigint, features array<double>")
+    rows = [(movie, vector.tolist()) for movie, vector in movies.items()]
+    vectors = small_table(spark, rows, "movie_id bigint, features array<double>")
     solved = least_squares.fold_in_users(small_table(spark, ratings, TRIPLES), vectors, 4, 0.1)
-    assert solved._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+    assert plan_of(solved).count("MapInArrow") == 2
     assert_rows(solved.drop("n_ratings"), [(k, x.tolist()) for k, x in brute_force.solve_side(ratings, movies).items()])
 
 
@@ -213,7 +214,7 @@ def test_a_better_model_is_promoted(spark, given, stored, tmp_path):
     assert new.current_rmse == current.rmse == pytest.approx(root_mean_square(misses))
     assert new.rmse < min(new.current_rmse, new.baseline_rmse)
     assert (new.model, new.in_service, current.in_service) == ("new", True, False)
-    assert ModelRegistry(spark, str(tmp_path)).in_service().facts["judged"]["new_rmse"] == new.rmse
+    assert ModelRegistry(spark, str(tmp_path)).in_service().facts["duel"]["new_rmse"] == new.rmse
 
 
 @pytest.fixture
