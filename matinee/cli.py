@@ -10,15 +10,19 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from matinee.jobs import JOBS, Job
+from matinee.operators.als import AlsSettings
 from matinee.reporting import log
 from matinee.session import build_session
 from matinee.sources.collections import Collections
 from matinee.sources.resolvers import HttpResolver
+from matinee.streaming.runner import Pace
 
 _VALUES = (
-    "A job's options take Python literals, such as 200, True or (10, 15, 0.1); anything else is text. "
-    "@PATH reads a table from Parquet. --resolver takes a URL in which {id} stands for the external id."
+    "A job's options take Python literals, such as 200, True or [(10, 15, 0.1)]; anything else is text. "
+    "--settings, --pace and --target take a dictionary of their fields. @PATH reads a table from Parquet. "
+    "--resolver takes a URL in which {id} stands for the external id."
 )
+_RECORDS = {"settings": AlsSettings, "pace": Pace, "target": Collections}
 
 
 def _options_of(job: Job) -> list[inspect.Parameter]:
@@ -62,7 +66,7 @@ def _value(spark: SparkSession, option: inspect.Parameter, text: str) -> Any:
         value = ast.literal_eval(text)
     except (ValueError, SyntaxError):
         return text
-    return type(option.default)(*value) if hasattr(option.default, "_fields") else value
+    return _RECORDS[option.name](**value) if option.name in _RECORDS else value
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

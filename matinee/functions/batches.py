@@ -38,9 +38,9 @@ def list_items(lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
 
 def positions_in(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each of ``wanted`` stands among the distinct ``ids``; -1 if it is not there."""
-    order = np.argsort(ids)
-    nearest = order[np.searchsorted(ids[order], wanted).clip(max=len(ids) - 1)]
-    return np.where(ids[nearest] == wanted, nearest, -1)
+    if not len(wanted):
+        return np.empty(0, int)
+    return np.asarray(pc.index_in(wanted, value_set=pa.array(ids)).fill_null(-1))
 
 
 def places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:

@@ -37,9 +37,10 @@ class _Shelf:
 
     def search(self, queries: np.ndarray, barred_rows: np.ndarray, barred_ids: np.ndarray):
         """Yield (query rows, candidate ids, scores), ordered by query and then best first."""
-        barred_columns = positions_in(self.ids, barred_ids) if len(barred_ids) else barred_ids
+        barred_columns = positions_in(self.ids, barred_ids)
         for start in range(0, len(queries), _QUERY_TILE):
-            inside = (barred_rows >= start) & (barred_rows < start + _QUERY_TILE)
+            inside = np.flatnonzero((barred_rows >= start) & (barred_rows < start + _QUERY_TILE))
+            inside = inside[np.argsort(barred_columns[inside])]
             tile = queries[start : start + _QUERY_TILE]
             rows, ids, scores = self._scan(tile, barred_rows[inside] - start, barred_columns[inside])
             yield rows + start, ids, scores
@@ -53,7 +54,8 @@ class _Shelf:
         while start < len(self.ids) and (is_open := reach * self.lengths[start] + slack >= floor).any():
             active = np.flatnonzero(is_open)
             rough = queries[active] @ self.vectors[start : start + width].T
-            hit = (barred_columns >= start) & (barred_columns < start + width) & is_open[barred_rows]
+            hit = np.arange(*np.searchsorted(barred_columns, [start, start + width]))
+            hit = hit[is_open[barred_rows[hit]]]
             rough[np.searchsorted(active, barred_rows[hit]), barred_columns[hit] - start] = -np.inf
             if start == 0 and rough.shape[1] > self.count:
                 floor = np.maximum(floor, np.partition(rough, -self.count, axis=1)[:, -self.count])

@@ -20,7 +20,7 @@ BROADCAST_NUMBERS = Limit("spark.matinee.broadcastNumbers", 8_000_000)
 BLOCK_NUMBERS = Limit("spark.matinee.blockNumbers", 2_000_000)
 
 # Up to this many candidates an exact search is faster than building an index, so it is used anyway.
-EXACT_SEARCH_CANDIDATES = Limit("spark.matinee.exactSearchCandidates", 50_000)
+EXACT_SEARCH_CANDIDATES = Limit("spark.matinee.exactSearchCandidates", 100_000)
 
 # A user or movie with more ratings than this is trained in several parts.
-RATINGS_PER_SLOT = Limit("spark.matinee.ratingsPerSlot", 1_000_000)
+RATINGS_PER_SLOT = Limit("spark.matinee.ratingsPerSlot", 100_000)

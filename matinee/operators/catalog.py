@@ -12,9 +12,9 @@ def catalogue(movies: DataFrame) -> DataFrame:
     return movies.select(F.col("_id").alias("movie_id"), "title", "genres")
 
 
-def with_titles(rows: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
-    """Append ``title`` and ``genres``. An unknown movie gets nulls, or with ``how="inner"`` no row."""
-    titled = lookup(rows, catalogue(movies), "movie_id", how, costly=True)
+def with_titles(rows: DataFrame, movies: DataFrame, how: str = "left", *, costly: bool = True) -> DataFrame:
+    """Append ``title`` and ``genres`` by `lookup`. An unknown movie gets nulls, or in an inner join no row."""
+    titled = lookup(rows, catalogue(movies), "movie_id", how, costly=costly)
     return titled.select(*rows.columns, "title", "genres")
 
 

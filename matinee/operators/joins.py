@@ -18,8 +18,10 @@ from matinee.sources.scratch import materialize
 
 _SALT = "_salt"
 _PROBE_SHARE = 0.01
+_MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1_000
 _BYTES_PER_CORE = 32 * 2**20
+_BYTES_PER_PARTITION = 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,6 +41,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, but no more than one per core for a small input."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(rows.sparkSession), max(cores, estimated_bytes(rows) // _BYTES_PER_PARTITION))
+
+
 def salt_of(rows: DataFrame, salts: int) -> Column:
     """One of ``salts`` numbers per row. A retried task must agree with the first, so it hashes the row.
 
@@ -65,7 +73,7 @@ class Salting:
         counts = self._facts.select(self._key).sample(_PROBE_SHARE, seed=0).rollup(self._key).count()
         largest = counts.orderBy(F.desc("count"), self._key).take(_MAX_HOT_KEYS + 1)
         # The first row is the rollup's grand total.
-        shares = {value: count / largest[0]["count"] for value, count in largest[1:]}
+        shares = {value: count / largest[0]["count"] for value, count in largest[1:] if count >= _MIN_SIGHTINGS}
         hot = [value for value, share in shares.items() if share * partitions > 0.5]
         return hot, math.ceil(8 * partitions * max(shares.values(), default=0))
 
@@ -133,7 +141,7 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[ArrangedFacts]:
     """Shuffle ``facts`` once for the many joins of an iteration, and keep them until the block ends."""
     salting = Salting(facts, key)
     columns = salting.join_columns
-    rows = salting.scatter(facts).repartition(shuffle_partitions(facts.sparkSession), *columns)
+    rows = salting.scatter(facts).repartition(partitions_for(facts), *columns)
     rows = rows.sortWithinPartitions(*columns).persist()
     try:
         # Spark relies on the layout of a cached table only once the table has been computed.

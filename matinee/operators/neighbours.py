@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee import defaults
-from matinee.functions.batches import to_lists
+from matinee.functions.batches import positions_in, to_lists
 from matinee.limits import BLOCK_NUMBERS
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
@@ -18,6 +18,7 @@ from matinee.operators.search import top_matches, unit_vectors
 from matinee.sources.scratch import materialize, materialize_measured
 
 _MOVIES_PER_BLOCK = 256
+_MEMBER = ("movie_id", "audience", "block")
 _COUNTS = ("movie_id", "audience", "other_movie_id", "other_audience", "n_common")
 
 
@@ -55,11 +56,11 @@ def nearest_by_audience(users: DataFrame, movies: DataFrame, count: int) -> Data
     audiences = audiences.withColumn("block", F.pmod(F.hash("movie_id"), blocks))
 
     # A subset of the list that the user's document already holds in one row.
-    own_list = F.collect_list(F.struct("movie_id", "audience", "block")).alias("list")
-    lists = lookup(listed, audiences, "movie_id").groupBy("_id").agg(own_list)
-    lists = materialize(lists.where(F.array_size("list") > 1))
-    copies = lists.withColumn("block", F.explode(F.array_distinct("list.block")))
-    parts = F.ceil(F.sum(F.array_size("list")) / BLOCK_NUMBERS.of(spark)).alias("parts")
+    own_list = F.collect_list(F.struct(*_MEMBER)).alias("list")
+    lists = lookup(listed, audiences, "movie_id").groupBy("_id").agg(own_list).where(F.array_size("list") > 1)
+    lists = materialize(lists.select("_id", *(F.col("list")[name].alias(f"{name}s") for name in _MEMBER)))
+    copies = lists.withColumn("block", F.explode(F.array_distinct("blocks")))
+    parts = F.ceil(F.sum(F.array_size("blocks")) / BLOCK_NUMBERS.of(spark)).alias("parts")
     copies = lookup(copies, materialize(copies.groupBy("block").agg(parts)), "block")
     copies = copies.withColumn("part", F.pmod(F.hash("_id"), F.col("parts")))
 
@@ -78,10 +79,13 @@ def _jaccard(common: Column | np.ndarray, first: Column | np.ndarray, second: Co
 def _overlap_counter(count: int) -> Callable[[tuple, pa.Table], pa.Table]:
     def overlaps(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         block, parts, _ = (value.as_py() for value in key)
-        sizes = np.asarray(pc.list_value_length(group["list"]))
-        movie_ids, audiences, blocks = map(np.asarray, pc.list_flatten(group["list"]).flatten())
-        ids, first, codes = np.unique(movie_ids, return_index=True, return_inverse=True)
-        audiences, lists = audiences[first], to_lists(codes.astype(np.int32), sizes)
+        sizes = np.asarray(pc.list_value_length(group["blocks"]))
+        movie_ids, listed_audiences, blocks = (np.asarray(pc.list_flatten(group[f"{name}s"])) for name in _MEMBER)
+        ids = np.sort(pc.unique(movie_ids))
+        codes = positions_in(ids, movie_ids)
+        audiences = np.empty_like(ids)
+        audiences[codes] = listed_audiences
+        lists = to_lists(codes, sizes)
         owners, targets = np.repeat(np.arange(len(sizes)), sizes)[blocks == block], codes[blocks == block]
         found = []
         for movie in np.unique(targets):

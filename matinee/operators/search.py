@@ -28,6 +28,7 @@ from matinee.sources.scratch import materialize, materialize_measured
 
 _QUERY = ["query_id", "shelf"]
 _LENGTH_STEPS = 256
+_EVEN_LENGTHS = 0.02
 _CALIBRATION_QUERIES = 512
 
 
@@ -48,8 +49,10 @@ def top_matches(
     have an integer ``shelf``, rows match only within a shelf, and an id may occur once on each.
 
     The result has the query's other columns, ``rank``, the candidate's id and ``score``. Scores that agree
-    to ``decimals`` places tie. With ``recall``, a large search visits just enough cells to find that share
-    of the true matches, as measured on a sample of the queries; the scores are still exact.
+    to ``decimals`` places tie.
+
+    Among many candidates of about equal length, which length cannot prune, a ``recall`` lets the search visit
+    just enough cells to find that share of a sample's true matches. The scores are exact all the same.
     """
     if count < 1:
         raise ValueError(f"count must be at least 1, got {count}")
@@ -57,8 +60,14 @@ def top_matches(
     search = _Search(size, count, decimals)
     asked = spread(_standardized(queries, ids[0], "query_id"), *_QUERY)
     offered = _standardized(candidates, ids[1], "candidate_id")
-    offered, stock = search.store(offered.select("candidate_id", "shelf", "features", "excluded"))
-    if recall is not None and stock["count"] > EXACT_SEARCH_CANDIDATES.of(spark):
+    lengths = length("features", size)
+    offered, stock = materialize_measured(
+        offered.select("candidate_id", "shelf", "features", "excluded"),
+        count=F.count("*"),
+        weight=F.zeroifnull(F.sum(search.weight)),
+        is_even=F.stddev_pop(lengths) <= _EVEN_LENGTHS * F.avg(lengths),
+    )
+    if recall is not None and stock["is_even"] and stock["count"] > EXACT_SEARCH_CANDIDATES.of(spark):
         found = search.approximate(asked, offered, stock["count"], recall)
     elif stock["weight"] > BROADCAST_NUMBERS.of(spark):
         found = search.shuffled(asked, offered)
@@ -100,12 +109,10 @@ class _Search:
     decimals: int | None
 
     @property
-    def _weight(self) -> Column:
+    def weight(self) -> Column:
+        """The size of a query or a candidate, in numbers."""
         return self.size + 2 + F.coalesce(F.array_size("excluded"), F.lit(0))
 
-    def store(self, candidates: DataFrame) -> tuple[DataFrame, dict]:
-        return materialize_measured(candidates, count=F.count("*"), weight=F.zeroifnull(F.sum(self._weight)))
-
     def broadcast(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Answer the queries in place from ``candidates``, whose size the caller has checked."""
         shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
@@ -136,18 +143,18 @@ class _Search:
         if not waiting["count"] or not (remaining := rest.count()):
             return found
 
-        index = CellIndex(rest, "candidate_id", remaining, self.size, self._weight)
+        index = CellIndex(rest, "candidate_id", remaining, self.size, self.weight)
         unsettled = spread(unsettled, *_QUERY)
         so_far = found.join(unsettled, _QUERY, "left_semi")
         # One likely cell raises each query's floor, which rules out most of the others.
         scouted = self._best(so_far, self._visit(index, unsettled, _most_promising(1)))
         bounded = self._with_floor(unsettled, scouted).drop("candidate_id")
-        completed = self._best(so_far, self._visit(index, bounded, _within_reach))
+        completed = self._best(so_far, self._visit(index, bounded, _within_reach).where("score >= floor"))
         return found.join(unsettled, _QUERY, "left_anti").unionByName(completed)
 
     def approximate(self, queries: DataFrame, candidates: DataFrame, total: int, recall: float) -> DataFrame:
         """Visit as many cells per query as hold the share ``recall`` of a sample's true matches."""
-        index = CellIndex(candidates, "candidate_id", total, self.size, self._weight)
+        index = CellIndex(candidates, "candidate_id", total, self.size, self.weight)
         queries = materialize(queries)
         sample = queries.orderBy(F.xxhash64(*_QUERY)).limit(_CALIBRATION_QUERIES)
         truth = self._best(self._visit(index, sample, _most_promising(len(index))))
@@ -166,7 +173,7 @@ class _Search:
     def _broadcast_length(self, candidates: DataFrame) -> float:
         """A length such that all longer candidates fit in a broadcast, from a logarithmic histogram."""
         step = F.ceil(F.log(length("features", self.size)) * _LENGTH_STEPS).alias("step")
-        histogram = candidates.groupBy(step).agg(F.sum(self._weight)).dropna().collect()
+        histogram = candidates.groupBy(step).agg(F.sum(self.weight)).dropna().collect()
         room = BROADCAST_NUMBERS.of(candidates.sparkSession)
         for level, weight in sorted(histogram, reverse=True):
             room -= weight

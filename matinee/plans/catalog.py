@@ -41,7 +41,7 @@ def movie_lookup(spark: SparkSession, source: Source) -> DataFrame:
 def attach_titles(spark: SparkSession, source: Source) -> DataFrame:
     """Give every entry of the users' lists its movie's title and genres; an unknown movie gets nulls."""
     listed = entries(read_collection(spark, source, "users"))
-    return catalog.with_titles(listed, read_collection(spark, source, "movies"))
+    return catalog.with_titles(listed, read_collection(spark, source, "movies"), costly=False)
 
 
 def parse_release_dates(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Jobs that bring exported documents and incoming ratings into the users collection."""
+"""Jobs that bring documents and incoming ratings into the collections, and take collections out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators import documents, inference
+from matinee.operators.profiling import sizes
 from matinee.operators.ranking import latest_per_key
 from matinee.operators.ratings import entries, event_columns, is_complete_event
 from matinee.session import small_table
-from matinee.sources.collections import Source, read_collection
+from matinee.sources.collections import Collections, Source, read_collection
 from matinee.sources.scratch import materialize, output_folder
 from matinee.sources.tables import deliver, upsert, working_copy
 
@@ -78,3 +79,15 @@ def merge_ratings_into_users(spark: SparkSession, source: Source, *, output_dir:
     origins = latest.select("user_id", "movie_id", F.lit("event").alias("source"))
     stored = entries(table.read()).drop("position")
     return stored.join(origins, ["user_id", "movie_id"], "left").fillna({"source": "stored"})
+
+
+def export_collection(
+    spark: SparkSession, source: Source, *, collection: str = "movies_full", target: Collections | None = None
+) -> DataFrame:
+    """Copy a collection, nesting kept, to another format or a connector, and count the documents there.
+
+    By default it is written as JSON lines to a new folder.
+    """
+    target = target or Collections(output_folder(spark, None, "export_collection"), "json")
+    target.write(read_collection(spark, source, collection), collection)
+    return sizes({collection: read_collection(spark, target, collection)})

@@ -76,3 +76,5 @@ MERGE_RATINGS_INTO_USERS = statement("""
     SELECT *, 'event' AS source FROM winners
     UNION ALL SELECT user_id, movie_id, rating, 'stored' FROM entries ANTI JOIN winners USING (user_id, movie_id)
 """)
+
+EXPORT_COLLECTION = "SELECT 'movies_full' AS collection, count(*) AS n FROM movies_full"

@@ -45,7 +45,8 @@ def popular_movies(
     """Rank the movies with more than ``threshold`` entries, the only ones that are recommended."""
     counts = ratings.popular(read_collection(spark, source, "users"), threshold)
     ranked, _ = number_rows(counts.withColumnRenamed("n_entries", "n"), [F.desc("n"), "movie_id"], "rank")
-    return with_titles(ranked.withColumn("rank", F.col("rank").cast("int")), read_collection(spark, source, "movies"))
+    ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
+    return with_titles(ranked, read_collection(spark, source, "movies"), costly=False)
 
 
 def user_preferences(
@@ -59,7 +60,7 @@ def user_preferences(
     """List the lowest-rated movies, or the highest-rated, of one user, a table of users or all users."""
     users = ratings.restrict_to(read_collection(spark, source, "users"), audience, "_id")
     listed = ratings.preferences(users, length, highest_first=highest_first)
-    return with_titles(listed, read_collection(spark, source, "movies"))
+    return with_titles(listed, read_collection(spark, source, "movies"), costly=False)
 
 
 def train_test_split(

@@ -42,6 +42,14 @@ class Collections:
         # Written as a glob, the path may name a single file as well as a folder.
         return reader.load(self.location and f"{self.location}/{{{name}.{self.format}}}")
 
+    def write(self, rows: DataFrame, name: str) -> None:
+        """Write a collection to new files, or hand its rows to the connector, which may upsert them by id."""
+        writer = rows.write.format(self.format).options(**self._options_for(name))
+        if self.location is None:
+            writer.save(mode="append")
+        else:
+            writer.save(f"{self.location}/{name}.{self.format}")
+
     def _options_for(self, name: str) -> dict[str, str]:
         return {option: value.replace("{name}", name) for option, value in self.options.items()}
 

@@ -15,13 +15,13 @@ def stream_refresh_descriptions(
 ) -> DataFrame:
     """Give each enriched movie the description of the latest good response for its external id.
 
-    The working copy, ``refreshed_movies``, notes which response each description came from, so an older one
+    The working copy of ``movies_full`` notes which response each description came from, so an older one
     never overwrites it. Failed and malformed responses go to ``movie_payloads_quarantine``.
     """
     folder = output_folder(spark, output_dir, "stream_refresh_descriptions")
     unrefreshed = {"fetched_at": F.lit(None).cast("timestamp"), "fetch_id": F.lit(None).cast("bigint")}
     enriched = read_collection(spark, source, "movies_full").withColumns(unrefreshed)
-    table = working_copy(enriched, f"{folder}/refreshed_movies", ["_id"])
+    table = working_copy(enriched, f"{folder}/movies_full", ["_id"])
 
     def apply(responses: DataFrame, batch: int) -> None:
         is_good = F.col("status") == "ok"
@@ -30,5 +30,5 @@ def stream_refresh_descriptions(
         table.write(refreshed_documents(table.read(), responses.where(is_good)), batch)
 
     parsed = parse_responses(stream_of(spark, source, "movie_payloads", pace))
-    run_batches(parsed, apply, f"{folder}/_progress/refreshed_movies", pace)
+    run_batches(parsed, apply, f"{folder}/_progress/movies_full", pace)
     return table.read().select(F.col("_id").alias("movie_id"), "fetch_id", "description.*")

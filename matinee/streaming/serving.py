@@ -1,14 +1,15 @@
 """Streams that serve a saved model and watch its error."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import defaults
 from matinee.functions.dates import utc_day
 from matinee.operators.evaluation import prediction_error
-from matinee.operators.factors import FactorModel
 from matinee.operators.ratings import event_columns, is_complete_event, popular
-from matinee.operators.recommend import answer_requests
+from matinee.operators.recommend import answer_requests, shortlists
 from matinee.sources.collections import Source, read_collection
 from matinee.sources.models import read_model
 from matinee.sources.scratch import materialize, output_folder
@@ -29,14 +30,15 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Answer each request once with the best popular movies that its user had not rated by then.
 
+    The model, the users and their ratings are read once, at the start, so that a batch is a single lookup.
     Answers are appended to ``answers``. Requests that get none, because the model does not know the user or
     nothing is left to offer, are appended to ``unanswered_requests``.
     """
     folder = output_folder(spark, output_dir, "stream_serve_requests")
     users = read_collection(spark, source, "users")
     events = event_columns(read_collection(spark, source, "rating_events"))
-    offered = read_model(spark, source, model_name, rank).for_movies(popular(users, threshold))
-    model = FactorModel(offered.users, materialize(offered.movies), rank)
+    model = read_model(spark, source, model_name, rank).for_movies(popular(users, threshold))
+    prepared = materialize(shortlists(replace(model, movies=materialize(model.movies)), users, events, length))
 
     requests = stream_of(spark, source, "user_requests", pace).withColumnRenamed("userid", "user_id")
     schema = "request_id bigint, rank int, user_id bigint, movie_id bigint, score double"
@@ -44,7 +46,7 @@ def stream_serve_requests(
     unanswered = StoredTable(spark, f"{folder}/unanswered_requests", requests.schema)
 
     def apply(asked: DataFrame, batch: int) -> None:
-        given = materialize(answer_requests(asked, model, users, events, length))
+        given = materialize(answer_requests(asked, prepared, length))
         answers.write(given, batch)
         unanswered.write(asked.join(given, "request_id", "left_anti"), batch)
 
