@@ -14,15 +14,24 @@ from matinee.operators.als import AlsSettings
 from matinee.reporting import log
 from matinee.session import build_session
 from matinee.sources.collections import Collections
+from matinee.sources.models import NamedModel
 from matinee.sources.resolvers import HttpResolver
 from matinee.streaming.runner import Pace
 
 _VALUES = (
     "A job's options take Python literals, such as 200, True or [(10, 15, 0.1)]; anything else is text. "
-    "--settings, --pace and --target take a dictionary of their fields. @PATH reads a table from Parquet. "
+    "Settings, a pace, a target and a named model are given as a dictionary of their fields. "
+    "@PATH reads a table from Parquet. "
     "--resolver takes a URL in which {id} stands for the external id."
 )
-_RECORDS = {"settings": AlsSettings, "pace": Pace, "target": Collections}
+_RECORDS = {
+    "model": NamedModel,
+    "current": NamedModel,
+    "trial": NamedModel,
+    "settings": AlsSettings,
+    "pace": Pace,
+    "target": Collections,
+}
 
 
 def _options_of(job: Job) -> list[inspect.Parameter]:

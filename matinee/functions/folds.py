@@ -38,10 +38,14 @@ def tuning_fold(bucket: Column) -> Column:
     return F.when(bucket < VALIDATION_START, "train").when(bucket < TEST_START, "validation").otherwise("test")
 
 
+def uniform(seed: int, *key: Column | str) -> Column:
+    """A number from 0 up to 1 that is as good as drawn at random for each ``key``."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *key), 11) / 2.0**53
+
+
 def random_fold(key: Sequence[str], weights: tuple[float, float], seed: int) -> Column:
     """``train`` or ``test``, drawn independently for each ``key`` with odds of ``weights``."""
     train, test = weights
     if min(weights) < 0 or train + test <= 0:
         raise ValueError(f"weights must not be negative or both zero, got {weights}")
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *key), 11) / 2.0**53
-    return F.when(uniform < train / (train + test), "train").otherwise("test")
+    return F.when(uniform(seed, *key) < train / (train + test), "train").otherwise("test")

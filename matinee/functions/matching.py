@@ -1,6 +1,8 @@
 """The best dot products between one batch of queries and one bounded block of candidates."""
 
+from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,24 @@ def tie_width(decimals: int | None) -> float:
     return 0.0 if decimals is None else 10.0**-decimals
 
 
+class _Matches(NamedTuple):
+    """For each match: the query's row, the candidate's id and the score."""
+
+    rows: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
 class _Shelf:
     """Candidate vectors, longest first, so that a query can stop once the rest are too short to matter."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, count: int, decimals: int | None):
         lengths = np.linalg.norm(vectors, axis=1)
-        order = np.lexsort((ids, -lengths))
+        order = np.lexsort((ids, vectors[:, 0], -lengths))
         self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
         self.count, self.decimals = count, decimals
+        is_new = np.concatenate([[True], (self.vectors[1:] != self.vectors[:-1]).any(axis=1)])
+        self.copies_before = places_in_runs(np.cumsum(is_new))
 
     @cached_property
     def by_id(self) -> "_Shelf":
@@ -35,49 +47,63 @@ class _Shelf:
         merit = np.arange(len(self.ids), 0, -1.0)[:, None]
         return _Shelf(np.sort(self.ids), merit, self.count, None)
 
-    def search(self, queries: np.ndarray, barred_rows: np.ndarray, barred_ids: np.ndarray):
-        """Yield (query rows, candidate ids, scores), ordered by query and then best first."""
+    def search(self, queries: np.ndarray, barred_rows: np.ndarray, barred_ids: np.ndarray) -> Iterator[_Matches]:
+        """The best matches outside the barred pairs, ordered by query and then best first."""
         barred_columns = positions_in(self.ids, barred_ids)
         for start in range(0, len(queries), _QUERY_TILE):
             inside = np.flatnonzero((barred_rows >= start) & (barred_rows < start + _QUERY_TILE))
             inside = inside[np.argsort(barred_columns[inside])]
             tile = queries[start : start + _QUERY_TILE]
-            rows, ids, scores = self._scan(tile, barred_rows[inside] - start, barred_columns[inside])
-            yield rows + start, ids, scores
+            found = self._scan(tile, barred_rows[inside] - start, barred_columns[inside])
+            yield found._replace(rows=found.rows + start)
 
-    def _scan(self, queries: np.ndarray, barred_rows: np.ndarray, barred_columns: np.ndarray):
+    def _scan(self, queries: np.ndarray, barred_rows: np.ndarray, barred_columns: np.ndarray) -> _Matches:
+        """Screen tile after tile by a matrix product, and score only what reaches a query's floor."""
         reach = np.linalg.norm(queries, axis=1)
         slack = reach * self.lengths[0] * ROUNDING_SLACK + tie_width(self.decimals)
+        useful_copies = self.count + np.bincount(barred_rows, minlength=len(queries))
         floor = np.full(len(queries), np.finfo(float).min)
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        start, width = 0, max(_FIRST_CANDIDATE_TILE, 4 * self.count)
-        while start < len(self.ids) and (is_open := reach * self.lengths[start] + slack >= floor).any():
+        found = []
+        for tile in self._tiles():
+            is_open = reach * self.lengths[tile.start] + slack >= floor
             active = np.flatnonzero(is_open)
-            rough = queries[active] @ self.vectors[start : start + width].T
-            hit = np.arange(*np.searchsorted(barred_columns, [start, start + width]))
-            hit = hit[is_open[barred_rows[hit]]]
-            rough[np.searchsorted(active, barred_rows[hit]), barred_columns[hit] - start] = -np.inf
-            if start == 0 and rough.shape[1] > self.count:
+            if not len(active):
+                break
+            rough = queries[active] @ self.vectors[tile].T
+            barred = np.arange(*np.searchsorted(barred_columns, [tile.start, tile.stop]))
+            barred = barred[is_open[barred_rows[barred]]]
+            rough[np.searchsorted(active, barred_rows[barred]), barred_columns[barred] - tile.start] = -np.inf
+            if tile.start == 0 and rough.shape[1] > self.count:
                 floor = np.maximum(floor, np.partition(rough, -self.count, axis=1)[:, -self.count])
-            passed = np.flatnonzero(rough >= (floor - slack)[active, None])
-            rows, columns = active[passed // rough.shape[1]], passed % rough.shape[1] + start
-            # Summed from left to right, unlike in a matrix product, equal vectors get equal scores.
-            scores = np.cumsum(queries[rows] * self.vectors[columns], axis=1)[:, -1]
-            found.append((rows, self.ids[columns], scores))
-            if sum(len(part[0]) for part in found) > 3 * self.count * len(queries):
-                found = [self._best(found)]
-                rows, _, scores = found[0]
-                last = places_in_runs(rows) == self.count - 1
-                floor[rows[last]] = scores[last]
-            start, width = start + width, min(2 * width, _MAX_CANDIDATE_TILE)
+
+            passed = rough >= (floor - slack)[active, None]
+            if self.copies_before[tile].max() >= self.count:
+                passed &= self.copies_before[tile] < useful_copies[active, None]
+            rows, columns = np.divmod(np.flatnonzero(passed), rough.shape[1])
+            found.append(self._scored(queries, active[rows], columns + tile.start))
+
+            if sum(len(part.rows) for part in found) > 2 * self.count * len(queries):
+                found = [best := self._best(found)]
+                last = places_in_runs(best.rows) == self.count - 1
+                floor[best.rows[last]] = best.scores[last]
         return self._best(found)
 
-    def _best(self, found: list[tuple]):
+    def _tiles(self) -> Iterator[slice]:
+        start, width = 0, max(_FIRST_CANDIDATE_TILE, 4 * self.count)
+        while start < len(self.ids):
+            yield slice(start, start + width)
+            start, width = start + width, min(2 * width, _MAX_CANDIDATE_TILE)
+
+    def _scored(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> _Matches:
+        # Summed from left to right, unlike in a matrix product, equal vectors get equal scores.
+        return _Matches(rows, self.ids[columns], np.cumsum(queries[rows] * self.vectors[columns], axis=1)[:, -1])
+
+    def _best(self, found: list[_Matches]) -> _Matches:
         rows, ids, scores = map(np.concatenate, zip(*found))
         merit = scores if self.decimals is None else np.rint(scores * 10.0**self.decimals)
         order = np.lexsort((ids, -merit, rows))
         order = order[places_in_runs(rows[order]) < self.count]
-        return rows[order], ids[order], scores[order]
+        return _Matches(rows[order], ids[order], scores[order])
 
 
 class Matcher:
@@ -94,18 +120,20 @@ class Matcher:
         owners, self._refused_queries = list_items(candidates["excluded"])
         self._refusing_ids = ids[owners]
 
-    def matches(self, queries: pa.RecordBatch):
-        """Yield batches of the queries' own columns followed by ``rank``, ``candidate_id`` and ``score``."""
+    def matches(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Batches of the queries' own columns followed by ``rank``, ``candidate_id`` and ``score``."""
         vectors, shelves = to_matrix(queries["features"], self._size), np.asarray(queries["shelf"])
         blank = ~vectors.any(axis=1)
         for number in self._shelves.keys() & set(np.unique(shelves)):
             shelf = self._shelves[number]
             if (chosen := (shelves == number) & ~blank).any():
-                yield from self._search(shelf, queries.filter(chosen), vectors[chosen], 1.0)
+                yield from self._search(shelf, queries.filter(chosen), vectors[chosen], scale=1.0)
             if (chosen := (shelves == number) & blank).any():
-                yield from self._search(shelf.by_id, queries.filter(chosen), np.ones((chosen.sum(), 1)), 0.0)
+                yield from self._search(shelf.by_id, queries.filter(chosen), np.ones((chosen.sum(), 1)), scale=0.0)
 
-    def _search(self, shelf: _Shelf, queries: pa.RecordBatch, vectors: np.ndarray, scale: float):
+    def _search(
+        self, shelf: _Shelf, queries: pa.RecordBatch, vectors: np.ndarray, scale: float
+    ) -> Iterator[pa.RecordBatch]:
         own_rows, own_ids = list_items(queries["excluded"])
         refused_rows = positions_in(np.asarray(queries["query_id"]), self._refused_queries)
         barred_rows = np.concatenate([own_rows, refused_rows[refused_rows >= 0]])

@@ -24,3 +24,6 @@ EXACT_SEARCH_CANDIDATES = Limit("spark.matinee.exactSearchCandidates", 100_000)
 
 # A user or movie with more ratings than this is trained in several parts.
 RATINGS_PER_SLOT = Limit("spark.matinee.ratingsPerSlot", 100_000)
+
+# Spark's ALS takes 32-bit ids. More users and movies than this are trained by joins instead.
+ALS_SLOTS = Limit("spark.matinee.alsSlots", 2**31 - 1)

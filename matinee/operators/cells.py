@@ -1,7 +1,7 @@
-"""Vectors grouped into cells of near neighbours, so that a query is shuffled only to the cells it needs.
+"""Candidates grouped into cells of near neighbours, so that a query is shuffled only to the cells it needs.
 
-There are about as many cells as there are vectors in each, up to `MAX_CELLS`. Only one summary row per
-cell is collected and broadcast; the vectors themselves stay distributed.
+There are about as many cells as there are candidates in each, up to `MAX_CELLS`. Only one summary row per cell
+is collected and broadcast; the vectors stay distributed. The columns are those of `matinee.operators.search`.
 """
 
 import math
@@ -22,30 +22,65 @@ from matinee.sources.scratch import materialize
 
 MAX_CELLS = 16_384
 _SAMPLE_PER_CELL = 64
+_SHELF_BITS = 63
 
 
 class Outline(NamedTuple):
-    """Per cell: its centre, the distance to its farthest vector and the length of its longest."""
+    """Per cell: its centre, its radius, the length of its longest vector and a bit mask of its shelves."""
 
-    centres: np.ndarray
-    radii: np.ndarray
+    centre: np.ndarray
+    radius: np.ndarray
     longest: np.ndarray
+    shelves: np.ndarray
 
-    def promise(self, queries: np.ndarray) -> np.ndarray:
-        """A guess at each query's best dot product in each cell."""
-        lengths = np.linalg.norm(self.centres, axis=1)
-        return queries @ self.centres.T * (self.longest / np.where(lengths > 0, lengths, 1))
+    def promise(self, queries: pa.RecordBatch) -> np.ndarray:
+        """A guess at each query's best score in each cell."""
+        lengths = np.linalg.norm(self.centre, axis=1)
+        guess = self._vectors(queries) @ self.centre.T * (self.longest / np.where(lengths > 0, lengths, 1))
+        return np.where(self._stocked(queries), guess, -np.inf)
 
-    def ceiling(self, queries: np.ndarray) -> np.ndarray:
-        """A bound that no dot product of each query in each cell exceeds."""
-        reach = np.linalg.norm(queries, axis=1, keepdims=True)
-        ball = queries @ self.centres.T + reach * self.radii
-        return np.minimum(ball, reach * self.longest) + reach * (self.longest + self.radii) * ROUNDING_SLACK
+    def can_reach_floor(self, queries: pa.RecordBatch) -> np.ndarray:
+        """Whether each cell could hold a candidate that scores at least each query's ``floor``."""
+        vectors = self._vectors(queries)
+        reach = np.linalg.norm(vectors, axis=1, keepdims=True)
+        ceiling = np.minimum(vectors @ self.centre.T + reach * self.radius, reach * self.longest)
+        slack = reach * (self.longest + self.radius) * ROUNDING_SLACK
+        return self._stocked(queries) & (ceiling + slack >= np.asarray(queries["floor"])[:, None])
 
+    def _vectors(self, queries: pa.RecordBatch) -> np.ndarray:
+        return to_matrix(queries["features"], self.centre.shape[1])
 
-# Given the outline, a batch of queries and their vectors, a route returns the cells that they should visit,
-# one query's after the other's, and how many of these belong to each query.
-Route = Callable[[Outline, pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    def _stocked(self, queries: pa.RecordBatch) -> np.ndarray:
+        bit = np.asarray(queries["shelf"])[:, None] % _SHELF_BITS
+        return (self.shelves >> bit) & 1 == 1
+
+
+# A route gives the cells that a batch of queries should visit, one query's after the other's, and how many of
+# them belong to each query.
+Route = Callable[[Outline, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
+
+def most_promising(count: int) -> Route:
+    """The route through the ``count`` most promising cells, best first."""
+
+    def route(outline: Outline, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        doubt = -outline.promise(queries)
+        chosen = np.argpartition(doubt, count - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(doubt, chosen, axis=1), axis=1)
+        return np.take_along_axis(chosen, order, axis=1), np.full(len(queries), count)
+
+    return route
+
+
+def within_reach(outline: Outline, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The route through every cell that could improve on a query's ``floor``."""
+    reachable = outline.can_reach_floor(queries)
+    return np.nonzero(reachable)[1], reachable.sum(axis=1)
+
+
+def row_weight() -> Column:
+    """The size of a query or a candidate, in numbers."""
+    return 2 + F.array_size("features") + F.coalesce(F.array_size("excluded"), F.lit(0))
 
 
 def extended(schema: StructType, columns: str) -> StructType:
@@ -68,58 +103,50 @@ def _with_cell(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(assign, extended(vectors.schema, "cell int, radius double"))
 
 
-def _choose_centres(vectors: DataFrame, key: str, count: int, size: int) -> np.ndarray:
+def _choose_centres(candidates: DataFrame, count: int, size: int) -> np.ndarray:
     """The means of a sample's points around randomly chosen pivots, which are dense where the data is."""
     cells = min(MAX_CELLS, math.isqrt(count))
-    sample = vectors.select(key, "features").sample(min(1.0, _SAMPLE_PER_CELL * cells / count), seed=0)
-    pivots = to_matrix(sample.orderBy(F.xxhash64(key)).limit(cells).toArrow()["features"], size)
+    sample = candidates.select("candidate_id", "features").sample(min(1.0, _SAMPLE_PER_CELL * cells / count), seed=0)
+    pivots = to_matrix(sample.orderBy(F.xxhash64("candidate_id")).limit(cells).toArrow()["features"], size)
     means = _with_cell(sample, pivots).groupBy("cell").agg(mean_vector("features", size).alias("mean"))
     return to_matrix(means.toArrow().sort_by("cell")["mean"], size)
 
 
 class CellIndex:
-    """The ``count`` rows of ``vectors``, each in the cell whose centre is nearest to its ``features``.
-
-    ``weight`` is the size of a row in numbers, both for these rows and for the queries that visit them.
-    """
+    """The ``count`` rows of ``candidates``, each in the cell whose centre is nearest to its vector."""
 
-    def __init__(self, vectors: DataFrame, key: str, count: int, size: int, weight: Column):
-        self._spark = vectors.sparkSession
-        self._key, self._size, self._weight = key, size, weight
-        centres = _choose_centres(vectors, key, count, size)
-        self._members = materialize(_with_cell(vectors, centres))
+    def __init__(self, candidates: DataFrame, count: int, size: int):
+        self._spark = candidates.sparkSession
+        centres = _choose_centres(candidates, count, size)
+        self._members = materialize(_with_cell(candidates, centres))
         summary = self._members.groupBy("cell").agg(
             F.max("radius").alias("radius"),
             F.max(length("features", size)).alias("longest"),
-            F.sum(weight).alias("weight"),
+            F.expr(f"bit_or(shiftleft(1L, int(pmod(shelf, {_SHELF_BITS}))))").alias("shelves"),
+            F.sum(row_weight()).alias("weight"),
         )
         self._summary = summary.toArrow().sort_by("cell")
-        cells, radii, longest = (np.asarray(self._summary[name]) for name in ("cell", "radius", "longest"))
-        self._shared = self._spark.sparkContext.broadcast((cells, centres[cells], radii, longest))
+        cells, *figures = (np.asarray(self._summary[name]) for name in ("cell", "radius", "longest", "shelves"))
+        self._shared = self._spark.sparkContext.broadcast((cells, centres[cells], *figures))
 
     def __len__(self) -> int:
         return len(self._summary)
 
     def visit(
-        self,
-        queries: DataFrame,
-        key: str,
-        route: Route,
-        work: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
+        self, queries: DataFrame, route: Route, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
-        """Run ``work`` on blocks of queries and of the vectors in a cell that they are routed to.
+        """Run ``work`` on blocks of queries and of the candidates in a cell that they are routed to.
 
         Queries arrive with the column ``turn``, the cell's place on their route. A cell with too many
-        vectors or too many visitors is cut into several blocks, so that every task stays bounded.
+        candidates is cut into shards, and too many visitors into crowds, so that every task stays bounded.
         """
         routed = materialize(self._with_routes(queries, route))
         visits = routed.select(*queries.columns, F.posexplode("route").alias("turn", "cell"))
-        crowds = self._blocks(visits.groupBy("cell").agg(F.sum(self._weight).alias("weight")).toArrow())
+        crowds = self._blocks(visits.groupBy("cell").agg(F.sum(row_weight()).alias("weight")).toArrow())
         shards = self._blocks(self._summary)
-        visitors = visits.withColumn("crowd", F.pmod(F.hash(key), crowds))
+        visitors = visits.withColumn("crowd", F.pmod(F.hash("query_id"), crowds))
         visitors = visitors.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        members = self._members.where(crowds > 0).withColumn("shard", F.pmod(F.hash(self._key), shards))
+        members = self._members.where(crowds > 0).withColumn("shard", F.pmod(F.hash("candidate_id"), shards))
         members = members.withColumn("crowd", F.explode(F.sequence(F.lit(0), crowds - 1)))
         block = ["cell", "crowd", "shard"]
         blocks = visitors.groupBy(block).cogroup(members.groupBy(block))
@@ -127,17 +154,18 @@ class CellIndex:
 
     def _blocks(self, weights: pa.Table) -> Column:
         """The number of blocks for the row's cell, given each cell's total weight."""
+        cells, totals = np.asarray(weights["cell"]), np.asarray(weights["weight"])
         blocks = np.zeros(self._summary["cell"][-1].as_py() + 1, int)
-        blocks[np.asarray(weights["cell"])] = np.ceil(np.asarray(weights["weight"]) / BLOCK_NUMBERS.of(self._spark))
+        blocks[cells] = np.ceil(totals / BLOCK_NUMBERS.of(self._spark))
         return F.get(constant(blocks.tolist(), "array<int>"), F.col("cell"))
 
     def _with_routes(self, queries: DataFrame, route: Route) -> DataFrame:
-        shared, size = self._shared, self._size
+        shared = self._shared
 
         def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells, *outline = shared.value
             for tile in tiles(batches, len(cells)):
-                stops, counts = route(Outline(*outline), tile, to_matrix(tile["features"], size))
+                stops, counts = route(Outline(*outline), tile)
                 yield tile.append_column("route", to_lists(cells[stops], counts))
 
         return queries.mapInArrow(plan, extended(queries.schema, "route array<int>"))

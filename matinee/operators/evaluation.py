@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from matinee import defaults
 from matinee.functions.dates import utc_month
 from matinee.functions.vectors import at_decimals, constant, dot, is_sound
-from matinee.operators.factors import FactorModel, factor_rows
-from matinee.operators.joins import Salting, lookup
+from matinee.operators.factors import FactorModel, factor_rows, lookup_both
+from matinee.operators.joins import lookup
 from matinee.sources.scratch import materialize
 
 
@@ -93,9 +93,9 @@ def compare_saved_models(
         return materialize(sound.groupBy(key).agg(vectors.alias(name)))
 
     triples = ratings.select("user_id", "movie_id", "rating")
-    rows = lookup(triples, vectors_by_model(user_factors, "user_id", "users"), "user_id")
+    users = vectors_by_model(user_factors, "user_id", "users")
     movies = vectors_by_model(movie_factors, "movie_id", "movies")
-    rows = lookup(rows, movies, "movie_id", salting=Salting(triples, "movie_id"))
+    rows = lookup_both(triples, users, movies, "inner")
     rows = rows.select("rating", "movies", F.explode("users").alias("model_name", "user"))
     rows = rows.withColumn("movie", F.try_element_at("movies", F.col("model_name")))
     errors = errors_by(rows.withColumn("prediction", dot("user", "movie", width)), "model_name")
@@ -156,11 +156,10 @@ def list_overlap(users: DataFrame, current: DataFrame, trial: DataFrame) -> Data
 
 def coverage_by_month(events: DataFrame, model: FactorModel) -> DataFrame:
     """Per UTC month of arrival: the events that the model can score, and which side it lacks for the rest."""
-    rows = arrivals = events.select("event_id", "user_id", "movie_id", utc_month("received_at").alias("month_start"))
-    for side, vectors in (("user", model.users), ("movie", model.movies)):
-        key = f"{side}_id"
-        known = vectors.select(key, F.lit(True).alias(f"has_{side}"))
-        rows = lookup(rows, known, key, "left", salting=Salting(arrivals, key))
+    arrivals = events.select("event_id", "user_id", "movie_id", utc_month("received_at").alias("month_start"))
+    users = model.users.select("user_id", F.lit(True).alias("has_user"))
+    movies = model.movies.select("movie_id", F.lit(True).alias("has_movie"))
+    rows = lookup_both(arrivals, users, movies, "left")
     coverage = (
         F.when(F.col("has_user") & F.col("has_movie"), "scored")
         .when(F.col("has_movie"), "new_user")

@@ -26,17 +26,29 @@ class FactorModel:
         """The model with only the movies that ``movies`` names in ``movie_id``."""
         return replace(self, movies=self.movies.join(movies, "movie_id", "left_semi"))
 
-    def with_vectors(self, pairs: DataFrame) -> DataFrame:
-        """Add ``user_features`` and ``movie_features`` to each row, null where the model has none."""
+    def predict(self, pairs: DataFrame, saltings: dict[str, Salting] | None = None) -> DataFrame:
+        """Append the unclamped ``prediction`` to each row; null if the user or the movie has no vector.
+
+        Several predictions for the same pairs can share their `pair_saltings`.
+        """
         users = self.users.select("user_id", F.col("features").alias("user_features"))
         movies = self.movies.select("movie_id", F.col("features").alias("movie_features"))
-        with_user = lookup(pairs, users, "user_id", "left")
-        return lookup(with_user, movies, "movie_id", "left", salting=Salting(pairs, "movie_id"))
+        rows = lookup_both(pairs, users, movies, "left", saltings)
+        return rows.select(*pairs.columns, dot("user_features", "movie_features", self.rank).alias("prediction"))
+
+
+def pair_saltings(pairs: DataFrame) -> dict[str, Salting]:
+    """How to split the hot users and the hot movies of a table of pairs."""
+    return {key: Salting(pairs, key) for key in ("user_id", "movie_id")}
+
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Append the unclamped ``prediction`` to each row; null if the user or the movie has no vector."""
-        prediction = dot("user_features", "movie_features", self.rank)
-        return self.with_vectors(pairs).select(*pairs.columns, prediction.alias("prediction"))
+def lookup_both(
+    pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str, saltings: dict[str, Salting] | None = None
+) -> DataFrame:
+    """Join pairs to a table with one row per user and to one with one row per movie."""
+    saltings = saltings or pair_saltings(pairs)
+    with_user = lookup(pairs, users, "user_id", how, salting=saltings["user_id"])
+    return lookup(with_user, movies, "movie_id", how, salting=saltings["movie_id"])
 
 
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:

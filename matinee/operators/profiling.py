@@ -82,8 +82,8 @@ def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) ->
     """
     if not tables:
         return spark.sql(query)
-    # Spark uncaches what it binds when it is done; a projection keeps that away from the caller's frames.
-    bound = {f"table{index}": rows.select("*") for index, rows in enumerate(tables.values())}
+    # Spark uncaches what it binds when it is done; a filter that drops nothing keeps that from the caller's frames.
+    bound = {f"table{index}": rows.where("true") for index, rows in enumerate(tables.values())}
     names = (_without_placeholders(name).replace("`", "``") for name in tables)
     bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{{slot}}})" for name, slot in zip(names, bound))
     return spark.sql(f"WITH {bindings} (\n{_without_placeholders(query.strip().rstrip(';'))}\n)", **bound)

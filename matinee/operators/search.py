@@ -10,9 +10,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType
 from matinee.functions.matching import ROUNDING_SLACK, Matcher, tie_width
 from matinee.functions.vectors import at_decimals, divided, length
 from matinee.limits import BROADCAST_NUMBERS, EXACT_SEARCH_CANDIDATES
-from matinee.operators.cells import CellIndex, Outline, Route, extended
+from matinee.operators.cells import CellIndex, Route, extended, most_promising, row_weight, within_reach
 from matinee.operators.joins import spread
 from matinee.operators.ranking import top_per_group
 from matinee.reporting import report
@@ -64,7 +63,7 @@ def top_matches(
     offered, stock = materialize_measured(
         offered.select("candidate_id", "shelf", "features", "excluded"),
         count=F.count("*"),
-        weight=F.zeroifnull(F.sum(search.weight)),
+        weight=F.zeroifnull(F.sum(row_weight())),
         is_even=F.stddev_pop(lengths) <= _EVEN_LENGTHS * F.avg(lengths),
     )
     if recall is not None and stock["is_even"] and stock["count"] > EXACT_SEARCH_CANDIDATES.of(spark):
@@ -89,30 +88,12 @@ def _standardized(rows: DataFrame, given_id: str, standard_id: str) -> DataFrame
     return filled.withColumnRenamed(given_id, standard_id)
 
 
-def _most_promising(probes: int) -> Route:
-    def route(outline: Outline, queries: pa.RecordBatch, vectors: np.ndarray):
-        cells = np.argsort(-outline.promise(vectors), axis=1)[:, :probes]
-        return cells, np.full(len(queries), cells.shape[1])
-
-    return route
-
-
-def _within_reach(outline: Outline, queries: pa.RecordBatch, vectors: np.ndarray):
-    reachable = outline.ceiling(vectors) >= np.asarray(queries["floor"])[:, None]
-    return np.nonzero(reachable)[1], reachable.sum(axis=1)
-
-
 @dataclass(frozen=True)
 class _Search:
     size: int
     count: int
     decimals: int | None
 
-    @property
-    def weight(self) -> Column:
-        """The size of a query or a candidate, in numbers."""
-        return self.size + 2 + F.coalesce(F.array_size("excluded"), F.lit(0))
-
     def broadcast(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Answer the queries in place from ``candidates``, whose size the caller has checked."""
         shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
@@ -143,37 +124,37 @@ class _Search:
         if not waiting["count"] or not (remaining := rest.count()):
             return found
 
-        index = CellIndex(rest, "candidate_id", remaining, self.size, self.weight)
+        index = CellIndex(rest, remaining, self.size)
         unsettled = spread(unsettled, *_QUERY)
         so_far = found.join(unsettled, _QUERY, "left_semi")
         # One likely cell raises each query's floor, which rules out most of the others.
-        scouted = self._best(so_far, self._visit(index, unsettled, _most_promising(1)))
+        scouted = self._best(so_far, self._visit(index, unsettled, most_promising(1)))
         bounded = self._with_floor(unsettled, scouted).drop("candidate_id")
-        completed = self._best(so_far, self._visit(index, bounded, _within_reach).where("score >= floor"))
+        completed = self._best(so_far, self._visit(index, bounded, within_reach).where("score >= floor"))
         return found.join(unsettled, _QUERY, "left_anti").unionByName(completed)
 
     def approximate(self, queries: DataFrame, candidates: DataFrame, total: int, recall: float) -> DataFrame:
         """Visit as many cells per query as hold the share ``recall`` of a sample's true matches."""
-        index = CellIndex(candidates, "candidate_id", total, self.size, self.weight)
+        index = CellIndex(candidates, total, self.size)
         queries = materialize(queries)
         sample = queries.orderBy(F.xxhash64(*_QUERY)).limit(_CALIBRATION_QUERIES)
-        truth = self._best(self._visit(index, sample, _most_promising(len(index))))
+        truth = self._best(self._visit(index, sample, most_promising(len(index))))
         last_turn = truth.agg(F.ceil(F.percentile("turn", recall))).first()[0] or 0
         report("approximate search", cells=len(index), cells_per_query=last_turn + 1)
-        found = materialize(self._best(self._visit(index, queries, _most_promising(last_turn + 1))).drop("turn"))
+        found = materialize(self._best(self._visit(index, queries, most_promising(last_turn + 1))).drop("turn"))
 
         # A query whose cells held too few candidates for a full list is given all of them.
         short = queries.join(found.where(F.col("rank") == self.count), _QUERY, "left_anti")
         short, waiting = materialize_measured(short, count=F.count("*"))
         if not waiting["count"]:
             return found
-        completed = self._best(self._visit(index, short, _most_promising(len(index)))).drop("turn")
+        completed = self._best(self._visit(index, short, most_promising(len(index)))).drop("turn")
         return found.join(short, _QUERY, "left_anti").unionByName(completed)
 
     def _broadcast_length(self, candidates: DataFrame) -> float:
         """A length such that all longer candidates fit in a broadcast, from a logarithmic histogram."""
         step = F.ceil(F.log(length("features", self.size)) * _LENGTH_STEPS).alias("step")
-        histogram = candidates.groupBy(step).agg(F.sum(self.weight)).dropna().collect()
+        histogram = candidates.groupBy(step).agg(F.sum(row_weight())).dropna().collect()
         room = BROADCAST_NUMBERS.of(candidates.sparkSession)
         for level, weight in sorted(histogram, reverse=True):
             room -= weight
@@ -197,7 +178,7 @@ class _Search:
             found = [part for batch in visitors.to_batches() for part in matcher.matches(batch)]
             return pa.Table.from_batches(found).cast(arrow_schema) if found else arrow_schema.empty_table()
 
-        return index.visit(queries, "query_id", route, answer, schema)
+        return index.visit(queries, route, answer, schema)
 
     def _best(self, found: DataFrame, more: DataFrame | None = None) -> DataFrame:
         pooled = found if more is None else found.union(more.select(found.columns))

@@ -20,7 +20,7 @@ from matinee.operators.profiling import value_counts
 from matinee.operators.segments import DEMOGRAPHICS, SEGMENT, by_segment
 from matinee.session import side_by_side, small_table
 from matinee.sources.collections import Source, read_as_stored, read_collection
-from matinee.sources.models import read_model
+from matinee.sources.models import SERVED_MODEL, ModelChoice, read_model
 from matinee.sources.scratch import materialize, output_folder
 from matinee.sources.tables import deliver
 
@@ -176,8 +176,7 @@ def cluster_users_by_taste(
     spark: SparkSession,
     source: Source,
     *,
-    model_name: str = defaults.MODEL_NAME,
-    rank: int = defaults.MODEL_RANK,
+    model: ModelChoice = SERVED_MODEL,
     k: int = defaults.CLUSTERS,
     seed: int = defaults.CLUSTER_SEED,
     output_dir: str | None = None,
@@ -188,8 +187,8 @@ def cluster_users_by_taste(
     gender, age and occupation to ``segments``.
     """
     users = read_collection(spark, source, "users").select(F.col("_id").alias("user_id"), *DEMOGRAPHICS)
-    tastes = read_model(spark, source, model_name, rank).users
-    points = clustering.sound_points(users.join(tastes, "user_id"), "features", rank)
+    tastes = read_model(spark, source, model)
+    points = clustering.sound_points(users.join(tastes.users, "user_id"), "features", tastes.rank)
     centres = clustering.fit_centres(points, KMeansSettings(k, seed))
     segmented = clustering.assign(points, centres).drop("features")
     folder = output_folder(spark, output_dir, "cluster_users_by_taste")

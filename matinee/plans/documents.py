@@ -15,9 +15,10 @@ from matinee.sources.tables import deliver, upsert, working_copy
 
 def _screened_lines(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """Parse the exported lines once, and quarantine those that are not ok with their text and status."""
-    lines = materialize(documents.parse_user_lines(read_collection(spark, source, "user_docs")))
-    refused = lines.where(F.col("status") != "ok").drop(*documents.USER_FIELDS)
-    upsert(refused, f"{folder}/user_docs_quarantine", ["line_id"])
+    is_refused = F.col("status") != "ok"
+    parsed = documents.parse_user_lines(read_collection(spark, source, "user_docs"))
+    lines = materialize(parsed.withColumn("doc", F.when(is_refused, F.col("doc"))))
+    upsert(lines.where(is_refused).drop(*documents.USER_FIELDS), f"{folder}/user_docs_quarantine", ["line_id"])
     return lines
 
 

@@ -11,15 +11,17 @@ from matinee.operators.recommend import top_movies
 from matinee.operators.segments import DEMOGRAPHICS, SEGMENT, by_segment
 from matinee.reporting import report
 from matinee.sources.collections import Source, read_collection
-from matinee.sources.models import read_model
+from matinee.sources.models import SERVED_MODEL, ModelChoice, NamedModel, read_model
 from matinee.sources.scratch import materialize, materialize_measured
 
+TRIAL_MODEL = NamedModel("trial_b", 7)
+
 _MODEL_TABLES = ("saved_models", "user_factors", "movie_factors")
 
 
-def _predicted_ratings(spark: SparkSession, source: Source, model_name: str, rank: int, *carried: str) -> DataFrame:
+def _predicted_ratings(spark: SparkSession, source: Source, model: ModelChoice, *carried: str) -> DataFrame:
     rated = ratings(read_collection(spark, source, "users"), *carried)
-    return read_model(spark, source, model_name, rank).predict(rated).drop("position")
+    return read_model(spark, source, model).predict(rated).drop("position")
 
 
 def check_saved_models(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,44 +35,34 @@ def best_params(spark: SparkSession, source: Source) -> DataFrame:
     return evaluation.compare_saved_models(ratings(read_collection(spark, source, "users")), *tables)
 
 
-def als_predict(
-    spark: SparkSession, source: Source, *, model_name: str = defaults.MODEL_NAME, rank: int = defaults.MODEL_RANK
-) -> DataFrame:
+def als_predict(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
     """Score each distinct user and movie pair of the rating feed; pairs that the model lacks drop out."""
     pairs = event_columns(read_collection(spark, source, "rating_events")).select("user_id", "movie_id").distinct()
-    return read_model(spark, source, model_name, rank).predict(pairs).where(F.isnotnull("prediction"))
+    return read_model(spark, source, model).predict(pairs).where(F.isnotnull("prediction"))
 
 
-def actual_vs_predicted(
-    spark: SparkSession, source: Source, *, model_name: str = defaults.MODEL_NAME, rank: int = defaults.MODEL_RANK
-) -> DataFrame:
+def actual_vs_predicted(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
     """Set each stored rating beside a saved model's prediction, and log how many had none and dropped out."""
-    predicted = _predicted_ratings(spark, source, model_name, rank)
+    predicted = _predicted_ratings(spark, source, model)
     predicted, figures = materialize_measured(predicted, **evaluation.error_figures())
-    report(f"predictions of {model_name}", **figures)
+    report("predictions", **figures)
     return predicted.where(F.isnotnull("prediction"))
 
 
-def als_evaluate(
-    spark: SparkSession, source: Source, *, model_name: str = defaults.MODEL_NAME, rank: int = defaults.MODEL_RANK
-) -> DataFrame:
+def als_evaluate(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
     """Measure a saved model on the stored ratings: how many it scores and drops, its RMSE and its MAE."""
-    return evaluation.errors_by(_predicted_ratings(spark, source, model_name, rank))
+    return evaluation.errors_by(_predicted_ratings(spark, source, model))
 
 
-def rmse(
-    spark: SparkSession, source: Source, *, model_name: str = defaults.MODEL_NAME, rank: int = defaults.MODEL_RANK
-) -> DataFrame:
+def rmse(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
     """Give a saved model's root mean squared error on the rating feed, counting each event once."""
     events = distinct_events(read_collection(spark, source, "rating_events"), "user_id", "movie_id", "rating")
-    return evaluation.errors_by(read_model(spark, source, model_name, rank).predict(events)).select("rmse")
+    return evaluation.errors_by(read_model(spark, source, model).predict(events)).select("rmse")
 
 
-def rmse_by_segment(
-    spark: SparkSession, source: Source, *, model_name: str = defaults.MODEL_NAME, rank: int = defaults.MODEL_RANK
-) -> DataFrame:
+def rmse_by_segment(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
     """Show a saved model's error overall and for each gender, age and occupation."""
-    predicted = by_segment(_predicted_ratings(spark, source, model_name, rank, *DEMOGRAPHICS), overall=True)
+    predicted = by_segment(_predicted_ratings(spark, source, model, *DEMOGRAPHICS), overall=True)
     # A row without a rating counts nowhere, but keeps the overall line when there are no ratings at all.
     anchor = spark.range(1).select(F.lit("all").alias("dimension"))
     return evaluation.errors_by(predicted.unionByName(anchor, allowMissingColumns=True), *SEGMENT)
@@ -80,8 +72,7 @@ def ranking_metrics(
     spark: SparkSession,
     source: Source,
     *,
-    model_name: str = defaults.MODEL_NAME,
-    rank: int = defaults.MODEL_RANK,
+    model: ModelChoice = SERVED_MODEL,
     threshold: int = defaults.POPULARITY_THRESHOLD,
     length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
@@ -90,14 +81,14 @@ def ranking_metrics(
     Returns precision, recall and NDCG per user, and logs the mean of each.
     """
     users = read_collection(spark, source, "users")
-    model = read_model(spark, source, model_name, rank).for_users(user_ids(users))
+    factors = read_model(spark, source, model).for_users(user_ids(users))
     events = event_columns(read_collection(spark, source, "rating_events"))
     liked = events.where(F.col("rating") >= defaults.LIKED_RATING)
     relevant = materialize(liked.select("user_id", "movie_id").dropna().distinct())
-    lists = top_movies(model.for_users(relevant).for_movies(popular(users, threshold)), length)
-    quality = evaluation.ranking_quality(lists, relevant, length).join(model.users, "user_id", "left_semi")
+    lists = top_movies(factors.for_users(relevant).for_movies(popular(users, threshold)), length)
+    quality = evaluation.ranking_quality(lists, relevant, length).join(factors.users, "user_id", "left_semi")
     quality, means = materialize_measured(quality, **{name: F.avg(name) for name in quality.columns[-3:]})
-    report(f"mean list quality of {model_name}", **means)
+    report("mean list quality", **means)
     return quality
 
 
@@ -105,38 +96,35 @@ def recommendation_exposure(
     spark: SparkSession,
     source: Source,
     *,
-    model_name: str = defaults.MODEL_NAME,
-    rank: int = defaults.MODEL_RANK,
+    model: ModelChoice = SERVED_MODEL,
     threshold: int = defaults.POPULARITY_THRESHOLD,
     length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
     """Count how often each popular movie is recommended, which reveals concentration and movies never shown."""
     users = read_collection(spark, source, "users")
     offered = materialize(popular(users, threshold))
-    model = read_model(spark, source, model_name, rank).for_users(user_ids(users)).for_movies(offered)
-    return evaluation.exposure(top_movies(model, length), offered, model.users)
+    factors = read_model(spark, source, model).for_users(user_ids(users)).for_movies(offered)
+    return evaluation.exposure(top_movies(factors, length), offered, factors.users)
 
 
 def compare_model_lists(
     spark: SparkSession,
     source: Source,
     *,
-    current: tuple[str, int] = (defaults.MODEL_NAME, defaults.MODEL_RANK),
-    trial: tuple[str, int] = ("trial_b", 7),
+    current: ModelChoice = SERVED_MODEL,
+    trial: ModelChoice = TRIAL_MODEL,
     threshold: int = defaults.POPULARITY_THRESHOLD,
     length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Show how each user's list would change on switching models, each given by its name and rank."""
+    """Show how each user's list would change on switching from the current model to a trial one."""
     users = read_collection(spark, source, "users")
     offered = materialize(popular(users, threshold))
-    models = (read_model(spark, source, *model).for_users(user_ids(users)) for model in (current, trial))
+    models = (read_model(spark, source, model).for_users(user_ids(users)) for model in (current, trial))
     lists = (top_movies(model.for_movies(offered), length) for model in models)
     return evaluation.list_overlap(user_ids(users), *lists)
 
 
-def cold_start_report(
-    spark: SparkSession, source: Source, *, model_name: str = defaults.MODEL_NAME, rank: int = defaults.MODEL_RANK
-) -> DataFrame:
+def cold_start_report(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
     """Track, month by month, how many incoming ratings a saved model cannot score, and why."""
     events = distinct_events(read_collection(spark, source, "rating_events"), "user_id", "movie_id", "received_at")
-    return evaluation.coverage_by_month(events.dropna(), read_model(spark, source, model_name, rank))
+    return evaluation.coverage_by_month(events.dropna(), read_model(spark, source, model))

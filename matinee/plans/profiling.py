@@ -21,8 +21,10 @@ COMPLETENESS_FIELDS = (
     "vote_count",
     "vote_average",
 )
+_PRESENT_COUNTS = ", ".join(f"count({name}) AS n_{name}" for name in COMPLETENESS_FIELDS)
+COMPLETENESS = f"SELECT count(*) AS n_movies, {_PRESENT_COUNTS} FROM movies"
 
-# Each table is reduced before the distinct counts, which would otherwise triple the ratings shuffled.
+# Movies and users are counted apart: two distinct counts in one aggregate would triple the rows shuffled.
 RATINGS_BY_LANGUAGE = """
 WITH ratings AS (
     SELECT _id AS user_id, movieid, rating FROM users LATERAL VIEW inline(movies) entry
@@ -42,19 +44,20 @@ FROM volumes JOIN audiences ON original_language <=> language
 """
 
 
-def profile_enriched_movies(spark: SparkSession, source: Source, *, collection: str = "movies_full") -> DataFrame:
+def profile_enriched_movies(
+    spark: SparkSession, source: Source, *, collection: str = "movies_full", query: str = COMPLETENESS
+) -> DataFrame:
     """Count an enriched collection's documents and how many of them have each field.
 
     The schema and a preview before and after flattening are logged. Empty text and NaN count as present;
-    `blank_value_counts` tells those apart.
+    `blank_value_counts` tells those apart. Another ``query`` can be run over the flattened table, ``movies``.
     """
     enriched = read_collection(spark, source, collection, like="movies_full")
     flat = flatten(enriched)
     report_schema(collection, enriched)
     report_preview(collection, enriched, 20)
     report_preview(f"{collection}, flattened", flat, 20)
-    counts = ", ".join(f"count({name}) AS n_{name}" for name in COMPLETENESS_FIELDS)
-    return profiling.run_sql(spark, f"SELECT count(*) AS n_movies, {counts} FROM movies", {"movies": flat})
+    return profiling.run_sql(spark, query, {"movies": flat})
 
 
 def non_null_counts(spark: SparkSession, source: Source) -> DataFrame:

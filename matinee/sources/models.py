@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee import defaults
 from matinee.operators.factors import FactorModel, count_unsound, sound_vectors
 from matinee.reporting import report
 from matinee.sources.collections import Source, read_collection
@@ -18,16 +19,17 @@ from matinee.sources.scratch import write_measured
 _FACTOR_TABLES = ("user_factors", "movie_factors")
 
 
-def read_model(spark: SparkSession, source: Source, name: str, rank: int) -> FactorModel:
-    """The sound vectors of the model ``name`` in the collections ``user_factors`` and ``movie_factors``."""
-    users, movies = (sound_vectors(read_collection(spark, source, table), name, rank) for table in _FACTOR_TABLES)
-    return FactorModel(users, movies, rank)
+class NamedModel(NamedTuple):
+    """A model in the collections ``user_factors`` and ``movie_factors``."""
 
+    name: str = defaults.MODEL_NAME
+    rank: int = defaults.MODEL_RANK
 
-def report_unsound(spark: SparkSession, source: Source, name: str, rank: int) -> None:
-    """Report how many vectors `read_model` keeps and leaves out."""
-    tables = (read_collection(spark, source, table) for table in _FACTOR_TABLES)
-    report(f"vectors of {name}", **count_unsound(*tables, name, rank))
+
+# A model in the collections, the folder of a `ModelStore`, or that of a `ModelRegistry` for the one in service.
+ModelChoice = NamedModel | str
+
+SERVED_MODEL = NamedModel()
 
 
 class DamagedModelError(RuntimeError):
@@ -110,3 +112,22 @@ class ModelRegistry:
     def in_service(self) -> SavedModel | None:
         record = self._log.latest()
         return self.store(record["model"]).load() if record else None
+
+
+def read_model(spark: SparkSession, source: Source, model: ModelChoice) -> FactorModel:
+    """The ids and vectors of a model, without any vector that is of the wrong size or not finite."""
+    if isinstance(model, NamedModel):
+        users, movies = (sound_vectors(read_collection(spark, source, name), *model) for name in _FACTOR_TABLES)
+        return FactorModel(users, movies, model.rank)
+    saved = ModelRegistry(spark, model).in_service() or ModelStore(spark, model).load()
+    if saved is None:
+        raise FileNotFoundError(f"no model has been saved in {model}")
+    users, movies = saved.model.users, saved.model.movies
+    return FactorModel(users.select("user_id", "features"), movies.select("movie_id", "features"), saved.model.rank)
+
+
+def report_unsound(spark: SparkSession, source: Source, model: ModelChoice) -> None:
+    """Report how many vectors `read_model` keeps and leaves out. A model folder holds sound ones only."""
+    if isinstance(model, NamedModel):
+        tables = (read_collection(spark, source, name) for name in _FACTOR_TABLES)
+        report(f"vectors of {model.name}", **count_unsound(*tables, *model))

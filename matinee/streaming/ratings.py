@@ -10,7 +10,7 @@ from matinee.operators.joins import lookup
 from matinee.operators.least_squares import fold_in_users
 from matinee.operators.ratings import is_complete_event
 from matinee.sources.collections import Source
-from matinee.sources.models import read_model
+from matinee.sources.models import SERVED_MODEL, ModelChoice, read_model
 from matinee.sources.scratch import output_folder
 from matinee.sources.tables import StoredTable
 from matinee.streaming.runner import CATCH_UP, Pace, each_once, event_stream, run_batches, run_streams
@@ -70,8 +70,7 @@ def stream_user_factors(
     source: Source,
     *,
     output_dir: str | None = None,
-    model_name: str = defaults.MODEL_NAME,
-    rank: int = defaults.MODEL_RANK,
+    model: ModelChoice = SERVED_MODEL,
     reg: float = defaults.ALS_LAMBDA,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -81,7 +80,7 @@ def stream_user_factors(
     has one coordinate per row.
     """
     folder = output_folder(spark, output_dir, "stream_user_factors")
-    movie_vectors = read_model(spark, source, model_name, rank).movies
+    factors = read_model(spark, source, model)
     # A copy cannot change which rating is the latest, so copies need not be tracked here.
     changes = _latest_per_pair(event_stream(spark, source, pace).where(is_complete_event()))
     changes = changes.select("user_id", "movie_id", "rating")
@@ -92,7 +91,7 @@ def stream_user_factors(
     def apply(rows: DataFrame, batch: int) -> None:
         ratings.write(rows, batch)
         affected = lookup(ratings.read(), rows.select("user_id").distinct(), "user_id", "left_semi")
-        tastes.write(fold_in_users(affected, movie_vectors, rank, reg), batch)
+        tastes.write(fold_in_users(affected, factors.movies, factors.rank, reg), batch)
 
     run_batches(changes, apply, f"{folder}/_progress/user_tastes", pace)
     return coordinates(tastes.read(), "features", "factor")

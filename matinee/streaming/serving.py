@@ -11,7 +11,7 @@ from matinee.operators.evaluation import prediction_error
 from matinee.operators.ratings import event_columns, is_complete_event, popular
 from matinee.operators.recommend import answer_requests, shortlists
 from matinee.sources.collections import Source, read_collection
-from matinee.sources.models import read_model
+from matinee.sources.models import SERVED_MODEL, ModelChoice, read_model
 from matinee.sources.scratch import materialize, output_folder
 from matinee.sources.tables import StoredTable
 from matinee.streaming.runner import CATCH_UP, Pace, each_once, event_stream, run_batches, stream_of
@@ -22,8 +22,7 @@ def stream_serve_requests(
     source: Source,
     *,
     output_dir: str | None = None,
-    model_name: str = defaults.MODEL_NAME,
-    rank: int = defaults.MODEL_RANK,
+    model: ModelChoice = SERVED_MODEL,
     threshold: int = defaults.POPULARITY_THRESHOLD,
     length: int = defaults.LIST_LENGTH,
     pace: Pace = CATCH_UP,
@@ -37,8 +36,8 @@ def stream_serve_requests(
     folder = output_folder(spark, output_dir, "stream_serve_requests")
     users = read_collection(spark, source, "users")
     events = event_columns(read_collection(spark, source, "rating_events"))
-    model = read_model(spark, source, model_name, rank).for_movies(popular(users, threshold))
-    prepared = materialize(shortlists(replace(model, movies=materialize(model.movies)), users, events, length))
+    factors = read_model(spark, source, model).for_movies(popular(users, threshold))
+    prepared = materialize(shortlists(replace(factors, movies=materialize(factors.movies)), users, events, length))
 
     requests = stream_of(spark, source, "user_requests", pace).withColumnRenamed("userid", "user_id")
     schema = "request_id bigint, rank int, user_id bigint, movie_id bigint, score double"
@@ -59,8 +58,7 @@ def stream_model_error(
     source: Source,
     *,
     output_dir: str | None = None,
-    model_name: str = defaults.MODEL_NAME,
-    rank: int = defaults.MODEL_RANK,
+    model: ModelChoice = SERVED_MODEL,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep a saved model's error per UTC day of rating in ``daily_error``, to see when it needs retraining.
@@ -68,7 +66,7 @@ def stream_model_error(
     The table also holds each day's error sums, so that a late event is simply added to its own day.
     """
     folder = output_folder(spark, output_dir, "stream_model_error")
-    model = read_model(spark, source, model_name, rank)
+    factors = read_model(spark, source, model)
     error = prediction_error()
     parts = {
         "n_scored": error.isNotNull().cast("bigint"),
@@ -84,7 +82,7 @@ def stream_model_error(
         return rows.groupBy("rated_day").agg(*(F.sum(name).alias(name) for name in parts))
 
     def apply(events: DataFrame, batch: int) -> None:
-        arrived = materialize(added_up(model.predict(events).withColumns(parts)))
+        arrived = materialize(added_up(factors.predict(events).withColumns(parts)))
         earlier = days.read().join(arrived, "rated_day", "left_semi").select(arrived.columns)
         means = {"rmse": F.sqrt(F.try_divide("squared", "n_scored")), "mae": F.try_divide("absolute", "n_scored")}
         days.write(added_up(arrived.union(earlier)).withColumns(means), batch)

@@ -35,10 +35,10 @@ def solve_side(ratings: Iterable[Rating], fixed: Vectors, reg: float = 0.1) -> V
     """The regularised least-squares vector of each first id, given the vectors of the second."""
     grouped = defaultdict(list)
     for own, other, rating in ratings:
-        grouped[own].append([*fixed[other], rating])
+        grouped[own].append((fixed[other], rating))
     solved = {}
     for own, rows in grouped.items():
-        x, y = np.array(rows)[:, :-1], np.array(rows)[:, -1]
+        x, y = map(np.array, zip(*rows))
         solved[own] = np.linalg.solve(x.T @ x + reg * len(rows) * np.eye(x.shape[1]), x.T @ y)
     return solved
 

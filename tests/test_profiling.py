@@ -2,6 +2,7 @@ import logging
 
 from matinee.operators.profiling import run_sql
 from matinee.plans import profiling
+from matinee.session import small_table
 from matinee.sources.collections import read_collection
 from tests.compare import assert_rows
 from tests.samples import write_collections, write_rows
@@ -9,7 +10,7 @@ from tests.samples import write_collections, write_rows
 
 def test_sql_sees_the_given_tables_and_leaves_the_session_as_it_was(spark):
     spark.range(1).createOrReplaceTempView("numbers")
-    cached = spark.range(4).cache()
+    cached = small_table(spark, [[0], [1], [2], [3]], "id bigint").cache()
     query = "WITH odd AS (SELECT * FROM numbers WHERE id % 2 = 1) SELECT id, '{x}' FROM odd ORDER BY id DESC -- end"
     try:
         assert [tuple(row) for row in run_sql(spark, query, {"numbers": cached}).collect()] == [(3, "{x}"), (1, "{x}")]

@@ -6,6 +6,7 @@ import pytest
 from matinee.operators import ratings as operators
 from matinee.plans import ratings, recommendations
 from matinee.session import small_table
+from matinee.sources.models import NamedModel
 from tests import brute_force
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import write_collections
@@ -88,6 +89,7 @@ def test_model_threshold_and_length_of_saved_model_lists_are_parameters(spark, t
         user_factors=[(1, "tiny", [1, 0]), (2, "tiny", [0, math.nan])],
         movie_factors=[(1, "tiny", [2, 3]), (2, "tiny", [5, 7]), (3, "tiny", [9, 9]), (4, "tiny", [1])],
     )
-    lists = recommendations.recommend_from_saved_model(spark, source, model_name="tiny", rank=2, threshold=1, length=1)
+    tiny = NamedModel("tiny", rank=2)
+    lists = recommendations.recommend_from_saved_model(spark, source, model=tiny, threshold=1, length=1)
     assert_rows(lists, [(1, 1, 2, 5.0, "Two", "A")])
     assert reported("vectors of tiny") == {"users_kept": 1, "users_left_out": 1, "movies_kept": 3, "movies_left_out": 1}

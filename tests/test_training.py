@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from matinee import limits
-from matinee.operators import als, least_squares
+from matinee.operators import als, least_squares, solvers
 from matinee.operators.als import AlsSettings, RatingMatrix
 from matinee.plans import recommendations, training
 from matinee.session import small_table
@@ -28,6 +28,11 @@ def stored(given):
     return brute_force.stored_ratings(given)
 
 
+@pytest.fixture(scope="module")
+def independent_fit(stored):
+    return brute_force.fit_als(within(stored, range(80)), 10, 10, 0.1)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, given, tmp_path_factory):
     """A folder with a model tuned on the default grid, and the two rows that the job reported."""
@@ -78,14 +83,18 @@ def test_ids_of_any_size_and_sign_stay_apart(spark, awkward):
     assert_rows(table.selectExpr("side", "id", "size(features)"), [(*key, 3) for key in ids])
 
 
-@pytest.mark.parametrize("ratings_per_slot", [10**6, 400], ids=["whole", "hits split"])
+@pytest.mark.parametrize(
+    ("limit", "value"),
+    [(limits.RATINGS_PER_SLOT, 10**6), (limits.RATINGS_PER_SLOT, 400), (limits.ALS_SLOTS, 10)],
+    ids=["whole ids", "hits split", "too many ids"],
+)
 def test_held_out_predictions_are_as_good_as_an_independent_fit(
-    spark, given, stored, configure, reported, ratings_per_slot
+    spark, given, stored, independent_fit, configure, reported, limit, value
 ):
-    configure(limits.RATINGS_PER_SLOT.setting, ratings_per_slot)
+    configure(limit.setting, value)
     rows = training.als_holdout_predictions(spark, given).collect()
-    train, held_out = within(stored, range(80)), within(stored, range(80, 100))
-    users, movies = brute_force.fit_als(train, 10, 10, 0.1)
+    held_out = within(stored, range(80, 100))
+    users, movies = independent_fit
 
     assert Counter((row.user_id, row.movie_id, row.rating) for row in rows) == Counter(held_out)
     for row in rows:
@@ -130,7 +139,7 @@ def test_a_refit_can_be_forced(spark, awkward, tmp_path):
 
 
 def test_recommendations_reuse_the_saved_model_and_are_liked_when_held_out(spark, given, stored, trained):
-    with patch.object(als, "ALS", side_effect=AssertionError("nothing may be fitted")):
+    with patch.object(solvers, "ALS", side_effect=AssertionError("nothing may be fitted")):
         lists = recommendations.recommend_movies(spark, given, model_dir=trained[0]).drop("title", "genres")
         single = recommendations.recommend_movies(spark, given, model_dir=trained[0], audience=200)
     model = ModelStore(spark, trained[0]).load().model
@@ -168,7 +177,7 @@ def test_a_warm_start_follows_the_definition(spark, awkward, tmp_path):
     expected = [("user", *row) for row in per_coordinate(users, Counter(u for u, _, _ in ratings))]
     expected += [("movie", *row) for row in per_coordinate(movies, Counter(m for _, m, _ in ratings))]
     assert_rows(training.als_warm_start(spark, awkward, model_dir=str(tmp_path)), expected)
-    assert training.als_load(spark, awkward, model_dir=str(tmp_path)).count() == len(users) + len(movies)
+    assert training.als_load(spark, awkward, model=str(tmp_path)).count() == len(users) + len(movies)
 
 
 def test_folding_in_solves_only_missing_users_and_stores_them(spark, awkward, tmp_path):
@@ -193,9 +202,14 @@ def test_a_user_with_a_third_of_all_ratings_is_solved_exactly_in_parts(spark, as
     assert_rows(solved.drop("n_ratings"), [(k, x.tolist()) for k, x in brute_force.solve_side(ratings, movies).items()])
 
 
-def test_too_many_ids_are_refused_with_advice(spark):
-    with patch.object(als, "_MAX_SLOTS", 1), pytest.raises(ValueError, match="least_squares.alternate"):
-        RatingMatrix(small_table(spark, [(1, 2, 3.0)], TRIPLES))
+def test_tuning_also_works_with_more_ids_than_sparks_als_takes(spark, awkward, configure):
+    configure(limits.ALS_SLOTS.setting, 10)
+    with patch.object(solvers, "ALS", side_effect=AssertionError("the ids do not fit")):
+        [row] = training.als_grid_search(spark, awkward, grid=[(2, 1, 0.1)]).collect()
+    ratings = brute_force.stored_ratings(awkward)
+    expected = counted_by_hand(within(ratings, range(64)), within(ratings, range(64, 80)))[1:]
+    assert (row.n_scored, row.n_dropped, row.baseline_rmse) == expected
+    assert row.is_best
 
 
 def test_a_better_model_is_promoted(spark, given, stored, tmp_path):
@@ -215,6 +229,8 @@ def test_a_better_model_is_promoted(spark, given, stored, tmp_path):
     assert new.rmse < min(new.current_rmse, new.baseline_rmse)
     assert (new.model, new.in_service, current.in_service) == ("new", True, False)
     assert ModelRegistry(spark, str(tmp_path)).in_service().facts["duel"]["new_rmse"] == new.rmse
+    served_now = recommendations.top_k_scores(spark, given, model=str(tmp_path), length=1)
+    assert served_now.count() == len(users & {row["_id"] for row in read_rows(given, "users")})
 
 
 @pytest.fixture
