@@ -151,7 +151,9 @@ def enrichment_stages(movies: DataFrame, links: DataFrame, responses: DataFrame,
         F.sum("n").alias("n_fetches"),
         F.max("success").alias("last_success_at"),
     )
-    stored = enriched.select(F.col("_id").alias("movie_id"), F.col("description").isNotNull().alias("stored"))
+    # Naming one small field changes no answer, but lets the scan skip the description's texts.
+    has_description = F.col("description.adult").eqNullSafe(True) | F.col("description").isNotNull()
+    stored = enriched.select(F.col("_id").alias("movie_id"), has_description.alias("stored"))
     stage = (
         F.when(F.isnull("n_numbers"), "no_link")
         .when(F.col("n_numbers") == 0, "bad_link")

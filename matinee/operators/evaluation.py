@@ -2,6 +2,7 @@
 
 import math
 from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from matinee import defaults
 from matinee.functions.dates import utc_month
 from matinee.functions.vectors import at_decimals, constant, dot, is_sound
-from matinee.operators.factors import FactorModel, factor_rows, lookup_both
+from matinee.operators.factors import FactorModel, factor_rows, lookup_both, stored_ratings_with
 from matinee.operators.joins import lookup
+from matinee.operators.ratings import ratings
+from matinee.operators.segments import DEMOGRAPHICS, SEGMENT, by_segment
 from matinee.sources.scratch import materialize
 
+_ERROR_SUMS = ("n_scored", "n_dropped", "squared", "absolute")
+
 
 class Holdout(NamedTuple):
     """A model's error on ratings it was not trained on, beside that of predicting the training mean."""
@@ -37,23 +42,52 @@ def root_mean_square(error: Column) -> Column:
 
 def error_figures() -> dict[str, Column]:
     """Aggregates over ``rating`` and ``prediction``. A rating without a prediction counts as dropped."""
+    return _figures_from(**_error_sums())
+
+
+def _error_sums() -> dict[str, Column]:
+    error = prediction_error()
+    sums = (F.count(error), F.count("rating") - F.count(error), F.sum(error * error), F.sum(F.abs(error)))
+    return dict(zip(_ERROR_SUMS, sums))
+
+
+def _figures_from(n_scored: Column, n_dropped: Column, squared: Column, absolute: Column) -> dict[str, Column]:
     return {
-        "n_scored": F.count(prediction_error()),
-        "n_dropped": F.count("rating") - F.count(prediction_error()),
-        "rmse": root_mean_square(prediction_error()),
-        "mae": F.avg(F.abs(prediction_error())),
+        "n_scored": n_scored,
+        "n_dropped": n_dropped,
+        "rmse": F.sqrt(F.try_divide(squared, n_scored)),
+        "mae": F.try_divide(absolute, n_scored),
     }
 
 
+def error_sums(predicted: DataFrame, *group: str) -> DataFrame:
+    """Per group, the counts and sums behind `error_figures`, which unlike those can be added up."""
+    return predicted.groupBy(*group).agg(*(value.alias(name) for name, value in _error_sums().items()))
+
+
+def pooled_errors(sums: DataFrame, *group: str) -> DataFrame:
+    """Add up `error_sums` per group, and append the ``rmse`` and ``mae`` that the totals amount to."""
+    totals = sums.groupBy(*group).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _ERROR_SUMS))
+    return totals.withColumns(_figures_from(*map(F.col, _ERROR_SUMS)))
+
+
 def errors_by(predicted: DataFrame, *group: str) -> DataFrame:
     """The `error_figures` of each group, or of the whole table."""
     return predicted.groupBy(*group).agg(*(value.alias(name) for name, value in error_figures().items()))
 
 
+def errors_by_segment(predicted: DataFrame) -> DataFrame:
+    """The `error_figures` per gender, age and occupation, and always a line for all ratings."""
+    sums = by_segment(error_sums(predicted, *DEMOGRAPHICS), overall=True)
+    overall_line = predicted.sparkSession.range(1).select(F.lit("all").alias("dimension"))
+    pooled = pooled_errors(sums.unionByName(overall_line, allowMissingColumns=True), *SEGMENT)
+    return pooled.select(*SEGMENT, *error_figures())
+
+
 def holdout_figures(predicted: DataFrame, n_train: int, train_mean: float | None) -> Holdout:
     """Compare the predictions with the training mean, both over the rows that have a prediction."""
     baseline = F.when(F.col("prediction").isNotNull(), F.lit(train_mean).cast("double"))
-    figures = [error_figures()[name] for name in ("n_scored", "n_dropped", "rmse")]
+    figures = itemgetter("n_scored", "n_dropped", "rmse")(error_figures())
     return Holdout(n_train, *predicted.agg(*figures, root_mean_square(prediction_error(baseline))).first())
 
 
@@ -66,18 +100,18 @@ class Duel(NamedTuple):
     baseline_rmse: float | None
 
 
-def head_to_head(ratings: DataFrame, new: FactorModel, current: FactorModel, train_mean: float | None) -> Duel:
+def head_to_head(rated: DataFrame, new: FactorModel, current: FactorModel, train_mean: float | None) -> Duel:
     """Measure two models on the same ratings."""
-    both = current.predict(materialize(new.predict(ratings)).withColumnRenamed("prediction", "new"))
+    both = current.predict(materialize(new.predict(rated)).withColumnRenamed("prediction", "new"))
     predictions = (F.col("new"), F.col("prediction"), F.lit(train_mean).cast("double"))
     errors = (root_mean_square(prediction_error(prediction)) for prediction in predictions)
     return Duel(*both.dropna(subset=["new", "prediction"]).agg(F.count("*"), *errors).first())
 
 
 def compare_saved_models(
-    ratings: DataFrame, models: DataFrame, user_factors: DataFrame, movie_factors: DataFrame
+    documents: DataFrame, models: DataFrame, user_factors: DataFrame, movie_factors: DataFrame
 ) -> DataFrame:
-    """Each saved model's error on ``ratings``, with ``is_best`` for the lowest; ties go to the simplest.
+    """Each saved model's error on the users' ratings, with ``is_best`` for the lowest; ties go to the simplest.
 
     An id's vectors under all models are gathered in one row, so the ratings are joined twice in all and not
     twice per model. Shorter vectors are padded with zeros, which lets one expression score every rank.
@@ -92,16 +126,15 @@ def compare_saved_models(
         sound = ranked.where(is_sound("features", F.col("model_rank")))
         return materialize(sound.groupBy(key).agg(vectors.alias(name)))
 
-    triples = ratings.select("user_id", "movie_id", "rating")
     users = vectors_by_model(user_factors, "user_id", "users")
     movies = vectors_by_model(movie_factors, "movie_id", "movies")
-    rows = lookup_both(triples, users, movies, "inner")
+    rows = stored_ratings_with(documents, users, movies, "inner")
     rows = rows.select("rating", "movies", F.explode("users").alias("model_name", "user"))
     rows = rows.withColumn("movie", F.try_element_at("movies", F.col("model_name")))
     errors = errors_by(rows.withColumn("prediction", dot("user", "movie", width)), "model_name")
 
     n_scored = F.zeroifnull("n_scored")
-    n_dropped = triples.agg(F.count("*")).scalar() - n_scored
+    n_dropped = ratings(documents).agg(F.count("*")).scalar() - n_scored
     measured = models.join(errors, "model_name", "left").select(
         "model_name", *settings, n_scored.alias("n_scored"), n_dropped.alias("n_dropped"), "rmse"
     )

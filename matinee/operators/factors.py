@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot, is_sound
 from matinee.operators.joins import Salting, lookup
-from matinee.operators.ratings import Audience, restrict_to
+from matinee.operators.ratings import Audience, listed_movies, ratings, restrict_to
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,19 @@ class FactorModel:
 
         Several predictions for the same pairs can share their `pair_saltings`.
         """
+        return self._scored(lookup_both(pairs, *self._vectors(), "left", saltings), pairs.columns)
+
+    def predict_stored(self, documents: DataFrame, *carried: str) -> DataFrame:
+        """Like `predict`, for the `ratings` in user documents."""
+        rows = stored_ratings_with(documents, *self._vectors(), "left", *carried)
+        return self._scored(rows, ["user_id", "position", "movie_id", "rating", *carried])
+
+    def _vectors(self) -> tuple[DataFrame, DataFrame]:
         users = self.users.select("user_id", F.col("features").alias("user_features"))
-        movies = self.movies.select("movie_id", F.col("features").alias("movie_features"))
-        rows = lookup_both(pairs, users, movies, "left", saltings)
-        return rows.select(*pairs.columns, dot("user_features", "movie_features", self.rank).alias("prediction"))
+        return users, self.movies.select("movie_id", F.col("features").alias("movie_features"))
+
+    def _scored(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        return rows.select(*columns, dot("user_features", "movie_features", self.rank).alias("prediction"))
 
 
 def pair_saltings(pairs: DataFrame) -> dict[str, Salting]:
@@ -51,6 +60,18 @@ def lookup_both(
     return lookup(with_user, movies, "movie_id", how, salting=saltings["movie_id"])
 
 
+def stored_ratings_with(
+    documents: DataFrame, users: DataFrame, movies: DataFrame, how: str, *carried: str
+) -> DataFrame:
+    """Like `lookup_both`, for the `ratings` in user documents.
+
+    The user's row is joined while the ratings are still nested, so they are shuffled one by one only once.
+    """
+    attached = documents.join(users.withColumnRenamed("user_id", "_id"), "_id", how)
+    rated = ratings(attached, *carried, *users.drop("user_id").columns)
+    return lookup(rated, movies, "movie_id", how, salting=Salting(listed_movies(documents), "movie_id"))
+
+
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Stack a per-user and a per-movie table under the columns ``side`` and ``id``."""
 

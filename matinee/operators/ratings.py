@@ -73,10 +73,14 @@ def with_bucket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", rating_bucket(F.col("user_id"), F.col("movie_id")))
 
 
+def listed_movies(users: DataFrame) -> DataFrame:
+    """The ``movie_id`` of every entry that has one. Unlike `entries`, this reads nothing else."""
+    return users.select(F.explode("movies.movieid").alias("movie_id")).dropna()
+
+
 def entry_counts(users: DataFrame) -> DataFrame:
-    """``n_entries`` per movie named in any list. Only the movie ids are read."""
-    named = users.select(F.explode("movies.movieid").alias("movie_id")).dropna()
-    return named.groupBy("movie_id").agg(F.count("*").alias("n_entries"))
+    """``n_entries`` per movie named in any list."""
+    return listed_movies(users).groupBy("movie_id").agg(F.count("*").alias("n_entries"))
 
 
 def popular(users: DataFrame, threshold: int = defaults.POPULARITY_THRESHOLD) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -130,7 +131,7 @@ class _Search:
         # One likely cell raises each query's floor, which rules out most of the others.
         scouted = self._best(so_far, self._visit(index, unsettled, most_promising(1)))
         bounded = self._with_floor(unsettled, scouted).drop("candidate_id")
-        completed = self._best(so_far, self._visit(index, bounded, within_reach).where("score >= floor"))
+        completed = self._best(so_far, self._visit(index, bounded, within_reach))
         return found.join(unsettled, _QUERY, "left_anti").unionByName(completed)
 
     def approximate(self, queries: DataFrame, candidates: DataFrame, total: int, recall: float) -> DataFrame:
@@ -169,6 +170,7 @@ class _Search:
         return queries.join(last, _QUERY, "left").withColumn("floor", floor).drop("score")
 
     def _visit(self, index: CellIndex, queries: DataFrame, route: Route) -> DataFrame:
+        """Each query's best matches in every cell on its route, down to its ``floor`` if it has one."""
         schema = self._schema(queries, "turn int")
         arrow_schema = to_arrow_schema(schema)
         settings = (self.size, self.count, self.decimals)
@@ -176,7 +178,8 @@ class _Search:
         def answer(visitors: pa.Table, members: pa.Table) -> pa.Table:
             matcher = Matcher(members, *settings)
             found = [part for batch in visitors.to_batches() for part in matcher.matches(batch)]
-            return pa.Table.from_batches(found).cast(arrow_schema) if found else arrow_schema.empty_table()
+            table = pa.Table.from_batches(found).cast(arrow_schema) if found else arrow_schema.empty_table()
+            return table.filter(pc.field("score") >= pc.field("floor")) if "floor" in table.column_names else table
 
         return index.visit(queries, route, answer, schema)
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from matinee import defaults
 from matinee.operators import evaluation
 from matinee.operators.factors import model_health
-from matinee.operators.ratings import distinct_events, event_columns, popular, ratings, user_ids
+from matinee.operators.ratings import distinct_events, event_columns, popular, user_ids
 from matinee.operators.recommend import top_movies
-from matinee.operators.segments import DEMOGRAPHICS, SEGMENT, by_segment
+from matinee.operators.segments import DEMOGRAPHICS
 from matinee.reporting import report
 from matinee.sources.collections import Source, read_collection
 from matinee.sources.models import SERVED_MODEL, ModelChoice, NamedModel, read_model
@@ -20,8 +20,8 @@ _MODEL_TABLES = ("saved_models", "user_factors", "movie_factors")
 
 
 def _predicted_ratings(spark: SparkSession, source: Source, model: ModelChoice, *carried: str) -> DataFrame:
-    rated = ratings(read_collection(spark, source, "users"), *carried)
-    return read_model(spark, source, model).predict(rated).drop("position")
+    users = read_collection(spark, source, "users")
+    return read_model(spark, source, model).predict_stored(users, *carried).drop("position")
 
 
 def check_saved_models(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,7 +32,7 @@ def check_saved_models(spark: SparkSession, source: Source) -> DataFrame:
 def best_params(spark: SparkSession, source: Source) -> DataFrame:
     """Measure every saved model on the stored ratings and mark the one with the lowest RMSE."""
     tables = (read_collection(spark, source, name) for name in _MODEL_TABLES)
-    return evaluation.compare_saved_models(ratings(read_collection(spark, source, "users")), *tables)
+    return evaluation.compare_saved_models(read_collection(spark, source, "users"), *tables)
 
 
 def als_predict(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
@@ -62,10 +62,7 @@ def rmse(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MOD
 
 def rmse_by_segment(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
     """Show a saved model's error overall and for each gender, age and occupation."""
-    predicted = by_segment(_predicted_ratings(spark, source, model, *DEMOGRAPHICS), overall=True)
-    # A row without a rating counts nowhere, but keeps the overall line when there are no ratings at all.
-    anchor = spark.range(1).select(F.lit("all").alias("dimension"))
-    return evaluation.errors_by(predicted.unionByName(anchor, allowMissingColumns=True), *SEGMENT)
+    return evaluation.errors_by_segment(_predicted_ratings(spark, source, model, *DEMOGRAPHICS))
 
 
 def ranking_metrics(

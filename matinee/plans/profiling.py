@@ -25,6 +25,7 @@ _PRESENT_COUNTS = ", ".join(f"count({name}) AS n_{name}" for name in COMPLETENES
 COMPLETENESS = f"SELECT count(*) AS n_movies, {_PRESENT_COUNTS} FROM movies"
 
 # Movies and users are counted apart: two distinct counts in one aggregate would triple the rows shuffled.
+# The one join on single ratings has two plain inputs, so adaptive execution can split a hit movie's partition.
 RATINGS_BY_LANGUAGE = """
 WITH ratings AS (
     SELECT _id AS user_id, movieid, rating FROM users LATERAL VIEW inline(movies) entry

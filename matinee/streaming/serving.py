@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee import defaults
 from matinee.functions.dates import utc_day
-from matinee.operators.evaluation import prediction_error
+from matinee.operators.evaluation import error_sums, pooled_errors
 from matinee.operators.ratings import event_columns, is_complete_event, popular
 from matinee.operators.recommend import answer_requests, shortlists
 from matinee.sources.collections import Source, read_collection
@@ -67,25 +67,14 @@ def stream_model_error(
     """
     folder = output_folder(spark, output_dir, "stream_model_error")
     factors = read_model(spark, source, model)
-    error = prediction_error()
-    parts = {
-        "n_scored": error.isNotNull().cast("bigint"),
-        "n_dropped": error.isNull().cast("bigint"),
-        "squared": error * error,
-        "absolute": F.abs(error),
-    }
     sums = "n_scored bigint, n_dropped bigint, squared double, absolute double"
     schema = f"rated_day date, {sums}, rmse double, mae double"
     days = StoredTable(spark, f"{folder}/daily_error", schema, ["rated_day"])
 
-    def added_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("rated_day").agg(*(F.sum(name).alias(name) for name in parts))
-
     def apply(events: DataFrame, batch: int) -> None:
-        arrived = materialize(added_up(factors.predict(events).withColumns(parts)))
+        arrived = materialize(error_sums(factors.predict(events), "rated_day"))
         earlier = days.read().join(arrived, "rated_day", "left_semi").select(arrived.columns)
-        means = {"rmse": F.sqrt(F.try_divide("squared", "n_scored")), "mae": F.try_divide("absolute", "n_scored")}
-        days.write(added_up(arrived.union(earlier)).withColumns(means), batch)
+        days.write(pooled_errors(arrived.union(earlier), "rated_day"), batch)
 
     rated = each_once(event_stream(spark, source, pace).where(is_complete_event() & F.isnotnull("rated_at")))
     changes = rated.select("event_id", "user_id", "movie_id", "rating", utc_day("rated_at").alias("rated_day"))
