@@ -31,7 +31,7 @@ def description_word_vectors(
     source: Source,
     *,
     size: int = 32,
-    min_count: int = 2,
+    min_count: int = 1,
     passes: int = 3,
     seed: int = defaults.SEED,
     output_dir: str | None = None,

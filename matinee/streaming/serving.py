@@ -9,7 +9,7 @@ from matinee import defaults
 from matinee.functions.dates import utc_day
 from matinee.operators.evaluation import error_sums, pooled_errors
 from matinee.operators.ratings import event_columns, is_complete_event, popular
-from matinee.operators.recommend import answer_requests, shortlists
+from matinee.operators.serving import answer_requests, shortlists
 from matinee.sources.collections import Source, read_collection
 from matinee.sources.models import SERVED_MODEL, ModelChoice, read_model
 from matinee.sources.scratch import materialize, output_folder

@@ -33,7 +33,7 @@ def topical(tmp_path_factory):
 
 
 def test_word_vectors_tell_the_topic_of_held_out_movies(spark, topical, tmp_path):
-    result = features.description_word_vectors(spark, topical, output_dir=str(tmp_path))
+    result = features.description_word_vectors(spark, topical, min_count=2, output_dir=str(tmp_path))
     *described, quoted, bare = rows_of(result)
     words = dict(rows_of(read_collection(spark, str(tmp_path), "word_vectors")))
     assert quoted == (MOVIES, 3, 2, pytest.approx(words["horse"]))
@@ -55,9 +55,10 @@ def test_the_word_model_stays_within_its_bound(spark, awkward, monkeypatch, repo
     assert reported("word vectors")["min_count"] > unbounded["min_count"]
 
 
-def test_texts_without_a_repeated_word_get_no_vectors(spark, tmp_path):
+def test_every_word_gets_a_vector_unless_a_minimum_count_is_set(spark, tmp_path):
     source = write_collections(tmp_path, movies_full=[(1, "only once", None, None, None)])
-    assert_rows(features.description_word_vectors(spark, source), [(1, 2, 0, None)])
+    assert_rows(features.description_word_vectors(spark, source).drop("features"), [(1, 2, 2)])
+    assert_rows(features.description_word_vectors(spark, source, min_count=2), [(1, 2, 0, None)])
 
 
 def test_content_clusters_recover_and_describe_the_topics(spark, topical, tmp_path):
