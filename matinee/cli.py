@@ -40,8 +40,8 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("source", help="folder that holds the collections")
-    common.add_argument("--format", default="parquet", help="their file format (default: parquet)")
+    common.add_argument("source", help="folder that holds the collections, or - for a connector without paths")
+    common.add_argument("--format", default="parquet", help="their file format or connector (default: parquet)")
     common.add_argument("--read-option", action="append", default=[], metavar="KEY=VALUE", help="reader option")
     common.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
     common.add_argument("--show", type=int, default=40, metavar="N", help="else print N rows (default: 40)")
@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matinee", description="Jobs for a movie-rating service.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        purpose = inspect.getdoc(job)
+        purpose = inspect.getdoc(job).replace("`", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=purpose, epilog=_VALUES)
         for option in _options_of(job):
@@ -89,7 +89,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = {
         option.name: _value(spark, option, given[option.name]) for option in _options_of(job) if option.name in given
     }
-    result = job(spark, Collections(given["source"], given["format"], reader_options), **options)
+    location = None if given["source"] == "-" else given["source"]
+    result = job(spark, Collections(location, given["format"], reader_options), **options)
     if given["save"]:
         result.write.parquet(given["save"])
     else:

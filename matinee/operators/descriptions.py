@@ -26,7 +26,8 @@ _RESPONSE_KEYS = {name: name for name in DESCRIPTION_FIELDS} | {"tag_line": "tag
 _RECENCY = ("fetched_at", "fetch_id")
 
 
-def _succeeded() -> Column:
+def succeeded() -> Column:
+    """Whether a logged request was answered with status 200. Never null."""
     return F.col("http_status").eqNullSafe(200)
 
 
@@ -39,16 +40,16 @@ def flatten(enriched: DataFrame, *carried: str) -> DataFrame:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the typed ``description`` and a ``status``: ok, malformed, or missing if the request failed."""
     fields = ", ".join(f"{_RESPONSE_KEYS[name]} {kind}" for name, kind in DESCRIPTION_FIELDS.items())
-    parsed = responses.withColumn("description", F.when(_succeeded(), parse_object(F.col("payload"), fields)))
+    parsed = responses.withColumn("description", F.when(succeeded(), parse_object(F.col("payload"), fields)))
     is_read = F.col("description").isNotNull()
     renamed = F.struct(*(F.col("description")[key].alias(name) for name, key in _RESPONSE_KEYS.items()))
-    status = F.when(is_read, "ok").when(_succeeded(), "malformed").otherwise("missing")
+    status = F.when(is_read, "ok").when(succeeded(), "malformed").otherwise("missing")
     return parsed.withColumns({"status": status, "description": F.when(is_read, renamed)})
 
 
 def latest_successes(responses: DataFrame) -> DataFrame:
     """The latest response with status 200 for each external id."""
-    return latest_per_key(responses.where(_succeeded()), ["tmdb_id"], _RECENCY)
+    return latest_per_key(responses.where(succeeded()), ["tmdb_id"], _RECENCY)
 
 
 def with_response(rows: DataFrame, external_id: str, responses: DataFrame, how: str = "left") -> DataFrame:
@@ -142,7 +143,7 @@ def release_dates(enriched: DataFrame) -> DataFrame:
 
 def enrichment_stages(movies: DataFrame, links: DataFrame, responses: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per movie: the ``stage`` that its enrichment stopped at, its fetches and its last successful one."""
-    fetches = responses.select("fetch_id", "tmdb_id", F.when(_succeeded(), F.col("fetched_at")).alias("success"))
+    fetches = responses.select("fetch_id", "tmdb_id", F.when(succeeded(), F.col("fetched_at")).alias("success"))
     fetches = fetches.distinct().groupBy("tmdb_id").agg(F.count("*").alias("n"), F.max("success").alias("success"))
     numbers = filled_links(links).withColumn("tmdb_id", external_number("tmdb_id")).distinct()
     progress = lookup(numbers, fetches, "tmdb_id", "left").groupBy("movie_id")

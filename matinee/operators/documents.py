@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.strict_json import is_string_or_null, parse_object
 from matinee.operators.ranking import latest_per_key
-from matinee.operators.ratings import entry_count, is_complete_event
+from matinee.operators.ratings import entry_count, is_complete_event, restrict_to
 from matinee.operators.segments import DEMOGRAPHICS
 from matinee.sources.schemas import RATING_LIST
 
@@ -57,13 +57,11 @@ def merged_documents(users: DataFrame, ratings: DataFrame) -> DataFrame:
     follow by movie id, so merging the same ratings again gives the same documents. The only group gathered
     in one row is the document itself, which has one new entry per movie however often that was rated.
     """
-    fresh = ratings.select(F.col("user_id").alias("_id"), F.col("movie_id").alias("movieid"), "rating")
-    added = fresh.groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("movieid", "rating"))).alias("added"))
-    touched = added.join(users, "_id", "left").withColumn("movies", F.coalesce("movies", F.array()))
-
-    # Usually few stored movies are rated again; listing those first keeps the filter's search short.
-    touched = touched.withColumn("replaced", F.array_intersect("movies.movieid", "added.movieid"))
-    kept = F.when(F.array_size("replaced") == 0, F.col("movies")).otherwise(
-        F.filter("movies", lambda entry: ~F.array_contains("replaced", entry["movieid"]).eqNullSafe(True))
-    )
-    return touched.withColumn("movies", F.concat(kept, "added")).select(*USER_FIELDS)
+    stored = restrict_to(users, ratings, "_id").select("_id", F.posexplode("movies").alias("order", "entry"))
+    is_replaced = (F.col("_id") == F.col("user_id")) & (F.col("entry.movieid") == F.col("movie_id"))
+    kept = stored.join(ratings, is_replaced, "left_anti").withColumn("is_new", F.lit(False))
+    entry = F.struct(F.col("movie_id").alias("movieid"), "rating")
+    pooled = kept.union(ratings.select("user_id", "movie_id", entry, F.lit(True)))
+    in_order = F.sort_array(F.collect_list(F.struct("is_new", "order", "entry")))
+    lists = pooled.groupBy("_id").agg(in_order["entry"].alias("movies"))
+    return lists.join(users.drop("movies"), "_id", "left").select(*USER_FIELDS)

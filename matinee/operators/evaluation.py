@@ -113,7 +113,7 @@ def compare_saved_models(
 ) -> DataFrame:
     """Each saved model's error on the users' ratings, with ``is_best`` for the lowest; ties go to the simplest.
 
-    An id's vectors under all models are gathered in one row, so the ratings are joined twice in all and not
+    An id's vectors, one per saved model, are gathered in one row, so the ratings are joined twice in all and not
     twice per model. Shorter vectors are padded with zeros, which lets one expression score every rank.
     """
     settings = ["model_rank", "num_iter", "reg_lambda"]

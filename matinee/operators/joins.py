@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +25,19 @@ _BYTES_PER_CORE = 32 * 2**20
 _BYTES_PER_PARTITION = 2**20
 
 
+def _bytes_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of ``rows``. Asking for it runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes_of(rows._jdf.queryExecution().optimizedPlan())
+
+
+def _likely_bytes(rows: DataFrame) -> int:
+    """For a join Spark multiplies the sizes of its sides, so what is read is often the better guess."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return min(estimated_bytes(rows), sum(_bytes_of(scans.apply(index)) for index in range(scans.size())))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -38,13 +49,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a small input among all cores ahead of heavy per-row work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores, *key) if _likely_bytes(rows) < cores * _BYTES_PER_CORE else rows
 
 
 def partitions_for(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, but no more than one per core for a small input."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(shuffle_partitions(rows.sparkSession), max(cores, estimated_bytes(rows) // _BYTES_PER_PARTITION))
+    return min(shuffle_partitions(rows.sparkSession), max(cores, _likely_bytes(rows) // _BYTES_PER_PARTITION))
 
 
 def salt_of(rows: DataFrame, salts: int) -> Column:

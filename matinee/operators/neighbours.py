@@ -1,6 +1,5 @@
 """Nearest neighbours by the cosine of dense vectors, and by shared audience."""
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -13,9 +12,9 @@ from matinee import defaults
 from matinee.functions.batches import positions_in, to_lists
 from matinee.limits import BLOCK_NUMBERS
 from matinee.operators.joins import lookup
-from matinee.operators.ranking import top_per_group
+from matinee.operators.ranking import number_rows, top_per_group
 from matinee.operators.search import top_matches, unit_vectors
-from matinee.sources.scratch import materialize, materialize_measured
+from matinee.sources.scratch import materialize
 
 _MOVIES_PER_BLOCK = 256
 _MEMBER = ("movie_id", "audience", "block")
@@ -50,10 +49,10 @@ def nearest_by_audience(users: DataFrame, movies: DataFrame, count: int) -> Data
     """
     spark = users.sparkSession
     listed = users.select("_id", F.explode(F.array_distinct("movies.movieid")).alias("movie_id"))
-    audiences = listed.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    audiences, known = materialize_measured(audiences.join(movies, "movie_id", "left_semi"), count=F.count("*"))
-    blocks = max(math.ceil(known["count"] / _MOVIES_PER_BLOCK), 1)
-    audiences = audiences.withColumn("block", F.pmod(F.hash("movie_id"), blocks))
+    audiences = listed.groupBy("movie_id").agg(F.count("*").alias("audience")).join(movies, "movie_id", "left_semi")
+    # Hits share the first few blocks, so that a typical list touches few blocks however many there are.
+    audiences, _ = number_rows(audiences, [F.desc("audience"), "movie_id"], "place")
+    audiences = audiences.withColumn("block", F.ceil(F.col("place") / _MOVIES_PER_BLOCK).cast("int")).drop("place")
 
     # A subset of the list that the user's document already holds in one row.
     own_list = F.collect_list(F.struct(*_MEMBER)).alias("list")
@@ -77,10 +76,13 @@ def _jaccard(common: Column | np.ndarray, first: Column | np.ndarray, second: Co
 
 
 def _overlap_counter(count: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Counts, for each movie of a block, the other movies on the lists that name it."""
+
     def overlaps(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         block, parts, _ = (value.as_py() for value in key)
         sizes = np.asarray(pc.list_value_length(group["blocks"]))
         movie_ids, listed_audiences, blocks = (np.asarray(pc.list_flatten(group[f"{name}s"])) for name in _MEMBER)
+        # Movies are coded in the order of their ids, so a stable sort leaves ties with the smaller id.
         ids = np.sort(pc.unique(movie_ids))
         codes = positions_in(ids, movie_ids)
         audiences = np.empty_like(ids)

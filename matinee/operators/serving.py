@@ -55,7 +55,7 @@ def answer_requests(requests: DataFrame, prepared: DataFrame, length: int) -> Da
 
 
 def _per_shelf(model: FactorModel, users: DataFrame, rated: DataFrame, length: int) -> DataFrame:
-    listed = users.select(F.col("_id").alias("user_id"), F.col("movies.movieid").alias("listed"))
+    listed = users.select(F.col("_id").alias("user_id"), F.array_distinct("movies.movieid").alias("listed"))
     askers = model.users.join(listed, "user_id", "left").withColumn("listed", F.coalesce("listed", F.array()))
     histories = materialize(_with_movies(askers, rated, "rated"))
     queries = histories.select(*_PART, "features", F.concat("listed", "rated.movie_id").alias("excluded"))

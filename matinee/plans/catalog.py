@@ -1,6 +1,7 @@
 """Jobs that reshape the movie catalogue and its links."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.operators import catalog, descriptions
 from matinee.operators.ratings import distinct_events, entries
@@ -32,6 +33,11 @@ def explode_genres(spark: SparkSession, source: Source) -> DataFrame:
     return catalog.genre_rows(read_collection(spark, source, "movies"))
 
 
+def find_movie(spark: SparkSession, source: Source, *, movie_id: int) -> DataFrame:
+    """Give the title and genres of one movie, or no row if the catalogue lacks it."""
+    return catalog.catalogue(read_collection(spark, source, "movies")).where(F.col("movie_id") == movie_id)
+
+
 def movie_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Give each incoming rating of a known movie its title and genres; an event counts once."""
     events = distinct_events(read_collection(spark, source, "rating_events"), "user_id", "movie_id", "rating")

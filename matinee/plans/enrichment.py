@@ -60,21 +60,19 @@ def resolve_descriptions(
     """
     movies = read_collection(spark, source, "movies")
     wanted = materialize(descriptions.linked_numbers(movies, read_links(spark, source)))
-    logged = read_collection(spark, source, "movie_payloads").dropna(subset="payload")
-    stored = descriptions.latest_successes(logged).select("tmdb_id", F.col("payload").alias("stored"))
+    logged = read_collection(spark, source, "movie_payloads").where(descriptions.succeeded()).dropna(subset="payload")
     folder = output_folder(spark, output_dir, "resolve_descriptions")
-    table = StoredTable(spark, f"{folder}/fetched_payloads", descriptions.FETCHED_SCHEMA, ["tmdb_id"])
-
-    def resolved() -> DataFrame:
-        rows = wanted.join(stored, "tmdb_id", "left").join(table.read(), "tmdb_id", "left")
-        origin = F.when(F.isnotnull("stored"), "stored").when(F.isnotnull("payload"), "fetched").otherwise("failed")
-        payload = F.coalesce("stored", "payload")
-        return rows.select("tmdb_id", "n_movies", origin.alias("source"), payload.alias("payload"))
+    fetched = StoredTable(spark, f"{folder}/fetched_payloads", descriptions.FETCHED_SCHEMA, ["tmdb_id"])
 
-    lacking = resolved().where(F.isnull("payload")).select("tmdb_id")
+    answered = logged.select("tmdb_id").union(fetched.read().dropna(subset="payload").select("tmdb_id"))
+    lacking = wanted.join(answered.distinct(), "tmdb_id", "left_anti")
     lacking = lacking.repartition(tasks or spark.sparkContext.defaultParallelism, "tmdb_id")
-    table.write(descriptions.fetch_payloads(lacking, resolver, (connect_timeout, read_timeout), calls_per_task))
-    return resolved()
+    fetched.write(descriptions.fetch_payloads(lacking, resolver, (connect_timeout, read_timeout), calls_per_task))
+
+    stored = descriptions.latest_successes(logged).select("tmdb_id", F.col("payload").alias("stored"))
+    rows = wanted.join(stored, "tmdb_id", "left").join(fetched.read(), "tmdb_id", "left")
+    origin = F.when(F.isnotnull("stored"), "stored").when(F.isnotnull("payload"), "fetched").otherwise("failed")
+    return rows.select("tmdb_id", "n_movies", origin.alias("source"), F.coalesce("stored", "payload").alias("payload"))
 
 
 def repair_quoted_descriptions(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:

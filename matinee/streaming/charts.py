@@ -45,6 +45,7 @@ def stream_popular_movies(
         counts = events.groupBy("movie_id").agg(F.lit(0).alias("n_stored"), F.count("*").alias("n_streamed"))
         first = top_per_group(events, ["movie_id"], ["received_at"], threshold + 1).groupBy("movie_id")
         arrived = counts.join(first.agg(F.collect_list("received_at").alias("earliest")), "movie_id")
+        # At most two rows per movie: its tally so far and this batch's.
         pooled = tallies.read().join(counts, "movie_id", "left_semi").unionByName(arrived).groupBy("movie_id")
         summed = pooled.agg(
             F.sum("n_stored").alias("n_stored"),

@@ -28,3 +28,15 @@ def test_a_missing_required_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["resolve_descriptions", "anywhere"])
     assert "--resolver" in capsys.readouterr().err
+
+
+def test_one_movie_is_looked_up_through_a_connector(spark, tmp_path, capsys):
+    (tmp_path / "movies").write_text("7,Seven,A|B\n8,Eight,C\n")
+    main(["find_movie", "-", "--format", "csv", "--read-option", f"path={tmp_path}/{{name}}", "--movie-id", "8"])
+    printed = capsys.readouterr().out
+    assert "Eight" in printed and "Seven" not in printed
+
+
+def test_a_named_model_is_given_by_its_fields(spark, awkward, tmp_path):
+    main(["als_load", awkward, "--model", "{'name': 'one_sided', 'rank': 2}", "--save", str(tmp_path / "result")])
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), [("user", 1, [1.0, 2.0])])
