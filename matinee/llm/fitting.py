@@ -24,8 +24,7 @@ def contrast(features: SparseRows, upper: np.ndarray) -> np.ndarray:
 
     Scaling features by it (Wang and Manning, 2012) lets a few telling words outweigh the many that are incidental.
     """
-    rows = np.repeat(upper, features.sizes)
-    above, below = (np.bincount(features.columns[side], minlength=N_FEATURES) for side in (rows, ~rows))
+    above, below = (features.presence().weighted_sum(side) for side in (upper, ~upper))
     share = (upper.sum() + 1) / (len(upper) + 2)
     # The prior is worth two sightings in the smaller class, and as many in proportion in the larger.
     prior = 2 / min(share, 1 - share)

@@ -1,6 +1,6 @@
 """Hashed word and character n-grams, and the bounded sample of labelled rows that linear models are fitted on."""
 
-from functools import cached_property
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from matinee.functions.batches import to_lists
 from matinee.llm.corpus import whole_text
 from matinee.llm.text_blocks import TextBlock, measure_texts
-from matinee.operators.joins import spread
 from matinee.operators.ranking import top_per_group
 
 _BUCKET_BITS = 17
 _FAMILIES = 3
-_CHARACTER_GRAM = 3
+_CHARACTER_GRAM = 4
+_STRIP_ROWS = 64
+_SAMPLE_PARTS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 N_FEATURES = _FAMILIES << _BUCKET_BITS
@@ -28,27 +29,44 @@ class SparseRows:
     def __init__(self, sizes: np.ndarray, columns: np.ndarray, values: np.ndarray):
         self.sizes, self.columns, self.values = sizes, columns, values
 
-    @cached_property
-    def _starts(self) -> np.ndarray:
-        return (np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]
+    def _strips(self) -> Iterator[tuple[slice, slice]]:
+        """Runs of rows and their entries, short enough for the intermediate arrays to stay small."""
+        bounds = np.append(0, np.cumsum(self.sizes))
+        for start in range(0, len(self.sizes), _STRIP_ROWS):
+            end = min(start + _STRIP_ROWS, len(self.sizes))
+            yield slice(start, end), slice(bounds[start], bounds[end])
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Each row's inner product with ``weights``."""
         products = np.zeros(len(self.sizes))
-        products[self.sizes > 0] = np.add.reduceat(weights[self.columns] * self.values, self._starts)
+        for rows, entries in self._strips():
+            sizes, terms = self.sizes[rows], weights.take(self.columns[entries]) * self.values[entries]
+            products[rows][sizes > 0] = np.add.reduceat(terms, (np.cumsum(sizes) - sizes)[sizes > 0])
         return products
 
     def weighted_sum(self, row_weights: np.ndarray) -> np.ndarray:
         """The sum of the rows, each times its weight."""
         sums = np.zeros(N_FEATURES)
-        np.add.at(sums, self.columns, np.repeat(row_weights, self.sizes) * self.values)
+        for rows, entries in self._strips():
+            terms = np.repeat(row_weights[rows].astype(float), self.sizes[rows]) * self.values[entries]
+            np.add.at(sums, self.columns[entries], terms)
         return sums
 
+    def presence(self) -> "SparseRows":
+        """The same rows with 1 for every entry."""
+        return SparseRows(self.sizes, self.columns, np.broadcast_to(1.0, self.values.shape))
+
     def where(self, chosen: np.ndarray) -> "SparseRows":
         """The rows that the mask ``chosen`` marks."""
         entries = np.repeat(chosen, self.sizes)
         return SparseRows(self.sizes[chosen], self.columns[entries], self.values[entries])
 
+    def only(self, chosen: np.ndarray) -> "SparseRows":
+        """The same rows with only the columns that the mask ``chosen`` marks."""
+        entries = np.flatnonzero(chosen[self.columns])
+        sizes = np.diff(np.searchsorted(entries, np.cumsum(self.sizes)), prepend=0)
+        return SparseRows(sizes, self.columns[entries], self.values[entries])
+
 
 class LabelledSample(NamedTuple):
     """Features and labels of some documents. Copies of a text have the same ``text_hash``."""
@@ -59,7 +77,7 @@ class LabelledSample(NamedTuple):
 
 
 def hashed_features(block: TextBlock) -> SparseRows:
-    """Each text's words, word pairs and character triples, as the square roots of their relative frequencies."""
+    """Each text's words, word pairs and character 4-grams, as the square roots of their relative frequencies."""
     words, word_hashes = block.words, block.words.hashes()
     # A pair is hashed by the difference of its words, so all doubled words share one feature.
     pair_hashes = np.diff(word_hashes)
@@ -96,7 +114,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = spread(top_per_group(texts, ["doc_id"], ["text"], 1))
+    texts = top_per_group(texts, ["doc_id"], ["text"], 1)
+    texts = texts.repartition(_SAMPLE_PARTS, "doc_id").sortWithinPartitions("doc_id")
 
     def as_lists(block: TextBlock) -> dict:
         rows = hashed_features(block)
@@ -105,7 +124,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     features = measure_texts(as_lists, "columns array<int>, values array<float>")
     rows = texts.select("label", F.xxhash64("text").alias("text_hash"), features.alias("features"))
     table = rows.select("label", "text_hash", "features.*").toArrow()
-    table = table.sort_by([("text_hash", "ascending"), ("label", "ascending")])
     sizes = np.asarray(pc.list_value_length(table["columns"]), np.int64)
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return LabelledSample(SparseRows(sizes, columns, values), table["label"].to_numpy(), table["text_hash"].to_numpy())
+    return LabelledSample(SparseRows(sizes, columns, values), np.array(table["label"]), np.array(table["text_hash"]))

@@ -20,6 +20,8 @@ from matinee.reporting import report
 
 _MEASURES = ("score", "expected_grade", "tail_probability")
 _LEAST_GAP = 1e-6
+_ITERATIONS = 30
+_REFITTED_FEATURES = (2**14, 2**12, 2**11)
 
 
 class GradeModel(NamedTuple):
@@ -35,13 +37,16 @@ def train_grade_model(
 ) -> GradeModel:
     """Fit the model, with an L2 ``penalty``, to at most ``max_rows`` documents that have an integer ``grade``.
 
+    A grade often hangs on a few rare words. So the model is fitted again on its strongest features alone, with less
+    penalty on those that weighed more (the adaptive reweighting of Zou, 2006).
+
     If only one grade occurs, every text gets it. Without any ratings every text gets grade 0.
     """
     sample = labelled_sample(docs, ratings, grade, max_rows)
     grades, levels = np.unique(sample.labels, return_inverse=True)
     if len(grades) < 2:
         return GradeModel(grades if len(grades) else np.zeros(1, int), np.empty(0), np.zeros(N_FEATURES))
-    model = GradeModel(grades, *_fit_cumulative_logit(sample.features, levels, penalty))
+    model = GradeModel(grades, *_fit_adaptively(sample.features, levels, penalty))
     report("grade model", rows=len(levels), grades=grades.tolist(), thresholds=model.thresholds.tolist())
     return model
 
@@ -73,10 +78,21 @@ def grade_documents(
     return graded.withColumn("kept", F.col("tail_probability") >= min_probability)
 
 
-def _fit_cumulative_logit(features: SparseRows, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def _fit_adaptively(features: SparseRows, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    telling = np.max([contrast(features, levels > cut) for cut in range(levels.max())], axis=0)
+    thresholds, weights = _fit_cumulative_logit(features, levels, telling, penalty)
+    for count in _REFITTED_FEATURES:
+        strong = np.abs(weights) > np.partition(np.abs(weights), -count)[-count]
+        scale = np.sqrt(np.abs(weights) * telling)
+        thresholds, weights = _fit_cumulative_logit(features.only(strong), levels, scale, penalty)
+    return thresholds, weights
+
+
+def _fit_cumulative_logit(
+    features: SparseRows, levels: np.ndarray, scale: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The thresholds and weights of greatest penalised likelihood for ``levels`` 0, 1, ..., all of which occur."""
     cuts = levels.max()
-    scale = np.max([contrast(features, levels > cut) for cut in range(cuts)], axis=0)
 
     def thresholds_at(point: np.ndarray) -> np.ndarray:
         # Each threshold is the one before plus a positive gap, so they stay in order.
@@ -96,5 +112,5 @@ def _fit_cumulative_logit(features: SparseRows, levels: np.ndarray, penalty: flo
         by_weight = penalty * weights - scale * features.weighted_sum(by_upper + by_lower)
         return loss + penalty / 2 * np.sum(weights**2), np.append(by_gap, by_weight)
 
-    best = minimise(objective, np.zeros(cuts + N_FEATURES))
+    best = minimise(objective, np.zeros(cuts + N_FEATURES), _ITERATIONS)
     return thresholds_at(best), scale * best[cuts:]
