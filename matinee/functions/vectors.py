@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 _INFINITY = float("inf")
 
 
-def _elements(vector: str, size: int) -> list[str]:
-    return [f"double(get(`{vector}`, {index}))" for index in range(size)]
+def _elements(vector: str, size: int, start: int = 0) -> list[str]:
+    return [f"double(get(`{vector}`, {index}))" for index in range(start, start + size)]
 
 
 def _total(terms: Iterable[str]) -> Column:
@@ -38,9 +38,9 @@ def is_sound(vector: str, size: int | Column) -> Column:
     return F.coalesce((F.array_size(vector) == size) & no_gaps & bounded, F.lit(False))
 
 
-def dot(left: str, right: str, size: int) -> Column:
-    """The dot product; null if either vector is."""
-    return _total(f"{a} * {b}" for a, b in zip(_elements(left, size), _elements(right, size)))
+def dot(left: str, right: str, size: int, start: int = 0) -> Column:
+    """The dot product of ``size`` elements from ``start``; null if either vector is."""
+    return _total(f"{a} * {b}" for a, b in zip(_elements(left, size, start), _elements(right, size, start)))
 
 
 def length(vector: str, size: int) -> Column:
@@ -69,6 +69,11 @@ def mean_vector(vector: str, size: int, weight: str | None = None) -> Column:
     return F.expr(f"array({', '.join(map(template.format, _elements(vector, size)))})")
 
 
+def weighted_sum(vector: str, size: int, weight: str) -> Column:
+    """Aggregate: the element-wise sum of the vectors, each times the column ``weight``."""
+    return F.expr(f"array({', '.join(f'sum({x} * `{weight}`)' for x in _elements(vector, size))})")
+
+
 def at_decimals(value: Column, decimals: int | None) -> Column:
     """A sort key under which values that agree to ``decimals`` places tie; the value itself for None."""
     return value if decimals is None else F.rint(value * 10.0**decimals)

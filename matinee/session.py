@@ -35,6 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, with its settings, functions and views. What changes in it stays there."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
+def adopt(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same lazy rows as a DataFrame of another ``session``: a union belongs to the session of its first part."""
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
