@@ -1,7 +1,7 @@
 """Candidates grouped into cells of near neighbours, so that a query is shuffled only to the cells it needs.
 
-There are about as many cells as there are candidates in each, up to `MAX_CELLS`. Only one summary row per cell
-is collected and broadcast; the vectors stay distributed. The columns are those of `matinee.operators.search`.
+There are about as many cells as there are candidates in each. Only one summary row per cell is collected and
+broadcast; the vectors stay distributed. The columns are those of `matinee.operators.search`.
 """
 
 import math
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.functions.batches import tiles, to_lists, to_matrix
+from matinee.functions.folds import uniform
 from matinee.functions.matching import ROUNDING_SLACK
 from matinee.functions.vectors import constant, length, mean_vector
 from matinee.limits import BLOCK_NUMBERS
 from matinee.sources.scratch import materialize
 
-MAX_CELLS = 16_384
-_SAMPLE_PER_CELL = 64
+_DRAWS_PER_PIVOT = 64
 _SHELF_BITS = 63
 
 
@@ -104,11 +104,13 @@ def _with_cell(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _choose_centres(candidates: DataFrame, count: int, size: int) -> np.ndarray:
-    """The means of a sample's points around randomly chosen pivots, which are dense where the data is."""
-    cells = min(MAX_CELLS, math.isqrt(count))
-    sample = candidates.select("candidate_id", "features").sample(min(1.0, _SAMPLE_PER_CELL * cells / count), seed=0)
-    pivots = to_matrix(sample.orderBy(F.xxhash64("candidate_id")).limit(cells).toArrow()["features"], size)
-    means = _with_cell(sample, pivots).groupBy("cell").agg(mean_vector("features", size).alias("mean"))
+    """The means of all the points around randomly chosen pivots, which are dense where the data is."""
+    cells = math.isqrt(count)
+    draw = uniform(0, "candidate_id", "shelf")
+    likely = candidates.where(draw * count < _DRAWS_PER_PIVOT * cells)
+    pivots = to_matrix(likely.orderBy(draw).limit(cells).select("features").toArrow()["features"], size)
+    points = _with_cell(candidates.select("features"), pivots)
+    means = points.groupBy("cell").agg(mean_vector("features", size).alias("mean"))
     return to_matrix(means.toArrow().sort_by("cell")["mean"], size)
 
 

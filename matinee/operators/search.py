@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from matinee.functions.matching import ROUNDING_SLACK, Matcher, tie_width
 from matinee.functions.vectors import at_decimals, divided, length
-from matinee.limits import BROADCAST_NUMBERS, EXACT_SEARCH_CANDIDATES
+from matinee.limits import BROADCAST_NUMBERS
 from matinee.operators.cells import CellIndex, Route, extended, most_promising, row_weight, within_reach
 from matinee.operators.joins import spread
 from matinee.operators.ranking import top_per_group
@@ -28,7 +28,6 @@ from matinee.sources.scratch import materialize, materialize_measured
 
 _QUERY = ["query_id", "shelf"]
 _LENGTH_STEPS = 256
-_EVEN_LENGTHS = 0.02
 _CALIBRATION_QUERIES = 512
 
 
@@ -51,8 +50,8 @@ def top_matches(
     The result has the query's other columns, ``rank``, the candidate's id and ``score``. Scores that agree
     to ``decimals`` places tie.
 
-    Among many candidates of about equal length, which length cannot prune, a ``recall`` lets the search visit
-    just enough cells to find that share of a sample's true matches. The scores are exact all the same.
+    With a ``recall``, whatever the size of the data, each query visits just the most promising cells: as many as
+    hold that share of the true matches of some of the queries. The scores are exact all the same.
     """
     if count < 1:
         raise ValueError(f"count must be at least 1, got {count}")
@@ -60,14 +59,12 @@ def top_matches(
     search = _Search(size, count, decimals)
     asked = spread(_standardized(queries, ids[0], "query_id"), *_QUERY)
     offered = _standardized(candidates, ids[1], "candidate_id")
-    lengths = length("features", size)
     offered, stock = materialize_measured(
         offered.select("candidate_id", "shelf", "features", "excluded"),
         count=F.count("*"),
         weight=F.zeroifnull(F.sum(row_weight())),
-        is_even=F.stddev_pop(lengths) <= _EVEN_LENGTHS * F.avg(lengths),
     )
-    if recall is not None and stock["is_even"] and stock["count"] > EXACT_SEARCH_CANDIDATES.of(spark):
+    if recall is not None and stock["count"]:
         found = search.approximate(asked, offered, stock["count"], recall)
     elif stock["weight"] > BROADCAST_NUMBERS.of(spark):
         found = search.shuffled(asked, offered)

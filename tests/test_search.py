@@ -87,8 +87,7 @@ def test_the_search_is_exact_whatever_is_broadcast(spark, as_if_large, configure
     assert_rows(found, wanted)
 
 
-def test_an_approximate_search_reaches_its_recall_from_a_few_cells(spark, configure, reported):
-    configure(limits.EXACT_SEARCH_CANDIDATES.setting, 10)
+def test_an_approximate_search_reaches_its_recall_from_a_few_cells(spark, reported):
     vectors = brute_force.unit(dict(enumerate(np.random.default_rng(2).normal(size=(3_000, 6)))))
     sides = frame(spark, "asker", vectors, {key: [key] for key in vectors}), frame(spark, "offer", vectors)
     found = rows_of(top_matches(*sides, ("asker", "offer"), 6, 7, recall=0.9))
