@@ -19,11 +19,8 @@ BROADCAST_NUMBERS = Limit("spark.matinee.broadcastNumbers", 8_000_000)
 # The 8-byte numbers that one in-memory block of work is sized for; larger groups are split.
 BLOCK_NUMBERS = Limit("spark.matinee.blockNumbers", 2_000_000)
 
-# Up to this many candidates an exact search is faster than building an index, so it is used anyway.
-EXACT_SEARCH_CANDIDATES = Limit("spark.matinee.exactSearchCandidates", 100_000)
+# The ratings that one task of a fit is sized for. An id with over a quarter of that is summed in parts.
+RATINGS_PER_BLOCK = Limit("spark.matinee.ratingsPerBlock", 250_000)
 
-# A user or movie with more ratings than this is trained in several parts.
-RATINGS_PER_SLOT = Limit("spark.matinee.ratingsPerSlot", 100_000)
-
-# Spark's ALS takes 32-bit ids. More users and movies than this are trained by joins instead.
-ALS_SLOTS = Limit("spark.matinee.alsSlots", 2**31 - 1)
+# The rows that one bucket of a stored table is sized for; a lookup reads whole buckets.
+ROWS_PER_BUCKET = Limit("spark.matinee.rowsPerBucket", 100_000)

@@ -26,12 +26,9 @@ class FactorModel:
         """The model with only the movies that ``movies`` names in ``movie_id``."""
         return replace(self, movies=self.movies.join(movies, "movie_id", "left_semi"))
 
-    def predict(self, pairs: DataFrame, saltings: dict[str, Salting] | None = None) -> DataFrame:
-        """Append the unclamped ``prediction`` to each row; null if the user or the movie has no vector.
-
-        Several predictions for the same pairs can share their `pair_saltings`.
-        """
-        return self._scored(lookup_both(pairs, *self._vectors(), "left", saltings), pairs.columns)
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Append the unclamped ``prediction`` to each row; null if the user or the movie has no vector."""
+        return self._scored(lookup_both(pairs, *self._vectors(), "left"), pairs.columns)
 
     def predict_stored(self, documents: DataFrame, *carried: str) -> DataFrame:
         """Like `predict`, for the `ratings` in user documents."""
@@ -46,18 +43,10 @@ class FactorModel:
         return rows.select(*columns, dot("user_features", "movie_features", self.rank).alias("prediction"))
 
 
-def pair_saltings(pairs: DataFrame) -> dict[str, Salting]:
-    """How to split the hot users and the hot movies of a table of pairs."""
-    return {key: Salting(pairs, key) for key in ("user_id", "movie_id")}
-
-
-def lookup_both(
-    pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str, saltings: dict[str, Salting] | None = None
-) -> DataFrame:
+def lookup_both(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str) -> DataFrame:
     """Join pairs to a table with one row per user and to one with one row per movie."""
-    saltings = saltings or pair_saltings(pairs)
-    with_user = lookup(pairs, users, "user_id", how, salting=saltings["user_id"])
-    return lookup(with_user, movies, "movie_id", how, salting=saltings["movie_id"])
+    with_user = lookup(pairs, users, "user_id", how)
+    return lookup(with_user, movies, "movie_id", how, salting=Salting(pairs, "movie_id"))
 
 
 def stored_ratings_with(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.batches import tiles, to_lists, to_matrix
-from matinee.operators.factors import FactorModel, both_sides
+from matinee.operators.factors import both_sides
 from matinee.operators.joins import Salting, lookup, repeated_lookup
 from matinee.sources.scratch import materialize
 
@@ -93,23 +93,6 @@ def fold_in_users(ratings: DataFrame, movie_vectors: DataFrame, rank: int, reg:
     return solve_vectors(rated, "user_id", rank, reg, Salting(triples, "user_id"))
 
 
-def alternate(ratings: DataFrame, start: DataFrame, rank: int, reg: float, iterations: int) -> FactorModel:
-    """Solve all users and then all movies, ``iterations`` times, from the movie vectors in ``start``.
-
-    A rated movie that ``start`` lacks begins at zero. Nothing is random, and ids keep all 64 bits.
-    """
-    if iterations < 1:
-        raise ValueError(f"iterations must be at least 1, got {iterations}")
-    triples = ratings.select("user_id", "movie_id", "rating")
-    movies = triples.select("movie_id").distinct().join(start, "movie_id", "left")
-    movies = movies.withColumn("features", F.coalesce("features", F.array_repeat(F.lit(0.0), rank)))
-    with repeated_lookup(triples, "movie_id") as by_movie, repeated_lookup(triples, "user_id") as by_user:
-        for _ in range(iterations):
-            users = materialize(solve_vectors(by_movie.join(movies), "user_id", rank, reg, by_user.salting))
-            movies = materialize(solve_vectors(by_user.join(users), "movie_id", rank, reg, by_movie.salting))
-    return FactorModel(users, movies, rank)
-
-
 def fit_biases(ratings: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Per user and movie, ``expected_rating``: the mean rating plus a bias that ``damping`` draws to zero.
 

@@ -15,7 +15,7 @@ LOW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     limits.BROADCAST_NUMBERS.setting: 100,
     limits.BLOCK_NUMBERS.setting: 400,
-    limits.EXACT_SEARCH_CANDIDATES.setting: 10,
+    limits.ROWS_PER_BUCKET.setting: 50,
 }
 
 

@@ -7,9 +7,11 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from matinee import limits
-from matinee.operators import als, least_squares, solvers
+from matinee import defaults, limits
+from matinee.operators import als, least_squares
 from matinee.operators.als import AlsSettings, RatingMatrix
+from matinee.operators.factors import sound_vectors
+from matinee.operators.solvers import Run
 from matinee.plans import recommendations, training
 from matinee.session import small_table
 from matinee.sources.collections import read_collection
@@ -83,15 +85,40 @@ def test_ids_of_any_size_and_sign_stay_apart(spark, awkward):
     assert_rows(table.selectExpr("side", "id", "size(features)"), [(*key, 3) for key in ids])
 
 
-@pytest.mark.parametrize(
-    ("limit", "value"),
-    [(limits.RATINGS_PER_SLOT, 10**6), (limits.RATINGS_PER_SLOT, 400), (limits.ALS_SLOTS, 10)],
-    ids=["whole ids", "hits split", "too many ids"],
-)
-def test_held_out_predictions_are_as_good_as_an_independent_fit(
-    spark, given, stored, independent_fit, configure, reported, limit, value
-):
-    configure(limit.setting, value)
+def test_splitting_hot_ids_changes_nothing_but_rounding(spark, configure):
+    # One movie has a third of the ratings, and one user a fifth.
+    rng = np.random.default_rng(0)
+    ratings = [(row % 5 and row % 400, row % 3 and int(rng.integers(200)), float(row % 4 + 1)) for row in range(9_000)]
+    table, settings = small_table(spark, ratings, TRIPLES), AlsSettings(rank=4, iterations=2)
+    whole = RatingMatrix(table)
+    start = vectors_of(whole.random_start([Run(4, 0.1)], defaults.SEED))
+    configure(limits.RATINGS_PER_BLOCK.setting, 2_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    split = RatingMatrix(table)
+    assert (whole.blocks, split.blocks) == (1, 5)
+
+    counts = [Counter(rating[side] for rating in ratings) for side in (0, 1)]
+    for matrix in (whole, split):
+        model = matrix.fit(settings)
+        for found, vectors, sizes in zip((model.users, model.movies), brute_force.alternate(ratings, start, 2), counts):
+            assert ("FlatMapGroupsInArrow" in plan_of(found)) == (matrix is split)
+            assert_rows(found, [(key, sizes[key], vector.tolist()) for key, vector in vectors.items()])
+
+
+def test_trials_that_share_passes_equal_fits_of_their_own(spark, awkward):
+    ratings = brute_force.stored_ratings(awkward)
+    matrix = RatingMatrix(small_table(spark, ratings, TRIPLES), blocks=3)
+    grid = als.grid_of([2, 3], [1, 2], [0.1])
+    trials = [als.Trial(settings, held_out) for settings in grid for held_out in (range(70), range(80, 100))]
+    starts = {rank: vectors_of(matrix.random_start([Run(rank, 0.1)], defaults.SEED)) for rank in (2, 3)}
+    for (settings, held_out), found in zip(trials, matrix.run_trials(trials)):
+        train, test = within(ratings, set(range(100)) - set(held_out)), within(ratings, held_out)
+        fitted = brute_force.alternate(train, starts[settings.rank], settings.iterations)
+        assert (*found[:3], found.baseline_rmse) == counted_by_hand(train, test)
+        assert found.rmse == pytest.approx(root_mean_square(errors(test, *fitted)))
+
+
+def test_held_out_predictions_are_as_good_as_an_independent_fit(spark, given, stored, independent_fit, reported):
     rows = training.als_holdout_predictions(spark, given).collect()
     held_out = within(stored, range(80, 100))
     users, movies = independent_fit
@@ -139,7 +166,7 @@ def test_a_refit_can_be_forced(spark, awkward, tmp_path):
 
 
 def test_recommendations_reuse_the_saved_model_and_are_liked_when_held_out(spark, given, stored, trained):
-    with patch.object(solvers, "ALS", side_effect=AssertionError("nothing may be fitted")):
+    with patch.object(RatingMatrix, "alternate", side_effect=AssertionError("nothing may be fitted")):
         lists = recommendations.recommend_movies(spark, given, model_dir=trained[0]).drop("title", "genres")
         single = recommendations.recommend_movies(spark, given, model_dir=trained[0], audience=200)
     model = ModelStore(spark, trained[0]).load().model
@@ -190,6 +217,26 @@ def test_folding_in_solves_only_missing_users_and_stores_them(spark, awkward, tm
     assert_rows(served.drop("model_name"), [(key, x.tolist()) for key, x in (known | solved).items()], 1e-6)
 
 
+def test_vectors_predicted_from_content_follow_the_definition(spark, given, empty, tmp_path):
+    known = brute_force.vectors_in(given, "movie_factors", 10)
+    points = brute_force.vectors_in(given, "movie_vectors", 16)
+    inputs = np.array([[1, *point] for movie, point in points.items() if movie in known])
+    outputs = np.array([known[movie] for movie in points if movie in known])
+    weights = np.linalg.solve(inputs.T @ inputs + np.diag([0, *[0.1] * 16]), inputs.T @ outputs)
+    misses = np.sqrt(np.mean((inputs @ weights - outputs) ** 2, axis=0))
+    predicted = {movie: [1, *point] @ weights for movie, point in points.items() if movie not in known}
+
+    found = training.movie_factors_from_content(spark, given, output_dir=str(tmp_path))
+    expected = per_coordinate(predicted, dict.fromkeys(predicted, len(inputs)))
+    assert_rows(found, [(*row, misses[row[1] - 1]) for row in expected])
+    kept = read_collection(spark, str(tmp_path), "content_weights")
+    assert_rows(kept, [(dim, first, rest) for dim, (first, *rest) in enumerate(weights.T.tolist(), 1)])
+    served = sound_vectors(read_collection(spark, str(tmp_path), "movie_factors"), "als_model", 10)
+    assert_rows(served, [(movie, vector.tolist()) for movie, vector in (known | predicted).items()], 1e-6)
+    nothing = training.movie_factors_from_content(spark, empty)
+    assert nothing.isEmpty() and nothing.dtypes == found.dtypes
+
+
 def test_a_user_with_a_third_of_all_ratings_is_solved_exactly_in_parts(spark, as_if_large, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     rng = np.random.default_rng(0)
@@ -202,16 +249,6 @@ def test_a_user_with_a_third_of_all_ratings_is_solved_exactly_in_parts(spark, as
     assert_rows(solved.drop("n_ratings"), [(k, x.tolist()) for k, x in brute_force.solve_side(ratings, movies).items()])
 
 
-def test_tuning_also_works_with_more_ids_than_sparks_als_takes(spark, awkward, configure):
-    configure(limits.ALS_SLOTS.setting, 10)
-    with patch.object(solvers, "ALS", side_effect=AssertionError("the ids do not fit")):
-        [row] = training.als_grid_search(spark, awkward, grid=[(2, 1, 0.1)]).collect()
-    ratings = brute_force.stored_ratings(awkward)
-    expected = counted_by_hand(within(ratings, range(64)), within(ratings, range(64, 80)))[1:]
-    assert (row.n_scored, row.n_dropped, row.baseline_rmse) == expected
-    assert row.is_best
-
-
 def test_a_better_model_is_promoted(spark, given, stored, tmp_path):
     new, current = training.retrain_and_promote(spark, given, registry_dir=str(tmp_path)).collect()
     feed = {row["event_id"]: row for row in read_rows(given, "rating_events")}.values()
