@@ -1,24 +1,24 @@
 """Nearest neighbours by the cosine of dense vectors, and by shared audience."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee import defaults
-from matinee.functions.batches import positions_in, to_lists
+from matinee.functions.batches import to_lists
 from matinee.limits import BLOCK_NUMBERS
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import number_rows, top_per_group
 from matinee.operators.search import top_matches, unit_vectors
 from matinee.sources.scratch import materialize
 
-_MOVIES_PER_BLOCK = 256
-_MEMBER = ("movie_id", "audience", "block")
-_COUNTS = ("movie_id", "audience", "other_movie_id", "other_audience", "n_common")
+_MOVIES_PER_BLOCK = 1_024
+_OVERLAPS = "movie_id bigint, audience bigint, others array<bigint>, audiences array<bigint>, n_common array<bigint>"
+_NEIGHBOURS = "movie_id bigint, rank int, other_movie_id bigint, n_common bigint, jaccard double"
 
 
 def nearest_by_cosine(
@@ -42,62 +42,95 @@ def nearest_by_cosine(
 def nearest_by_audience(users: DataFrame, movies: DataFrame, count: int) -> DataFrame:
     """For each of ``movies``, the ``count`` others whose raters have the highest Jaccard index with its own.
 
-    This is a sparse matrix product taken a block of movies at a time. A user's list goes once to each block
-    that it touches, where the overlaps are counted and only each movie's best are kept, so the pairs within
-    a list never become rows. A block with too large an audience is split by user, and its parts return their
-    counts to be added up instead. The result is exact, and every user counts.
+    This is a sparse matrix product, taken in tiles of one block of movies by another. A tile gets only the two
+    slices of each list that fall in its blocks, counts the overlaps in a matrix and keeps each movie's best. A tile
+    with too large an audience is split by user, and its parts hand on an array of counts per movie to be added up.
+    Pairs never become rows before they are cut to ``count``. The result is exact, and every user counts.
     """
-    spark = users.sparkSession
     listed = users.select("_id", F.explode(F.array_distinct("movies.movieid")).alias("movie_id"))
     audiences = listed.groupBy("movie_id").agg(F.count("*").alias("audience")).join(movies, "movie_id", "left_semi")
     # Hits share the first few blocks, so that a typical list touches few blocks however many there are.
     audiences, _ = number_rows(audiences, [F.desc("audience"), "movie_id"], "place")
-    audiences = audiences.withColumn("block", F.ceil(F.col("place") / _MOVIES_PER_BLOCK).cast("int")).drop("place")
-
-    # A subset of the list that the user's document already holds in one row.
-    own_list = F.collect_list(F.struct(*_MEMBER)).alias("list")
-    lists = lookup(listed, audiences, "movie_id").groupBy("_id").agg(own_list).where(F.array_size("list") > 1)
-    lists = materialize(lists.select("_id", *(F.col("list")[name].alias(f"{name}s") for name in _MEMBER)))
-    copies = lists.withColumn("block", F.explode(F.array_distinct("blocks")))
-    parts = F.ceil(F.sum(F.array_size("blocks")) / BLOCK_NUMBERS.of(spark)).alias("parts")
-    copies = lookup(copies, materialize(copies.groupBy("block").agg(parts)), "block")
-    copies = copies.withColumn("part", F.pmod(F.hash("_id"), F.col("parts")))
-
-    schema = ", ".join(f"{name} bigint" for name in _COUNTS)
-    counts = copies.drop("_id").groupBy("block", "parts", "part").applyInArrow(_overlap_counter(count), schema)
-    summed = counts.groupBy(*_COUNTS[:-1]).agg(F.sum("n_common").alias("n_common"))
-    scored = summed.withColumn("jaccard", _jaccard(F.col("n_common"), F.col("audience"), F.col("other_audience")))
-    best = top_per_group(scored, ["movie_id"], [F.desc("jaccard"), "other_movie_id"], count)
-    return best.select("movie_id", "rank", "other_movie_id", "n_common", "jaccard")
-
-
-def _jaccard(common: Column | np.ndarray, first: Column | np.ndarray, second: Column | np.ndarray):
+    audiences = audiences.withColumn("block", F.ceil(F.col("place") / _MOVIES_PER_BLOCK))
+
+    # Together, a user's slices are a subset of the list that their document already holds in one row.
+    members = F.collect_list(F.struct("movie_id", "audience")).alias("members")
+    slices = lookup(listed, audiences, "movie_id").repartition("_id").groupBy("_id", "block").agg(members)
+    lists = slices.groupBy("_id").agg(F.collect_list(F.struct("block", "members")).alias("slices"))
+    pairs = materialize(lists).withColumn("left", F.explode("slices")).withColumn("right", F.explode("slices"))
+    pairs = pairs.where("left.block <= right.block").select(
+        "_id",
+        (F.shiftleft("left.block", 32) + F.col("right.block")).alias("tile"),
+        F.col("left.members").alias("rows"),
+        F.when(F.col("left.block") < F.col("right.block"), F.col("right.members")).alias("columns"),
+    )
+    numbers = 2 * (F.array_size("rows") + F.zeroifnull(F.array_size("columns")))
+    parts = pairs.groupBy("tile").agg(F.ceil(F.sum(numbers) / BLOCK_NUMBERS.of(users.sparkSession)).alias("parts"))
+    pairs = lookup(pairs, materialize(parts), "tile").withColumn("part", F.pmod(F.hash("_id"), F.col("parts")))
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        return _overlaps(tile, count if tile["parts"][0].as_py() == 1 else None)
+
+    def add_up(partial: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _best_of_parts(partial, count)
+
+    counted = pairs.drop("_id").groupBy("tile", "part").applyInArrow(count_tile, _OVERLAPS)
+    return counted.groupBy("movie_id").applyInArrow(add_up, _NEIGHBOURS)
+
+
+def _jaccard(common: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return common / (first + second - common)
 
 
-def _overlap_counter(count: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Counts, for each movie of a block, the other movies on the lists that name it."""
-
-    def overlaps(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        block, parts, _ = (value.as_py() for value in key)
-        sizes = np.asarray(pc.list_value_length(group["blocks"]))
-        movie_ids, listed_audiences, blocks = (np.asarray(pc.list_flatten(group[f"{name}s"])) for name in _MEMBER)
-        # Movies are coded in the order of their ids, so a stable sort leaves ties with the smaller id.
-        ids = np.sort(pc.unique(movie_ids))
-        codes = positions_in(ids, movie_ids)
-        audiences = np.empty_like(ids)
-        audiences[codes] = listed_audiences
-        lists = to_lists(codes, sizes)
-        owners, targets = np.repeat(np.arange(len(sizes)), sizes)[blocks == block], codes[blocks == block]
-        found = []
-        for movie in np.unique(targets):
-            others, common = np.unique(lists.take(owners[targets == movie]).flatten(), return_counts=True)
-            keep = np.flatnonzero(others != movie)
-            if parts == 1:
-                merit = _jaccard(common[keep], audiences[movie], audiences[others[keep]])
-                keep = keep[np.argsort(-merit, kind="stable")[:count]]
-            found.append((np.full(len(keep), movie), others[keep], common[keep]))
-        own, others, common = map(np.concatenate, zip(*found))
-        return pa.table([ids[own], audiences[own], ids[others], audiences[others], common], names=_COUNTS)
-
-    return overlaps
+class _Slices:
+    """One side of a tile: its distinct movies in the order of their ``ids``, and the lists as places among them."""
+
+    def __init__(self, lists: pa.ChunkedArray):
+        movie_ids, audiences = map(np.asarray, pc.list_flatten(lists).flatten())
+        self.ids, first, self.places = np.unique(movie_ids, return_index=True, return_inverse=True)
+        self.audiences = audiences[first]
+        self.sizes = np.asarray(pc.list_value_length(lists))
+
+
+def _overlaps(tile: pa.Table, keep: int | None) -> pa.Table:
+    """Per movie of a tile, the ``keep`` best of the movies on its other side that share a user, or all of them."""
+    rows = _Slices(tile["rows"])
+    columns = rows if tile["columns"].null_count else _Slices(tile["columns"])
+    lists = to_lists(columns.places, columns.sizes)
+    raters = np.repeat(np.arange(len(tile)), rows.sizes)[np.argsort(rows.places)]
+    per_movie = np.split(raters, np.cumsum(np.bincount(rows.places))[:-1])
+    common = np.array([np.bincount(lists.take(own).flatten(), minlength=len(columns.ids)) for own in per_movie])
+
+    def listed(own: _Slices, others: _Slices, counts: np.ndarray) -> pa.Table:
+        merit = _jaccard(counts, own.audiences[:, None], others.audiences)
+        best = np.argsort(-merit, axis=1, kind="stable")[:, :keep]
+        counts = np.take_along_axis(counts, best, axis=1)
+        arrays = {"others": others.ids[best], "audiences": others.audiences[best], "n_common": counts}
+        found = {name: to_lists(values[counts > 0], (counts > 0).sum(axis=1)) for name, values in arrays.items()}
+        return pa.table({"movie_id": own.ids, "audience": own.audiences} | found)
+
+    if columns is rows:
+        np.fill_diagonal(common, 0)
+        return listed(rows, rows, common)
+    return pa.concat_tables([listed(rows, columns, common), listed(columns, rows, common.T)])
+
+
+def _best_of_parts(partial: Iterator[pa.RecordBatch], count: int) -> pa.RecordBatch:
+    """Add up the arrays of counts that the tiles have for one movie, and rank the other movies."""
+    others, audiences, common = (np.empty(0, np.int64),) * 3
+    for part in partial:
+        named = np.append(others, pc.list_flatten(part["others"]))
+        others, first, places = np.unique(named, return_index=True, return_inverse=True)
+        audiences = np.append(audiences, pc.list_flatten(part["audiences"]))[first]
+        common = np.bincount(places, np.append(common, pc.list_flatten(part["n_common"]))).astype(np.int64)
+    merit = _jaccard(common, part["audience"][0].as_py(), audiences)
+    best = np.argsort(-merit, kind="stable")[:count]
+    return pa.record_batch(
+        {
+            "movie_id": pa.repeat(part["movie_id"][0], len(best)),
+            "rank": np.arange(1, len(best) + 1, dtype=np.int32),
+            "other_movie_id": others[best],
+            "n_common": common[best],
+            "jaccard": merit[best],
+        }
+    )
