@@ -32,6 +32,7 @@ def description_word_vectors(
     *,
     size: int = 32,
     min_count: int = 1,
+    window: int = 5,
     passes: int = 3,
     seed: int = defaults.SEED,
     output_dir: str | None = None,
@@ -42,7 +43,7 @@ def description_word_vectors(
     written to ``word_vectors``.
     """
     documents = materialize(texts.movie_terms(unquoted(read_collection(spark, source, "movies_full"))))
-    words = texts.learn_word_vectors(documents, size, min_count, passes, seed)
+    words = texts.learn_word_vectors(documents, size, min_count, window, passes, seed)
     words = deliver(words, f"{output_folder(spark, output_dir, 'description_word_vectors')}/word_vectors")
     return texts.mean_word_vectors(documents, words, size)
 

@@ -5,7 +5,6 @@ import random
 import numpy as np
 import pytest
 
-from matinee.operators import texts
 from matinee.plans import clustering, features
 from matinee.sources.collections import read_collection
 from tests import brute_force
@@ -46,13 +45,15 @@ def test_word_vectors_tell_the_topic_of_held_out_movies(spark, topical, tmp_path
     assert (guesses == np.arange(len(held_out)) % 2).mean() >= 0.95
 
 
-def test_the_word_model_stays_within_its_bound(spark, awkward, monkeypatch, reported):
-    features.description_word_vectors(spark, awkward, size=4)
-    unbounded = reported("word vectors")
-    monkeypatch.setattr(texts, "MAX_WORD_MODEL_NUMBERS", 4 * (unbounded["words"] - 1))
-    features.description_word_vectors(spark, awkward, size=4)
-    assert reported("word vectors")["words"] < unbounded["words"]
-    assert reported("word vectors")["min_count"] > unbounded["min_count"]
+def test_every_qualifying_word_gets_a_vector_without_any_broadcast(spark, tmp_path, as_if_large):
+    titles = [f"common rare{movie} paired{movie // 2}" for movie in range(3_000)]
+    source = write_collections(tmp_path, movies_full=[(at, title, None, None, None) for at, title in enumerate(titles)])
+    features.description_word_vectors(spark, source, size=4, min_count=2, passes=1, output_dir=source)
+    words = dict(rows_of(read_collection(spark, source, "word_vectors")))
+    assert set(words) == {"common", *(f"paired{pair}" for pair in range(1_500))}
+    # A word that is in every text says nothing about any other.
+    assert words.pop("common") == pytest.approx([0] * 4)
+    assert all(len(vector) == 4 and np.isfinite(vector).all() and any(vector) for vector in words.values())
 
 
 def test_every_word_gets_a_vector_unless_a_minimum_count_is_set(spark, tmp_path):
