@@ -1,85 +1,85 @@
 """Discovery of the fields and types in a column of JSON documents."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from typing import Any
+from collections import defaultdict
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Beyond this many distinct fields, the keys are taken to be data and documents are read as maps.
-MAX_SCHEMA_FIELDS = 10_000
+from matinee.functions.strict_json import parse_object
+from matinee.operators.joins import spread
+from matinee.session import adopt, private_session
+from matinee.sources.scratch import materialize, materialize_measured
 
 # A location is the keys that lead to a value, with None for a step into an array.
 Location = tuple[str | None, ...]
 
-_CENSUS = {
-    "path": pa.string(),
-    "json_type": pa.string(),
-    "location": pa.list_(pa.string()),
-    "is_wide": pa.bool_(),
-    "n_values": pa.int64(),
-    "n_docs": pa.int64(),
-}
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    int: "integer",
-    float: "double",
-    type(None): "null",
-}
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _values_in(text: str | None) -> Counter:
-    """How often each location and type occurs in a document; nothing unless it is one JSON object."""
-    try:
-        document = json.loads(text or "", parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return Counter()
-    found = []
-    pending: list[tuple[Location, Any]] = [((), document)] if isinstance(document, dict) else []
-    while pending:
-        parent, container = pending.pop()
-        for step, value in container.items() if isinstance(container, dict) else ((None, x) for x in container):
-            kind = type(value)
-            found.append(((*parent, step), kind, kind is int and not -(2**63) <= value < 2**63))
-            if kind is dict or kind is list:
-                pending.append(((*parent, step), value))
-    return Counter(found)
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values, documents = Counter(), Counter()
-        for text in batch.column(0).to_pylist():
-            # Keys with dots can spell one path in two ways; the document still counts once for it.
-            spellings = {}
-            for (location, kind, is_wide), count in _values_in(text).items():
-                location = tuple(step and step.encode(errors="replace").decode() for step in location)
-                path = "".join("[]" if step is None else f".{step}" for step in location)[1:]
-                spellings[path, kind] = row = (path, _JSON_TYPES[kind], location, is_wide)
-                values[row] += count
-            documents.update(spellings.values())
-        rows = [dict(zip(_CENSUS, (*row, count, documents[row]))) for row, count in values.items()]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema(_CENSUS))
+# A variant does not remember how a number was written. So, outside strings, a fraction keeps one digit before its
+# point and an integer at most twenty. After that only integers too wide for 64 bits are long decimals.
+_NUMBERS = r'("(?:[^"\\]++|\\.)*+")|(\d)\d*+([.eE][\d.eE+-]*+)|(\d{1,20})\d*+'
+_SHORTENED = "$1$2$3$4"
+_WIDE_INTEGERS = ("DECIMAL(19,0)", "DECIMAL(20,0)")
+
+# The JSON type of each kind of variant. Any other kind is a number with a fraction or an exponent.
+_JSON_TYPES = {"{": "object", "[": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+_JSON_TYPES |= dict.fromkeys(("BIGINT", *_WIDE_INTEGERS), "integer")
 
 
 def field_census(lines: DataFrame, column: str) -> DataFrame:
     """Counts of the values and documents per location and JSON type, at any depth.
 
-    No built-in function walks documents of unknown depth, so tasks do, and hand on only their counts.
+    Lines that are not one JSON object are skipped, and of a repeated key the last value counts. The documents are
+    opened level by level, until no object or array is left.
     """
-    schema = "path string, json_type string, location array<string>, is_wide boolean, n_values long, n_docs long"
-    return _added_up(lines.select(column).mapInArrow(_count_batches, schema), *list(_CENSUS)[:4])
+    session = private_session(lines.sparkSession)
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Shredding a stored level would turn the integers of a field that also has fractions into decimals.
+    session.conf.set("spark.sql.variant.inferShreddingSchema", "false")
+    text = F.col(column)
+    document = F.when(parse_object(text).isNotNull(), F.parse_json(F.regexp_replace(text, _NUMBERS, _SHORTENED)))
+    roots = adopt(session, spread(lines.select(column))).select(
+        F.monotonically_increasing_id().alias("line"),
+        F.array().cast("array<string>").alias("location"),
+        document.alias("container"),
+    )
+    level, levels = materialize(roots), []
+    while True:
+        level, figures = materialize_measured(_contents(level.dropna(subset="container")), open=F.count("container"))
+        levels.append(level.drop("container"))
+        if not figures["open"]:
+            return adopt(lines.sparkSession, _counted(reduce(DataFrame.union, levels)))
+
+
+def _contents(containers: DataFrame) -> DataFrame:
+    """One row per value directly inside an object or array; it is a ``container`` in turn, or else that is null."""
+    values = containers.lateralJoin(containers.sparkSession.tvf.variant_explode(F.col("container").outer()))
+    bracket = F.substring(F.to_json("value"), 1, 1)
+    is_container = bracket.isin("{", "[")
+    return values.select(
+        "line",
+        F.array_append("location", F.col("key")).alias("location"),
+        F.when(is_container, bracket).otherwise(F.schema_of_variant("value")).alias("kind"),
+        F.when(is_container, F.col("value")).alias("container"),
+    )
+
+
+def _counted(values: DataFrame) -> DataFrame:
+    def spelled(step: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("."), step), F.lit("[]"))
+
+    kind = F.col("kind")
+    types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    described = {
+        "path": F.substr(F.array_join(F.transform("location", spelled), ""), F.lit(2)),
+        "json_type": F.coalesce(F.try_element_at(types, kind), F.lit("double")),
+        "is_wide": kind.isin(*_WIDE_INTEGERS),
+    }
+    per_line = values.groupBy("line", "location", "kind").agg(F.count("*").alias("n_values")).withColumns(described)
+    # Keys with dots can spell one path in two ways; the document still counts once for it.
+    spelling = F.row_number().over(Window.partitionBy("line", "path", "json_type").orderBy("location", "kind"))
+    counted = per_line.withColumn("n_docs", (spelling == 1).cast("bigint"))
+    return _added_up(counted, "path", "json_type", "location", "is_wide")
 
 
 def path_types(census: DataFrame) -> DataFrame:
@@ -91,15 +91,19 @@ def _added_up(counts: DataFrame, *group: str) -> DataFrame:
     return counts.groupBy(*group).agg(F.sum("n_values").alias("n_values"), F.sum("n_docs").alias("n_docs"))
 
 
-def merged_schema(census: DataFrame) -> T.DataType:
-    """One type with which ``from_json`` reads every document. Where they disagree, a field is text."""
-    rows = census.take(MAX_SCHEMA_FIELDS + 1)
-    if len(rows) > MAX_SCHEMA_FIELDS:
-        return T.MapType(T.StringType(), T.StringType())
+def merged_schema(census: DataFrame, max_fields: int | None = None) -> T.StructType:
+    """One type with which ``from_json`` reads every document. Where they disagree, a field is text.
+
+    The schema has an entry per location, however many there are. If keys may be data, set ``max_fields`` to get an
+    error instead of a schema that grows with the collection.
+    """
+    kind = F.when(F.col("is_wide"), "double").otherwise(F.col("json_type"))
+    fields = census.groupBy("location").agg(F.collect_set(kind).alias("kinds"))
+    if max_fields is not None and (count := fields.count()) > max_fields:
+        raise ValueError(f"the documents have {count} fields, more than max_fields = {max_fields}")
     kinds, keys = defaultdict(set, {(): {"object"}}), defaultdict(set)
-    for row in rows:
-        *parent, step = row.location
-        kinds[(*parent, step)].add("double" if row.is_wide else row.json_type)
+    for (*parent, step), found in fields.collect():
+        kinds[(*parent, step)].update(found)
         keys[tuple(parent)].add(step)
 
     def type_at(location: Location) -> T.DataType:

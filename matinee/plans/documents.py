@@ -34,13 +34,16 @@ def scan_collection(spark: SparkSession, source: Source, *, output_dir: str | No
     return lines.select("line_id", "status", F.col("_id").alias("user_id"), *documents.document_summary())
 
 
-def infer_collection_schema(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def infer_collection_schema(
+    spark: SparkSession, source: Source, *, max_fields: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Count every path and JSON type in the exported documents, which shows where they disagree.
 
-    One schema that reads them all is written, as Spark's JSON for a type, to ``merged_schema``.
+    One schema that reads them all is written, as Spark's JSON for a type, to ``merged_schema``. It is an error
+    if that would have more than ``max_fields`` fields.
     """
     census = materialize(inference.field_census(read_collection(spark, source, "user_docs"), "doc"))
-    schema = small_table(spark, [[inference.merged_schema(census).json()]], "schema_json string")
+    schema = small_table(spark, [[inference.merged_schema(census, max_fields).json()]], "schema_json string")
     deliver(schema, f"{output_folder(spark, output_dir, 'infer_collection_schema')}/merged_schema")
     return inference.path_types(census)
 
