@@ -17,9 +17,6 @@ from matinee.operators.ranking import top_per_group
 from matinee.operators.texts import description_terms
 from matinee.sources.scratch import materialize
 
-# Hashing fixes the size of the vectors, and so of the centres, whatever the vocabulary.
-_GENRE_SLOTS = 2**10
-_TERM_SLOTS = 2**12
 _NUMBERS = ("year", "log_votes", "vote_average")
 
 
@@ -34,16 +31,19 @@ def content_of(enriched: DataFrame) -> DataFrame:
     )
 
 
-def cluster_content(content: DataFrame, settings: KMeansSettings) -> DataFrame:
-    """Add each movie's ``cluster``. Genres, numbers and words are scaled to weigh about the same."""
+def cluster_content(content: DataFrame, settings: KMeansSettings, genre_slots: int, term_slots: int) -> DataFrame:
+    """Add each movie's ``cluster``. Genres, numbers and words are scaled to weigh about the same.
+
+    Hashing into slots fixes the size of the vectors, and so of the centres, whatever the vocabulary.
+    """
     if content.isEmpty():
         return content.withColumn("cluster", F.lit(0))
     numbers = [scale.standardized() / math.sqrt(len(_NUMBERS)) for scale in fit_scales(content, _NUMBERS)]
     rows = content.withColumn("numbers", array_to_vector(F.array(*numbers)))
     stages = [
-        HashingTF(inputCol="genres", outputCol="genre_flags", numFeatures=_GENRE_SLOTS, binary=True),
+        HashingTF(inputCol="genres", outputCol="genre_flags", numFeatures=genre_slots, binary=True),
         Normalizer(inputCol="genre_flags", outputCol="genre_vector"),
-        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=_TERM_SLOTS),
+        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=term_slots),
         IDF(inputCol="term_counts", outputCol="term_weights"),
         Normalizer(inputCol="term_weights", outputCol="term_vector"),
         VectorAssembler(inputCols=["genre_vector", "numbers", "term_vector"], outputCol="features"),

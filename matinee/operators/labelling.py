@@ -1,45 +1,65 @@
 """Nearest centres and silhouettes for labels that come from the data, and so may be many.
 
-The centres stay a table. Since -|x - c|^2 is the dot product of (x, 1, |x|^2) with (2c, -|c|^2, -1), the
-nearest one is found by the same search that ranks movies.
+The centres stay a table, gathered in blocks of bounded size. Distances are sums of squared differences, which keep
+their precision however far the points lie from the origin.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee import defaults
-from matinee.functions.vectors import dot, is_sound, mean_vector, squared_distance
+from matinee.functions.vectors import at_decimals, is_sound, squared_distance, squared_distances
+from matinee.limits import BLOCK_NUMBERS
 from matinee.operators.joins import lookup
-from matinee.operators.ranking import number_rows
-from matinee.operators.search import top_matches
-from matinee.sources.scratch import materialize_measured
+from matinee.operators.ranking import number_rows, top_per_group
+from matinee.sources.scratch import materialize, materialize_measured
 
-# Squared distances this small, relative to a point's squared length, are left over from averaging.
-_NOISE = 1e-22
+# A block of centres is held once per point that is being compared with it, so it is kept far below a block of work.
+_CENTRE_BLOCKS_PER_BLOCK = 256
+_LEAST_CENTRES_PER_BLOCK = 2
 
 
 def label_centres(points: DataFrame, size: int) -> DataFrame:
-    """Per non-null ``label``: ``n_points``, their mean ``features``, and their ``scatter`` around it."""
-    scatter = F.expr(" + ".join(f"var_pop(get(features, {index}))" for index in range(size)))
+    """Per non-null ``label``: ``n_points``, their mean ``features``, and their ``scatter`` around it.
+
+    Where all of a label's points agree, the mean is exactly their value and not a rounded average.
+    """
+    elements = [f"get(features, {index})" for index in range(size)]
+    means = ", ".join(f"if(min({x}) = max({x}), min({x}), avg({x}))" for x in elements)
+    scatter = " + ".join(f"if(min({x}) = max({x}), 0, var_pop({x}))" for x in elements)
     groups = points.dropna(subset="label").groupBy("label")
     return groups.agg(
-        F.count("*").alias("n_points"), mean_vector("features", size).alias("features"), scatter.alias("scatter")
+        F.count("*").alias("n_points"), F.expr(f"array({means})").alias("features"), F.expr(scatter).alias("scatter")
     )
 
 
-def _with_nearest(points: DataFrame, centres: DataFrame, key: str, size: int, decimals: int | None) -> DataFrame:
-    """Add the ``nearest`` label and the ``distance`` to it: squared, plus that centre's ``scatter``."""
-    squared_length = dot("features", "features", size)
-    queries = points.withColumns(
-        {"point": F.col("features"), "features": F.concat("features", F.array(F.lit(1.0), squared_length))}
-    )
-    doubled = F.transform("features", lambda element: 2 * element)
-    lifted = F.concat(doubled, F.array(-squared_length - F.col("scatter"), F.lit(-1.0)))
-    candidates = centres.withColumn("features", lifted)
-    found = top_matches(queries, candidates, (key, "centre_id"), size + 2, 1, decimals=decimals)
-    nearest = centres.select("centre_id", F.col("label").alias("nearest"), "features", "scatter")
-    matched = lookup(found, nearest, "centre_id", costly=True)
-    return matched.withColumn("distance", squared_distance("point", "features", size) + F.col("scatter"))
+def _with_nearest(
+    points: DataFrame, centres: DataFrame, count: int, key: str, size: int, decimals: int | None
+) -> DataFrame:
+    """Add the ``nearest`` label and the ``distance`` to it: squared, plus that centre's ``scatter``.
+
+    The ``count`` centres are numbered by ``centre_id``, and each point skips the one that it has ``excluded``.
+    """
+    room = BLOCK_NUMBERS.of(points.sparkSession) // _CENTRE_BLOCKS_PER_BLOCK // size
+    blocks = math.ceil(count / max(room, _LEAST_CENTRES_PER_BLOCK))
+    gathered = F.collect_list(F.struct("centre_id", "label", "features", "scatter")).alias("centres")
+    gathered = materialize(centres.groupBy((F.col("centre_id") % blocks).alias("block")).agg(gathered))
+    visits = points.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1))))
+    met = lookup(visits, gathered, "block").withColumn("positions", F.col("centres.features"))
+
+    def candidate(centre: Column, gap: Column) -> Column:
+        distance = gap + centre.scatter
+        merit = at_decimals(distance, decimals), centre.centre_id
+        found = F.struct(*merit, centre.label.alias("nearest"), distance.alias("distance"))
+        return F.when(~centre.centre_id.eqNullSafe(F.col("excluded")), found)
+
+    closest = F.array_min(F.zip_with("centres", squared_distances("features", "positions", size), candidate))
+    found = met.select(*points.drop("features").columns, closest.alias("closest"))
+    if blocks > 1:
+        found = top_per_group(found, [key], [F.asc_nulls_last("closest")], 1)
+    return found.select("*", "closest.nearest", "closest.distance")
 
 
 def nearest_labels(points: DataFrame, centres: DataFrame, key: str, size: int) -> DataFrame:
@@ -52,7 +72,8 @@ def nearest_labels(points: DataFrame, centres: DataFrame, key: str, size: int) -
     bare = centres.select("label", F.col("features").cast("array<double>"), F.lit(0.0).alias("scatter"))
     numbered, count = number_rows(bare.where(is_sound("features", size)), ["label", "features"], "centre_id")
     if count:
-        found = _with_nearest(points, numbered, key, size, defaults.TIE_DECIMALS)
+        free = points.withColumn("excluded", F.lit(None).cast("bigint"))
+        found = _with_nearest(free, numbered, count, key, size, defaults.TIE_DECIMALS)
     else:
         no_label = F.lit(None).cast(centres.schema["label"].dataType)
         found = points.withColumns({"nearest": no_label, "distance": F.lit(None).cast("double")})
@@ -73,12 +94,11 @@ def silhouettes(points: DataFrame, key: str, size: int) -> DataFrame:
     members = lookup(points, centres.withColumnRenamed("features", "centre"), "label")
     to_group = squared_distance("features", "centre", size) + F.col("scatter")
     to_others = F.try_divide(to_group * F.col("n_points"), F.col("n_points") - 1)
-    members = members.select(key, "label", "features", F.array("centre_id").alias("excluded"), to_others.alias("own"))
+    members = members.select(key, "label", "features", F.col("centre_id").alias("excluded"), to_others.alias("own"))
     own, other = F.col("own"), F.col("distance")
-    is_defined = own.isNotNull() & (F.greatest(own, other) > dot("point", "point", size) * _NOISE)
-    score = F.when(is_defined, (other - own) / F.greatest(own, other)).otherwise(0.0)
+    score = F.when(own != other, (other - own) / F.greatest(own, other)).otherwise(0.0)
 
-    groups = _with_nearest(members, centres, key, size, None).groupBy("label")
+    groups = _with_nearest(members, centres, count, key, size, None).groupBy("label")
     means = groups.agg(F.count("*").alias("n_points"), F.avg(score).alias("silhouette"))
     weighted = F.sum(F.col("silhouette") * F.col("n_points")) / F.sum("n_points")
     means, figures = materialize_measured(means, overall=weighted)

@@ -204,14 +204,16 @@ def cluster_movies_by_content(
     k: int = 8,
     seed: int = defaults.CLUSTER_SEED,
     keywords: int = 5,
+    genre_slots: int = 2**10,
+    term_slots: int = 2**12,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Cluster the enriched movies by genres, release year, votes and wording, and describe each cluster.
 
-    Every movie's cluster is written to ``movie_clusters``.
+    Genres and words are hashed into so many slots. Every movie's cluster is written to ``movie_clusters``.
     """
     described = materialize(content.content_of(read_collection(spark, source, "movies_full")))
-    clustered = materialize(content.cluster_content(described, KMeansSettings(k, seed)))
+    clustered = materialize(content.cluster_content(described, KMeansSettings(k, seed), genre_slots, term_slots))
     folder = output_folder(spark, output_dir, "cluster_movies_by_content")
     deliver(clustered.select("movie_id", "cluster"), f"{folder}/movie_clusters")
     return content.describe_clusters(clustered, keywords)

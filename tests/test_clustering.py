@@ -109,6 +109,20 @@ def test_any_table_of_centres_can_label_the_points(spark, tmp_path):
     assert_rows(clustering.kmeans_assign(spark, source, size=2), [(movie, None, None, None) for movie, _ in CORNERS])
 
 
+def test_labels_and_silhouettes_do_not_change_when_all_vectors_are_shifted(spark, tmp_path):
+    groups = np.arange(200) % 3
+    points = np.random.default_rng(0).integers(64, size=(200, 16)) / 64 + groups[:, None] / 4
+    centres = np.array([points[groups == group].mean(axis=0) for group in range(3)])
+    source = write_collections(
+        tmp_path,
+        movies=[(movie, None, str(group)) for movie, group in enumerate(groups)],
+        movie_vectors=list(enumerate((points + 1e8).tolist())),
+    )
+    nearest = squared_distances(points, centres).argmin(axis=1).astype(str).tolist()
+    assert_rows(clustering.kmeans_assign(spark, source).select("movie_id", "nearest_genre"), enumerate(nearest))
+    assert clustering.silhouette(spark, source).first().overall == pytest.approx(mean_silhouette(points, groups))
+
+
 def test_groups_of_one_repeated_vector_have_a_silhouette_of_zero(spark, tmp_path):
     movies = [(movie, None, "A" if movie < 3 else "B") for movie in range(10)]
     source = write_collections(tmp_path, movies=movies, movie_vectors=[(movie, [0.1] * 16) for movie in range(10)])
