@@ -53,12 +53,13 @@ def ratings(users: DataFrame, *carried: str) -> DataFrame:
 
 def training_triples(users: DataFrame, *, strict: bool = False) -> DataFrame:
     """``user_id``, ``movie_id`` and a double ``rating``. Incomplete entries are dropped, or refused if strict."""
-    rating = F.col("rating").cast("double")
+    fit = F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
     if strict:
+        # The check is a filter, so it runs whichever columns are read.
         complaint = F.format_string("entry %s of user %s has no movie or no rating", "position", "user_id")
-        rating = F.when(F.col("movie_id").isNull() | rating.isNull(), F.raise_error(complaint)).otherwise(rating)
-    rows = entries(users) if strict else ratings(users)
-    return rows.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), rating.alias("rating"))
+        fit = F.assert_true(fit, complaint).isNull()
+    ids = (F.col(name).cast("bigint") for name in ("user_id", "movie_id"))
+    return entries(users).where(fit).select(*ids, F.col("rating").cast("double"))
 
 
 def count_unfit_entries(users: DataFrame) -> dict[str, int]:

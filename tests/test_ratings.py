@@ -23,8 +23,10 @@ def test_incomplete_entries_are_counted_or_refused(spark, tmp_path, reported):
     source = write_collections(tmp_path, users=[(4, None, None, None, [(1, 5), (2, None), None, (None, 1)])])
     assert_rows(ratings.rating_triples(spark, source), [(4, 1, 5.0)])
     assert reported("rating entries") == {"n_entries": 4, "n_dropped": 3}
-    with pytest.raises(Exception, match="entry 2 of user 4 has no movie or no rating"):
-        ratings.rating_triples(spark, source, strict=True).collect()
+    strict = ratings.rating_triples(spark, source, strict=True)
+    for action in (strict.collect, strict.count, strict.select("user_id", "movie_id").collect):
+        with pytest.raises(Exception, match="entry 2 of user 4 has no movie or no rating"):
+            action()
 
 
 def test_preferences_can_list_the_highest_rated_for_chosen_users(spark, tmp_path):
