@@ -1,9 +1,9 @@
-"""Sizes, distributions and completeness of collections, and SQL over them."""
+"""Sizes, distributions and completeness of collections."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
@@ -72,22 +72,3 @@ def fill_counts(rows: DataFrame) -> DataFrame:
 
     states = rows.select(*map(_fill_state, rows.schema))
     return states.agg(F.array(*map(counts, rows.columns)).alias("fields")).select(F.inline("fields"))
-
-
-def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run a query in which each name of ``tables`` stands for its DataFrame.
-
-    The names are bound as common table expressions, so they exist for this query alone and neither replace
-    nor leave behind any view of the session.
-    """
-    if not tables:
-        return spark.sql(query)
-    # Spark uncaches what it binds when it is done; a filter that drops nothing keeps that from the caller's frames.
-    bound = {f"table{index}": rows.where("true") for index, rows in enumerate(tables.values())}
-    names = (_without_placeholders(name).replace("`", "``") for name in tables)
-    bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{{slot}}})" for name, slot in zip(names, bound))
-    return spark.sql(f"WITH {bindings} (\n{_without_placeholders(query.strip().rstrip(';'))}\n)", **bound)
-
-
-def _without_placeholders(text: str) -> str:
-    return text.replace("{", "{{").replace("}", "}}")

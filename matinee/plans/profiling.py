@@ -1,11 +1,14 @@
 """Jobs that describe and check the collections."""
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import audit, profiling
 from matinee.operators.catalog import genre_rows
 from matinee.operators.descriptions import flatten
 from matinee.operators.ratings import entries
+from matinee.operators.scripts import run_script, run_sql
 from matinee.reporting import report_preview, report_schema
 from matinee.sources.collections import Source, read_collection, read_links
 from matinee.sources.scratch import output_folder
@@ -25,7 +28,7 @@ _PRESENT_COUNTS = ", ".join(f"count({name}) AS n_{name}" for name in COMPLETENES
 COMPLETENESS = f"SELECT count(*) AS n_movies, {_PRESENT_COUNTS} FROM movies"
 
 # Movies and users are counted apart: two distinct counts in one aggregate would triple the rows shuffled.
-# The one join on single ratings has two plain inputs, so adaptive execution can split a hit movie's partition.
+# In the one join on single ratings, those of the 100 most-rated movies are salted over 256 keys each.
 RATINGS_BY_LANGUAGE = """
 WITH ratings AS (
     SELECT _id AS user_id, movieid, rating FROM users LATERAL VIEW inline(movies) entry
@@ -37,13 +40,51 @@ per_movie AS (
 volumes AS (
     SELECT original_language, sum(n) AS n_ratings, count(*) AS n_movies, sum(total) / sum(n) AS mean_rating
     FROM per_movie JOIN languages USING (movieid) GROUP BY original_language),
+hits AS (
+    SELECT collect_list(movieid) AS ids FROM (SELECT movieid FROM per_movie ORDER BY n DESC, movieid LIMIT 100)),
+salted_ratings AS (
+    SELECT user_id, movieid, if(array_contains((SELECT ids FROM hits), movieid), pmod(hash(user_id), 256), 0) AS salt
+    FROM ratings),
+salted_languages AS (
+    SELECT movieid, original_language, explode(sequence(0, last_salt)) AS salt
+    FROM (SELECT *, if(array_contains((SELECT ids FROM hits), movieid), 255, 0) AS last_salt FROM languages)),
 audiences AS (
     SELECT original_language AS language, count(DISTINCT user_id) AS n_users
-    FROM ratings JOIN languages USING (movieid) GROUP BY original_language)
+    FROM salted_ratings JOIN salted_languages USING (movieid, salt) GROUP BY original_language)
 SELECT original_language, n_ratings, n_movies, n_users, mean_rating
 FROM volumes JOIN audiences ON original_language <=> language
 """
 
+RECONCILIATION = (
+    """
+    CREATE TEMPORARY VIEW catalogue_links AS
+    SELECT DISTINCT movieid AS _id, tmdbid FROM movies_id WHERE tmdbid <> '' AND movieid IN (SELECT _id FROM movies)
+    """,
+    "DESCRIBE movies_full",
+    "EXPLAIN SELECT count(*) FROM catalogue_links",
+    """
+    WITH compared AS (
+        SELECT _id, listed._id IS NOT NULL AS is_listed, stored._id IS NOT NULL AS is_stored, stored.tmdbid,
+               listed.title IS DISTINCT FROM stored.title AS other_title,
+               listed.genres IS DISTINCT FROM stored.genres AS other_genres
+        FROM movies listed FULL JOIN movies_full stored USING (_id)),
+    flagged AS (
+        SELECT _id AS movie_id, is_listed, is_stored, coalesce(n_links, 0) AS n_links,
+               if(is_listed AND is_stored, other_title, NULL) AS title_changed,
+               if(is_listed AND is_stored, other_genres, NULL) AS genres_changed,
+               if(is_listed AND is_stored, still_linked IS NULL, NULL) AS link_changed
+        FROM compared
+        LEFT JOIN (SELECT _id, count(*) AS n_links FROM catalogue_links GROUP BY _id) USING (_id)
+        LEFT JOIN (SELECT *, true AS still_linked FROM catalogue_links) USING (_id, tmdbid))
+    SELECT movie_id,
+           CASE WHEN NOT is_listed THEN 'withdrawn' WHEN n_links = 0 THEN 'unlinked'
+                WHEN NOT is_stored THEN 'not_stored'
+                WHEN title_changed OR genres_changed OR link_changed THEN 'outdated' ELSE 'current' END AS state,
+           n_links, title_changed, genres_changed, link_changed
+    FROM flagged; -- one row per movie of either collection
+    """,
+)
+
 
 def profile_enriched_movies(
     spark: SparkSession, source: Source, *, collection: str = "movies_full", query: str = COMPLETENESS
@@ -58,7 +99,7 @@ def profile_enriched_movies(
     report_schema(collection, enriched)
     report_preview(collection, enriched, 20)
     report_preview(f"{collection}, flattened", flat, 20)
-    return profiling.run_sql(spark, query, {"movies": flat})
+    return run_sql(spark, query, {"movies": flat})
 
 
 def non_null_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -134,8 +175,33 @@ def sql_over_tables(
 ) -> DataFrame:
     """Run SQL over collections; by default, report how much each original language is rated.
 
-    ``tables`` maps the names in the query to collections. No view of the session is made or replaced.
+    ``tables`` maps the names in the query to collections. The text runs as written, and no view of the session is
+    made or replaced.
+    """
+    return run_sql(spark, query, _named(spark, source, tables or {"users": "users", "movies_full": "movies_full"}))
+
+
+def run_sql_script(
+    spark: SparkSession,
+    source: Source,
+    *,
+    statements: Sequence[str] = RECONCILIATION,
+    tables: dict[str, str] | None = None,
+    on_result: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
+    """Run SQL statements in order over collections; by default, reconcile the enriched movies with the catalogue.
+
+    Statements may be queries, or define temporary views, describe or explain. ``tables`` maps the names in them to
+    collections. Every result is handed to ``on_result``, and the last one is returned. No view is left behind.
     """
-    tables = tables or {"users": "users", "movies_full": "movies_full"}
-    named = {name: read_collection(spark, source, collection) for name, collection in tables.items()}
-    return profiling.run_sql(spark, query, named)
+    if not statements:
+        raise ValueError("need at least one statement")
+    tables = tables or {name: name for name in ("movies", "movies_id", "movies_full")}
+    results = run_script(spark, statements, _named(spark, source, tables))
+    for result in results if on_result else ():
+        on_result(result)
+    return results[-1]
+
+
+def _named(spark: SparkSession, source: Source, tables: Mapping[str, str]) -> dict[str, DataFrame]:
+    return {name: read_collection(spark, source, collection) for name, collection in tables.items()}

@@ -88,3 +88,19 @@ SQL_OVER_TABLES = statement("""
            count(DISTINCT movie_id) AS n_movies, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
     FROM ratings JOIN movies_full ON movie_id = _id GROUP BY 1
 """)
+
+RUN_SQL_SCRIPT = statement("""
+    SELECT movie_id,
+           CASE WHEN listed IS NULL THEN 'withdrawn' WHEN n_links = 0 THEN 'unlinked'
+                WHEN kept IS NULL THEN 'not_stored'
+                WHEN title_changed OR genres_changed OR link_changed THEN 'outdated' ELSE 'current' END AS state,
+           n_links, title_changed, genres_changed, link_changed
+    FROM (SELECT coalesce(m._id, f._id) AS movie_id, m._id AS listed, f._id AS kept,
+                 coalesce(len(ids), 0) AS n_links,
+                 CASE WHEN m._id = f._id THEN m.title IS DISTINCT FROM f.title END AS title_changed,
+                 CASE WHEN m._id = f._id THEN m.genres IS DISTINCT FROM f.genres END AS genres_changed,
+                 CASE WHEN m._id = f._id THEN NOT coalesce(list_contains(ids, tmdbid), false) END AS link_changed
+          FROM movies m
+          LEFT JOIN (SELECT movie_id AS linked, list(DISTINCT tmdb_id) AS ids FROM links GROUP BY 1) ON linked = m._id
+          FULL JOIN movies_full f ON f._id = m._id)
+""")

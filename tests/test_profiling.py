@@ -1,16 +1,20 @@
 import logging
+import re
 
-from matinee.operators.profiling import run_sql
+import pytest
+from pyspark.errors import AnalysisException
+
+from matinee.operators.scripts import run_script, run_sql
 from matinee.plans import profiling
 from matinee.session import small_table
 from matinee.sources.collections import read_collection
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.samples import write_collections, write_rows
 
 
 def test_sql_sees_the_given_tables_and_leaves_the_session_as_it_was(spark):
     spark.range(1).createOrReplaceTempView("numbers")
-    cached = small_table(spark, [[0], [1], [2], [3]], "id bigint").cache()
+    cached = small_table(spark, [[0], [1], [2], [3]], "id bigint").orderBy("id").cache()
     query = "WITH odd AS (SELECT * FROM numbers WHERE id % 2 = 1) SELECT id, '{x}' FROM odd ORDER BY id DESC -- end"
     try:
         assert [tuple(row) for row in run_sql(spark, query, {"numbers": cached}).collect()] == [(3, "{x}"), (1, "{x}")]
@@ -27,6 +31,47 @@ def test_any_collection_can_be_queried_under_any_name(spark, awkward):
     assert_rows(profiling.sql_over_tables(spark, awkward, query=query, tables={"my models": "saved_models"}), [[4]])
 
 
+def test_statements_of_any_kind_run_as_written(spark, awkward):
+    script = [
+        "CREATE TEMP VIEW ranks AS SELECT model_rank FROM models",
+        "DESCRIBE ranks",
+        "EXPLAIN SELECT * FROM ranks",
+        "/* first */ SELECT count(*) FROM ranks; -- done",
+    ]
+    results, tables = [], {"models": "saved_models"}
+    profiling.run_sql_script(spark, awkward, statements=script, tables=tables, on_result=results.append)
+    created, described, explained, counted = (result.collect() for result in results)
+    assert (created, described[0][:2], counted[0][0]) == ([], ("model_rank", "int"), 4)
+    assert "ReadSchema: struct<model_rank:int>" in explained[0].plan and "Union" not in explained[0].plan
+
+
+def test_a_failed_script_leaves_the_callers_views_as_they_were(spark):
+    spark.range(3).createGlobalTempView("theirs")
+    views = [f"{kind} VIEW {name}" for kind in ("TEMP", "GLOBAL TEMP") for name in ("ours", "theirs")]
+    script = [f"CREATE OR REPLACE {view} AS SELECT 1" for view in views]
+    try:
+        with pytest.raises(AnalysisException, match="nowhere"):
+            run_script(spark, [*script, "SELECT * FROM nowhere"], {})
+        assert [view[:2] for view in spark.sql("SHOW VIEWS IN global_temp").collect()] == [("global_temp", "theirs")]
+        assert spark.table("global_temp.theirs").count() == 3
+    finally:
+        spark.catalog.dropGlobalTempView("theirs")
+
+
+def test_the_language_report_spreads_a_hit_movie_over_many_join_keys(spark, tmp_path, as_if_large):
+    source = write_collections(
+        tmp_path,
+        users=[(user, None, None, None, [(7, 5), (1_000 + user, 1)]) for user in range(600)],
+        movies_full=[(7, None, None, None, None), (1_599, None, None, None, None)],
+    )
+    result = profiling.sql_over_tables(spark, source)
+    assert re.search(r"SortMergeJoin \[movieid#\d+L, salt#", plan_of(result))
+    assert_rows(result, [(None, 601, 2, 600, 3_001 / 601)])
+    definitions = profiling.RATINGS_BY_LANGUAGE.rpartition("\nSELECT")[0]
+    largest = f"{definitions} SELECT count(*) AS n FROM salted_ratings GROUP BY movieid, salt ORDER BY n DESC"
+    assert profiling.sql_over_tables(spark, source, query=largest).first().n < 12
+
+
 def test_profiling_takes_a_collection_name_and_logs_schema_and_previews(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "matinee")
     documents = [(key, "T", None, "1", ("", None, True, None, None, 0, None)) for key in range(25)]
