@@ -1,82 +1,100 @@
 """Answers that depend on when they are asked for: a user's best movies among those not yet seen by then.
 
 A movie is seen from the start if the user's document names it, and otherwise from when its first event was
-received. Requests are never joined with events, since one user may make a large share of both.
+received. Requests are never joined with events, since one user may make a large share of both. Instead both are
+sorted from the latest to the earliest, and running minima carry the best unseen movies from one to the next.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.limits import BLOCK_NUMBERS
 from matinee.operators.factors import FactorModel
 from matinee.operators.joins import lookup
+from matinee.operators.ranking import top_per_group
 from matinee.operators.recommend import unnest_list
 from matinee.operators.search import top_matches
 from matinee.sources.scratch import materialize, materialize_measured
 
+_ALWAYS = -(2**63)
 _NEVER = 2**63 - 1
 _HISTORIES_PER_BLOCK = 16
-_PART = ["user_id", "shelf"]
-
-
-def shortlists(model: FactorModel, users: DataFrame, events: DataFrame, length: int) -> DataFrame:
-    """Per user, a ``list`` of every movie that is among their best unseen ones at some time, best first.
-
-    Each user is searched once, for the best movies never seen. At an earlier time, only movies that they went
-    on to rate can come before those. Most users meet all the movies on shelf 0. For a user who has rated too
-    many to hold in one row, the movies are dealt over further shelves, whose shortlists are then merged.
-    """
-    sightings = events.groupBy("user_id", "movie_id").agg(F.min(F.unix_micros("received_at")).alias("seen_at"))
-    rated = materialize(model.predict(sightings).withColumnRenamed("prediction", "score").dropna())
-    most = BLOCK_NUMBERS.of(users.sparkSession) / _HISTORIES_PER_BLOCK
-    busy = rated.groupBy("user_id").agg(F.count("*").alias("n_rated")).where(F.col("n_rated") > most)
-    busy, figures = materialize_measured(busy, longest=F.zeroifnull(F.max("n_rated")))
-    shelves = math.ceil(figures["longest"] / most)
-    if not shelves:
-        askers, movies, rated = (rows.withColumn("shelf", F.lit(0)) for rows in (model.users, model.movies, rated))
-        return _per_shelf(FactorModel(askers, movies, model.rank), users, rated, length).drop("shelf")
-
-    is_busy, dealt = F.isnotnull("n_rated"), F.pmod(F.hash("movie_id"), shelves) + 1
-    visited = F.when(is_busy, F.sequence(F.lit(1), F.lit(shelves))).otherwise(F.array(F.lit(0)))
-    askers = model.users.join(busy, "user_id", "left").withColumn("shelf", F.explode(visited))
-    movies = model.movies.withColumn("shelf", F.explode(F.array(F.lit(0), dealt)))
-    rated = lookup(rated, busy, "user_id", "left").withColumn("shelf", F.when(is_busy, dealt).otherwise(0))
-    parts = _per_shelf(FactorModel(askers, movies, model.rank), users, rated, length)
-    return parts.groupBy("user_id").agg(_ever_listed(F.flatten(F.collect_list("list")), length).alias("list"))
-
-
-def answer_requests(requests: DataFrame, prepared: DataFrame, length: int) -> DataFrame:
-    """Each request's best movies among those on its user's `shortlists` still unseen at ``requested_at``."""
-    still_unseen = F.filter("list", lambda movie: movie["seen_at"] > F.unix_micros("requested_at"))
-    answers = lookup(requests, prepared, "user_id").withColumn("list", F.slice(still_unseen, 1, length))
+# Time is cut into periods of 2^32 microseconds, about 72 minutes, so that a busy user is shared among tasks.
+_PERIOD_BITS = 32
+
+
+def user_histories(tastes: DataFrame, users: DataFrame, events: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per user, a row with their ``features`` and one with ``seen_at`` for each ``offered`` movie they ever see."""
+    listed = users.select(F.col("_id").alias("user_id"), F.explode("movies.movieid"), F.lit(_ALWAYS))
+    sightings = events.select("user_id", "movie_id", F.unix_micros("received_at").alias("seen_at")).union(listed)
+    sightings = lookup(sightings.dropna(), offered.select("movie_id"), "movie_id", "left_semi")
+    first = sightings.groupBy("user_id", "movie_id").agg(F.min("seen_at").alias("seen_at"))
+    return first.unionByName(tastes.select("user_id", "features"), allowMissingColumns=True)
+
+
+def answer_requests(requests: DataFrame, histories: DataFrame, offered: DataFrame, rank: int, length: int) -> DataFrame:
+    """Each request's best ``offered`` movies still unseen at ``requested_at``, given the `user_histories`."""
+    model = FactorModel(histories.select("user_id", "features").dropna(), offered, rank)
+    seen = histories.drop("features").dropna()
+    later = model.predict(seen.where(F.col("seen_at") > _ALWAYS)).withColumnRenamed("prediction", "score").dropna()
+    movies = later.unionByName(_never_seen(model, seen, length).withColumn("seen_at", F.lit(_NEVER)))
+    entry = F.struct((-F.col("score")).alias("order"), "movie_id", "score").alias("entry")
+    movies = materialize(movies.select("user_id", F.col("seen_at").alias("time"), entry))
+    asked = requests.select("request_id", "user_id", F.unix_micros("requested_at").alias("time")).dropna()
+
+    # What is unseen throughout a period is found from the best movies of each later period.
+    leaders = top_per_group(movies.withColumn("time", _period()), ["user_id", "time"], ["entry"], length).drop("rank")
+    periods = asked.select("user_id", _period().alias("time")).distinct()
+    lasting = _best_after(periods, leaders, ["user_id"], length).select(
+        "user_id", F.lit(_NEVER), F.explode("list"), F.col("time").alias("period")
+    )
+    within = movies.withColumn("period", _period()).union(lasting)
+    answers = _best_after(asked.withColumn("period", _period()), within, ["user_id", "period"], length)
     return unnest_list(answers).select("request_id", "rank", "user_id", "movie_id", "score")
 
 
-def _per_shelf(model: FactorModel, users: DataFrame, rated: DataFrame, length: int) -> DataFrame:
-    listed = users.select(F.col("_id").alias("user_id"), F.array_distinct("movies.movieid").alias("listed"))
-    askers = model.users.join(listed, "user_id", "left").withColumn("listed", F.coalesce("listed", F.array()))
-    histories = materialize(_with_movies(askers, rated, "rated"))
-    queries = histories.select(*_PART, "features", F.concat("listed", "rated.movie_id").alias("excluded"))
-    unseen = top_matches(queries, model.movies, ("user_id", "movie_id"), model.rank, length)
-    later = F.filter("rated", lambda movie: ~F.array_contains("listed", movie["movie_id"]).eqNullSafe(True))
-    both = _with_movies(histories, unseen.withColumn("seen_at", F.lit(_NEVER)), "unseen")
-    return both.select(*_PART, _ever_listed(F.concat("unseen", later), length).alias("list"))
-
+def _period() -> Column:
+    return F.shiftright("time", _PERIOD_BITS)
 
-def _with_movies(askers: DataFrame, movies: DataFrame, name: str) -> DataFrame:
-    """Gather the scored ``movies`` of each user and shelf in an array whose elements sort best first."""
-    entry = F.struct(-F.col("score"), "movie_id", "score", "seen_at")
-    gathered = movies.groupBy(_PART).agg(F.collect_list(entry).alias(name))
-    return askers.join(gathered, _PART, "left").withColumn(name, F.coalesce(name, F.array()))
 
+def _never_seen(model: FactorModel, seen: DataFrame, length: int) -> DataFrame:
+    """Each user's best movies among those that they never see, and perhaps some more of those.
 
-def _ever_listed(movies: Column, length: int) -> Column:
-    """Sort movies best first, and drop each that a full list of better ones stays unseen as long as."""
-
-    def consider(kept: Column, movie: Column) -> Column:
-        outlasting = F.filter(kept, lambda better: better["seen_at"] >= movie["seen_at"])
-        return F.when(F.array_size(outlasting) < length, F.concat(kept, F.array(movie))).otherwise(kept)
-
-    return F.aggregate(F.sort_array(movies), F.slice(movies, 1, 0), consider)
+    Most users meet all the movies on shelf 0. For a user who sees too many to hold in one row, the movies are dealt
+    over further shelves, each of which gives its best.
+    """
+    most = BLOCK_NUMBERS.of(seen.sparkSession) / _HISTORIES_PER_BLOCK
+    busy = seen.groupBy("user_id").agg(F.count("*").alias("n_seen")).where(F.col("n_seen") > most)
+    busy, figures = materialize_measured(busy, longest=F.zeroifnull(F.max("n_seen")))
+    if shelves := math.ceil(figures["longest"] / most):
+        is_busy, dealt = F.isnotnull("n_seen"), F.pmod(F.hash("movie_id"), shelves) + 1
+        visited = F.when(is_busy, F.sequence(F.lit(1), F.lit(shelves))).otherwise(F.array(F.lit(0)))
+        askers = model.users.join(busy, "user_id", "left").withColumn("shelf", F.explode(visited)).drop("n_seen")
+        movies = model.movies.withColumn("shelf", F.explode(F.array(F.lit(0), dealt)))
+        seen = lookup(seen, busy, "user_id", "left").withColumn("shelf", F.when(is_busy, dealt).otherwise(0))
+    else:
+        askers, movies, seen = (rows.withColumn("shelf", F.lit(0)) for rows in (model.users, model.movies, seen))
+    excluded = seen.groupBy("user_id", "shelf").agg(F.collect_list("movie_id").alias("excluded"))
+    queries = askers.join(excluded, ["user_id", "shelf"], "left")
+    found = top_matches(queries, movies, ("user_id", "movie_id"), model.rank, length)
+    return found.select("user_id", "movie_id", "score")
+
+
+def _best_after(moments: DataFrame, movies: DataFrame, group: Sequence[str], length: int) -> DataFrame:
+    """Give each of ``moments`` the ``list`` of the least ``entry`` values of its group's movies with a later ``time``.
+
+    The running minimum is the best entry. Whatever loses against it, or is displaced by it, goes on to compete for
+    the next place. All the places share one sort, and the work is linear in the rows.
+    """
+    latest_first = Window.partitionBy(*group).orderBy(F.desc("time"), "entry")
+    before = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    rows = moments.unionByName(movies, allowMissingColumns=True).withColumn("contender", F.col("entry"))
+    places = [f"place_{place}" for place in range(length)]
+    for place in places:
+        rows = rows.withColumn(place, F.min("contender").over(before))
+        is_contest = F.isnotnull("contender") & F.isnotnull(place)
+        rows = rows.withColumn("contender", F.when(is_contest, F.greatest("contender", place)))
+    return rows.where(F.isnull("entry")).select(*moments.columns, F.array_compact(F.array(*places)).alias("list"))

@@ -5,6 +5,7 @@ follow the latest record, so a write that stops half way is never seen and nothi
 """
 
 import json
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
@@ -23,9 +24,18 @@ class CommitLog:
         self._records = f"{path}/_commits"
 
     def version(self) -> int:
-        """The number of the last record published; 0 if there is none."""
-        newest = files.last_file_name(self._spark, self._records, ".json")
-        return int(newest.removesuffix(".json")) if newest else 0
+        """The number of the last record published; 0 if there is none.
+
+        Records are numbered without gaps, so the last is found by doubling and halving instead of listing them all.
+        """
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self._spark, self._path_of(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
 
     def latest(self) -> Record | None:
         """The last record published, with its number as ``version``; None if there is none."""

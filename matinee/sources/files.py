@@ -1,6 +1,5 @@
 """Small-file operations on any file system that the cluster can reach."""
 
-import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -12,12 +11,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def last_file_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
-    """The last name, in alphabetical order, of the files in ``folder`` that end in ``suffix``."""
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    system, pattern = _locate(spark, f"{literal}/*{suffix}")
-    matches = system.globStatus(pattern)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, which is never taken for a pattern."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

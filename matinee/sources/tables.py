@@ -2,33 +2,54 @@
 
 An upsert writes only its own rows, as a new layer; a read takes each key from the newest layer that has it.
 The cost of a write therefore follows the size of the change and not that of the table.
+
+A table that is looked up by some value lays its large layers out in buckets of that value's hash. A lookup reads only
+the buckets that it needs.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.limits import ROWS_PER_BUCKET
+from matinee.operators.joins import lookup
+from matinee.operators.ranking import latest_per_key
 from matinee.sources.commits import CommitLog, Record, new_data_folder
-from matinee.sources.scratch import write_measured
+from matinee.sources.scratch import materialize_measured, write_measured
 
 MAX_LAYERS = 8
 
+# Values hash to this many slots, and each bucket of a layer is a range of them.
+_SLOTS = 2**16
+
 
 class DuplicateKeyError(ValueError):
     """A batch holds the same key twice, so it does not say which row should be stored."""
 
 
 class StoredTable:
-    """A table under ``path``. With a ``key``, a written row replaces the stored one; without, it is added."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
+    """A table under ``path``. With a ``key``, a written row replaces the stored one; without, it is added.
+
+    ``found_by`` is the SQL expression whose values `read_matching` looks up. It must never change for a key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        found_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.key = list(key)
+        self.found_by = found_by
         self._log = CommitLog(spark, path)
 
     @classmethod
@@ -42,6 +63,17 @@ class StoredTable:
         record = self._log.latest()
         return self._resolve(record["layers"] if record else [])
 
+    def read_matching(self, values: DataFrame) -> DataFrame:
+        """The rows for which ``found_by`` is among ``values``, a table with one column of that expression's type."""
+        wanted = values.toDF("_value").distinct()
+        record = self._log.latest()
+        layers = record["layers"] if record else []
+        slots = None
+        if any("buckets" in layer for layer in layers):
+            slots = [slot for (slot,) in wanted.select(_slot(F.col("_value"))).distinct().collect()]
+        rows = self._resolve(layers, slots).withColumn("_value", F.expr(self.found_by))
+        return lookup(rows, wanted, "_value", "left_semi").drop("_value")
+
     def seed(self, rows: DataFrame) -> None:
         """Store ``rows``, whose keys must be unique, as the first version unless the table exists."""
         if self._log.latest() is None:
@@ -69,13 +101,33 @@ class StoredTable:
         self._log.publish(record, after["version"] if after else 0)
 
     def _write_layer(self, rows: DataFrame) -> Record:
-        folder = new_data_folder()
-        figures = write_measured(rows.to(self.schema), f"{self.path}/{folder}", count=F.count("*"))
-        return {"folder": folder, "rows": figures["count"]}
-
-    def _scan(self, *layers: Record) -> DataFrame:
-        folders = (f"{self.path}/{layer['folder']}" for layer in layers)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folder, rows = new_data_folder(), rows.to(self.schema)
+        if self.found_by:
+            rows, figures = materialize_measured(rows, count=F.count("*"))
+            buckets = min(_SLOTS, math.ceil(figures["count"] / ROWS_PER_BUCKET.of(self.spark)))
+            if buckets > 1:
+                return {"folder": folder, "rows": figures["count"], **self._write_buckets(rows, folder, buckets)}
+        return {"folder": folder, "rows": write_measured(rows, f"{self.path}/{folder}", count=F.count("*"))["count"]}
+
+    def _write_buckets(self, rows: DataFrame, folder: str, buckets: int) -> Record:
+        placed = rows.withColumn("_bucket", F.floor(_slot(F.expr(self.found_by)) * buckets / _SLOTS))
+        placed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+        filled = {bucket for (bucket,) in placed.select("_bucket").distinct().collect()}
+        return {"found_by": self.found_by, "buckets": buckets, "empty": sorted(set(range(buckets)) - filled)}
+
+    def _folders(self, layer: Record, slots: Sequence[int] | None) -> list[str]:
+        """The folders of a layer that can hold values in ``slots``, or in any slot for None."""
+        root = f"{self.path}/{layer['folder']}"
+        if slots is None or layer.get("found_by") != self.found_by:
+            return [root]
+        buckets = {slot * layer["buckets"] // _SLOTS for slot in slots}.difference(layer["empty"])
+        return [f"{root}/_bucket={bucket}" for bucket in sorted(buckets)]
+
+    def _scan(self, *layers: Record, slots: Sequence[int] | None = None) -> DataFrame:
+        folders = [folder for layer in layers for folder in self._folders(layer, slots)]
+        if not folders:
+            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _refuse_duplicates(self, layer: Record) -> None:
         if not self.key:
@@ -85,15 +137,16 @@ class StoredTable:
         if repeated is not None:
             raise DuplicateKeyError(f"the batch for {self.path} holds {repeated.asDict()} more than once")
 
-    def _resolve(self, layers: list[Record]) -> DataFrame:
-        if not layers:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        if not self.key or len(layers) == 1:
-            return self._scan(*layers)
-        oldest, *newer = (self._scan(layer) for layer in layers)
-        changed = reduce(DataFrame.union, newer).select(F.struct(*self.key).alias("_key"))
+    def _resolve(self, layers: list[Record], slots: Sequence[int] | None = None) -> DataFrame:
+        """The newest row of each key. The oldest layer, usually by far the largest, is only filtered."""
+        if not self.key or len(layers) < 2:
+            return self._scan(*layers, slots=slots)
+        oldest, *newer = (self._scan(layer, slots=slots) for layer in layers)
+        changes = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(newer)))
+        changed = changes.select(F.struct(*self.key).alias("_key"))
         unchanged = oldest.join(changed, F.struct(*self.key) == F.col("_key"), "left_anti")
-        return unchanged.union(self._resolve(layers[1:]))
+        newest = latest_per_key(changes, self.key, ["_layer"]) if len(newer) > 1 else changes
+        return unchanged.union(newest.drop("_layer"))
 
     def _compacted(self, layers: list[Record]) -> list[Record]:
         """Past the limit, merge the newest layers, leaving alone those much larger than what follows them."""
@@ -105,6 +158,10 @@ class StoredTable:
         return [*layers[:start], self._write_layer(self._resolve(layers[start:]))]
 
 
+def _slot(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), _SLOTS)
+
+
 def deliver(rows: DataFrame, path: str) -> DataFrame:
     """Publish ``rows`` as the whole content of the table under ``path`` and return them as stored."""
     table = StoredTable(rows.sparkSession, path, rows.schema)
@@ -117,8 +174,8 @@ def upsert(rows: DataFrame, path: str, key: Sequence[str], batch: int | None = N
     StoredTable(rows.sparkSession, path, rows.schema, key).write(rows, batch)
 
 
-def working_copy(rows: DataFrame, path: str, key: Sequence[str]) -> StoredTable:
+def working_copy(rows: DataFrame, path: str, key: Sequence[str], found_by: str | None = None) -> StoredTable:
     """The keyed table under ``path``, which starts as a copy of ``rows`` if it does not exist yet."""
-    table = StoredTable(rows.sparkSession, path, rows.schema, key)
+    table = StoredTable(rows.sparkSession, path, rows.schema, key, found_by)
     table.seed(rows)
     return table

@@ -38,22 +38,23 @@ def stream_popular_movies(
     opening = entry_counts(read_collection(spark, source, "users")).selectExpr(
         "movie_id", "n_entries AS n_stored", "0L AS n_streamed", "CAST(array() AS array<timestamp>) AS earliest"
     )
-    tallies = working_copy(opening, f"{folder}/movie_tallies", ["movie_id"])
+    tallies = working_copy(opening, f"{folder}/movie_tallies", ["movie_id"], "movie_id")
     popular = working_copy(popular_among(tallies.read()), f"{folder}/popular_movies", ["movie_id"])
 
     def apply(events: DataFrame, batch: int) -> None:
         counts = events.groupBy("movie_id").agg(F.lit(0).alias("n_stored"), F.count("*").alias("n_streamed"))
         first = top_per_group(events, ["movie_id"], ["received_at"], threshold + 1).groupBy("movie_id")
         arrived = counts.join(first.agg(F.collect_list("received_at").alias("earliest")), "movie_id")
+        touched = events.select("movie_id")
         # At most two rows per movie: its tally so far and this batch's.
-        pooled = tallies.read().join(counts, "movie_id", "left_semi").unionByName(arrived).groupBy("movie_id")
+        pooled = tallies.read_matching(touched).unionByName(arrived).groupBy("movie_id")
         summed = pooled.agg(
             F.sum("n_stored").alias("n_stored"),
             F.sum("n_streamed").alias("n_streamed"),
             F.sort_array(F.flatten(F.collect_list("earliest"))).alias("earliest"),
         )
         tallies.write(summed.withColumn("earliest", F.slice("earliest", 1, lacking)), batch)
-        popular.write(popular_among(tallies.read()).join(counts, "movie_id", "left_semi"), batch)
+        popular.write(popular_among(tallies.read_matching(touched)), batch)
 
     arrivals = event_stream(spark, source, pace).select("event_id", "movie_id", "received_at").dropna()
     run_batches(each_once(arrivals), apply, f"{folder}/_progress/popular_movies", pace)
@@ -77,10 +78,10 @@ def stream_trending_movies(
     folder = output_folder(spark, output_dir, "stream_trending_movies")
     movies = read_collection(spark, source, "movies")
     schema = "window_start date, rank int, movie_id bigint, title string, n_ratings bigint, mean_rating double"
-    charts = StoredTable(spark, f"{folder}/trending_movies", schema, ["window_start", "rank"])
+    charts = StoredTable(spark, f"{folder}/trending_movies", schema, ["window_start", "rank"], "window_start")
 
     def apply(counted: DataFrame, batch: int) -> None:
-        standing = charts.read().join(counted.select("window_start").distinct(), "window_start", "left_semi")
+        standing = charts.read_matching(counted.select("window_start"))
         standing = standing.join(counted, ["window_start", "movie_id"], "left_anti").select(counted.columns)
         best = top_per_group(counted.union(standing), ["window_start"], [F.desc("n_ratings"), "movie_id"], length)
         charts.write(with_titles(best, movies), batch)

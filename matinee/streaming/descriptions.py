@@ -21,13 +21,14 @@ def stream_refresh_descriptions(
     folder = output_folder(spark, output_dir, "stream_refresh_descriptions")
     unrefreshed = {"fetched_at": F.lit(None).cast("timestamp"), "fetch_id": F.lit(None).cast("bigint")}
     enriched = read_collection(spark, source, "movies_full").withColumns(unrefreshed)
-    table = working_copy(enriched, f"{folder}/movies_full", ["_id"])
+    table = working_copy(enriched, f"{folder}/movies_full", ["_id"], "try_cast(tmdbid AS bigint)")
 
     def apply(responses: DataFrame, batch: int) -> None:
         is_good = F.col("status") == "ok"
         refused = responses.where(~is_good).drop("description").distinct()
         upsert(refused, f"{folder}/movie_payloads_quarantine", ["fetch_id"], batch)
-        table.write(refreshed_documents(table.read(), responses.where(is_good)), batch)
+        good = responses.where(is_good)
+        table.write(refreshed_documents(table.read_matching(good.select("tmdb_id")), good), batch)
 
     parsed = parse_responses(stream_of(spark, source, "movie_payloads", pace))
     run_batches(parsed, apply, f"{folder}/_progress/movies_full", pace)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from matinee import defaults
 from matinee.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from matinee.operators.factors import coordinates
-from matinee.operators.joins import lookup
 from matinee.operators.least_squares import fold_in_users
 from matinee.operators.ratings import is_complete_event
 from matinee.sources.collections import Source
@@ -84,13 +83,13 @@ def stream_user_factors(
     # A copy cannot change which rating is the latest, so copies need not be tracked here.
     changes = _latest_per_pair(event_stream(spark, source, pace).where(is_complete_event()))
     changes = changes.select("user_id", "movie_id", "rating")
-    ratings = StoredTable(spark, f"{folder}/taste_ratings", changes.schema, ["user_id", "movie_id"])
+    ratings = StoredTable(spark, f"{folder}/taste_ratings", changes.schema, ["user_id", "movie_id"], "user_id")
     schema = "user_id bigint, features array<double>, n_ratings bigint"
     tastes = StoredTable(spark, f"{folder}/user_tastes", schema, ["user_id"])
 
     def apply(rows: DataFrame, batch: int) -> None:
         ratings.write(rows, batch)
-        affected = lookup(ratings.read(), rows.select("user_id").distinct(), "user_id", "left_semi")
+        affected = ratings.read_matching(rows.select("user_id"))
         tastes.write(fold_in_users(affected, factors.movies, factors.rank, reg), batch)
 
     run_batches(changes, apply, f"{folder}/_progress/user_tastes", pace)

@@ -5,9 +5,8 @@ from contextlib import ExitStack, contextmanager
 from threading import Lock
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matinee.operators.ratings import event_columns
@@ -48,15 +47,11 @@ def event_stream(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
 def each_once(rows: DataFrame, key: str = "event_id") -> DataFrame:
     """Drop the copies of a row, however long after it they arrive.
 
-    Spark shuffles every copy to the task that holds the key. Thinning them out beforehand, within each Arrow
-    batch, keeps a flood of copies of one row from landing on that one task.
+    Spark shuffles every copy to the task that holds the key. So they are first dropped per input partition, each
+    by another task, which keeps a flood of copies of one row from landing on that one.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    thinned = rows.withColumn("_origin", F.spark_partition_id()).dropDuplicates([key, "_origin"])
+    return thinned.drop("_origin").dropDuplicates([key])
 
 
 @contextmanager

@@ -1,7 +1,5 @@
 """Streams that serve a saved model and watch its error."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +7,11 @@ from matinee import defaults
 from matinee.functions.dates import utc_day
 from matinee.operators.evaluation import error_sums, pooled_errors
 from matinee.operators.ratings import event_columns, is_complete_event, popular
-from matinee.operators.serving import answer_requests, shortlists
+from matinee.operators.serving import answer_requests, user_histories
 from matinee.sources.collections import Source, read_collection
 from matinee.sources.models import SERVED_MODEL, ModelChoice, read_model
-from matinee.sources.scratch import materialize, output_folder
-from matinee.sources.tables import StoredTable
+from matinee.sources.scratch import materialize, output_folder, scratch_path
+from matinee.sources.tables import StoredTable, working_copy
 from matinee.streaming.runner import CATCH_UP, Pace, each_once, event_stream, run_batches, stream_of
 
 
@@ -29,7 +27,7 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Answer each request once with the best popular movies that its user had not rated by then.
 
-    The model, the users and their ratings are read once, at the start, so that a batch is a single lookup.
+    The users' vectors and ratings are laid out by user once, at the start, and a batch works on its own users only.
     Answers are appended to ``answers``. Requests that get none, because the model does not know the user or
     nothing is left to offer, are appended to ``unanswered_requests``.
     """
@@ -37,7 +35,8 @@ def stream_serve_requests(
     users = read_collection(spark, source, "users")
     events = event_columns(read_collection(spark, source, "rating_events"))
     factors = read_model(spark, source, model).for_movies(popular(users, threshold))
-    prepared = materialize(shortlists(replace(factors, movies=materialize(factors.movies)), users, events, length))
+    offered = materialize(factors.movies)
+    histories = working_copy(user_histories(factors.users, users, events, offered), scratch_path(spark), [], "user_id")
 
     requests = stream_of(spark, source, "user_requests", pace).withColumnRenamed("userid", "user_id")
     schema = "request_id bigint, rank int, user_id bigint, movie_id bigint, score double"
@@ -45,7 +44,8 @@ def stream_serve_requests(
     unanswered = StoredTable(spark, f"{folder}/unanswered_requests", requests.schema)
 
     def apply(asked: DataFrame, batch: int) -> None:
-        given = materialize(answer_requests(asked, prepared, length))
+        known = materialize(histories.read_matching(asked.select("user_id")))
+        given = materialize(answer_requests(asked, known, offered, factors.rank, length))
         answers.write(given, batch)
         unanswered.write(asked.join(given, "request_id", "left_anti"), batch)
 
@@ -69,11 +69,11 @@ def stream_model_error(
     factors = read_model(spark, source, model)
     sums = "n_scored bigint, n_dropped bigint, squared double, absolute double"
     schema = f"rated_day date, {sums}, rmse double, mae double"
-    days = StoredTable(spark, f"{folder}/daily_error", schema, ["rated_day"])
+    days = StoredTable(spark, f"{folder}/daily_error", schema, ["rated_day"], "rated_day")
 
     def apply(events: DataFrame, batch: int) -> None:
         arrived = materialize(error_sums(factors.predict(events), "rated_day"))
-        earlier = days.read().join(arrived, "rated_day", "left_semi").select(arrived.columns)
+        earlier = days.read_matching(arrived.select("rated_day")).select(arrived.columns)
         days.write(pooled_errors(arrived.union(earlier), "rated_day"), batch)
 
     rated = each_once(event_stream(spark, source, pace).where(is_complete_event() & F.isnotnull("rated_at")))

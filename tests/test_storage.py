@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.operators.factors import FactorModel
 from matinee.session import small_table
 from matinee.sources import files, scratch, tables
@@ -14,7 +15,7 @@ from matinee.sources.collections import Collections, read_collection
 from matinee.sources.commits import CommitLog
 from matinee.sources.models import DamagedModelError, ModelRegistry, ModelStore
 from matinee.sources.tables import DuplicateKeyError, StoredTable
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 
 SCHEMA = "key bigint, value string"
 
@@ -80,6 +81,33 @@ def test_small_writes_are_merged_without_rewriting_a_large_table(spark, tmp_path
     assert log.latest()["layers"][0] == base
 
 
+def test_the_scans_of_a_read_grow_no_faster_than_the_layers(spark, table):
+    for step in range(tables.MAX_LAYERS - 1):
+        table.write(small_table(spark, [(1, f"v{step}")], SCHEMA))
+    assert plan_of(table.read()).count("FileScan") < 2 * tables.MAX_LAYERS
+    assert_rows(table.read(), [(1, f"v{step}"), (2, "b")])
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_values(spark, tmp_path, configure):
+    configure(limits.ROWS_PER_BUCKET.setting, 100)
+    rows = spark.range(1_000).selectExpr("id AS key", "'old' AS value")
+    stored = tables.working_copy(rows, str(tmp_path), ["key"], "key % 200")
+    stored.write(rows.where("key < 300").withColumn("value", F.lit("new")))
+    found = stored.read_matching(spark.range(7, 8))
+    assert_rows(found, [(7, "new"), (207, "new"), (407, "old"), (607, "old"), (807, "old")])
+    assert len({Path(file).parent for file in found.inputFiles()}) == 2
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 10 + 3
+    assert stored.read_matching(spark.range(0)).isEmpty()
+    assert StoredTable.find(spark, str(tmp_path)).read().count() == 1_000
+
+
+def test_the_last_of_any_number_of_records_is_found(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for version in range(18):
+        assert log.version() == version
+        log.publish({}, after=version)
+
+
 def test_of_two_writers_only_one_publishes(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     log.publish({"by": "first"}, after=0)
