@@ -28,8 +28,10 @@ CLUSTER_ITERATIONS = 20
 CLUSTER_TOLERANCE = 1e-4
 CONTENT_DIMENSIONS = 16
 
-# Connect and read timeouts of the description service.
+# The description service: connect and read timeouts, open requests per task, and answers stored at a time.
 TIMEOUT_SECONDS = 5.0
+CALLS_PER_TASK = 4
+IDS_PER_COMMIT = 5_000
 
 # Cosines, distances and errors that agree to this many decimals count as tied.
 TIE_DECIMALS = 9

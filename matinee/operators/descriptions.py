@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from matinee.sources.schemas import DESCRIPTION_FIELDS
 # Takes an external id and the connect and read timeouts in seconds; returns the body or raises.
 Resolver = Callable[[int, float, float], str]
 
-FETCHED_SCHEMA = "tmdb_id bigint, payload string, error string"
+FETCHED_SCHEMA = "tmdb_id bigint, payload string, error string, fetched_at timestamp"
 TEXT_FIELDS = tuple(name for name, kind in DESCRIPTION_FIELDS.items() if kind == "string")
 
 # The key under which a response holds each field.
@@ -26,6 +27,16 @@ _RESPONSE_KEYS = {name: name for name in DESCRIPTION_FIELDS} | {"tag_line": "tag
 _RECENCY = ("fetched_at", "fetch_id")
 
 
+class Fetching(NamedTuple):
+    """Whom to ask for descriptions, how many requests to have open, and how often to store the answers."""
+
+    resolver: Resolver
+    timeouts: tuple[float, float]
+    tasks: int | None
+    calls_per_task: int
+    ids_per_commit: int
+
+
 def succeeded() -> Column:
     """Whether a logged request was answered with status 200. Never null."""
     return F.col("http_status").eqNullSafe(200)
@@ -58,14 +69,19 @@ def with_response(rows: DataFrame, external_id: str, responses: DataFrame, how:
     return lookup(numbered, responses.withColumnRenamed("tmdb_id", "number"), "number", how).drop("number")
 
 
-def enriched_documents(movies: DataFrame, links: DataFrame, responses: DataFrame) -> DataFrame:
-    """A document and a ``status`` for each linked movie; of several links, the smallest is used.
+def chosen_links(movies: DataFrame, links: DataFrame) -> DataFrame:
+    """The linked movies, each with the smallest of its external ids as ``tmdbid``."""
+    chosen = filled_links(links).groupBy(F.col("movie_id").alias("_id")).agg(F.min("tmdb_id").alias("tmdbid"))
+    return movies.join(chosen, "_id")
+
 
-    Responses are narrowed to the latest per id first, so each is parsed once however many movies share it.
+def enriched_documents(linked: DataFrame, responses: DataFrame, *carried: str) -> DataFrame:
+    """Give each of the `chosen_links` the ``description``, ``status`` and ``carried`` columns of its id's response.
+
+    There is one of ``responses`` per id, so each is parsed once however many movies share it.
     """
-    chosen = filled_links(links).groupBy(F.col("movie_id").alias("_id")).agg(F.min("tmdb_id").alias("tmdbid"))
-    parsed = parse_responses(latest_successes(responses)).select("tmdb_id", "description", "status")
-    return with_response(movies.join(chosen, "_id"), "tmdbid", parsed).fillna({"status": "missing"})
+    parsed = parse_responses(responses).select("tmdb_id", "description", "status", *carried)
+    return with_response(linked, "tmdbid", parsed).fillna({"status": "missing"})
 
 
 def refreshed_documents(enriched: DataFrame, good_responses: DataFrame) -> DataFrame:
@@ -83,9 +99,7 @@ def linked_numbers(movies: DataFrame, links: DataFrame) -> DataFrame:
     return known.groupBy("tmdb_id").agg(F.count("*").alias("n_movies"))
 
 
-def fetch_payloads(
-    ids: DataFrame, resolver: Resolver, timeouts: tuple[float, float], calls_per_task: int
-) -> DataFrame:
+def fetch_payloads(ids: DataFrame, fetching: Fetching) -> DataFrame:
     """Ask the resolver for each ``tmdb_id``: ``payload`` is its answer, or ``error`` the kind of failure.
 
     Every evaluation asks again, so write the result before using it.
@@ -93,7 +107,7 @@ def fetch_payloads(
 
     def ask(external_id: int) -> dict:
         try:
-            payload = pa.scalar(resolver(external_id, *timeouts), pa.string()).as_py()
+            payload = pa.scalar(fetching.resolver(external_id, *fetching.timeouts), pa.string()).as_py()
             return {"tmdb_id": external_id, "payload": payload}
         except Exception as error:
             # The message may quote the address and the access key in it, so only the type is kept.
@@ -101,11 +115,19 @@ def fetch_payloads(
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"tmdb_id": pa.int64(), "payload": pa.string(), "error": pa.string()})
-        with ThreadPoolExecutor(calls_per_task) as pool:
+        with ThreadPoolExecutor(fetching.calls_per_task) as pool:
             for batch in batches:
                 yield pa.RecordBatch.from_pylist(list(pool.map(ask, batch["tmdb_id"].to_pylist())), schema)
 
-    return ids.select("tmdb_id").mapInArrow(fetch, FETCHED_SCHEMA)
+    dealt = ids.select("tmdb_id").repartition(fetching.tasks or ids.sparkSession.sparkContext.defaultParallelism)
+    answers = dealt.mapInArrow(fetch, "tmdb_id bigint, payload string, error string")
+    return answers.withColumn("fetched_at", F.current_timestamp())
+
+
+def as_responses(fetched: DataFrame) -> DataFrame:
+    """A resolver's answers as rows of the response log. They have no ``fetch_id``, and a failure has no status."""
+    status = F.when(F.isnotnull("payload"), 200).alias("http_status")
+    return fetched.select(F.lit(None).cast("bigint").alias("fetch_id"), "tmdb_id", "fetched_at", status, "payload")
 
 
 def is_quoted() -> Column:

@@ -4,18 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import defaults
+from matinee.functions.text import external_number
 from matinee.operators import descriptions
 from matinee.operators.catalog import linked_movies
+from matinee.operators.ranking import number_rows
 from matinee.operators.ratings import entry_counts
-from matinee.sources.collections import Source, read_collection, read_links
+from matinee.sources.collections import Source, collections_at, read_collection, read_if_present, read_links
 from matinee.sources.scratch import materialize, output_folder
 from matinee.sources.tables import StoredTable, working_copy
 
+_FETCHED = "fetched_payloads"
+
+
+def _responses(spark: SparkSession, source: Source) -> DataFrame:
+    """The response log, followed by the answers that a resolver has stored in the same location."""
+    logged, location = read_if_present(spark, source, "movie_payloads"), collections_at(source).location
+    fetched = location and StoredTable.find(spark, f"{location}/{_FETCHED}")
+    return logged.unionByName(descriptions.as_responses(fetched.read())) if fetched else logged
+
+
+def _upserted(enriched: DataFrame, stored: DataFrame, folder: str, mark: str) -> DataFrame:
+    """Upsert documents into a working copy of ``stored``, and read it back flat, with their ``mark`` or else kept."""
+    enriched = materialize(enriched)
+    table = working_copy(stored, f"{folder}/movies_full", ["_id"])
+    table.write(enriched)
+    marked = table.read().join(enriched.select("_id", mark), "_id", "left").fillna({mark: "kept"})
+    return descriptions.flatten(marked, mark)
+
+
+def _with_payloads(wanted: DataFrame, log: DataFrame, folder: str, fetching: descriptions.Fetching) -> DataFrame:
+    """Give each distinct ``tmdb_id`` its ``payload`` and that one's ``source``, fetching those not yet stored."""
+    logged = log.where(descriptions.succeeded()).dropna(subset="payload")
+    fetched = StoredTable(wanted.sparkSession, f"{folder}/{_FETCHED}", descriptions.FETCHED_SCHEMA, ["tmdb_id"])
+    answered = logged.select("tmdb_id").union(fetched.read().dropna(subset="payload").select("tmdb_id"))
+    lacking, count = number_rows(wanted.join(answered.distinct(), "tmdb_id", "left_anti"), ["tmdb_id"], "turn")
+    for first in range(1, count + 1, fetching.ids_per_commit):
+        due = lacking.where(F.col("turn").between(first, first + fetching.ids_per_commit - 1))
+        fetched.write(descriptions.fetch_payloads(due, fetching))
+
+    stored = descriptions.latest_successes(logged).select("tmdb_id", F.col("payload").alias("stored"))
+    rows = wanted.join(stored, "tmdb_id", "left").join(fetched.read(), "tmdb_id", "left")
+    origin = F.when(F.isnotnull("stored"), "stored").when(F.isnotnull("payload"), "fetched").otherwise("failed")
+    return rows.select(*wanted.columns, origin.alias("source"), F.coalesce("stored", "payload").alias("payload"))
+
 
 def lookup_descriptions(spark: SparkSession, source: Source) -> DataFrame:
     """Give each link of a known movie the latest successful response for its external id, unparsed."""
     linked = linked_movies(read_collection(spark, source, "movies"), read_links(spark, source))
-    responses = descriptions.latest_successes(read_collection(spark, source, "movie_payloads"))
+    responses = descriptions.latest_successes(_responses(spark, source))
     answers = responses.select("tmdb_id", "fetch_id", "payload")
     return descriptions.with_response(linked.select("movie_id", "tmdb_id"), "tmdb_id", answers)
 
@@ -32,13 +68,10 @@ def enrich_movies(spark: SparkSession, source: Source, *, output_dir: str | None
     Returns the collection as stored afterwards, flattened. A movie's status is ok, missing or malformed by
     its latest successful response, or kept if it has no link and its stored document was left alone.
     """
-    movies, responses = read_collection(spark, source, "movies"), read_collection(spark, source, "movie_payloads")
-    enriched = materialize(descriptions.enriched_documents(movies, read_links(spark, source), responses))
+    linked = descriptions.chosen_links(read_collection(spark, source, "movies"), read_links(spark, source))
+    enriched = descriptions.enriched_documents(linked, descriptions.latest_successes(_responses(spark, source)))
     folder = output_folder(spark, output_dir, "enrich_movies")
-    table = working_copy(read_collection(spark, source, "movies_full"), f"{folder}/movies_full", ["_id"])
-    table.write(enriched)
-    marked = table.read().join(enriched.select("_id", "status"), "_id", "left").fillna({"status": "kept"})
-    return descriptions.flatten(marked, "status")
+    return _upserted(enriched, read_if_present(spark, source, "movies_full"), folder, "status")
 
 
 def resolve_descriptions(
@@ -49,30 +82,50 @@ def resolve_descriptions(
     connect_timeout: float = defaults.TIMEOUT_SECONDS,
     read_timeout: float = defaults.TIMEOUT_SECONDS,
     tasks: int | None = None,
-    calls_per_task: int = 4,
+    calls_per_task: int = defaults.CALLS_PER_TASK,
+    ids_per_commit: int = defaults.IDS_PER_COMMIT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Ask ``resolver`` once for each linked external id that has no payload yet.
 
-    Returns each id with its payload and where that came from: stored, fetched or, without one, failed.
-    Answers are written to ``fetched_payloads`` before use, so a rerun asks only for the ids that failed. The
-    service sees at most ``tasks`` times ``calls_per_task`` requests at a time.
+    Returns each id with its payload and where that came from: stored, fetched or, without one, failed. Answers are
+    committed to ``fetched_payloads`` every ``ids_per_commit`` ids, so a restart asks only for the ids that still lack
+    one. If ``output_dir`` is the collections' location, the other enrichment jobs use them too. The service sees at
+    most ``tasks`` times ``calls_per_task`` requests at a time.
     """
     movies = read_collection(spark, source, "movies")
     wanted = materialize(descriptions.linked_numbers(movies, read_links(spark, source)))
-    logged = read_collection(spark, source, "movie_payloads").where(descriptions.succeeded()).dropna(subset="payload")
+    fetching = descriptions.Fetching(resolver, (connect_timeout, read_timeout), tasks, calls_per_task, ids_per_commit)
     folder = output_folder(spark, output_dir, "resolve_descriptions")
-    fetched = StoredTable(spark, f"{folder}/fetched_payloads", descriptions.FETCHED_SCHEMA, ["tmdb_id"])
+    return _with_payloads(wanted, read_if_present(spark, source, "movie_payloads"), folder, fetching)
 
-    answered = logged.select("tmdb_id").union(fetched.read().dropna(subset="payload").select("tmdb_id"))
-    lacking = wanted.join(answered.distinct(), "tmdb_id", "left_anti")
-    lacking = lacking.repartition(tasks or spark.sparkContext.defaultParallelism, "tmdb_id")
-    fetched.write(descriptions.fetch_payloads(lacking, resolver, (connect_timeout, read_timeout), calls_per_task))
 
-    stored = descriptions.latest_successes(logged).select("tmdb_id", F.col("payload").alias("stored"))
-    rows = wanted.join(stored, "tmdb_id", "left").join(fetched.read(), "tmdb_id", "left")
-    origin = F.when(F.isnotnull("stored"), "stored").when(F.isnotnull("payload"), "fetched").otherwise("failed")
-    return rows.select("tmdb_id", "n_movies", origin.alias("source"), F.coalesce("stored", "payload").alias("payload"))
+def fetch_and_enrich_movies(
+    spark: SparkSession,
+    source: Source,
+    *,
+    resolver: descriptions.Resolver,
+    connect_timeout: float = defaults.TIMEOUT_SECONDS,
+    read_timeout: float = defaults.TIMEOUT_SECONDS,
+    tasks: int | None = None,
+    calls_per_task: int = defaults.CALLS_PER_TASK,
+    ids_per_commit: int = defaults.IDS_PER_COMMIT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Link the movies, fetch the descriptions not yet stored, and upsert them into a working copy of ``movies_full``.
+
+    Fetching works as in `resolve_descriptions`. Neither the response log nor the enriched collection has to exist
+    yet. Returns the collection as stored afterwards, flattened, with each movie's source: stored, fetched, failed,
+    bad_link if its external id is no number, or kept if it has no link. An unreadable payload gives no description.
+    """
+    linked = materialize(descriptions.chosen_links(read_collection(spark, source, "movies"), read_links(spark, source)))
+    wanted = linked.select(external_number("tmdbid").alias("tmdb_id")).dropna().distinct()
+    fetching = descriptions.Fetching(resolver, (connect_timeout, read_timeout), tasks, calls_per_task, ids_per_commit)
+    folder = output_folder(spark, output_dir, "fetch_and_enrich_movies")
+    payloads = _with_payloads(wanted, read_if_present(spark, source, "movie_payloads"), folder, fetching)
+    enriched = descriptions.enriched_documents(linked, payloads.withColumn("http_status", F.lit(200)), "source")
+    stored = read_if_present(spark, source, "movies_full")
+    return _upserted(enriched.fillna({"source": "bad_link"}), stored, folder, "source")
 
 
 def repair_quoted_descriptions(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
@@ -96,8 +149,8 @@ def enrichment_coverage(spark: SparkSession, source: Source) -> DataFrame:
     stages = descriptions.enrichment_stages(
         read_collection(spark, source, "movies"),
         read_links(spark, source),
-        read_collection(spark, source, "movie_payloads"),
-        read_collection(spark, source, "movies_full"),
+        _responses(spark, source),
+        read_if_present(spark, source, "movies_full"),
     )
     demand = entry_counts(read_collection(spark, source, "users"))
     return stages.join(demand, "movie_id", "left").fillna({"n_entries": 0})

@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matinee.session import small_table
 from matinee.sources.schemas import SCHEMAS
 from matinee.sources.tables import StoredTable
 
@@ -67,6 +69,16 @@ def read_collection(spark: SparkSession, source: Source, name: str, *, like: str
     return collections_at(source).read(spark, name, SCHEMAS.get(like or name))
 
 
+def read_if_present(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Like `read_collection`, but a collection that has not been written yet has no rows."""
+    try:
+        return read_collection(spark, source, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return small_table(spark, [], SCHEMAS[name])
+
+
 def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read a collection with the types that it was stored with, whatever is declared for it."""
     return collections_at(source).read(spark, name, None)

@@ -9,8 +9,9 @@ import pytest
 from matinee.plans import catalog, enrichment
 from matinee.sources.collections import read_collection
 from matinee.sources.resolvers import HttpResolver
+from matinee.sources.tables import StoredTable
 from tests.compare import assert_rows, rows_of
-from tests.samples import moment, write_collections
+from tests.samples import moment, write_collections, write_rows
 
 
 def test_links_may_be_stored_as_integers(spark, tmp_path):
@@ -62,6 +63,49 @@ def test_each_missing_id_is_asked_for_once_and_a_restart_retries_only_failures(s
     assert run("second", unavailable=None) == ([*settled, (40, 1, "fetched", "second 5.0 2"), silent], [40, 60])
 
 
+@pytest.fixture
+def never_enriched(tmp_path):
+    """Seven linked movies, without a response log or an enriched collection."""
+    write_rows(tmp_path / "users.parquet", "users", [])
+    write_rows(tmp_path / "movies.parquet", "movies", [(movie, None, None) for movie in range(7)])
+    write_rows(tmp_path / "movies_id.parquet", "movies_id", list(enumerate(["n/a", "1", "01", "3", "4", "5", "6"])))
+    return str(tmp_path)
+
+
+def test_a_first_enrichment_that_stops_half_way_asks_only_for_the_rest(spark, never_enriched, tmp_path):
+    calls, write = tmp_path / "calls", StoredTable.write
+
+    def resolver(external_id, connect_timeout, read_timeout):
+        with calls.open("a") as log:
+            log.write(f"{external_id}\n")
+        return {5: "{cut", 6: None}.get(external_id, f'{{"overview": "About {external_id}"}}')
+
+    def write_then_stop(table, rows):
+        write(table, rows)
+        raise OSError("stopped")
+
+    def run():
+        options = {"resolver": resolver, "ids_per_commit": 2, "output_dir": never_enriched}
+        return enrichment.fetch_and_enrich_movies(spark, never_enriched, **options)
+
+    with patch.object(StoredTable, "write", write_then_stop), pytest.raises(OSError):
+        run()
+    assert sorted(calls.read_text().split()) == ["1", "3"]
+    assert_rows(run().select("movie_id", "source"), enumerate(["bad_link", *["fetched"] * 5, "failed"]))
+    assert sorted(calls.read_text().split()) == ["1", "3", "4", "5", "6"]
+    overviews = read_collection(spark, never_enriched, "movies_full").select("_id", "description.overview")
+    assert_rows(overviews, enumerate([None, "About 1", "About 1", "About 3", "About 4", None, None]))
+
+
+def test_fetched_answers_reach_the_other_enrichment_jobs(spark, never_enriched):
+    options = {"resolver": lambda number, *_: '{"vote_count": 9}' if number < 6 else None, "output_dir": never_enriched}
+    enrichment.resolve_descriptions(spark, never_enriched, **options)
+    enriched = enrichment.enrich_movies(spark, never_enriched, output_dir=never_enriched)
+    assert_rows(enriched.select("status", "vote_count"), [("ok", 9)] * 5 + [("missing", None)] * 2)
+    stages = enrichment.enrichment_coverage(spark, never_enriched).select("movie_id", "stage")
+    assert_rows(stages, enumerate(["bad_link", *["stored"] * 5, "failed"]))
+
+
 def test_the_http_resolver_applies_both_timeouts_and_hides_its_address():
     resolver = HttpResolver("https://descriptions.invalid/movie/{id}?key=made-up")
     with patch("matinee.sources.resolvers.HTTPSConnection") as connect:
