@@ -1,6 +1,7 @@
 """What the exact jobs in `matinee.plans.recommendations` return, in DuckDB SQL."""
 
 from matinee.plans.common_sql import cosine, statement
+from matinee.plans.features_sql import DESCRIPTION_TFIDF
 
 TOP_K_SCORES = statement("SELECT * FROM top_lists WHERE user_id IN (SELECT _id FROM users)")
 
@@ -64,3 +65,22 @@ TOP_USERS_PER_MOVIE = statement("""
     FROM scores ANTI JOIN entries USING (user_id, movie_id)
     WHERE user_id IN (SELECT _id FROM users) QUALIFY rank <= 100
 """)
+
+RECOMMEND_BY_CONTENT = statement(f"""
+    WITH vectors AS MATERIALIZED (
+        SELECT movie_id, term, tfidf / sqrt(sum(tfidf * tfidf) OVER (PARTITION BY movie_id)) AS weight
+        FROM ({DESCRIPTION_TFIDF}) WHERE tfidf > 0),
+    liked AS (
+        SELECT *, count(*) OVER (PARTITION BY user_id) AS n_liked
+        FROM (SELECT DISTINCT user_id, movie_id FROM ratings
+              WHERE rating >= 4 AND movie_id IN (SELECT movie_id FROM vectors))),
+    profiles AS (
+        SELECT user_id, n_liked, term, sum(weight) / sqrt(sum(sum(weight) ** 2) OVER (PARTITION BY user_id)) AS interest
+        FROM liked JOIN vectors USING (movie_id) GROUP BY user_id, n_liked, term),
+    cosines AS (
+        SELECT user_id, movie_id, sum(interest * weight) AS score, n_liked
+        FROM profiles JOIN vectors USING (term) WHERE movie_id IN (SELECT movie_id FROM popular) GROUP BY ALL)
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
+           movie_id, score, n_liked
+    FROM cosines ANTI JOIN entries USING (user_id, movie_id) QUALIFY rank <= 7
+""")
