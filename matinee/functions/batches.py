@@ -5,12 +5,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 _TILE_NUMBERS = 2**18
 
 
+def without_null_arrays(rows: DataFrame) -> DataFrame:
+    """Make null arrays empty. Spark takes quadratic time to hand a long run of null arrays to Arrow."""
+    arrays = (name for name, kind in rows.dtypes if kind.startswith("array"))
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
+
+
 def tiles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a matrix with ``width`` numbers for each of their rows stays small."""
     height = max(1, _TILE_NUMBERS // width)

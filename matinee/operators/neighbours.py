@@ -62,9 +62,9 @@ def nearest_by_audience(users: DataFrame, movies: DataFrame, count: int) -> Data
         "_id",
         (F.shiftleft("left.block", 32) + F.col("right.block")).alias("tile"),
         F.col("left.members").alias("rows"),
-        F.when(F.col("left.block") < F.col("right.block"), F.col("right.members")).alias("columns"),
+        F.expr("if(left.block < right.block, right.members, array())").alias("columns"),
     )
-    numbers = 2 * (F.array_size("rows") + F.zeroifnull(F.array_size("columns")))
+    numbers = 2 * (F.array_size("rows") + F.array_size("columns"))
     parts = pairs.groupBy("tile").agg(F.ceil(F.sum(numbers) / BLOCK_NUMBERS.of(users.sparkSession)).alias("parts"))
     pairs = lookup(pairs, materialize(parts), "tile").withColumn("part", F.pmod(F.hash("_id"), F.col("parts")))
 
@@ -95,7 +95,7 @@ class _Slices:
 def _overlaps(tile: pa.Table, keep: int | None) -> pa.Table:
     """Per movie of a tile, the ``keep`` best of the movies on its other side that share a user, or all of them."""
     rows = _Slices(tile["rows"])
-    columns = rows if tile["columns"].null_count else _Slices(tile["columns"])
+    columns = _Slices(tile["columns"]) if len(tile["columns"][0]) else rows
     lists = to_lists(columns.places, columns.sizes)
     raters = np.repeat(np.arange(len(tile)), rows.sizes)[np.argsort(rows.places)]
     per_movie = np.split(raters, np.cumsum(np.bincount(rows.places))[:-1])

@@ -81,9 +81,9 @@ def unit_vectors(vectors: DataFrame, size: int) -> DataFrame:
 
 
 def _standardized(rows: DataFrame, given_id: str, standard_id: str) -> DataFrame:
-    absent = {"shelf": F.lit(0), "excluded": F.lit(None).cast("array<bigint>")}
+    absent = {"shelf": F.lit(0), "excluded": F.array().cast("array<bigint>")}
     filled = rows.withColumns({name: value for name, value in absent.items() if name not in rows.columns})
-    return filled.withColumnRenamed(given_id, standard_id)
+    return without_null_arrays(filled).withColumnRenamed(given_id, standard_id)
 
 
 @dataclass(frozen=True)
