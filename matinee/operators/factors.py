@@ -35,6 +35,15 @@ class FactorModel:
         rows = stored_ratings_with(documents, *self._vectors(), "left", *carried)
         return self._scored(rows, ["user_id", "position", "movie_id", "rating", *carried])
 
+    def count_stored(self, documents: DataFrame) -> dict[str, int]:
+        """How many of the `ratings` in user documents the model scores and drops. Only counts are joined by movie."""
+        known = self.users.select(F.col("user_id").alias("_id"), F.lit(True).alias("known"))
+        rated = ratings(documents.join(known, "_id", "left"), "known").groupBy("movie_id")
+        counts = rated.agg(F.count("*").alias("n"), F.count("known").alias("n_known"))
+        counts = counts.join(self.movies.select("movie_id", F.lit(1).alias("has_vector")), "movie_id", "left")
+        total, scored = (F.zeroifnull(F.sum(value)) for value in ("n", F.col("n_known") * F.col("has_vector")))
+        return counts.agg(scored.alias("n_scored"), (total - scored).alias("n_dropped")).first().asDict()
+
     def _vectors(self) -> tuple[DataFrame, DataFrame]:
         users = self.users.select("user_id", F.col("features").alias("user_features"))
         return users, self.movies.select("movie_id", F.col("features").alias("movie_features"))

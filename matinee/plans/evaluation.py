@@ -43,10 +43,9 @@ def als_predict(spark: SparkSession, source: Source, *, model: ModelChoice = SER
 
 def actual_vs_predicted(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
     """Set each stored rating beside a saved model's prediction, and log how many had none and dropped out."""
-    predicted = _predicted_ratings(spark, source, model)
-    predicted, figures = materialize_measured(predicted, **evaluation.error_figures())
-    report("predictions", **figures)
-    return predicted.where(F.isnotnull("prediction"))
+    users, factors = read_collection(spark, source, "users"), read_model(spark, source, model)
+    report("predictions", **factors.count_stored(users))
+    return factors.predict_stored(users).drop("position").where(F.isnotnull("prediction"))
 
 
 def als_evaluate(spark: SparkSession, source: Source, *, model: ModelChoice = SERVED_MODEL) -> DataFrame:
