@@ -4,7 +4,7 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,7 +38,7 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="folder that holds the collections, or - for a connector without paths")
     common.add_argument("--format", default="parquet", help="their file format or connector (default: parquet)")
@@ -47,9 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=40, metavar="N", help="else print N rows (default: 40)")
     common.add_argument("--master", help="Spark master, if the launcher does not name one")
 
-    parser = argparse.ArgumentParser(prog="matinee", description="Jobs for a movie-rating service.")
+    parser = argparse.ArgumentParser(prog="matinee", description="Run a job over a folder of collections.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("`", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=purpose, epilog=_VALUES)
@@ -78,13 +78,13 @@ def _value(spark: SparkSession, option: inspect.Parameter, text: str) -> Any:
     return _RECORDS[option.name](**value) if option.name in _RECORDS else value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name, and save or print its result."""
-    given = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run the one of ``jobs`` that ``arguments`` name, and save or print its result."""
+    given = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(given["master"])
-    job = JOBS[given["job"]]
+    job = jobs[given["job"]]
     reader_options = dict(option.split("=", 1) for option in given["read_option"])
     options = {
         option.name: _value(spark, option, given[option.name]) for option in _options_of(job) if option.name in given
