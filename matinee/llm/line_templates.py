@@ -102,8 +102,7 @@ def _parse(docs: DataFrame, depth: int, max_fields: int) -> DataFrame:
 def _generalise(lines: DataFrame, depth: int, similarity: float, min_constant_tokens: int) -> DataFrame:
     """The ``template`` of each distinct ``line`` that has enough in common with other lines of its leaf."""
     forks = lines.groupBy("leaf").agg((F.min("line") != F.max("line")).alias("forks")).where("forks")
-    shapes = lookup(lines.select("leaf", "line", "n_tokens", "fields"), forks.select("leaf"), "leaf", "left_semi")
-    shapes = materialize(shapes.distinct())
+    shapes = materialize(lookup(lines, forks.select("leaf"), "leaf", "left_semi").drop("key", "number").distinct())
 
     n_tokens, position = F.col("n_tokens"), F.col("position")
     start, end = (_field_start(index, n_tokens, F.size("fields"), depth) for index in (position, position + 1))
