@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matinee.functions.batches import without_null_arrays
 from matinee.functions.matching import ROUNDING_SLACK, Matcher, tie_width
 from matinee.functions.vectors import at_decimals, divided, length
 from matinee.limits import BROADCAST_NUMBERS
