@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from matinee.llm.hashed_text import N_FEATURES, SparseRows
+from matinee.llm.hashed_text import SparseRows
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 

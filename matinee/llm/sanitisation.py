@@ -199,26 +199,41 @@ def _revealing_pairs(
 
 
 def _verdicts(sightings: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Per document, a map from each revealing term to its safe generalisation, or to null if it has none."""
+    """Per document, each revealing term with its safe generalisation, or with null if it has none."""
     terms = sightings.where(F.col("term").isNotNull()).withColumn("pair", F.xxhash64("entity", "term"))
     risky = lookup(terms, revealing, "pair", "left_semi").withColumn("pair", F.xxhash64("entity", "general"))
     judged = lookup(risky, revealing.withColumn("still_reveals", F.lit(True)), "pair", "left", costly=True)
     safe_form = F.when(F.count("still_reveals") == 0, F.first("general"))
     per_term = judged.groupBy("key", "term").agg(safe_form.alias("general"))
-    return per_term.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "general"))).alias("found"))
+    return per_term.groupBy("key").agg(F.collect_list(F.struct("term", "general")).alias("found"))
+
+
+def _span(token: Column, kind: Column, replacement: Column) -> Column:
+    marker = F.coalesce(replacement, F.concat(F.lit("["), F.upper(kind), F.lit("]")))
+    return F.struct(token.start.alias("start"), token.end.alias("end"), kind.alias("kind"), marker.alias("replacement"))
 
 
 def _spans(text: Column, kinds: Sequence[EntityKind], verdicts: Column) -> Column:
-    def span(token: Column) -> Column:
-        general = F.when(token.kind.isNull(), F.try_element_at(verdicts, token.value))
-        kind = F.coalesce(token.kind, F.when(general.isNull(), REMOVED).otherwise(GENERALISED))
-        replacement = F.coalesce(general, F.concat(F.lit("["), F.upper(kind), F.lit("]")))
-        return F.struct(
-            token.start.alias("start"), token.end.alias("end"), kind.alias("kind"), replacement.alias("replacement")
-        )
+    mentions = F.transform(_all_mentions(text, kinds), lambda mention: _span(mention, mention.kind, F.lit(None)))
+    terms = F.filter(_tokens(text, kinds), lambda token: token.kind.isNull())
+    return F.when(verdicts.isNull(), mentions).otherwise(F.sort_array(F.concat(mentions, _term_spans(terms, verdicts))))
+
+
+def _term_spans(terms: Column, verdicts: Column) -> Column:
+    """The spans of the terms that have a verdict. Sorted together, each verdict comes just ahead of its term's uses."""
+
+    def entry(term: Column, start: Column, end: Column, general: Column) -> Column:
+        return F.struct(term.alias("term"), start.alias("start"), end.alias("end"), general.alias("general"))
+
+    def judged(entries: Column) -> Column:
+        def span(use: Column, place: Column) -> Column:
+            verdict = F.get(entries, place - 1)
+            kind = F.when(verdict.general.isNull(), REMOVED).otherwise(GENERALISED)
+            return F.when((use.start >= 0) & (verdict.term == use.term), _span(use, kind, verdict.general))
 
-    def hidden(terms: Column) -> Column:
-        return F.filter(_tokens(text, kinds), lambda t: t.kind.isNotNull() | F.array_contains(terms, t.value))
+        places = F.transform(entries, lambda item, index: F.when(item.start < 0, index + 1).otherwise(0))
+        return F.filter(F.zip_with(entries, running(places, F.greatest), span), lambda found: found.isNotNull())
 
-    tokens = F.when(verdicts.isNull(), _all_mentions(text, kinds)).otherwise(let(F.map_keys(verdicts), hidden))
-    return F.transform(tokens, span)
+    rulings = F.transform(verdicts, lambda verdict: entry(verdict.term, F.lit(-1), F.lit(-1), verdict.general))
+    uses = F.transform(terms, lambda token: entry(token.value, token.start, token.end, F.lit(None).cast("string")))
+    return let(F.sort_array(F.concat(rulings, uses)), judged)

@@ -59,7 +59,8 @@ def test_all_marginals_are_met_at_once(skewed):
 
 def test_tempering_evens_out_sources_and_pools_the_smallest(skewed):
     mixed = mix_to_targets(skewed, {"source": Tempered(0, max_values=2)}, keep=0.2)
-    assert sorted(shares(mixed, "source", "probability").values()) == pytest.approx([1 / 12] * 4 + [1 / 3] * 2, abs=0.005)
+    expected = [1 / 12] * 4 + [1 / 3] * 2
+    assert sorted(shares(mixed, "source", "probability").values()) == pytest.approx(expected, abs=0.005)
     again = mix_to_targets(skewed.repartition(3), {"source": Tempered(0, max_values=2)}, keep=0.2)
     assert rows_of(mixed.where("selected").select("doc_id")) == rows_of(again.where("selected").select("doc_id"))
 

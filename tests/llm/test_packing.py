@@ -20,6 +20,7 @@ from tests.llm.corpora import documents, prose
 
 PIECES = "doc_id long, piece int, length long"
 CAPACITY = 30
+FRAGMENTS = [*"  \n\tab1.é😀\u00a0\u3000\x85\x1f", "'s", "'", "<|endoftext|>"]
 
 
 def tokenizer_path(name=TOKENIZER_FILE):
@@ -74,9 +75,7 @@ def test_every_piece_has_a_gapless_place_in_few_sequences(spark, corpus, texts):
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 @hypothesis.settings(deadline=None, max_examples=200)
-@hypothesis.given(
-    parts=st.lists(st.lists(st.sampled_from([*"  \n\tab1.é😀\u00a0\u3000\x85\x1f", "'s", "'", "<|endoftext|>"])), min_size=1)
-)
+@hypothesis.given(parts=st.lists(st.lists(st.sampled_from(FRAGMENTS)), min_size=1))
 def test_the_caching_encoder_agrees_with_the_tokenizer(name, parts):
     strings = ["".join(text) for text in parts]
     ids, ends = encoder(name).encode(pa.array(strings))
