@@ -30,6 +30,11 @@ class Words(NamedTuple):
         """A 32-bit hash of each word, which unlike its code is the same in every block."""
         return np.fromiter(map(xxhash.xxh32_intdigest, self.distinct.to_numpy(False)), np.uint32)[self.code]
 
+    def long_hashes(self) -> np.ndarray:
+        """A signed 64-bit hash of each word, wide enough to stand for it."""
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.distinct.to_numpy(False)), np.uint64)
+        return hashes.view(np.int64)[self.code]
+
 
 class TextBlock:
     """Consecutive texts, each ended by a line feed so that no word or line runs into the next text."""
@@ -60,9 +65,14 @@ class TextBlock:
 
     @cached_property
     def words(self) -> Words:
-        edges = np.flatnonzero(np.diff(self.in_word, prepend=False))
+        """The words between ASCII white space, as they are written."""
+        return self.split(self.bytes, self.in_word)
+
+    def split(self, spelling: np.ndarray, in_word: np.ndarray) -> Words:
+        """The runs of bytes that ``in_word`` marks, line feeds never among them, as ``spelling`` has them."""
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts, sizes = edges[::2], edges[1::2] - edges[::2]
-        coded = cut_bytes(self.bytes[self.in_word], np.append(0, np.cumsum(sizes))).dictionary_encode()
+        coded = cut_bytes(spelling[in_word], np.append(0, np.cumsum(sizes))).dictionary_encode()
         return Words(self.owners(starts), sizes, np.asarray(coded.indices, np.int64), coded.dictionary)
 
 
