@@ -17,8 +17,8 @@ Order = Sequence[Column | str]
 _POSITION_BITS = 33
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``rank`` from 1.
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str = "rank") -> DataFrame:
+    """The first ``count`` rows of each group, with their rank from 1 in the column ``name``.
 
     Spark cuts each group down to ``count`` rows per task before the shuffle. For a ``count`` too large for
     it to do so, the same is done here within salted parts of each group.
@@ -26,7 +26,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: in
 
     def first(candidates: DataFrame, *within: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return candidates.withColumn("rank", rank).where(F.col("rank") <= count)
+        return candidates.withColumn(name, rank).where(F.col(name) <= count)
 
     spark = rows.sparkSession
     if count >= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -36,7 +36,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: in
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``recency`` columns; null counts as oldest."""
-    return top_per_group(rows, key, [F.desc_nulls_last(name) for name in recency], 1).drop("rank")
+    return top_per_group(rows, key, [F.desc_nulls_last(name) for name in recency], 1, "_age").drop("_age")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
