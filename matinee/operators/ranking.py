@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import constant
+from matinee.limits import BLOCK_NUMBERS
 from matinee.operators.joins import salt_of
 from matinee.session import shuffle_partitions
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id counts a partition's rows in the low 33 bits, below the partition's number.
 _POSITION_BITS = 33
+_NUMBERS_PER_ROW = 200
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str = "rank") -> DataFrame:
@@ -43,8 +45,12 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, in
     """Number all rows from 1 in an ``order`` without ties; also return how many there are.
 
     Each range of the order is numbered by its own task and then shifted by the sizes of the ranges before
-    it. Only those sizes, one per partition, are collected.
+    it. Only those sizes, one per partition, are collected. A table that turns out to be small is a single range.
     """
+    rows, figures = materialize_measured(rows, count=F.count("*"))
+    if figures["count"] * _NUMBERS_PER_ROW <= BLOCK_NUMBERS.of(rows.sparkSession):
+        ordered = rows.coalesce(1).sortWithinPartitions(*order)
+        return ordered.withColumn(name, F.monotonically_increasing_id() + 1), figures["count"]
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marked = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
@@ -52,4 +58,4 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, in
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
     numbered = marked.withColumn(name, F.get(constant(starts, "array<bigint>"), partition) + position)
-    return numbered, sum(sizes.values())
+    return numbered, figures["count"]

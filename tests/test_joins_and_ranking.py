@@ -69,3 +69,9 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, configure):
     assert len(numbered.inputFiles()) > 1
     assert total == ROWS
     assert_rows(numbered, [(value, ROWS - value) for value in range(ROWS)])
+
+
+def test_a_few_rows_are_numbered_without_a_shuffle(spark):
+    numbered, total = number_rows(spark.range(20), [F.desc("id")], "number")
+    assert total == 20 and "Exchange" not in plan_of(numbered)
+    assert_rows(numbered.where("id < 3").join(spark.range(20), "id"), [(0, 20), (1, 19), (2, 18)])
