@@ -105,7 +105,7 @@ def mix_to_targets(
     In expectation the selected ``tokens`` meet the ``targets`` of every column, each share within the relative
     ``tolerance``. They are the share ``keep`` of all tokens, or as near to it as the targets allow without repeating
     a document. Weights of values without tokens go to the others. Targets that contradict each other are met as far
-    as raking gets, the last column's exactly, and the gap is logged.
+    as raking gets, the last column's best, and the gap is logged.
 
     Null is a value like any other, and a null or negative token count is zero. The draw is a hash of the seed, id
     and text, so it survives retries and repartitioning, and repeated rows are selected together. A corpus without
@@ -179,6 +179,8 @@ def calibrate(available: np.ndarray, margins: Sequence[Margin], keep: float, tol
         if least >= most:
             break
         total = (least + most) / 2
+    if gap > tolerance:
+        rates, gap = _rake(usable, margins, keep * usable.sum(), tolerance, capped=True)
     report("mixing", cells=len(rates), share_kept=float(usable @ rates / usable.sum()), greatest_gap=gap)
     return rates * allowed
 

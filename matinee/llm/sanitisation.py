@@ -99,14 +99,18 @@ def sanitise(
     as a document, whether its id is null or repeated. An entity that all documents mention has nothing to reveal.
     """
     text = whole_text()
-    mentions_any = reduce(or_, (F.size(_mentions(text, kind)) > 0 for kind in kinds))
+    by_kind = [_mentions(text, kind) for kind in kinds]
+    mentions_any = reduce(or_, (F.size(found) > 0 for found in by_kind))
+    mentions = F.sort_array(F.concat(*by_kind))
+    tokens = _tokens(text, mentions)
+
     texts = spread(docs.select("doc_id", "text"))
-    sightings = materialize(_sightings(texts.where(mentions_any), kinds, generalise, window))
+    sightings = materialize(_sightings(texts.where(mentions_any), tokens, generalise, window))
     revealing = materialize(_revealing_pairs(texts, sightings, generalise, max_disclosure, min_support))
 
     verdicts = unused_name(docs, "verdicts")
     exposed = with_findings(docs.where(mentions_any), _verdicts(sightings, revealing), verdicts)
-    exposed = exposed.withColumn("spans", _spans(text, kinds, F.col(verdicts))).drop(verdicts)
+    exposed = exposed.withColumn("spans", _spans(mentions, tokens, F.col(verdicts))).drop(verdicts)
     exposed = exposed.withColumn("sanitised_text", replace_spans(text, F.col("spans")))
     clean = docs.where(~mentions_any).withColumns({"spans": F.array().cast(_SPANS), "sanitised_text": F.col("text")})
     return exposed.union(clean)
@@ -123,11 +127,7 @@ def _mentions(text: Column, kind: EntityKind) -> Column:
     return F.when(text.rlike(kind.clue), mentions).otherwise(F.array())
 
 
-def _all_mentions(text: Column, kinds: Sequence[EntityKind]) -> Column:
-    return F.sort_array(F.concat(*(_mentions(text, kind) for kind in kinds)))
-
-
-def _tokens(text: Column, kinds: Sequence[EntityKind]) -> Column:
+def _tokens(text: Column, mentions: Column) -> Column:
     """The mentions and, with a null kind, the terms outside them, in reading order."""
 
     def outside_mentions(tokens: Column) -> Column:
@@ -141,29 +141,27 @@ def _tokens(text: Column, kinds: Sequence[EntityKind]) -> Column:
 
     terms = F.transform(located_matches(text, TERM), lambda match: _token(match, None, F.lower(match.value)))
     # The sort is stable, so a mention stays ahead of the term that starts with it.
-    ordered = F.array_sort(F.concat(_all_mentions(text, kinds), terms), lambda a, b: a.start - b.start)
+    ordered = F.array_sort(F.concat(mentions, terms), lambda a, b: a.start - b.start)
     return let(ordered, outside_mentions)
 
 
-def _sightings(
-    docs: DataFrame, kinds: Sequence[EntityKind], generalise: Callable[[Column], Column], window: int
-) -> DataFrame:
+def _sightings(docs: DataFrame, tokens: Column, generalise: Callable[[Column], Column], window: int) -> DataFrame:
     """One row per document, entity and nearby term, and one with a null term per document and entity."""
 
-    def pairs(tokens: Column) -> Column:
+    def pairs(in_order: Column) -> Column:
         def around(mention: Column, index: Column) -> Column:
             first = F.greatest(index - window, F.lit(0))
-            nearby = F.slice(tokens, first + 1, index + window + 1 - first)
+            nearby = F.slice(in_order, first + 1, index + window + 1 - first)
             entity = F.xxhash64(mention.kind, mention.value).alias("entity")
             seen = F.transform(nearby, lambda t: F.struct(entity, F.when(t.kind.isNull(), t.value).alias("term")))
             return F.when(mention.kind.isNotNull(), seen).otherwise(F.array())
 
-        return F.sort_array(F.flatten(F.transform(tokens, around)))
+        return F.sort_array(F.flatten(F.transform(in_order, around)))
 
     def without_repeats(ordered: Column) -> Column:
         return F.filter(ordered, lambda pair, i: ~pair.eqNullSafe(F.get(ordered, i - 1)))
 
-    distinct_pairs = let(let(_tokens(whole_text(), kinds), pairs), without_repeats)
+    distinct_pairs = let(let(tokens, pairs), without_repeats)
     seen = docs.select(document_key().alias("key"), "text").select("key", F.inline(distinct_pairs))
     general = F.when(F.col("term").isNotNull(), generalise(F.col("term")))
     return seen.withColumn("general", general)
@@ -213,10 +211,10 @@ def _span(token: Column, kind: Column, replacement: Column) -> Column:
     return F.struct(token.start.alias("start"), token.end.alias("end"), kind.alias("kind"), marker.alias("replacement"))
 
 
-def _spans(text: Column, kinds: Sequence[EntityKind], verdicts: Column) -> Column:
-    mentions = F.transform(_all_mentions(text, kinds), lambda mention: _span(mention, mention.kind, F.lit(None)))
-    terms = F.filter(_tokens(text, kinds), lambda token: token.kind.isNull())
-    return F.when(verdicts.isNull(), mentions).otherwise(F.sort_array(F.concat(mentions, _term_spans(terms, verdicts))))
+def _spans(mentions: Column, tokens: Column, verdicts: Column) -> Column:
+    masked = F.transform(mentions, lambda mention: _span(mention, mention.kind, F.lit(None)))
+    terms = _term_spans(F.filter(tokens, lambda token: token.kind.isNull()), verdicts)
+    return F.when(verdicts.isNull(), masked).otherwise(F.sort_array(F.concat(masked, terms)))
 
 
 def _term_spans(terms: Column, verdicts: Column) -> Column:

@@ -5,9 +5,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.session import small_table
-from tests.llm.corpora import documents, odd_documents
-
-LABELS = "doc_id long, quality int, toxic int"
+from tests.llm.corpora import LABELS, documents, odd_documents
 
 
 def _store(folder: Path, **tables: DataFrame) -> str:

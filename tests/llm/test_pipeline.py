@@ -4,8 +4,7 @@ import corpus_pipeline
 from matinee.llm.corpus import DOCUMENT_COLUMNS
 from matinee.session import small_table
 from matinee.sources.scratch import materialize
-from tests.llm.conftest import LABELS
-from tests.llm.corpora import documents, junk, odd_documents, prose
+from tests.llm.corpora import LABELS, documents, junk, odd_documents, prose
 
 PACKED = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
