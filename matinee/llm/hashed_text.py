@@ -15,7 +15,6 @@ from matinee.operators.ranking import top_per_group
 
 _BUCKET_BITS = 17
 _FAMILIES = 3
-_CHARACTER_GRAM = 4
 _STRIP_ROWS = 64
 _SAMPLE_PARTS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -76,8 +75,8 @@ class LabelledSample(NamedTuple):
     text_hash: np.ndarray
 
 
-def hashed_features(block: TextBlock) -> SparseRows:
-    """Each text's words, word pairs and character 4-grams, as the square roots of their relative frequencies."""
+def hashed_features(block: TextBlock, character_gram: int) -> SparseRows:
+    """Each text's words, word pairs and character n-grams, as the square roots of their relative frequencies."""
     words, word_hashes = block.words, block.words.hashes()
     # A pair is hashed by the difference of its words, so all doubled words share one feature.
     pair_hashes = np.diff(word_hashes)
@@ -85,7 +84,7 @@ def hashed_features(block: TextBlock) -> SparseRows:
     characters = np.frombuffer(block.bytes.tobytes().decode().encode("utf-32-le"), np.uint32)
     character_owner = np.repeat(np.arange(len(block), dtype=np.uint32), np.asarray(pc.utf8_length(block.texts)))
     gram_hashes = characters
-    for shift in range(1, _CHARACTER_GRAM):
+    for shift in range(1, character_gram):
         gram_hashes = gram_hashes[:-1] * _MULTIPLIER + characters[shift:]
 
     families = [(words.owner, word_hashes), (words.owner, pair_hashes), (character_owner, gram_hashes)]
@@ -103,7 +102,9 @@ def _cells(family: int, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (((first.astype(np.uint32) * _FAMILIES + family) << _BUCKET_BITS) | buckets)[first == last]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> LabelledSample:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, character_gram: int
+) -> LabelledSample:
     """The features of at most ``max_rows`` labelled documents, chosen by a hash of their ids, from their whole texts.
 
     Null labels and labels of absent documents are ignored. Of several labels for an id the lowest counts, and of
@@ -118,7 +119,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     texts = texts.repartition(_SAMPLE_PARTS, "doc_id").sortWithinPartitions("doc_id")
 
     def as_lists(block: TextBlock) -> dict:
-        rows = hashed_features(block)
+        rows = hashed_features(block, character_gram)
         return {"columns": to_lists(rows.columns, rows.sizes), "values": to_lists(rows.values, rows.sizes)}
 
     features = measure_texts(as_lists, "columns array<int>, values array<float>")

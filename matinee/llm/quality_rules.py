@@ -18,6 +18,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 SYMBOLS = b"#*$%&|<>"
 
 _FOLDS = 3
+# Short n-grams recur often enough to learn markup and litter from a few labels.
+_CHARACTER_GRAM = 3
 
 
 class QualityModel(NamedTuple):
@@ -36,7 +38,7 @@ def train_quality_model(
     scores for the rows they did not see calibrate the probability (Platt, 1999). With one class only, or no labels,
     every text gets the smoothed share of good labels, which is one half if there are none.
     """
-    sample = labelled_sample(docs, labels, label, max_rows)
+    sample = labelled_sample(docs, labels, label, max_rows, _CHARACTER_GRAM)
     good = sample.labels > 0
     weights, bias, margins = np.zeros(N_FEATURES), 0.0, np.zeros(len(good))
     if good.all() or not good.any():
@@ -79,7 +81,7 @@ def apply_quality_rules(
     bias = model.bias
 
     def measure(block: TextBlock) -> dict[str, np.ndarray]:
-        probability = sigmoid(hashed_features(block).dot(shared.value) + bias)
+        probability = sigmoid(hashed_features(block, _CHARACTER_GRAM).dot(shared.value) + bias)
         return {**_statistics(block), "quality_probability": probability}
 
     found = unused_name(docs, "measures")
