@@ -7,6 +7,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,7 +43,12 @@ def private_session(spark: SparkSession) -> SparkSession:
 
 def adopt(session: SparkSession, rows: DataFrame) -> DataFrame:
     """The same lazy rows as a DataFrame of another ``session``: a union belongs to the session of its first part."""
-    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+    return no_rows(session, rows.schema).union(rows)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimiser removes from any plan."""
+    return spark.range(0).limit(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from matinee.limits import ROWS_PER_BUCKET
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import latest_per_key
+from matinee.session import no_rows
 from matinee.sources.commits import CommitLog, Record, new_data_folder
 from matinee.sources.scratch import materialize_measured, write_measured
 
@@ -126,7 +127,7 @@ class StoredTable:
     def _scan(self, *layers: Record, slots: Sequence[int] | None = None) -> DataFrame:
         folders = [folder for layer in layers for folder in self._folders(layer, slots)]
         if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _refuse_duplicates(self, layer: Record) -> None:

@@ -19,7 +19,7 @@ def test_sql_sees_the_given_tables_and_leaves_the_session_as_it_was(spark):
     try:
         assert [tuple(row) for row in run_sql(spark, query, {"numbers": cached}).collect()] == [(3, "{x}"), (1, "{x}")]
         assert [view.viewName for view in spark.sql("SHOW VIEWS").collect()] == ["numbers"]
-        assert spark.table("numbers").count() == 1
+        assert spark.table("numbers").count() == spark.getActiveSession().table("numbers").count() == 1
         assert cached.storageLevel.useMemory
     finally:
         spark.catalog.dropTempView("numbers")
