@@ -6,22 +6,23 @@ deletion shifts the rest to a neighbouring one. Bands of neighbouring diagonals
 with their template word by word.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import let
-from matinee.llm.corpus import document_key, whole_text
+from matinee.functions.batches import to_lists
+from matinee.llm.corpus import document_key
 from matinee.llm.license_texts import NAMES, NOTICES, Template
+from matinee.llm.text_blocks import TextBlock, measure_texts
 from matinee.operators.joins import spread
 from matinee.session import small_table
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Per byte, how it is spelt within a word, or 0 if it separates words.
+_SPELLING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 
 _ALIGNMENTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))
 
@@ -36,16 +37,18 @@ def scan_licenses(
 ) -> DataFrame:
     """Return ``doc_id``, ``n_words`` and the sorted ``spans`` (start, end, label, score, exact) of every row.
 
-    Words are matches of `WORD`, with A to Z in lower case. Spans count words from 0 and exclude their end. The score
-    is the number of words that span and template share in order, over the length of the longer. It is 1 for an
-    exact template and otherwise at least ``min_score``. Diagonals are merged up to ``max_shift`` apart, or a quarter
-    of a short template. Of overlapping inexact spans only the best is kept: by score, then by length, then the
-    earlier template's.
+    Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. They are compared
+    by 64-bit hashes.
+
+    Spans count words from 0 and exclude their end. The score is the number of words that span and template share in
+    order, over the length of the longer. It is 1 for an exact template and otherwise at least ``min_score``.
+    Diagonals are merged up to ``max_shift`` apart, or a quarter of a short template. Of overlapping inexact spans
+    only the best is kept: by score, then by length, then the earlier template's.
 
     Null and empty texts have no words and no spans. Each row is scanned alone and whole, so ids may be null or
     repeated. Only votes are shuffled, never texts.
     """
-    wordings = [_words(template.text) for template in templates]
+    wordings = [_hashed_words(TextBlock(pa.array([template.text])))["words"][0].as_py() for template in templates]
     if not wordings or not all(wordings):
         raise ValueError("need at least one template, and a word in each")
     grams = [
@@ -59,10 +62,10 @@ def scan_licenses(
         for index, (template, words) in enumerate(zip(templates, wordings))
     ]
     spark = docs.sparkSession
-    places = small_table(spark, grams, "template int, place int, gram array<string>, shift int")
+    places = small_table(spark, grams, "template int, place int, gram array<long>, shift int")
     details = small_table(spark, facts, "template int, label string, exact boolean, needed double")
 
-    texts = spread(docs.select("doc_id", "text")).select(document_key().alias("key"), whole_text().alias("text"))
+    texts = spread(docs.select("doc_id", "text")).select(document_key().alias("key"), "text")
     votes = _votes(texts, places, sorted({len(gram) for _, _, gram, _ in grams}))
     bands = _bands(votes.repartition("key")).join(F.broadcast(details), "template")
     bands = bands.where(F.size("hits") * gram_words >= F.col("needed"))
@@ -70,36 +73,38 @@ def scan_licenses(
     found = F.sort_array(F.collect_list(F.struct("start", "end", "label", "score", "exact")))
     findings = _best_of_overlapping(spans).groupBy("key").agg(found.alias("spans"))
 
-    counted = texts.select("key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    counted = texts.select("key", measure_texts(_word_counts, "n_words long").n_words.alias("n_words"))
     return counted.join(findings, "key", "left").select(
         "key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans")
     )
 
 
-def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+def _spelling(block: TextBlock) -> np.ndarray:
+    return np.frombuffer(block.bytes.tobytes().translate(_SPELLING), np.uint8)
 
 
-def _votes(texts: DataFrame, places: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row per k-gram of a text and place in a template with the same hash: its ``diagonal`` and the ``hit``."""
+def _hashed_words(block: TextBlock) -> dict[str, pa.Array]:
+    spelling = _spelling(block)
+    words = block.split(spelling, spelling > 0)
+    return {"words": to_lists(words.long_hashes(), block.tally(words.owner))}
+
 
-    def windows(words: Column) -> Column:
-        return F.arrays_zip(*(F.slice(words, skip + 1, F.size(words)).alias(f"w{skip}") for skip in range(max(sizes))))
+def _word_counts(block: TextBlock) -> dict[str, np.ndarray]:
+    return {"n_words": block.count_bytes(np.diff(_spelling(block) > 0, prepend=False)) // 2}
 
-    def gram_hash(gram: Column) -> Column:
-        # This folds the case of more than A to Z, which is faster. The alignment sees the words as they were written.
-        return F.xxhash64(F.lower(gram)).alias("hash")
 
-    words = F.regexp_extract_all("text", F.lit(WORD), 0)
-    rolling = texts.select("key", F.posexplode(let(words, windows)).alias("position", "window"))
-    grams = [F.concat_ws(" ", *(f"window.w{skip}" for skip in range(size))) for size in sizes]
-    rolling = rolling.select("key", "position", F.stack(F.lit(len(grams)), *grams).alias("written"))
-    index = places.select(gram_hash(F.array_join("gram", " ")), "template", "place", "shift")
-    hits = rolling.select("*", gram_hash(F.col("written"))).join(F.broadcast(index), "hash")
+def _votes(texts: DataFrame, places: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """One row per k-gram of a text and place in a template that has it: its ``diagonal`` and the ``hit``."""
+    hashed = texts.select("key", measure_texts(_hashed_words, "words array<long>").words.alias("words"))
+    shifted = (F.slice("words", skip + 1, F.size("words")).alias(f"w{skip}") for skip in range(max(sizes)))
+    rolling = hashed.select("key", F.posexplode(F.arrays_zip(*shifted)).alias("position", "window"))
+    window = [F.col(f"window.w{skip}") for skip in range(max(sizes))]
+    hashes = [F.when(window[size - 1].isNotNull(), F.xxhash64(*window[:size])) for size in sizes]
+    rolling = rolling.select("*", F.stack(F.lit(len(sizes)), *hashes).alias("hash"))
+    hits = rolling.join(F.broadcast(places.withColumn("hash", F.xxhash64("gram"))), "hash")
+    hit = F.struct("position", F.slice(F.array(*window), 1, F.size("gram")).alias("gram"))
     diagonal = F.col("position") - F.col("place")
-    return hits.select(
-        "key", "template", "shift", diagonal.alias("diagonal"), F.struct("position", "written").alias("hit")
-    )
+    return hits.select("key", "template", "shift", diagonal.alias("diagonal"), hit.alias("hit"))
 
 
 def _bands(votes: DataFrame) -> DataFrame:
@@ -111,10 +116,10 @@ def _bands(votes: DataFrame) -> DataFrame:
     return banded.groupBy("key", "template", "band").agg(F.flatten(F.collect_list("hits")).alias("hits"))
 
 
-def _alignments(wordings: Sequence[list[str]]) -> Column:
+def _alignments(wordings: Sequence[list[int]]) -> Column:
     """The spans of a band in which at least ``needed`` of its template's words occur in order."""
 
-    def align(known: dict[int, str], wording: list[str], needed: float) -> Iterator[dict]:
+    def align(known: dict[int, int], wording: list[int], needed: float) -> Iterator[dict]:
         stretches = [(min(known), max(known) + 1)]
         while stretches:
             low, high = stretches.pop()
@@ -132,7 +137,7 @@ def _alignments(wordings: Sequence[list[str]]) -> Column:
     def verify(templates: pa.Array, hits: pa.Array, needed: pa.Array) -> pa.Array:
         results = []
         for template, band, least in zip(templates.to_pylist(), hits, needed.to_pylist()):
-            grams = (enumerate(_words(hit["written"]), hit["position"]) for hit in band.as_py())
+            grams = (enumerate(hit["gram"], hit["position"]) for hit in band.as_py())
             known = {position: word for gram in grams for position, word in gram}
             results.append(list(align(known, wordings[template], least)))
         return pa.array(results, _ALIGNMENTS)
