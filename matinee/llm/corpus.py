@@ -8,16 +8,26 @@ the same name, which then takes its place.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import estimated_bytes
 from matinee.sources.collections import Source, collections_at
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Spark cuts files into no smaller splits than this, so it reads less than this per core in too few tasks.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read ``documents``, ``labels`` or ``embeddings`` with the types that they were stored with."""
     return collections_at(source).read(spark, name, None)
 
 
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal a tiny corpus over the cores ahead of heavy work on its texts. Any other is never shuffled for that."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores) if estimated_bytes(docs) < cores * _SMALLEST_SPLIT_BYTES else docs
+
+
 def whole_text() -> Column:
     """A document's text; null counts as empty."""
     return F.coalesce("text", F.lit(""))

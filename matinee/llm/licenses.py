@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.batches import to_lists
-from matinee.llm.corpus import document_key
+from matinee.llm.corpus import document_key, on_all_cores
 from matinee.llm.license_texts import NAMES, NOTICES, Template
 from matinee.llm.text_blocks import TextBlock, measure_texts
-from matinee.operators.joins import spread
 from matinee.session import small_table
 
 # Per byte, how it is spelt within a word, or 0 if it separates words.
@@ -65,7 +64,7 @@ def scan_licenses(
     places = small_table(spark, grams, "template int, place int, gram array<long>, shift int")
     details = small_table(spark, facts, "template int, label string, exact boolean, needed double")
 
-    texts = spread(docs.select("doc_id", "text")).select(document_key().alias("key"), "text")
+    texts = on_all_cores(docs).select(document_key().alias("key"), "text")
     votes = _votes(texts, places, sorted({len(gram) for _, _, gram, _ in grams}))
     bands = _bands(votes.repartition("key")).join(F.broadcast(details), "template")
     bands = bands.where(F.size("hits") * gram_words >= F.col("needed"))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import let
-from matinee.llm.corpus import document_key, unused_name, with_findings
-from matinee.operators.joins import lookup, spread
+from matinee.llm.corpus import document_key, on_all_cores, unused_name, with_findings
+from matinee.operators.joins import lookup
 from matinee.sources.scratch import materialize
 
 _TOKEN = r"[^\x20\x09-\x0D]+"
@@ -43,7 +43,7 @@ def drop_recurring_lines(
     Every row is returned, even if no line is left. Blank lines stay, and so do null and empty texts. Rows with the
     same id and text are one document and get the same result. Null ids come after all others.
     """
-    lines = materialize(_parse(spread(docs.select("doc_id", "text")), depth, max_fields))
+    lines = materialize(_parse(on_all_cores(docs).select("doc_id", "text"), depth, max_fields))
     general = _generalise(lines, depth, similarity, min_constant_tokens)
     uses = lookup(lines.select("key", "number", "line"), general, "line", "left")
     uses = materialize(uses.select("key", "number", F.coalesce("template", "line").alias("template")))

@@ -13,9 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import unused_name, whole_text
+from matinee.llm.corpus import on_all_cores, unused_name, whole_text
 from matinee.llm.text_blocks import TextBlock, measure_texts
-from matinee.operators.joins import spread
 from matinee.reporting import report
 from matinee.session import small_table
 from matinee.sources.scratch import materialize
@@ -87,7 +86,7 @@ def with_words_and_topic(docs: DataFrame, *, topics: int = 8) -> DataFrame:
         return {"n_tokens": block.tally(words.owner), "topic": topic}
 
     found = unused_name(docs, "measures")
-    measured = spread(docs).withColumn(found, measure_texts(measure, "n_tokens long, topic int"))
+    measured = on_all_cores(docs).withColumn(found, measure_texts(measure, "n_tokens long, topic int"))
     return measured.withColumns({name: F.col(found)[name] for name in ("n_tokens", "topic")}).drop(found)
 
 

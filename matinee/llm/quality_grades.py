@@ -11,11 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import unused_name
+from matinee.llm.corpus import on_all_cores, unused_name
 from matinee.llm.fitting import contrast, minimise, sigmoid
 from matinee.llm.hashed_text import N_FEATURES, SparseRows, hashed_features, labelled_sample
 from matinee.llm.text_blocks import TextBlock, measure_texts
-from matinee.operators.joins import spread
 from matinee.reporting import report
 
 _MEASURES = ("score", "expected_grade", "tail_probability")
@@ -75,7 +74,8 @@ def grade_documents(
         return dict(zip(_MEASURES, (np.ma.masked_array(scores, blank), expected, at_least[:, wanted])))
 
     found = unused_name(docs, "measures")
-    graded = spread(docs).withColumn(found, measure_texts(measure, ", ".join(f"{name} double" for name in _MEASURES)))
+    schema = ", ".join(f"{name} double" for name in _MEASURES)
+    graded = on_all_cores(docs).withColumn(found, measure_texts(measure, schema))
     graded = graded.withColumns({name: F.col(found)[name] for name in _MEASURES}).drop(found)
     return graded.withColumn("kept", F.col("tail_probability") >= min_probability)
 

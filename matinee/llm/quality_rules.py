@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import unused_name
+from matinee.llm.corpus import on_all_cores, unused_name
 from matinee.llm.fitting import contrast, minimise, sigmoid
 from matinee.llm.hashed_text import N_FEATURES, SparseRows, hashed_features, labelled_sample
 from matinee.llm.text_blocks import TextBlock, cut_bytes, measure_texts
-from matinee.operators.joins import spread
 from matinee.reporting import report
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -86,7 +85,7 @@ def apply_quality_rules(
 
     found = unused_name(docs, "measures")
     schema = "".join(f"{name} long, " for name in STATISTICS) + "quality_probability double"
-    measured = spread(docs).withColumn(found, measure_texts(measure, schema))
+    measured = on_all_cores(docs).withColumn(found, measure_texts(measure, schema))
     measured = measured.withColumns({name: F.col(found)[name] for name in (*STATISTICS, "quality_probability")})
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     kept = ~failed & (F.col("quality_probability") >= min_probability)

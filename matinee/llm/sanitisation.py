@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import let, located_matches, replace_spans, running
-from matinee.llm.corpus import document_key, unused_name, whole_text, with_findings
-from matinee.operators.joins import lookup, spread
+from matinee.llm.corpus import document_key, on_all_cores, unused_name, whole_text, with_findings
+from matinee.operators.joins import lookup
 from matinee.sources.scratch import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -104,7 +104,7 @@ def sanitise(
     mentions = F.sort_array(F.concat(*by_kind))
     tokens = _tokens(text, mentions)
 
-    texts = spread(docs.select("doc_id", "text"))
+    texts = on_all_cores(docs).select("doc_id", "text")
     sightings = materialize(_sightings(texts.where(mentions_any), tokens, generalise, window))
     revealing = materialize(_revealing_pairs(texts, sightings, generalise, max_disclosure, min_support))
 

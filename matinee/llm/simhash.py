@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.components import connected_components, local_stars
-from matinee.llm.corpus import document_key, whole_text
-from matinee.operators.joins import lookup, spread
+from matinee.llm.corpus import document_key, on_all_cores, whole_text
+from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
 from matinee.sources.scratch import materialize
 
@@ -150,7 +150,7 @@ def _verified(members: np.ndarray, others: np.ndarray, max_distance: int) -> tup
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> tuple[DataFrame, DataFrame]:
     """Each row's ``key`` and ``fingerprint``; and per fingerprint, its group's ``root`` and ``first`` key."""
-    texts = spread(docs.select("doc_id", "text"))
+    texts = on_all_cores(docs).select("doc_id", "text")
     prints = materialize(
         texts.select(document_key().alias("key"), fingerprint(whole_text(), shingle_words).alias("fingerprint"))
     )

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matinee.functions.batches import places_in_runs, to_lists
-from matinee.llm.corpus import whole_text
+from matinee.llm.corpus import on_all_cores, whole_text
 from matinee.llm.text_blocks import cut_bytes, flat_bytes, slices_by_size
-from matinee.operators.joins import spread
 
 TOKEN = np.dtype("<u4")
 
@@ -56,8 +55,9 @@ def tokenise_into_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int,
                     }
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
-    return spread(texts).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    columns = F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text")
+    texts = on_all_cores(docs).select(*columns)
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class CachingEncoder:
