@@ -41,13 +41,13 @@ volumes AS (
     SELECT original_language, sum(n) AS n_ratings, count(*) AS n_movies, sum(total) / sum(n) AS mean_rating
     FROM per_movie JOIN languages USING (movieid) GROUP BY original_language),
 hits AS (
-    SELECT collect_list(movieid) AS ids FROM (SELECT movieid FROM per_movie ORDER BY n DESC, movieid LIMIT 100)),
+    SELECT movieid, 256 AS salts FROM per_movie ORDER BY n DESC, movieid LIMIT 100),
 salted_ratings AS (
-    SELECT user_id, movieid, if(array_contains((SELECT ids FROM hits), movieid), pmod(hash(user_id), 256), 0) AS salt
-    FROM ratings),
+    SELECT /*+ BROADCAST(hits) */ user_id, movieid, pmod(hash(user_id), coalesce(salts, 1)) AS salt
+    FROM ratings LEFT JOIN hits USING (movieid)),
 salted_languages AS (
-    SELECT movieid, original_language, explode(sequence(0, last_salt)) AS salt
-    FROM (SELECT *, if(array_contains((SELECT ids FROM hits), movieid), 255, 0) AS last_salt FROM languages)),
+    SELECT /*+ BROADCAST(hits) */ movieid, original_language, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+    FROM languages LEFT JOIN hits USING (movieid)),
 audiences AS (
     SELECT original_language AS language, count(DISTINCT user_id) AS n_users
     FROM salted_ratings JOIN salted_languages USING (movieid, salt) GROUP BY original_language)
