@@ -14,7 +14,7 @@ from matinee.llm.text_blocks import TextBlock, measure_texts
 from matinee.operators.ranking import top_per_group
 
 _BUCKET_BITS = 17
-_FAMILIES = 3
+_FAMILIES = 4
 _STRIP_ROWS = 64
 _SAMPLE_PARTS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -22,6 +22,18 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 N_FEATURES = _FAMILIES << _BUCKET_BITS
 
 
+class Grams(NamedTuple):
+    """What a model sees of a text besides its words and word pairs: runs of so many ``characters``, and ``stems``.
+
+    A stem is so many leading bytes of a word; it lets the forms of a word learn from each other's labels. With
+    ``ignore_style``, single words and their stems are taken without case and punctuation.
+    """
+
+    characters: int
+    stems: tuple[int, ...] = ()
+    ignore_style: bool = False
+
+
 class SparseRows:
     """A matrix with `N_FEATURES` columns, whose rows hold ``sizes`` consecutive entries each."""
 
@@ -75,8 +87,8 @@ class LabelledSample(NamedTuple):
     text_hash: np.ndarray
 
 
-def hashed_features(block: TextBlock, character_gram: int) -> SparseRows:
-    """Each text's words, word pairs and character n-grams, as the square roots of their relative frequencies."""
+def hashed_features(block: TextBlock, grams: Grams) -> SparseRows:
+    """Each text's words, word pairs and ``grams``, as the square roots of their relative frequencies."""
     words, word_hashes = block.words, block.words.hashes()
     # A pair is hashed by the difference of its words, so all doubled words share one feature.
     pair_hashes = np.diff(word_hashes)
@@ -84,11 +96,17 @@ def hashed_features(block: TextBlock, character_gram: int) -> SparseRows:
     characters = np.frombuffer(block.bytes.tobytes().decode().encode("utf-32-le"), np.uint32)
     character_owner = np.repeat(np.arange(len(block), dtype=np.uint32), np.asarray(pc.utf8_length(block.texts)))
     gram_hashes = characters
-    for shift in range(1, character_gram):
+    for shift in range(1, grams.characters):
         gram_hashes = gram_hashes[:-1] * _MULTIPLIER + characters[shift:]
 
-    families = [(words.owner, word_hashes), (words.owner, pair_hashes), (character_owner, gram_hashes)]
-    cells = np.concatenate([_cells(family, *grams) for family, grams in enumerate(families)])
+    singles, single_hashes = (block.terms, block.terms.hashes()) if grams.ignore_style else (words, word_hashes)
+    families = [
+        [(singles.owner, single_hashes)],
+        [(words.owner, pair_hashes)],
+        [(character_owner, gram_hashes)],
+        [(stems.owner, stems.hashes()) for stems in map(singles.stems, grams.stems)],
+    ]
+    cells = np.concatenate([_cells(family, *part) for family, parts in enumerate(families) for part in parts])
     cells, counts = np.unique(cells, return_counts=True)
     text_family = cells >> _BUCKET_BITS
     values = np.sqrt(counts / np.bincount(text_family, counts)[text_family]).astype(np.float32)
@@ -102,9 +120,7 @@ def _cells(family: int, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (((first.astype(np.uint32) * _FAMILIES + family) << _BUCKET_BITS) | buckets)[first == last]
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, character_gram: int
-) -> LabelledSample:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, grams: Grams) -> LabelledSample:
     """The features of at most ``max_rows`` labelled documents, chosen by a hash of their ids, from their whole texts.
 
     Null labels and labels of absent documents are ignored. Of several labels for an id the lowest counts, and of
@@ -119,7 +135,7 @@ def labelled_sample(
     texts = texts.repartition(_SAMPLE_PARTS, "doc_id").sortWithinPartitions("doc_id")
 
     def as_lists(block: TextBlock) -> dict:
-        rows = hashed_features(block, character_gram)
+        rows = hashed_features(block, grams)
         return {"columns": to_lists(rows.columns, rows.sizes), "values": to_lists(rows.values, rows.sizes)}
 
     features = measure_texts(as_lists, "columns array<int>, values array<float>")

@@ -20,9 +20,6 @@ from matinee.llm.license_texts import NAMES, NOTICES, Template
 from matinee.llm.text_blocks import TextBlock, measure_texts
 from matinee.session import small_table
 
-# Per byte, how it is spelt within a word, or 0 if it separates words.
-_SPELLING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
-
 _ALIGNMENTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))
 
 
@@ -78,18 +75,12 @@ def scan_licenses(
     )
 
 
-def _spelling(block: TextBlock) -> np.ndarray:
-    return np.frombuffer(block.bytes.tobytes().translate(_SPELLING), np.uint8)
-
-
 def _hashed_words(block: TextBlock) -> dict[str, pa.Array]:
-    spelling = _spelling(block)
-    words = block.split(spelling, spelling > 0)
-    return {"words": to_lists(words.long_hashes(), block.tally(words.owner))}
+    return {"words": to_lists(block.terms.long_hashes(), block.tally(block.terms.owner))}
 
 
 def _word_counts(block: TextBlock) -> dict[str, np.ndarray]:
-    return {"n_words": block.count_bytes(np.diff(_spelling(block) > 0, prepend=False)) // 2}
+    return {"n_words": block.count_bytes(np.diff(block.spelling > 0, prepend=False)) // 2}
 
 
 def _votes(texts: DataFrame, places: DataFrame, sizes: Sequence[int]) -> DataFrame:

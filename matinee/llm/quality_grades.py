@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from matinee.llm.corpus import on_all_cores, unused_name
 from matinee.llm.fitting import contrast, minimise, sigmoid
-from matinee.llm.hashed_text import N_FEATURES, SparseRows, hashed_features, labelled_sample
+from matinee.llm.hashed_text import N_FEATURES, Grams, SparseRows, hashed_features, labelled_sample
 from matinee.llm.text_blocks import TextBlock, measure_texts
 from matinee.reporting import report
 
 _MEASURES = ("score", "expected_grade", "tail_probability")
-# Long enough to tell the stems of rare words apart.
-_CHARACTER_GRAM = 4
+# A grade often hangs on rare words, most of whose forms are in no rated document.
+_GRAMS = Grams(characters=4, stems=(5, 7), ignore_style=True)
 _LEAST_GAP = 1e-6
 _ITERATIONS = 30
 _REFITTED_FEATURES = (2**14, 2**12, 2**11)
@@ -43,7 +43,7 @@ def train_grade_model(
 
     If only one grade occurs, every text gets it. Without any ratings every text gets grade 0.
     """
-    sample = labelled_sample(docs, ratings, grade, max_rows, _CHARACTER_GRAM)
+    sample = labelled_sample(docs, ratings, grade, max_rows, _GRAMS)
     grades, levels = np.unique(sample.labels, return_inverse=True)
     if len(grades) < 2:
         return GradeModel(grades if len(grades) else np.zeros(1, int), np.empty(0), np.zeros(N_FEATURES))
@@ -67,7 +67,7 @@ def grade_documents(
 
     def measure(block: TextBlock) -> dict[str, np.ndarray]:
         blank = block.tally(block.words.owner) == 0
-        scores = hashed_features(block, _CHARACTER_GRAM).dot(shared.value)
+        scores = hashed_features(block, _GRAMS).dot(shared.value)
         beyond = sigmoid(scores[:, None] - thresholds) * ~blank[:, None]
         at_least = np.column_stack([np.ones(len(block)), beyond, np.zeros(len(block))])
         expected = grades[0] + (beyond * np.diff(grades)).sum(axis=1)

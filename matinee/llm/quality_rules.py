@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.corpus import on_all_cores, unused_name
 from matinee.llm.fitting import contrast, minimise, sigmoid
-from matinee.llm.hashed_text import N_FEATURES, SparseRows, hashed_features, labelled_sample
+from matinee.llm.hashed_text import N_FEATURES, Grams, SparseRows, hashed_features, labelled_sample
 from matinee.llm.text_blocks import TextBlock, cut_bytes, measure_texts
 from matinee.reporting import report
 
@@ -18,7 +18,7 @@ SYMBOLS = b"#*$%&|<>"
 
 _FOLDS = 3
 # Short n-grams recur often enough to learn markup and litter from a few labels.
-_CHARACTER_GRAM = 3
+_GRAMS = Grams(characters=3)
 
 
 class QualityModel(NamedTuple):
@@ -37,7 +37,7 @@ def train_quality_model(
     scores for the rows they did not see calibrate the probability (Platt, 1999). With one class only, or no labels,
     every text gets the smoothed share of good labels, which is one half if there are none.
     """
-    sample = labelled_sample(docs, labels, label, max_rows, _CHARACTER_GRAM)
+    sample = labelled_sample(docs, labels, label, max_rows, _GRAMS)
     good = sample.labels > 0
     weights, bias, margins = np.zeros(N_FEATURES), 0.0, np.zeros(len(good))
     if good.all() or not good.any():
@@ -80,7 +80,7 @@ def apply_quality_rules(
     bias = model.bias
 
     def measure(block: TextBlock) -> dict[str, np.ndarray]:
-        probability = sigmoid(hashed_features(block, _CHARACTER_GRAM).dot(shared.value) + bias)
+        probability = sigmoid(hashed_features(block, _GRAMS).dot(shared.value) + bias)
         return {**_statistics(block), "quality_probability": probability}
 
     found = unused_name(docs, "measures")

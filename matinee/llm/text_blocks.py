@@ -16,6 +16,8 @@ from matinee.llm.corpus import whole_text
 
 MAX_BLOCK_TEXTS = 2**12
 _BLOCK_BYTES = 2**19
+# Per byte, how it is spelt within a term, or 0 if it separates terms.
+_SPELLING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 
 
 class Words(NamedTuple):
@@ -35,6 +37,13 @@ class Words(NamedTuple):
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.distinct.to_numpy(False)), np.uint64)
         return hashes.view(np.int64)[self.code]
 
+    def stems(self, size: int) -> "Words":
+        """The first ``size`` bytes of each word that has as many."""
+        long_enough = self.size >= size
+        coded = pc.binary_slice(self.distinct, 0, size).dictionary_encode()
+        codes = np.asarray(coded.indices, np.int64)[self.code[long_enough]]
+        return Words(self.owner[long_enough], np.full(len(codes), size), codes, coded.dictionary)
+
 
 class TextBlock:
     """Consecutive texts, each ended by a line feed so that no word or line runs into the next text."""
@@ -68,6 +77,16 @@ class TextBlock:
         """The words between ASCII white space, as they are written."""
         return self.split(self.bytes, self.in_word)
 
+    @cached_property
+    def spelling(self) -> np.ndarray:
+        """The bytes with A to Z in lower case, and 0 for any ASCII character that is no letter or digit."""
+        return np.frombuffer(self.bytes.tobytes().translate(_SPELLING), np.uint8)
+
+    @cached_property
+    def terms(self) -> Words:
+        """The words regardless of ASCII case and punctuation."""
+        return self.split(self.spelling, self.spelling > 0)
+
     def split(self, spelling: np.ndarray, in_word: np.ndarray) -> Words:
         """The runs of bytes that ``in_word`` marks, line feeds never among them, as ``spelling`` has them."""
         edges = np.flatnonzero(np.diff(in_word, prepend=False))

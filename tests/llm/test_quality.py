@@ -103,7 +103,17 @@ def test_junk_and_toxic_documents_are_caught_and_clean_ones_kept(spark):
     model = train_grade_model(docs, ratings.where("doc_id % 5 > 0"))
     graded = grade_documents(docs.join(ratings.where("doc_id % 5 = 0"), "doc_id"), model)
     kept = dict(graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[0] < 0.15 and kept[1] < 0.25 and kept[2] > 0.95
+    assert kept[0] < 0.05 and kept[1] < 0.1 and kept[2] > 0.98
+
+
+def test_an_unseen_form_of_a_telling_word_gets_its_grade(spark):
+    # The offensive stem and its endings are made up for the test.
+    rated = [prose(seed, 40) + f" quorgix{prose(seed, 1)}" * (seed % 2 == 0) for seed in range(200)]
+    unseen = [f'"QUORGIXUM," {prose(200, 40)}', f'"WALTHEM," {prose(201, 40)}']
+    docs = documents(spark, [*rated, *unseen])
+    model = train_grade_model(docs, labels(spark, [0, 1] * 100, "grade"))
+    graded = grade_documents(docs.where("doc_id >= 200"), model)
+    assert {row.doc_id: row.kept for row in graded.collect()} == {200: False, 201: True}
 
 
 def test_a_single_grade_is_given_to_all(spark):
