@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from matinee import defaults, limits
-from matinee.operators import als, least_squares
+from matinee.operators import als, least_squares, solvers
 from matinee.operators.als import AlsSettings, RatingMatrix
 from matinee.operators.factors import sound_vectors
 from matinee.operators.solvers import Run
@@ -105,6 +105,16 @@ def test_splitting_hot_ids_changes_nothing_but_rounding(spark, configure):
             assert_rows(found, [(key, sizes[key], vector.tolist()) for key, vector in vectors.items()])
 
 
+def test_empty_blocks_and_tiny_parcels_change_nothing_but_rounding(spark):
+    ratings = [(-(2**63), 7, 5.0), (-(2**63), 2**63 - 1, 1.0), (3, 7, 4.0), (3, 7, 2.0), (0, -1, 3.0), (3, -1, 1.0)]
+    matrix = RatingMatrix(small_table(spark, ratings, TRIPLES), blocks=7)
+    start = vectors_of(matrix.random_start([Run(2, 0.1)], defaults.SEED))
+    with patch.object(solvers, "_NUMBERS_SENT_AT_ONCE", 1):
+        model = matrix.fit(AlsSettings(rank=2, iterations=2))
+    for found, vectors in zip((model.users, model.movies), brute_force.alternate(ratings, start, 2)):
+        assert_rows(found.drop("n_ratings"), [(key, vector.tolist()) for key, vector in vectors.items()])
+
+
 def test_trials_that_share_passes_equal_fits_of_their_own(spark, awkward):
     ratings = brute_force.stored_ratings(awkward)
     matrix = RatingMatrix(small_table(spark, ratings, TRIPLES), blocks=3)
