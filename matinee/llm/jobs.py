@@ -14,12 +14,12 @@ from matinee.llm.corpus import read_table
 from matinee.llm.licenses import scan_licenses
 from matinee.llm.line_templates import drop_recurring_lines
 from matinee.llm.mixing import Tempered, mix_to_targets, with_words_and_topic
-from matinee.llm.neighbours import nearest_neighbours
-from matinee.llm.packing import pack
-from matinee.llm.quality_grades import grade_documents, train_grade_model
-from matinee.llm.quality_rules import STATISTICS, apply_quality_rules, train_quality_model
+from matinee.llm.neighbours import build_index, search_index
+from matinee.llm.packing import assemble_sequences, pack
+from matinee.llm.quality_grades import GradeModel, grade_documents, kept_grade_model, train_grade_model
+from matinee.llm.quality_rules import STATISTICS, apply_quality_rules, kept_quality_model, train_quality_model
 from matinee.llm.sanitisation import GENERALISED, PERSONAL_DATA, REMOVED, sanitise
-from matinee.llm.sharding import assign_shards
+from matinee.llm.sharding import assign_shards, write_shards
 from matinee.llm.simhash import near_duplicate_groups
 from matinee.llm.tokens import tokenise_into_pieces
 from matinee.sources.collections import Source
@@ -53,40 +53,64 @@ def find_personal_data(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def search_embeddings(spark: SparkSession, source: Source, *, query_every: int = 20, count: int = 20) -> DataFrame:
-    """For each embedding whose id is a multiple of ``query_every``, find the nearest among all the others."""
+def search_embeddings(
+    spark: SparkSession, source: Source, *, query_every: int = 20, count: int = 20, index_dir: str | None = None
+) -> DataFrame:
+    """For each embedding whose id is a multiple of ``query_every``, find the nearest among all the others.
+
+    With an ``index_dir`` the index is kept there, and later runs search it instead of building one.
+    """
     embeddings = read_table(spark, source, "embeddings")
-    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), count=count)
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return search_index(build_index(embeddings, index_dir), queries, count=count)
+
 
+def check_quality_rules(spark: SparkSession, source: Source, *, model_dir: str | None = None) -> DataFrame:
+    """Judge every document by its statistics and by a model learnt from the quality labels.
 
-def check_quality_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """Judge every document by its statistics and by a model learnt from the quality labels."""
+    With a ``model_dir`` the model is saved there, and later runs use it and need no labels.
+    """
     docs = read_table(spark, source, "documents")
-    judged = apply_quality_rules(docs, train_quality_model(docs, read_table(spark, source, "labels")))
-    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "quality_probability")
+    model = kept_quality_model(spark, model_dir, lambda: train_quality_model(docs, read_table(spark, source, "labels")))
+    return apply_quality_rules(docs, model).select("doc_id", *STATISTICS, "base_failed", "kept", "quality_probability")
+
 
+def grade_quality(spark: SparkSession, source: Source, *, model_dir: str | None = None) -> DataFrame:
+    """Grade every document as junk (0), well-formed but toxic (1) or clean (2), and keep those likely to be clean.
 
-def grade_quality(spark: SparkSession, source: Source) -> DataFrame:
-    """Grade every document as junk (0), well-formed but toxic (1) or clean (2), and keep those likely to be clean."""
+    With a ``model_dir`` the model is saved there, and later runs use it and need no labels.
+    """
     docs = read_table(spark, source, "documents")
-    quality, toxic = F.col("quality").cast("int"), F.col("toxic").cast("int")
-    grade = F.when(quality == 0, 0).when(quality == 1, 2 - toxic)
-    ratings = read_table(spark, source, "labels").select("doc_id", grade.alias("grade"))
-    graded = grade_documents(docs, train_grade_model(docs, ratings))
+
+    def train() -> GradeModel:
+        quality, toxic = F.col("quality").cast("int"), F.col("toxic").cast("int")
+        grade = F.when(quality == 0, 0).when(quality == 1, 2 - toxic)
+        return train_grade_model(docs, read_table(spark, source, "labels").select("doc_id", grade.alias("grade")))
+
+    graded = grade_documents(docs, kept_grade_model(spark, model_dir, train))
     return graded.select("doc_id", "score", "expected_grade", "tail_probability", "kept")
 
 
-def pack_documents(spark: SparkSession, source: Source, *, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, source: Source, *, tokenizer_dir: str | None = None, sequences_dir: str | None = None
+) -> DataFrame:
     """Give every piece of every document its place in a training sequence; see `packing_manifest`."""
-    return packing_manifest(read_table(spark, source, "documents"), tokenizer_dir)
+    return packing_manifest(read_table(spark, source, "documents"), tokenizer_dir, sequences_dir)
+
 
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None, sequences_dir: str | None = None) -> DataFrame:
+    """Pack documents, with a checksum in place of each piece's ids. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``.
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
+    With a ``sequences_dir``, the sequences themselves are written to that new Parquet folder.
+    """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenise_into_pieces(docs, tokenizer_file, capacity=SEQUENCE_TOKENS)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(digests, capacity=SEQUENCE_TOKENS, order=("doc_id", "piece", "ids_crc32"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    needed = pieces if sequences_dir else pieces.drop("ids")
+    packed = pack(needed, capacity=SEQUENCE_TOKENS, order=("doc_id", "piece", "ids_crc32"))
+    if sequences_dir:
+        assemble_sequences(packed).write.parquet(sequences_dir)
+    return packed.drop("ids")
 
 
 def group_near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,9 +125,17 @@ def deduplicate_lines(spark: SparkSession, source: Source) -> DataFrame:
     return cleaned.select("doc_id", "text", F.size("dropped_lines").cast("long").alias("n_dropped"), "dropped_lines")
 
 
-def shard_documents(spark: SparkSession, source: Source, *, shards: int = 256) -> DataFrame:
-    """Give every document, with all its columns, its slot and shard."""
-    return assign_shards(read_table(spark, source, "documents"), shards)
+def shard_documents(
+    spark: SparkSession, source: Source, *, shards: int = 256, shards_dir: str | None = None
+) -> DataFrame:
+    """Give every document, with all its columns, its slot and shard.
+
+    With a ``shards_dir``, each shard is also written to a folder of its own under that new one.
+    """
+    sharded = assign_shards(read_table(spark, source, "documents"), shards)
+    if shards_dir:
+        write_shards(sharded, shards_dir)
+    return sharded
 
 
 def mix_sources(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,6 +21,15 @@ class KMeansTree(NamedTuple):
     spreads: np.ndarray
     children: list[range]
 
+    def as_arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tree as plain numbers: each node's children become the bounds of their range."""
+        return self.centres, self.spreads, np.array([(below.start, below.stop) for below in self.children])
+
+    @classmethod
+    def from_arrays(cls, centres: np.ndarray, spreads: np.ndarray, bounds: np.ndarray) -> "KMeansTree":
+        """The inverse of `as_arrays`."""
+        return cls(centres, spreads, [range(start, stop) for start, stop in bounds.astype(int).tolist()])
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the nearest child."""
         leaves = np.zeros(len(vectors), np.int32)

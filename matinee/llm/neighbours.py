@@ -7,6 +7,7 @@ which it visits leaves, so a task holds one block and streams the queries past i
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.batches import list_items, places_in_runs, tiles, to_lists, to_matrix
 from matinee.functions.vectors import constant
+from matinee.llm.keeping import kept_arrays, kept_table
 from matinee.llm.kmeans_tree import KMeansTree, grow_tree
 from matinee.operators.joins import partitions_for, spread
 from matinee.operators.ranking import top_per_group
@@ -25,6 +27,7 @@ from matinee.session import small_table
 from matinee.sources.scratch import materialize
 
 _MATCHES = "query_id long, vec_id long, score double"
+_SAMPLE_NUMBERS = 2**22
 _WIDENING = 1.1
 # The recall on the calibration queries must exceed the target by this many standard errors.
 _CONFIDENCE = 2.0
@@ -43,41 +46,71 @@ class _Vectors(NamedTuple):
 
 
 def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, *, sample_numbers: int = _SAMPLE_NUMBERS, **search: float
+) -> DataFrame:
+    """Index ``vectors`` and search them once; see `build_index`, and `search_index` for the other options."""
+    return search_index(build_index(vectors, sample_numbers=sample_numbers), queries, **search)
+
+
+def build_index(
     vectors: DataFrame,
+    folder: str | None = None,
+    *,
+    branching: int = 16,
+    leaf_size: int = 64,
+    sample_numbers: int = _SAMPLE_NUMBERS,
+) -> TreeIndex:
+    """File every ``vec_id`` and ``embedding`` in a tree grown from a sample of at most ``sample_numbers`` numbers.
+
+    With a ``folder`` the index is kept there. One that is there already is used as it is, whatever ``vectors`` holds.
+
+    Rows take no part if their id is null, or their vector is null, zero, has a null or non-finite component or is not
+    of the most common length. Of several vectors under one id, the last in sort order counts. Without any usable row
+    the index is empty.
+    """
+    spark = vectors.sparkSession
+    recipe = f"{branching=}, {leaf_size=}, {sample_numbers=}"
+
+    @cache
+    def usable() -> DataFrame:
+        return materialize(_usable(vectors))
+
+    def grow() -> tuple[np.ndarray, ...]:
+        commonest = usable().groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+        if commonest is None:
+            return grow_tree(np.zeros((1, 1)), branching, leaf_size).as_arrays()
+        size, total = commonest
+        sample = _sample(_of_size(usable(), size), total, max(1, sample_numbers // size), size)
+        return grow_tree(sample.matrix, branching, leaf_size).as_arrays()
+
+    tree = KMeansTree.from_arrays(*kept_arrays(spark, folder, "index_tree", grow, recipe=recipe))
+    entries = kept_table(spark, folder, "index_entries", lambda: _with_leaves(usable(), tree), recipe=recipe)
+    return TreeIndex(tree, entries)
+
+
+def search_index(
+    index: TreeIndex,
     queries: DataFrame,
     *,
     count: int = 20,
     recall: float = 0.95,
-    branching: int = 16,
-    leaf_size: int = 64,
-    sample_numbers: int = 2**22,
     calibration_queries: int = 256,
     block_numbers: int = 2**20,
 ) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``count`` best vectors found for each query.
 
-    Both tables have ``vec_id`` and ``embedding``. The score is the inner product, summed in order in double
-    precision. Ties go to the smaller id, and a query never finds its own id. Lists are shorter than ``count`` only if
-    the table is.
+    ``queries`` has ``vec_id`` and ``embedding``; rows that the index would refuse ask nothing. The score is the inner
+    product, summed in order in double precision. Ties go to the smaller id, and a query never finds its own id. Lists
+    are shorter than ``count`` only if the index is.
 
-    The tree is grown from a sample of vectors that hold at most ``sample_numbers`` numbers. The number of leaves
-    visited is widened until up to ``calibration_queries`` of the queries find the share ``recall`` of their true
-    neighbours, which brute force over all vectors provides. A task holds about ``block_numbers`` numbers of the index.
-
-    Rows take no part if their id is null, or their vector is null, zero, has a null or non-finite component or is not
-    of the most common length. Of several vectors under one id, the last in sort order counts.
+    The number of leaves visited is widened until up to ``calibration_queries`` of the queries find the share
+    ``recall`` of their true neighbours, which brute force over all vectors provides. A task holds about
+    ``block_numbers`` numbers of the index.
     """
-    spark = vectors.sparkSession
-    vectors = materialize(_usable(vectors))
-    commonest = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if commonest is None:
-        return small_table(spark, [], "query_id long, rank int, vec_id long, score double")
-    size, total = commonest
-    vectors = vectors.where(F.size("vector") == size)
-    queries = materialize(_usable(queries).where(F.size("vector") == size))
-
-    sample = _sample(vectors, total, max(1, sample_numbers // size), size)
-    index = _file_under_leaves(vectors, grow_tree(sample.matrix, branching, leaf_size))
+    if index.entries.isEmpty():
+        return small_table(queries.sparkSession, [], "query_id long, rank int, vec_id long, score double")
+    size = index.tree.centres.shape[1]
+    queries = materialize(_of_size(_usable(queries), size))
     visits = _calibrate(index, _sample(queries, queries.count(), calibration_queries, size), count, recall)
     matches = _search(index, queries, visits, count, max(1, block_numbers // size))
     return _ranked(matches, count).select("query_id", "rank", "vec_id", "score")
@@ -90,6 +123,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("vector"))
 
 
+def _of_size(vectors: DataFrame, size: int) -> DataFrame:
+    return vectors.where(F.size("vector") == size)
+
+
 def _in_memory(rows: pa.RecordBatch | pa.Table, size: int) -> _Vectors:
     return _Vectors(np.asarray(rows["vec_id"]), to_matrix(rows["vector"], size))
 
@@ -105,12 +142,14 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], count)
 
 
-def _file_under_leaves(vectors: DataFrame, tree: KMeansTree) -> TreeIndex:
+def _with_leaves(vectors: DataFrame, tree: KMeansTree) -> DataFrame:
+    size = tree.centres.shape[1]
+
     @F.arrow_udf("int")
     def leaf(column: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves_of(to_matrix(column, tree.centres.shape[1])))
+        return pa.array(tree.leaves_of(to_matrix(column, size)))
 
-    return TreeIndex(tree, materialize(vectors.withColumn("leaf", leaf("vector"))))
+    return _of_size(vectors, size).withColumn("leaf", leaf("vector"))
 
 
 def _best_matches(queries: _Vectors, candidates: _Vectors, scores: np.ndarray, count: int) -> pa.RecordBatch:

@@ -5,15 +5,17 @@ All grades share one weight per hashed n-gram, which gives a text one score. Ord
     P(grade >= grades[k + 1]) = sigmoid(score - thresholds[k])
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import on_all_cores, unused_name
 from matinee.llm.fitting import contrast, minimise, sigmoid
 from matinee.llm.hashed_text import N_FEATURES, Grams, SparseRows, hashed_features, labelled_sample
+from matinee.llm.keeping import kept_arrays
 from matinee.llm.text_blocks import TextBlock, measure_texts
 from matinee.reporting import report
 
@@ -52,6 +54,12 @@ def train_grade_model(
     return model
 
 
+def kept_grade_model(spark: SparkSession, folder: str | None, train: Callable[[], GradeModel]) -> GradeModel:
+    """The model saved in ``folder``. If there is none, ``train`` one, and save it unless the folder is None."""
+    grades, *fitted = kept_arrays(spark, folder, "grade_model", train, recipe=f"{N_FEATURES} features of {_GRAMS}")
+    return GradeModel(grades.astype(int), *fitted)
+
+
 def grade_documents(
     docs: DataFrame, model: GradeModel, *, min_grade: int | None = None, min_probability: float = 0.5
 ) -> DataFrame:

@@ -1,15 +1,17 @@
 """Quality rules: fixed thresholds on text statistics and on a calibrated n-gram logistic regression."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import on_all_cores, unused_name
 from matinee.llm.fitting import contrast, minimise, sigmoid
 from matinee.llm.hashed_text import N_FEATURES, Grams, SparseRows, hashed_features, labelled_sample
+from matinee.llm.keeping import kept_arrays
 from matinee.llm.text_blocks import TextBlock, cut_bytes, measure_texts
 from matinee.reporting import report
 
@@ -59,6 +61,12 @@ def train_quality_model(
     return QualityModel(slope * weights, slope * bias + shift)
 
 
+def kept_quality_model(spark: SparkSession, folder: str | None, train: Callable[[], QualityModel]) -> QualityModel:
+    """The model saved in ``folder``. If there is none, ``train`` one, and save it unless the folder is None."""
+    weights, bias = kept_arrays(spark, folder, "quality_model", train, recipe=f"{N_FEATURES} features of {_GRAMS}")
+    return QualityModel(weights, float(bias))
+
+
 def apply_quality_rules(
     docs: DataFrame,
     model: QualityModel,
