@@ -4,16 +4,18 @@ Each stage takes the documents that the one before kept. All but the last return
 others. Null texts count as empty, ids may be null or repeated, and an empty table gives an empty result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import DOCUMENT_COLUMNS, read_table
 from matinee.llm.jobs import MIX_TARGETS, packing_manifest
+from matinee.llm.keeping import kept_table
 from matinee.llm.line_templates import drop_recurring_lines
 from matinee.llm.mixing import mix_to_targets, with_words_and_topic
 from matinee.llm.quality_rules import apply_quality_rules, train_quality_model
 from matinee.llm.simhash import drop_near_duplicates
-from matinee.sources.scratch import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +56,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read by the next stage.
+
+    The results are intermediate tables in the shared folder, unless an ``output_dir`` keeps them. A run that was
+    stopped then resumes there after its last finished stage. Such a folder serves one location, whose tables must not
+    change in between; using it for another raises ValueError.
+    """
+    docs, recipe = read_table(spark, sf_dir, "documents"), str(sf_dir)
+    for name, stage in STAGES:
+        recipe = f"{recipe} > {name}"
+        docs = kept_table(spark, output_dir, name, partial(stage, spark, docs, sf_dir), recipe=recipe)
     return docs
