@@ -63,7 +63,7 @@ def scan_licenses(
 
     texts = on_all_cores(docs).select(document_key().alias("key"), "text")
     votes = _votes(texts, places, sorted({len(gram) for _, _, gram, _ in grams}))
-    bands = _bands(votes.repartition("key")).join(F.broadcast(details), "template")
+    bands = _bands(votes).join(F.broadcast(details), "template")
     bands = bands.where(F.size("hits") * gram_words >= F.col("needed"))
     spans = bands.select("key", "template", "label", "exact", F.inline(_alignments(wordings)))
     found = F.sort_array(F.collect_list(F.struct("start", "end", "label", "score", "exact")))
@@ -100,6 +100,8 @@ def _votes(texts: DataFrame, places: DataFrame, sizes: Sequence[int]) -> DataFra
 def _bands(votes: DataFrame) -> DataFrame:
     """Gather the ``hits`` of each run of diagonals that are at most the template's ``shift`` apart."""
     diagonals = votes.groupBy("key", "template", "shift", "diagonal").agg(F.collect_set("hit").alias("hits"))
+    # Repeated rows have merged their votes by now, and all later steps can share this one shuffle.
+    diagonals = diagonals.repartition("key")
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("shift")
     banded = diagonals.withColumn("apart", is_apart).withColumn("band", F.count_if("apart").over(in_order))
