@@ -4,7 +4,7 @@ Drain reads lines one by one. Here the tree is a grouping, so no order of arriva
 
 1. Tokens that hold a digit are masked, unless they are most of the line.
 2. A line's leaf is given by its number of tokens and its leading tokens.
-3. Its other tokens form fields: one per token, or in a long line one per run of tokens.
+3. Its other tokens are its fields, one per position however long the line is.
 4. A field is constant if the leaf's lines agree on it about as widely as on most of the line; else it is variable.
 5. A line's template is its leaf with its constant fields. If too little is constant, it is the line itself.
 """
@@ -27,7 +27,6 @@ def drop_recurring_lines(
     min_documents: int = 2,
     keep_first: bool = True,
     depth: int = 2,
-    max_fields: int = 10,
     similarity: float = 0.6,
     min_constant_tokens: int = 4,
 ) -> DataFrame:
@@ -36,14 +35,14 @@ def drop_recurring_lines(
     Adds ``dropped_lines``, their numbers from 0. With ``keep_first``, a template stays in the document with the
     smallest id that has it, so a text that was copied whole survives once.
 
-    ``depth`` leading tokens choose the leaf, and the rest of a line, however long, is cut into at most
-    ``max_fields`` fields. A template with variable fields must keep the share ``similarity`` of its tokens, and at
-    least ``min_constant_tokens``. Lines and templates are compared by 64-bit hashes, ignoring the amount of spacing.
+    ``depth`` leading tokens choose the leaf, and the rest of a line, however long, is compared token by token.
+    A template with variable fields must keep the share ``similarity`` of its tokens, and at least
+    ``min_constant_tokens``. Lines and templates are compared by 64-bit hashes, ignoring the amount of spacing.
 
     Every row is returned, even if no line is left. Blank lines stay, and so do null and empty texts. Rows with the
     same id and text are one document and get the same result. Null ids come after all others.
     """
-    lines = materialize(_parse(on_all_cores(docs).select("doc_id", "text"), depth, max_fields))
+    lines = materialize(_parse(on_all_cores(docs).select("doc_id", "text"), depth))
     general = _generalise(lines, depth, similarity, min_constant_tokens)
     uses = lookup(lines.select("key", "number", "line"), general, "line", "left")
     uses = materialize(uses.select("key", "number", F.coalesce("template", "line").alias("template")))
@@ -62,12 +61,7 @@ def drop_recurring_lines(
     return with_findings(docs, materialize(findings), name).withColumns(changes).drop(name)
 
 
-def _field_start(field: Column, n_tokens: Column, n_fields: Column, depth: int) -> Column:
-    """The number of tokens before a field."""
-    return depth + F.floor(field * (n_tokens - depth).cast("long") / n_fields).cast("int")
-
-
-def _parse(docs: DataFrame, depth: int, max_fields: int) -> DataFrame:
+def _parse(docs: DataFrame, depth: int) -> DataFrame:
     """Per line with a token: its document's ``key``, its ``number``, and hashes of it, its ``leaf`` and ``fields``."""
 
     def masked(tokens: Column) -> Column:
@@ -76,13 +70,7 @@ def _parse(docs: DataFrame, depth: int, max_fields: int) -> DataFrame:
 
     def hashed(tokens: Column) -> Column:
         n_tokens = F.size(tokens)
-        n_fields = F.least(n_tokens - depth, F.lit(max_fields))
-
-        def field_hash(field: Column) -> Column:
-            start, end = (_field_start(index, n_tokens, n_fields, depth) for index in (field, field + 1))
-            return F.hash(F.slice(tokens, start + 1, end - start))
-
-        fields = F.when(n_fields > 0, F.transform(F.sequence(F.lit(0), n_fields - 1), field_hash))
+        fields = F.transform(F.slice(tokens, depth + 1, n_tokens), lambda token: F.hash(token))
         parsed = F.struct(
             F.xxhash64(tokens).alias("line"),
             F.xxhash64(n_tokens, F.slice(tokens, 1, depth)).alias("leaf"),
@@ -104,21 +92,19 @@ def _generalise(lines: DataFrame, depth: int, similarity: float, min_constant_to
     forks = lines.groupBy("leaf").agg((F.min("line") != F.max("line")).alias("forks")).where("forks")
     shapes = materialize(lookup(lines, forks.select("leaf"), "leaf", "left_semi").drop("key", "number").distinct())
 
-    n_tokens, position = F.col("n_tokens"), F.col("position")
-    start, end = (_field_start(index, n_tokens, F.size("fields"), depth) for index in (position, position + 1))
+    n_tokens = F.col("n_tokens")
     fields = shapes.select("*", F.posexplode("fields").alias("position", "value")).select(
         "line",
         F.xxhash64("leaf", "position", "value").alias("field"),
-        (end - start).alias("width"),
         (F.greatest(F.ceil(similarity * n_tokens), F.lit(min_constant_tokens)) - depth).cast("int").alias("needed"),
     )
     shared = fields.groupBy("field").agg(F.count("*").alias("support")).where(F.col("support") > 1)
-    agreed = F.collect_list(F.struct("support", "width", "field"))
+    agreed = F.collect_list(F.struct("support", "field"))
     per_line = lookup(fields, shared, "field").groupBy("line", "needed").agg(agreed.alias("agreed"))
 
     def covers_enough(field: Column) -> Column:
         as_common = F.filter("agreed", lambda other: other.support >= field.support)
-        return F.aggregate(as_common, F.lit(0), lambda total, other: total + other.width) >= F.col("needed")
+        return F.size(as_common) >= F.col("needed")
 
     # The greatest number of lines that agree with this one on each of enough fields.
     consensus = F.array_max(F.filter("agreed", covers_enough)["support"])

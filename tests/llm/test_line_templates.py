@@ -13,6 +13,10 @@ def cleaned(spark, texts, **options):
     return [row.text for row in drop_recurring_lines(documents(spark, texts), **options).orderBy("doc_id").collect()]
 
 
+def with_edits(line, places, word="changed"):
+    return " ".join(word if place in places else token for place, token in enumerate(line.split()))
+
+
 def tokens_of(line):
     tokens = re.findall(r"[^\x20\x09-\x0D]+", line)
     masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
@@ -20,9 +24,7 @@ def tokens_of(line):
 
 
 def fields_of(tokens):
-    rest, count = tokens[2:], min(len(tokens) - 2, 10)
-    runs = [rest[i * len(rest) // count : (i + 1) * len(rest) // count] for i in range(count)]
-    return [(len(tokens), tokens[:2], place, run) for place, run in enumerate(runs)]
+    return [(len(tokens), tokens[:2], place, token) for place, token in enumerate(tokens[2:])]
 
 
 def templates_of(lines):
@@ -32,7 +34,7 @@ def templates_of(lines):
         shared = sorted((field for field in fields_of(tokens) if support[field] > 1), key=support.get, reverse=True)
         templates[tokens], covered = tokens, 2
         for field in shared:
-            covered += len(field[-1])
+            covered += 1
             if covered >= max(4, 0.6 * len(tokens)):
                 templates[tokens] = frozenset(other for other in shared if 2 * support[other] > support[field])
                 break
@@ -70,6 +72,17 @@ def test_long_passages_are_compared_to_their_ends(spark):
     assert cleaned(spark, texts) == [texts[0], "one\n\n", "", diverging]
 
 
+def test_scattered_edits_count_as_one_token_each(spark):
+    line = prose(1, 200, 200)
+    assert cleaned(spark, [line, with_edits(line, range(10, 190, 30))]) == [line, ""]
+
+
+def test_the_similarity_holds_to_the_token_in_a_long_line(spark):
+    one, other = prose(1, 100, 100), prose(2, 100, 100)
+    texts = [one, with_edits(one, range(2, 82, 2)), other, with_edits(other, range(2, 84, 2))]
+    assert cleaned(spark, texts) == [one, "", *texts[2:]]
+
+
 def test_a_template_must_recur_across_enough_documents(spark):
     texts = ["twice\nthrice\nalone\nalone\nalone", "thrice\ntwice", "thrice"]
     assert cleaned(spark, texts, min_documents=3, keep_first=False) == ["twice\nalone\nalone\nalone", "twice", ""]
