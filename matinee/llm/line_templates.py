@@ -5,21 +5,27 @@ Drain reads lines one by one. Here the tree is a grouping, so no order of arriva
 1. Tokens that hold a digit are masked, unless they are most of the line.
 2. A line's leaf is given by its number of tokens and its leading tokens.
 3. Its other tokens are its fields, one per position however long the line is.
-4. A field is constant if the leaf's lines agree on it about as widely as on most of the line; else it is variable.
-5. A line's template is its leaf with its constant fields. If too little is constant, it is the line itself.
+4. Two lines of a leaf are similar if they agree in enough fields.
+5. A line takes the template of the corpus's earliest line that is similar to it, or else starts a template.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import let
+from matinee.llm.components import connected_components
 from matinee.llm.corpus import document_key, on_all_cores, unused_name, with_findings
 from matinee.operators.joins import lookup
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_measured
 
 _TOKEN = r"[^\x20\x09-\x0D]+"
 _MASK = "<*>"
 
+# These decide how similar lines are searched for, never which are found.
+_SMALL_LEAF_LINES = 32
+_FIRST_CANDIDATES = 2
+_CANDIDATE_GROWTH = 8
+
 
 def drop_recurring_lines(
     docs: DataFrame,
@@ -36,8 +42,8 @@ def drop_recurring_lines(
     smallest id that has it, so a text that was copied whole survives once.
 
     ``depth`` leading tokens choose the leaf, and the rest of a line, however long, is compared token by token.
-    A template with variable fields must keep the share ``similarity`` of its tokens, and at least
-    ``min_constant_tokens``. Lines and templates are compared by 64-bit hashes, ignoring the amount of spacing.
+    Similar lines agree in the share ``similarity`` of their tokens, and in at least ``min_constant_tokens``. Lines
+    are compared by 64-bit hashes and the tokens at one position by 32-bit hashes, ignoring the amount of spacing.
 
     Every row is returned, even if no line is left. Blank lines stay, and so do null and empty texts. Rows with the
     same id and text are one document and get the same result. Null ids come after all others.
@@ -88,29 +94,90 @@ def _parse(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _generalise(lines: DataFrame, depth: int, similarity: float, min_constant_tokens: int) -> DataFrame:
-    """The ``template`` of each distinct ``line`` that has enough in common with other lines of its leaf."""
-    forks = lines.groupBy("leaf").agg((F.min("line") != F.max("line")).alias("forks")).where("forks")
-    shapes = materialize(lookup(lines, forks.select("leaf"), "leaf", "left_semi").drop("key", "number").distinct())
-
-    n_tokens = F.col("n_tokens")
-    fields = shapes.select("*", F.posexplode("fields").alias("position", "value")).select(
-        "line",
-        F.xxhash64("leaf", "position", "value").alias("field"),
-        (F.greatest(F.ceil(similarity * n_tokens), F.lit(min_constant_tokens)) - depth).cast("int").alias("needed"),
+    """The ``template`` of each distinct ``line``, which is one of the lines that share it. That one is left out."""
+    needed = F.greatest(F.ceil(similarity * F.col("n_tokens")), F.lit(min_constant_tokens)) - depth
+    lines = lines.withColumn("needed", needed.cast("int")).where(F.col("needed") < F.col("n_tokens") - depth)
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("size"), (F.min("line") != F.max("line")).alias("forks"))
+    large = materialize(leaves.where(F.col("size") > _SMALL_LEAF_LINES).drop("size"))
+    lines = lines.select("leaf", "line", F.struct("key", "number", "line").alias("place"), "needed", "fields")
+    in_small = lookup(lines, large.select("leaf"), "leaf", "left_anti")
+    in_large = lookup(lines, large.where("forks").select("leaf"), "leaf", "left_semi")
+
+    links = _compare_all(in_small).union(_search_by_field(in_large))
+    ends = F.greatest("line", "earliest").alias("high"), F.least("line", "earliest").alias("low")
+    return connected_components(links.select(*ends)).toDF("line", "template")
+
+
+def _similar(fields: Column, others: Column, needed: Column) -> Column:
+    return F.size(F.array_remove(F.zip_with(fields, others, lambda one, other: one == other), False)) >= needed
+
+
+def _compare_all(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with the ``earliest`` similar one before it, for leaves that are small enough to be one row."""
+
+    def links(members: Column) -> Column:
+        def link(own: Column, index: Column) -> Column:
+            similar = F.filter(F.slice(members, 1, index), lambda other: _similar(own.fields, other.fields, own.needed))
+            return F.struct(own.line.alias("line"), F.get(similar, 0).line.alias("earliest"))
+
+        return F.transform(members, link)
+
+    gathered = F.collect_list(F.struct("place", "line", "needed", "fields")).alias("members")
+    leaves = lines.groupBy("leaf").agg(gathered).where(F.size("members") > 1)
+    linked = leaves.select(F.inline(let(F.sort_array("members"), links)))
+    return linked.where(F.col("line") != F.col("earliest"))
+
+
+def _search_by_field(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with the ``earliest`` similar one before it, for leaves of any size.
+
+    A line is compared with the first few holders of each of its rare fields, and then with ever more of them until
+    no earlier match is possible. The variants of one line so find it at once and are not compared with each other.
+    """
+    line, place, candidate = F.col("line"), F.col("place"), F.col("candidate")
+    shapes = materialize(
+        lines.groupBy("line", "leaf", "needed").agg(F.min("place").alias("place"), F.first("fields").alias("fields"))
     )
-    shared = fields.groupBy("field").agg(F.count("*").alias("support")).where(F.col("support") > 1)
-    agreed = F.collect_list(F.struct("support", "field"))
-    per_line = lookup(fields, shared, "field").groupBy("line", "needed").agg(agreed.alias("agreed"))
-
-    def covers_enough(field: Column) -> Column:
-        as_common = F.filter("agreed", lambda other: other.support >= field.support)
-        return F.size(as_common) >= F.col("needed")
-
-    # The greatest number of lines that agree with this one on each of enough fields.
-    consensus = F.array_max(F.filter("agreed", covers_enough)["support"])
-    constant = F.filter("agreed", lambda field: 2 * field.support > F.col("consensus"))
-    per_line = per_line.withColumn("consensus", consensus).where(F.col("consensus").isNotNull())
-    return per_line.select("line", F.xxhash64(F.sort_array(constant["field"])).alias("template"))
+    holders = materialize(_rare_fields(shapes))
+    own = shapes.select("line", "needed", "fields")
+    others = shapes.select(line.alias("other"), F.col("fields").alias("other_fields"))
+    turn = F.row_number().over(Window.partitionBy("field").orderBy("place"))
+
+    links, searching, reach = None, holders, _FIRST_CANDIDATES
+    while True:
+        first = holders.select("field", place.alias("candidate"), turn.alias("turn")).where(F.col("turn") <= reach)
+        pairs = lookup(searching, materialize(first), "field").where(candidate < place)
+        pairs = pairs.groupBy("line", "candidate").agg(F.max("turn").alias("turn")).withColumn("other", candidate.line)
+        compared = lookup(pairs, others, "other", costly=True).join(own, "line")
+        outcomes = compared.groupBy("line").agg(
+            F.min(F.when(_similar(F.col("fields"), F.col("other_fields"), F.col("needed")), candidate)).alias("match"),
+            F.min(F.when(F.col("turn") == reach, candidate)).alias("horizon"),
+        )
+        # Every candidate up to the horizon has been compared. Without a horizon, all have.
+        settled = F.coalesce(F.col("match") <= F.col("horizon"), F.col("horizon").isNull())
+        outcomes = outcomes.select("line", F.col("match.line").alias("earliest"), settled.alias("settled"))
+        outcomes, figures = materialize_measured(outcomes, unsettled=F.count_if(~F.col("settled")))
+        found = outcomes.where(F.col("settled") & F.col("earliest").isNotNull()).drop("settled")
+        links = found if links is None else links.union(found)
+        if not figures["unsettled"]:
+            return links
+        searching = materialize(searching.join(outcomes.where(~F.col("settled")), "line", "left_semi"))
+        reach *= _CANDIDATE_GROWTH
+
+
+def _rare_fields(shapes: DataFrame) -> DataFrame:
+    """Each line's ``place`` with so many of its rarest fields that any two similar lines have a ``field`` in common.
+
+    This is prefix filtering (Chaudhuri et al., 2006). The leaf counts as one more field, on which all its lines agree.
+    """
+    fields = shapes.select("line", "leaf", "needed", F.posexplode(F.array_prepend("fields", 0)).alias("at", "value"))
+    fields = fields.select("line", "needed", F.xxhash64("leaf", "at", "value").alias("field"))
+    shared = materialize(fields.groupBy("field").agg(F.count("*").alias("support")).where(F.col("support") > 1))
+    by_rarity = F.sort_array(F.collect_list(F.struct("support", "field")))["field"]
+    per_line = lookup(fields, shared, "field").groupBy("line", "needed").agg(by_rarity.alias("shared"))
+    spare = F.size("shared") - F.col("needed")
+    rare = per_line.where(spare > 0).select("line", F.slice("shared", 1, spare).alias("rare"))
+    return rare.join(shapes.select("line", "place"), "line").select("line", "place", F.explode("rare").alias("field"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

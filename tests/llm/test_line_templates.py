@@ -1,7 +1,11 @@
 """The names, dates and notices here are made up for the tests."""
 
+import random
 import re
-from collections import Counter
+from collections import defaultdict
+from operator import eq
+
+import pytest
 
 from matinee.llm.jobs import deduplicate_lines
 from matinee.llm.line_templates import drop_recurring_lines
@@ -23,28 +27,22 @@ def tokens_of(line):
     return tuple(masked if 2 * masked.count("<*>") <= len(tokens) else tokens)
 
 
-def fields_of(tokens):
-    return [(len(tokens), tokens[:2], place, token) for place, token in enumerate(tokens[2:])]
-
-
 def templates_of(lines):
-    support = Counter(field for tokens in lines for field in fields_of(tokens))
-    templates = {}
-    for tokens in lines:
-        shared = sorted((field for field in fields_of(tokens) if support[field] > 1), key=support.get, reverse=True)
-        templates[tokens], covered = tokens, 2
-        for field in shared:
-            covered += 1
-            if covered >= max(4, 0.6 * len(tokens)):
-                templates[tokens] = frozenset(other for other in shared if 2 * support[other] > support[field])
-                break
+    """Compare every line with all earlier ones of its leaf."""
+    leaves, templates = defaultdict(list), {}
+    for tokens in dict.fromkeys(lines):
+        earlier = leaves[len(tokens), tokens[:2]]
+        similar = (other for other in earlier if sum(map(eq, tokens, other)) >= max(4, 0.6 * len(tokens)))
+        templates[tokens] = templates.get(next(similar, None), tokens)
+        earlier.append(tokens)
     return templates
 
 
 def test_results_match_a_plain_version(spark, corpus, texts):
-    templates = templates_of({tokens_of(line) for _, text in texts for line in text.split("\n")})
+    in_order = sorted(texts, key=lambda row: (row[0] is None, row[0] or 0))
+    templates = templates_of(tokens_of(line) for _, text in in_order for line in text.split("\n"))
     first, expected = {}, []
-    for row in sorted(texts, key=lambda row: (row[0] is None, row[0] or 0)):
+    for row in in_order:
         lines = list(enumerate(row[1].split("\n")))
         tokens = [tokens_of(line) for _, line in lines]
         dropped = [i for i, _ in lines if tokens[i] and first.setdefault(templates[tokens[i]], row) != row]
@@ -83,6 +81,23 @@ def test_the_similarity_holds_to_the_token_in_a_long_line(spark):
     assert cleaned(spark, texts) == [one, "", *texts[2:]]
 
 
+@pytest.mark.parametrize("copies", [2, 90])
+def test_copies_edited_at_different_places_share_a_template(spark, copies):
+    line = prose(1, 100, 100)
+    variants = [with_edits(line, [2 + 41 * copy % 98]) for copy in range(copies)]
+    assert cleaned(spark, [line, *variants]) == [line, *[""] * copies]
+
+
+def test_a_large_leaf_of_many_templates_matches_a_plain_version(spark, as_if_large):
+    chance = random.Random(1)
+    texts = [" ".join(["of", "the", *chance.choices("abcde", k=10)]) for _ in range(300)]
+    templates = templates_of(map(tokens_of, texts))
+    used = [templates[tokens_of(text)] for text in texts]
+    expected = ["" if used.count(template) >= 4 else text for text, template in zip(texts, used)]
+    assert 50 < expected.count("") < 250
+    assert cleaned(spark, texts, min_documents=4, keep_first=False) == expected
+
+
 def test_a_template_must_recur_across_enough_documents(spark):
     texts = ["twice\nthrice\nalone\nalone\nalone", "thrice\ntwice", "thrice"]
     assert cleaned(spark, texts, min_documents=3, keep_first=False) == ["twice\nalone\nalone\nalone", "twice", ""]
