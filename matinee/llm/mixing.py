@@ -5,26 +5,28 @@ and a cell's sampling probability is the product of its factors, cut off at 1. T
 column, until the expected tokens match every target marginal at once.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.llm.corpus import on_all_cores, unused_name, whole_text
 from matinee.llm.text_blocks import TextBlock, measure_texts
+from matinee.operators.joins import lookup
 from matinee.reporting import report
-from matinee.session import small_table
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_measured, scratch_path, scratch_scope
 
-# Targets that span more cells than this are refused, which bounds what is collected and broadcast.
-MAX_CELLS = 2**21
+Rates = TypeVar("Rates", np.ndarray, DataFrame)
 
 _KEYWORD_BYTES = 6
 _SWEEPS = 200
 _BISECTIONS = 10
+_ROUNDING = 1e-12
 # The product of factors that stands for "take everything", however the other factors move.
 _USED_UP = 1e100
 
@@ -39,12 +41,11 @@ class Shares(NamedTuple):
 class Tempered(NamedTuple):
     """Weights in proportion to a power of each value's tokens: 1 keeps the mix as it is and 0 evens it out.
 
-    A value too rare to fill its share is taken whole, and the others make up for it. The ``max_values`` largest
-    values get a weight each. Any others are weighed, and sampled, as one value.
+    A value too rare to fill its share is taken whole, and the others make up for it. Every value has its own
+    weight, however many there are.
     """
 
     exponent: float = 0.7
-    max_values: int = 100
 
 
 class Margin(NamedTuple):
@@ -112,47 +113,53 @@ def mix_to_targets(
     """
     if not targets or not 0 < keep <= 1:
         raise ValueError("need a target, and a share to keep that is over 0 and at most 1")
+    named = [target for target in targets.values() if isinstance(target, Shares)]
+    if any(weight < 0 for target in named for weight in (target.others, *target.weights.values())):
+        raise ValueError("targets must not be negative")
+    codes = {f"value_{index}": _code(F.col(column), target) for index, (column, target) in enumerate(targets.items())}
     weight = F.greatest(F.col(tokens).cast("long"), F.lit(0))
-    names = [f"value_{index}" for index in range(len(targets))]
-    columns = [F.col(column).alias(name) for column, name in zip(targets, names)]
-    totals = materialize(docs.groupBy(*columns).agg(F.sum(weight).alias("tokens")))
-    shares = [_named_shares(totals, name, target) for name, target in zip(names, targets.values())]
-    weights = [np.array([share.others, *share.weights.values()], float) for share in shares]
-    shape = [len(column) for column in weights]
-    if math.prod(shape) > MAX_CELLS or any((column < 0).any() for column in weights):
-        raise ValueError(f"targets must not be negative or span more than {MAX_CELLS} cells")
-
-    cells = totals.groupBy(_cell(names, shares).alias("cell")).agg(F.sum("tokens").alias("tokens")).toArrow()
-    cells = cells.sort_by("cell")
-    codes, available = cells["cell"].to_numpy(), cells["tokens"].to_numpy().astype(float)
-    tempered = [isinstance(target, Tempered) for target in targets.values()]
-    rates = calibrate(available, list(map(Margin, np.unravel_index(codes, shape), weights, tempered)), keep, tolerance)
-
-    cell = unused_name(docs, "cell")
-    table = small_table(docs.sparkSession, zip(codes.tolist(), rates.tolist()), f"{cell} long, probability double")
-    placed = docs.withColumn(cell, _cell(list(targets), shares)).drop("probability")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 11) / 2**53
-    rated = placed.join(F.broadcast(table), cell, "left").drop(cell)
-    return rated.withColumn("selected", draw < F.col("probability"))
-
-
-def _named_shares(totals: DataFrame, column: str, target: Shares | Tempered) -> Shares:
-    if isinstance(target, Shares):
-        return target
-    sums = totals.rollup(column).agg(F.sum("tokens").alias("tokens"), F.grouping(column).alias("is_total"))
-    rows = sums.orderBy(F.desc("is_total"), F.desc("tokens"), column).take(target.max_values + 1)
-    largest = {row[column]: row.tokens for row in rows[1:]}
-    others = sum(row.tokens for row in rows[:1]) - sum(largest.values())
-    return Shares({value: count**target.exponent for value, count in largest.items()}, others**target.exponent)
+    totals = docs.groupBy(*(code.alias(name) for name, code in codes.items())).agg(F.sum(weight).alias("tokens"))
+    cells, figures = materialize_measured(totals.withColumn("cell", F.xxhash64(*codes)), cells=F.count("*"))
+
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 11)
+    placed = docs.select(F.xxhash64(*codes.values()).alias("cell"), draw.alias("draw"), F.struct("*").alias("row"))
+    by_name = dict(zip(codes, targets.values()))
+    if figures["cells"] * len(cells.columns) <= limits.BROADCAST_NUMBERS.of(docs.sparkSession):
+        rated = placed.join(F.broadcast(_rates_in_memory(cells, by_name, keep, tolerance)), "cell", "left")
+    else:
+        rated = lookup(placed, _rates_in_tables(cells, by_name, keep, tolerance), "cell", "left")
+    rate = unused_name(docs, "rate")
+    added = {"probability": F.col(rate), "selected": draw / 2**53 < F.col(rate)}
+    return rated.select("row.*", F.col("rate").alias(rate)).withColumns(added).drop(rate)
+
+
+def _code(value: Column, target: Shares | Tempered) -> Column:
+    """A number for each value with a target: its place, from 1, among the named ones or 0, or else its 64-bit hash."""
+    if isinstance(target, Tempered):
+        return F.xxhash64(value.isNull(), value)
+    matches = F.array(*(value.eqNullSafe(named) for named in target.weights)).cast("array<boolean>")
+    return F.array_position(matches, True)
 
 
-def _cell(columns: Sequence[str], shares: Sequence[Shares]) -> Column:
-    """One number for a row's values: each value's place, from 1, among the named ones, or 0."""
-    code = F.lit(0).cast("long")
-    for column, share in zip(columns, shares):
-        matches = F.array(*(F.col(column).eqNullSafe(value) for value in share.weights)).cast("array<boolean>")
-        code = code * (len(share.weights) + 1) + F.array_position(matches, True)
-    return code
+def _named_weights(target: Shares) -> np.ndarray:
+    return np.array([target.others, *target.weights.values()], float)
+
+
+def _rates_in_memory(
+    cells: DataFrame, targets: Mapping[str, Shares | Tempered], keep: float, tolerance: float
+) -> DataFrame:
+    """The ``rate`` of each ``cell``, for cells that are few enough to be collected."""
+    table = cells.toArrow().sort_by("cell")
+    available = table["tokens"].to_numpy().astype(float)
+
+    def margin(name: str, target: Shares | Tempered) -> Margin:
+        codes, values = np.unique(table[name].to_numpy(), return_inverse=True)
+        if isinstance(target, Shares):
+            return Margin(values, _named_weights(target)[codes])
+        return Margin(values, np.bincount(values, available) ** float(target.exponent), may_run_out=True)
+
+    rates = calibrate(available, [margin(*item) for item in targets.items()], keep, tolerance)
+    return cells.sparkSession.createDataFrame(pa.table({"cell": table["cell"].to_numpy(), "rate": rates}))
 
 
 def calibrate(available: np.ndarray, margins: Sequence[Margin], keep: float, tolerance: float) -> np.ndarray:
@@ -163,25 +170,41 @@ def calibrate(available: np.ndarray, margins: Sequence[Margin], keep: float, tol
     if not usable.any():
         return allowed.astype(float)
 
+    def scaled_down(rates: np.ndarray) -> np.ndarray:
+        return np.minimum(rates / max(1, rates[usable > 0].max()), 1)
+
+    rates, gap = _best_rates(partial(_rake, usable, margins), scaled_down, usable.dot, keep * usable.sum(), tolerance)
+    report("mixing", cells=len(rates), share_kept=float(usable @ rates / usable.sum()), greatest_gap=gap)
+    return rates * allowed
+
+
+def _best_rates(
+    rake: Callable[..., tuple[Rates, float]],
+    scaled_down: Callable[[Rates], Rates],
+    drawn: Callable[[Rates], float],
+    wanted: float,
+    tolerance: float,
+) -> tuple[Rates, float]:
+    """The rates that meet the targets with as near to ``wanted`` tokens as they allow, and the gap that remains."""
+    in_full = rake(wanted, tolerance, capped=True)
+    if in_full[1] <= tolerance:
+        return in_full
+
     # Raking without a ceiling, scaled down until no rate exceeds 1, is always an answer. With the ceiling, small cells
     # can be used up while the others keep growing, so the largest total that still meets the targets is searched for.
-    most = keep * usable.sum()
-    rates, gap = _rake(usable, margins, most, tolerance, capped=False)
-    rates = np.minimum(rates / max(1, rates[usable > 0].max()), 1)
-    least, total = float(usable @ rates), most
-    for _ in range(_BISECTIONS):
-        trial, trial_gap = _rake(usable, margins, total, tolerance, capped=True)
+    rates, gap = rake(wanted, tolerance, capped=False)
+    rates = scaled_down(rates)
+    least, most = drawn(rates), wanted
+    for _ in range(_BISECTIONS - 1):
+        if least >= most:
+            break
+        total = (least + most) / 2
+        trial, trial_gap = rake(total, tolerance, capped=True)
         if trial_gap <= tolerance:
             rates, gap, least = trial, trial_gap, total
         else:
             most = total
-        if least >= most:
-            break
-        total = (least + most) / 2
-    if gap > tolerance:
-        rates, gap = _rake(usable, margins, keep * usable.sum(), tolerance, capped=True)
-    report("mixing", cells=len(rates), share_kept=float(usable @ rates / usable.sum()), greatest_gap=gap)
-    return rates * allowed
+    return (rates, gap) if gap <= tolerance else in_full
 
 
 def _rake(
@@ -205,3 +228,92 @@ def _rake(
         if gap <= tolerance:
             break
     return rates, gap
+
+
+def _rates_in_tables(
+    cells: DataFrame, targets: Mapping[str, Shares | Tempered], keep: float, tolerance: float
+) -> DataFrame:
+    """The ``rate`` of each ``cell`` as `calibrate` gives it, for any number of cells. Only sums are collected."""
+    tokens, rate, allowed = F.col("tokens"), F.col("rate"), F.col("allowed").cast("double")
+    cells = cells.withColumn("allowed", F.lit(True))
+    for name, target in targets.items():
+        wanted = _supplies(cells, name, target).select(name, ((F.col("weight") > 0) | (tokens == 0)).alias("wanted"))
+        judged = lookup(cells, materialize(wanted), name).withColumn("allowed", F.col("allowed") & F.col("wanted"))
+        cells = materialize(judged.drop("wanted"))
+    usable = cells.withColumn("tokens", tokens * allowed)
+    count, supply = usable.agg(F.count("*"), F.sum(tokens)).first()
+    if not supply:
+        return usable.select("cell", allowed.alias("rate"))
+
+    def scaled_down(rates: DataFrame) -> DataFrame:
+        highest = rates.where(tokens > 0).agg(F.max(rate)).first()[0]
+        return rates.withColumn("rate", F.least(rate / max(1.0, highest), F.lit(1.0)))
+
+    def drawn(rates: DataFrame) -> float:
+        return rates.agg(F.sum(tokens * rate)).first()[0]
+
+    rates, gap = _best_rates(partial(_rake_table, usable, targets), scaled_down, drawn, keep * supply, tolerance)
+    report("mixing", cells=count, share_kept=drawn(rates) / supply, greatest_gap=gap)
+    return rates.select("cell", (rate * allowed).alias("rate"))
+
+
+def _supplies(cells: DataFrame, name: str, target: Shares | Tempered) -> DataFrame:
+    """The ``tokens`` and the target ``weight`` of each value of one column."""
+    if isinstance(target, Shares):
+        weight = F.lit(_named_weights(target).tolist())[F.col(name)]
+    else:
+        weight = F.pow("tokens", float(target.exponent))
+    return cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).withColumn("weight", weight)
+
+
+def _quota_table(cells: DataFrame, name: str, target: Shares | Tempered, total: float) -> DataFrame:
+    """Each value's ``quota`` of ``total`` tokens, and whether it is ``used_up`` by that."""
+    values, tokens, weight = materialize(_supplies(cells, name, target)), F.col("tokens"), F.col("weight")
+    level, before = 0.0, None
+    while True:
+        whole = tokens <= weight * level
+        sums = F.count_if(whole), F.sum(F.when(whole, tokens).otherwise(0)), F.sum(F.when(~whole, weight))
+        count, taken, open_weight = values.agg(*sums).first()
+        if count == before or not open_weight:
+            break
+        level, before = max(level, (total - taken) / open_weight), count
+        if isinstance(target, Shares):
+            break
+    quota = weight * level if isinstance(target, Shares) else F.least(weight * level, tokens)
+    quota = F.when(tokens > 0, quota).otherwise(0.0)
+    return values.select(name, quota.alias("quota"), (quota >= tokens).alias("used_up"))
+
+
+def _rake_table(
+    cells: DataFrame, targets: Mapping[str, Shares | Tempered], total: float, tolerance: float, *, capped: bool
+) -> tuple[DataFrame, float]:
+    """`_rake` by groupings and joins: the cells with their ``rate``, and the greatest gap."""
+    spark, product, quota, drawn = cells.sparkSession, F.col("product"), F.col("quota"), F.col("drawn")
+    rate = F.least(product, F.lit(1.0)) if capped else product
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        quotas = {name: _quota_table(cells, name, target, total) for name, target in targets.items()}
+
+        def marginal(state: DataFrame, name: str) -> DataFrame:
+            return state.groupBy(name).agg(F.sum(F.col("tokens") * rate).alias("drawn")).join(quotas[name], name)
+
+        def scaled(state: DataFrame, name: str, values: DataFrame, factor: Column) -> DataFrame:
+            joined = lookup(state, materialize(values.select(name, factor.otherwise(1.0).alias("factor"))), name)
+            raised = F.least(product * F.col("factor"), F.lit(_USED_UP))
+            return materialize(joined.withColumn("product", raised).drop("factor"))
+
+        state = cells.withColumn("product", F.lit(1.0))
+        for name in targets if capped else ():
+            state = scaled(state, name, quotas[name], F.when(F.col("used_up"), _USED_UP))
+        for _ in range(_SWEEPS):
+            state = state.withColumn("before", product)
+            for name in targets:
+                state = scaled(state, name, marginal(state, name), F.when(drawn > 0, quota / drawn))
+            widest = F.max(F.try_divide(F.abs(drawn - quota), quota))
+            gap = max(marginal(state, name).agg(widest).first()[0] for name in targets)
+            # Once no product falls and no rate rises, every further sweep would end with the same rates.
+            moves = (product < F.col("before") * (1 - _ROUNDING)) | (rate > F.col("before") * (1 + _ROUNDING))
+            if gap <= tolerance or state.where(moves).isEmpty():
+                break
+        state.withColumn("rate", rate).drop("product", "before").write.parquet(path)
+    return spark.read.parquet(path), gap

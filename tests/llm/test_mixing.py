@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.llm.jobs import mix_sources
 from matinee.llm.mixing import Margin, Shares, Tempered, calibrate, mix_to_targets, with_words_and_topic
 from tests.compare import assert_rows, rows_of
@@ -57,14 +58,43 @@ def test_all_marginals_are_met_at_once(skewed):
         assert shares(mixed, column, "selected") == pytest.approx(weights, abs=0.02)
 
 
-def test_tempering_evens_out_sources_and_pools_the_smallest(skewed):
-    mixed = mix_to_targets(skewed, {"source": Tempered(0, max_values=2)}, keep=0.2)
-    expected = [1 / 12] * 4 + [1 / 3] * 2
+@pytest.mark.parametrize(
+    ("target", "expected"),
+    [(Tempered(0), [1 / 6] * 6), (Shares({"web": 1, None: 1}, others=1), [1 / 12] * 4 + [1 / 3] * 2)],
+)
+def test_tempering_evens_out_all_sources_and_shares_pool_the_unnamed(skewed, target, expected):
+    mixed = mix_to_targets(skewed, {"source": target}, keep=0.2)
     assert sorted(shares(mixed, "source", "probability").values()) == pytest.approx(expected, abs=0.005)
-    again = mix_to_targets(skewed.repartition(3), {"source": Tempered(0, max_values=2)}, keep=0.2)
+    again = mix_to_targets(skewed.repartition(3), {"source": target}, keep=0.2)
     assert rows_of(mixed.where("selected").select("doc_id")) == rows_of(again.where("selected").select("doc_id"))
 
 
+@pytest.mark.parametrize("numbers", [limits.BROADCAST_NUMBERS.default, 100])
+def test_each_of_many_sources_has_its_own_tempered_share(spark, as_if_large, configure, numbers):
+    configure(limits.BROADCAST_NUMBERS.setting, numbers)
+    docs = spark.range(1, 10_001).selectExpr("id AS doc_id", "'' AS text", "id AS source", "1000000 div id AS n_tokens")
+    mixed = mix_to_targets(docs, {"source": Tempered()}).toArrow().sort_by("source")
+    sizes, rates = mixed["n_tokens"].to_numpy(), mixed["probability"].to_numpy()
+    assert rates == pytest.approx(np.minimum(rates[0] * (sizes[0] / sizes) ** 0.3, 1), rel=1e-3)
+    assert sizes @ rates == pytest.approx(0.7 * sizes.sum(), rel=1e-3)
+
+
+@pytest.mark.parametrize(
+    ("targets", "keep"),
+    [
+        ({"lang": Tempered(), "source": Tempered(0.5)}, 0.5),
+        ({"source": Shares({"web": 1, None: 1, "absent": 1})}, 0.7),
+    ],
+)
+def test_raking_in_tables_gives_the_same_probabilities(skewed, configure, targets, keep):
+    def probabilities():
+        return mix_to_targets(skewed, targets, keep=keep).toArrow().sort_by("doc_id")["probability"].to_numpy()
+
+    in_memory = probabilities()
+    configure(limits.BROADCAST_NUMBERS.setting, 0)
+    np.testing.assert_allclose(probabilities(), in_memory, rtol=1e-9)
+
+
 def test_raking_keeps_the_odds_ratio_of_the_cells():
     rates = calibrate(np.array([400.0, 100, 200, 300]), [Margin(ROWS, EVEN), Margin(COLUMNS, EVEN)], 0.1, 1e-9)
     assert rates[0] * rates[3] == pytest.approx(rates[1] * rates[2])
@@ -88,6 +118,14 @@ def test_texts_with_the_same_keyword_share_a_topic(spark):
     assert topics[0] == topics[1] and topics[0] is not None and topics[2:] == [None, None]
 
 
+@pytest.mark.parametrize("numbers", [limits.BROADCAST_NUMBERS.default, 0])
+def test_a_corpus_without_tokens_is_selected_whole(spark, configure, numbers):
+    configure(limits.BROADCAST_NUMBERS.setting, numbers)
+    docs = odd_documents(spark).withColumn("n_chars", F.lit(0))
+    mixed = mix_to_targets(docs, {"source": Tempered()}, tokens="n_chars")
+    assert_passes_columns_on(mixed.where("selected"), "probability", "selected")
+
+
 def test_other_columns_are_passed_on(spark):
     mixed = mix_to_targets(odd_documents(spark), {"source": Tempered(), "lang": Tempered()}, tokens="n_chars")
     assert_passes_columns_on(mixed, "probability", "selected")
