@@ -3,11 +3,13 @@
 Every word k-gram of every text is joined to the places where templates have it. A hit votes for its diagonal, the
 position in the text minus that in the template. A copy puts all its votes on one diagonal, and each insertion or
 deletion shifts the rest to a neighbouring one. Bands of neighbouring diagonals with enough votes are then aligned
-with their template word by word.
+with their template word by word, together with the text around them.
 """
 
+import math
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +44,7 @@ def scan_licenses(
     only the best is kept: by score, then by length, then the earlier template's.
 
     Null and empty texts have no words and no spans. Each row is scanned alone and whole, so ids may be null or
-    repeated. Only votes are shuffled, never texts.
+    repeated. Texts are shuffled at most once, to meet their bands.
     """
     wordings = [_hashed_words(TextBlock(pa.array([template.text])))["words"][0].as_py() for template in templates]
     if not wordings or not all(wordings):
@@ -64,8 +66,10 @@ def scan_licenses(
     texts = on_all_cores(docs).select(document_key().alias("key"), "text")
     votes = _votes(texts, places, sorted({len(gram) for _, _, gram, _ in grams}))
     bands = _bands(votes).join(F.broadcast(details), "template")
-    bands = bands.where(F.size("hits") * gram_words >= F.col("needed"))
-    spans = bands.select("key", "template", "label", "exact", F.inline(_alignments(wordings)))
+    bands = bands.where(F.col("votes") * gram_words >= F.col("needed"))
+    passages = _with_passages(bands, texts, math.ceil(max(map(len, wordings)) / min_score))
+    spans = passages.select("key", "template", "label", "exact", "offset", F.inline(_alignments(wordings)))
+    spans = spans.withColumns({name: F.col(name) + F.col("offset") for name in ("start", "end")})
     found = F.sort_array(F.collect_list(F.struct("start", "end", "label", "score", "exact")))
     findings = _best_of_overlapping(spans).groupBy("key").agg(found.alias("spans"))
 
@@ -92,49 +96,75 @@ def _votes(texts: DataFrame, places: DataFrame, sizes: Sequence[int]) -> DataFra
     hashes = [F.when(window[size - 1].isNotNull(), F.xxhash64(*window[:size])) for size in sizes]
     rolling = rolling.select("*", F.stack(F.lit(len(sizes)), *hashes).alias("hash"))
     hits = rolling.join(F.broadcast(places.withColumn("hash", F.xxhash64("gram"))), "hash")
-    hit = F.struct("position", F.slice(F.array(*window), 1, F.size("gram")).alias("gram"))
+    hit = F.struct("position", (F.col("position") + F.size("gram")).alias("end"))
     diagonal = F.col("position") - F.col("place")
     return hits.select("key", "template", "shift", diagonal.alias("diagonal"), hit.alias("hit"))
 
 
 def _bands(votes: DataFrame) -> DataFrame:
-    """Gather the ``hits`` of each run of diagonals that are at most the template's ``shift`` apart."""
+    """The ``votes``, from word ``low`` to ``high``, of each run of diagonals that are at most ``shift`` apart."""
     diagonals = votes.groupBy("key", "template", "shift", "diagonal").agg(F.collect_set("hit").alias("hits"))
     # Repeated rows have merged their votes by now, and all later steps can share this one shuffle.
     diagonals = diagonals.repartition("key")
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("shift")
     banded = diagonals.withColumn("apart", is_apart).withColumn("band", F.count_if("apart").over(in_order))
-    return banded.groupBy("key", "template", "band").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+    return banded.groupBy("key", "template", "band").agg(
+        F.sum(F.size("hits")).alias("votes"),
+        F.min(F.array_min("hits.position")).alias("low"),
+        F.max(F.array_max("hits.end")).alias("high"),
+    )
+
+
+def _with_passages(bands: DataFrame, texts: DataFrame, longest_span: int) -> DataFrame:
+    """Add each band's ``passage``: its document's words from ``offset`` on, as far around it as a span can reach."""
+    per_document = bands.groupBy("key").agg(F.collect_list(F.struct(*bands.drop("key").columns)).alias("bands"))
+    voted = texts.join(per_document, "key").dropDuplicates(["key"])
+    hashed = voted.withColumn("words", measure_texts(_hashed_words, "words array<long>").words)
+    offset = F.greatest(F.col("low") - longest_span, F.lit(0))
+    passage = F.slice("words", offset + 1, F.col("high") + longest_span - offset)
+    return hashed.select("key", "words", F.inline("bands")).withColumns({"offset": offset, "passage": passage})
+
+
+def _shared_runs(words: list[int], wording: list[int]) -> list[Match]:
+    return SequenceMatcher(None, words, wording, autojunk=False).get_matching_blocks()[:-1]
 
 
 def _alignments(wordings: Sequence[list[int]]) -> Column:
-    """The spans of a band in which at least ``needed`` of its template's words occur in order."""
+    """The spans of a band's passage in which at least ``needed`` of its template's words occur in order."""
 
-    def align(known: dict[int, int], wording: list[int], needed: float) -> Iterator[dict]:
-        stretches = [(min(known), max(known) + 1)]
+    def align(words: list[int], band: tuple[int, int], wording: list[int], needed: float) -> Iterator[dict]:
+        stretches, longest = [band], math.ceil(len(wording) ** 2 / needed)
         while stretches:
             low, high = stretches.pop()
-            stretch = [known.get(position) for position in range(low, high)]
-            blocks = SequenceMatcher(None, stretch, wording, autojunk=False).get_matching_blocks()[:-1]
-            matched = sum(block.size for block in blocks)
-            if blocks and matched >= needed:
-                start, end = low + blocks[0].a, low + blocks[-1].a + blocks[-1].size
-                score = matched / max(len(wording), end - start)
-                if score >= needed / len(wording):
-                    yield {"start": start, "end": end, "score": score}
-                stretches += [(a, b) for a, b in ((low, start), (end, high)) if b - a >= needed]
+            if not (core := _shared_runs(words[low:high], wording)):
+                continue
+            start, end = low + core[0].a, low + core[-1].a + core[-1].size
+            # The rest of the template is sought outwards from the band, so that a copy next to it cannot take over.
+            before = _shared_runs(words[max(end - longest, 0) : start][::-1], wording[: core[0].b][::-1])
+            after = _shared_runs(words[end : start + longest], wording[core[-1].b + core[-1].size :])
+            runs = [(start - run.a - run.size, run.size) for run in reversed(before)]
+            runs += [(low + run.a, run.size) for run in core] + [(end + run.a, run.size) for run in after]
+            spans = (
+                {"start": first, "end": last + size, "score": matched / max(len(wording), last + size - first)}
+                for index, (first, _) in enumerate(runs)
+                for (last, size), matched in zip(runs[index:], accumulate(size for _, size in runs[index:]))
+            )
+            best = max(spans, key=lambda span: span["score"])
+            if best["score"] >= needed / len(wording):
+                yield best
+            stretches += [(a, b) for a, b in ((low, start), (end, high)) if b - a >= needed]
 
     @F.arrow_udf("array<struct<start: int, end: int, score: double>>")
-    def verify(templates: pa.Array, hits: pa.Array, needed: pa.Array) -> pa.Array:
-        results = []
-        for template, band, least in zip(templates.to_pylist(), hits, needed.to_pylist()):
-            grams = (enumerate(hit["gram"], hit["position"]) for hit in band.as_py())
-            known = {position: word for gram in grams for position, word in gram}
-            results.append(list(align(known, wordings[template], least)))
+    def verify(bands: pa.Array) -> pa.Array:
+        results = [
+            list(align(band["passage"], (band["low"], band["high"]), wordings[band["template"]], band["needed"]))
+            for band in bands.to_pylist()
+        ]
         return pa.array(results, _ALIGNMENTS)
 
-    return verify("template", "hits", "needed")
+    ends = ((F.col(name) - F.col("offset")).alias(name) for name in ("low", "high"))
+    return verify(F.struct("template", "needed", "passage", *ends))
 
 
 def _best_of_overlapping(spans: DataFrame) -> DataFrame:
