@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data (Sánchez and Batet, 2016), in DataFrame functions alone.
 
 Blanking an address is not enough if the words around it occur nowhere else. Such words are found from the corpus.
-With N documents, of which n(e) mention an entity, n(t) contain a term and n(e, t) have the term near the entity,
+With N documents, of which n(e) mention an entity, n(t) contain a term and n(e, t) have both,
 
     disclosure(t, e) = PMI(e; t) / IC(e) = log(N n(e, t) / (n(e) n(t))) / log(N / n(e))
 
@@ -85,11 +85,10 @@ def sanitise(
     generalise: Callable[[Column], Column] = word_stem,
     max_disclosure: float = 0.9,
     min_support: int = 2,
-    window: int = 10,
 ) -> DataFrame:
     """Add ``spans`` (start, end, kind, replacement) and ``sanitised_text`` to every document.
 
-    Each mention of an entity is replaced by the name of its kind. A term within ``window`` terms of a mention
+    Each mention of an entity is replaced by the name of its kind. A term anywhere in a document that mentions it
     reveals the entity if its disclosure is over ``max_disclosure`` and the two were seen together in at least
     ``min_support`` documents. It is then replaced throughout that document: by its generalisation if that reveals
     none of those entities, and otherwise by nothing but a marker. Terms are compared in lower case.
@@ -102,15 +101,30 @@ def sanitise(
     by_kind = [_mentions(text, kind) for kind in kinds]
     mentions_any = reduce(or_, (F.size(found) > 0 for found in by_kind))
     mentions = F.sort_array(F.concat(*by_kind))
-    tokens = _tokens(text, mentions)
 
     texts = on_all_cores(docs).select("doc_id", "text")
-    sightings = materialize(_sightings(texts.where(mentions_any), tokens, generalise, window))
-    revealing = materialize(_revealing_pairs(texts, sightings, generalise, max_disclosure, min_support))
-
-    verdicts = unused_name(docs, "verdicts")
-    exposed = with_findings(docs.where(mentions_any), _verdicts(sightings, revealing), verdicts)
-    exposed = exposed.withColumn("spans", _spans(mentions, tokens, F.col(verdicts))).drop(verdicts)
+    n_documents = texts.count()
+
+    def too_much(n_both: Column) -> Column:
+        information = F.log2(n_documents / F.col("n_entity"))
+        disclosed = information + F.log2(n_both / F.col("n_form"))
+        return (n_both >= min_support) & (information > 0) & (disclosed > max_disclosure * information)
+
+    contents = materialize(_contents(texts.where(mentions_any), _tokens(text, mentions)))
+    entities = materialize(_entities(contents, min_support))
+    forms = _forms(contents.join(entities, "key", "left_semi"), generalise)
+    forms = lookup(forms, _form_counts(texts, generalise, min_support), "form", costly=True)
+    # A pair is left out only if it would disclose too little even if the rarer of the two never occurred alone.
+    pairs = forms.join(entities, "key").where(too_much(F.least("n_entity", "n_form")))
+    sightings = materialize(pairs.withColumn("pair", F.xxhash64("entity", "form")))
+    together = sightings.groupBy("pair", "n_entity", "n_form").agg(F.sum("copies").alias("n_both"))
+    revealing = materialize(together.where(too_much(F.col("n_both"))).select("pair"))
+
+    located, verdicts = unused_name(docs, "mentions"), unused_name(docs, "verdicts")
+    exposed = docs.where(mentions_any).withColumn(located, mentions)
+    exposed = with_findings(exposed, materialize(_verdicts(sightings, revealing, generalise)), verdicts)
+    spans = _spans(F.col(located), _tokens(text, F.col(located)), F.col(verdicts))
+    exposed = exposed.withColumn("spans", spans).drop(located, verdicts)
     exposed = exposed.withColumn("sanitised_text", replace_spans(text, F.col("spans")))
     clean = docs.where(~mentions_any).withColumns({"spans": F.array().cast(_SPANS), "sanitised_text": F.col("text")})
     return exposed.union(clean)
@@ -145,60 +159,58 @@ def _tokens(text: Column, mentions: Column) -> Column:
     return let(ordered, outside_mentions)
 
 
-def _sightings(docs: DataFrame, tokens: Column, generalise: Callable[[Column], Column], window: int) -> DataFrame:
-    """One row per document, entity and nearby term, and one with a null term per document and entity."""
+def _contents(docs: DataFrame, tokens: Column) -> DataFrame:
+    """Per document ``key``, its number of ``copies`` and its distinct ``entities`` and ``terms``."""
 
-    def pairs(in_order: Column) -> Column:
-        def around(mention: Column, index: Column) -> Column:
-            first = F.greatest(index - window, F.lit(0))
-            nearby = F.slice(in_order, first + 1, index + window + 1 - first)
-            entity = F.xxhash64(mention.kind, mention.value).alias("entity")
-            seen = F.transform(nearby, lambda t: F.struct(entity, F.when(t.kind.isNull(), t.value).alias("term")))
-            return F.when(mention.kind.isNotNull(), seen).otherwise(F.array())
+    def distinct(found: Column) -> Column:
+        mentions = F.filter(found, lambda token: token.kind.isNotNull())
+        entities = F.transform(mentions, lambda mention: F.xxhash64(mention.kind, mention.value))
+        terms = F.filter(found, lambda token: token.kind.isNull())["value"]
+        return F.array(F.struct(F.array_distinct(entities).alias("entities"), F.array_distinct(terms).alias("terms")))
 
-        return F.sort_array(F.flatten(F.transform(in_order, around)))
+    rows = docs.select(document_key().alias("key"), "text").select("key", F.inline(let(tokens, distinct)))
+    lists = (F.first(name).alias(name) for name in ("entities", "terms"))
+    return rows.groupBy("key").agg(F.count("*").alias("copies"), *lists)
 
-    def without_repeats(ordered: Column) -> Column:
-        return F.filter(ordered, lambda pair, i: ~pair.eqNullSafe(F.get(ordered, i - 1)))
 
-    distinct_pairs = let(let(tokens, pairs), without_repeats)
-    seen = docs.select(document_key().alias("key"), "text").select("key", F.inline(distinct_pairs))
-    general = F.when(F.col("term").isNotNull(), generalise(F.col("term")))
-    return seen.withColumn("general", general)
+def _entities(contents: DataFrame, min_support: int) -> DataFrame:
+    """One row per document and ``entity`` that enough documents mention, with their number as ``n_entity``.
 
+    Entities that are in the very same documents are revealed by the same terms, so they are taken as one. A copied
+    directory then makes no row per address and name.
+    """
+    mentioned = contents.select("key", "copies", F.explode("entities").alias("identity"))
+    per_entity = mentioned.groupBy("identity").agg(
+        F.sum("copies").alias("n_entity"), F.bit_xor(F.xxhash64("key")).alias("entity")
+    )
+    recurring = per_entity.where(F.col("n_entity") >= min_support)
+    return lookup(mentioned, recurring, "identity").drop("identity").distinct()
 
-def _revealing_pairs(
-    docs: DataFrame,
-    sightings: DataFrame,
-    generalise: Callable[[Column], Column],
-    max_disclosure: float,
-    min_support: int,
-) -> DataFrame:
-    """The hashed ``pair`` of each entity with each term or generalisation that discloses too much of it."""
+
+def _forms(contents: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
+    """One row per document and ``form``: a term that is ``written`` in it, or the generalisation of one."""
+    terms = F.col("terms")
+    general = F.array_except(F.transform(terms, lambda term: generalise(term)), terms)
+    forms = contents.select("key", F.size(terms).alias("n_terms"), F.concat(terms, general).alias("forms"))
+    forms = forms.select("key", "n_terms", F.posexplode("forms").alias("place", "form"))
+    return forms.select("key", "form", (F.col("place") < F.col("n_terms")).alias("written"))
+
+
+def _form_counts(docs: DataFrame, generalise: Callable[[Column], Column], min_support: int) -> DataFrame:
+    """Each term or generalisation that enough documents have as ``form``, with their number as ``n_form``."""
     written = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))
     forms = let(
         F.transform(written, lambda term: F.lower(term)),
         lambda terms: F.array_union(terms, F.transform(terms, lambda term: generalise(term))),
     )
     per_form = docs.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("n_form"))
-    per_entity = sightings.where(F.col("term").isNull()).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    together = materialize(
-        sightings.select("entity", F.explode(F.array_distinct(F.array("term", "general"))).alias("form"))
-        .where(F.col("form").isNotNull())
-        .groupBy("entity", "form")
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= min_support)
-    )
-    counts = lookup(lookup(together, per_entity, "entity"), per_form, "form")
-    information = F.log2(docs.count() / F.col("n_entity"))
-    disclosed = information + F.log2(F.col("n_both") / F.col("n_form"))
-    too_much = (information > 0) & (disclosed > max_disclosure * information)
-    return counts.where(too_much).select(F.xxhash64("entity", "form").alias("pair"))
+    return per_form.where(F.col("n_form") >= min_support)
 
 
-def _verdicts(sightings: DataFrame, revealing: DataFrame) -> DataFrame:
+def _verdicts(sightings: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
     """Per document, each revealing term with its safe generalisation, or with null if it has none."""
-    terms = sightings.where(F.col("term").isNotNull()).withColumn("pair", F.xxhash64("entity", "term"))
+    terms = sightings.where("written").select("key", "entity", "pair", F.col("form").alias("term"))
+    terms = terms.withColumn("general", generalise(F.col("term")))
     risky = lookup(terms, revealing, "pair", "left_semi").withColumn("pair", F.xxhash64("entity", "general"))
     judged = lookup(risky, revealing.withColumn("still_reveals", F.lit(True)), "pair", "left", costly=True)
     safe_form = F.when(F.count("still_reveals") == 0, F.first("general"))
