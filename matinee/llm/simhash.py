@@ -123,7 +123,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, block_size: int = _B
         return F.exists("others", lambda other: F.bit_count(one.bitwiseXOR(other)).between(1, max_distance))
 
     promising = (F.size("members") * F.size("others") > _PAIRS_CHECKED_IN_JOIN) | F.exists("members", is_close)
-    candidates = having.join(lacking, ["segment", "value", "wildcard", "block"]).where(promising)
+    # Spark sizes both sides by the stored cells, not by their many variants, and would broadcast one of them.
+    candidates = having.hint("merge").join(lacking, ["segment", "value", "wildcard", "block"]).where(promising)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,7 +9,7 @@ from matinee.llm.components import connected_components
 from matinee.llm.jobs import group_near_duplicates
 from matinee.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from matinee.session import small_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpora import documents, odd_documents, prose
 
 
@@ -62,6 +62,11 @@ def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     assert close_links(small_table(spark, zip(prints), "fingerprint long"), 4).count() < 10 * len(prints)
 
 
+def test_the_variants_are_not_broadcast_however_small_their_cells_are(spark):
+    plan = plan_of(close_links(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"), 4))
+    assert re.findall(r"(\w+Join) \[segment#", plan) == ["SortMergeJoin"]
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(0).sample(range(100), 100)
     links = small_table(spark, [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], "high long, low long")
