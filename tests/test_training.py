@@ -1,6 +1,8 @@
 """Trained models against held-out ratings and against a plain single-machine ALS."""
 
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 from statistics import mean
 from unittest.mock import patch
 
@@ -115,6 +117,40 @@ def test_empty_blocks_and_tiny_parcels_change_nothing_but_rounding(spark):
         assert_rows(found.drop("n_ratings"), [(key, vector.tolist()) for key, vector in vectors.items()])
 
 
+def ratings_with_hits():
+    """Every user rates the movies 0 to 2. Only one in ten also rates a rare one."""
+    listed = [(user, movie) for user in range(300) for movie in (0, 1, 2, 3 + user % 7)[: 3 if user % 10 else 4]]
+    return [(user, movie, float((user * user + movie) % 5 + 1)) for user, movie in listed]
+
+
+def test_a_fit_leaves_no_shuffle_files_behind(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path.name for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    matrix = RatingMatrix(small_table(spark, ratings_with_hits(), TRIPLES), blocks=2)
+    before = shuffle_files()
+    matrix.fit(AlsSettings(rank=2, iterations=2))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+
+
+@pytest.mark.parametrize("only_hits", [False, True])
+def test_hits_are_summed_in_the_blocks_of_their_users(spark, only_hits):
+    ratings = [rating for rating in ratings_with_hits() if rating[1] < 3 or not only_hits]
+    matrix = RatingMatrix(small_table(spark, ratings, TRIPLES), blocks=4)
+    routes = matrix._lists["user"].mapInArrow(solvers._routes, "id bigint, readers array<int>")
+    assert {row.id for row in routes.collect() if row.readers} == {user for user, movie, _ in ratings if movie >= 3}
+
+    start = vectors_of(matrix.random_start([Run(3, 0.1)], defaults.SEED))
+    model = matrix.fit(AlsSettings(rank=3, iterations=2))
+    counts = [Counter(rating[side] for rating in ratings) for side in (0, 1)]
+    for found, vectors, sizes in zip((model.users, model.movies), brute_force.alternate(ratings, start, 2), counts):
+        assert_rows(found, [(key, sizes[key], vector.tolist()) for key, vector in vectors.items()])
+
+
 def test_trials_that_share_passes_equal_fits_of_their_own(spark, awkward):
     ratings = brute_force.stored_ratings(awkward)
     matrix = RatingMatrix(small_table(spark, ratings, TRIPLES), blocks=3)
