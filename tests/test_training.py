@@ -164,6 +164,19 @@ def test_trials_that_share_passes_equal_fits_of_their_own(spark, awkward):
         assert found.rmse == pytest.approx(root_mean_square(errors(test, *fitted)))
 
 
+def test_trials_are_scored_in_the_blocks_even_for_hits_and_split_users(spark, configure):
+    ratings = ratings_with_hits() + [(5, movie % 40, float(movie % 3 + 1)) for movie in range(200)]
+    configure(limits.RATINGS_PER_BLOCK.setting, 400)
+    matrix = RatingMatrix(small_table(spark, ratings, TRIPLES))
+    # Without their ids the single ratings cannot be joined to any vector.
+    matrix.rows = matrix.rows.drop("user_id", "movie_id")
+    [found] = matrix.run_trials([als.Trial(AlsSettings(2, 1, 0.1), range(70, 100))])
+    train, test = within(ratings, range(70)), within(ratings, range(70, 100))
+    fitted = brute_force.alternate(train, vectors_of(matrix.random_start([Run(2, 0.1)], defaults.SEED)), 1)
+    assert (*found[:3], found.baseline_rmse) == counted_by_hand(train, test)
+    assert found.rmse == pytest.approx(root_mean_square(errors(test, *fitted)))
+
+
 def test_held_out_predictions_are_as_good_as_an_independent_fit(spark, given, stored, independent_fit, reported):
     rows = training.als_holdout_predictions(spark, given).collect()
     held_out = within(stored, range(80, 100))
