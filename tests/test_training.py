@@ -177,6 +177,19 @@ def test_trials_are_scored_in_the_blocks_even_for_hits_and_split_users(spark, co
     assert found.rmse == pytest.approx(root_mean_square(errors(test, *fitted)))
 
 
+def test_a_grid_too_wide_for_a_block_is_fitted_in_several_passes(spark):
+    matrix = RatingMatrix(small_table(spark, ratings_with_hits(), TRIPLES))
+    trials = [als.Trial(settings, range(64, 80)) for settings in als.grid_of([2, 3], [1], [0.01, 0.1])]
+    together = matrix.run_trials(trials)
+    with (
+        patch.object(als, "_NUMBERS_PER_BLOCK", 7 * matrix.vectors_per_block),
+        patch.object(matrix, "alternate", wraps=matrix.alternate) as passes,
+    ):
+        apart = matrix.run_trials(trials)
+    assert [[run.rank for run in call.args[0]] for call in passes.call_args_list] == [[2, 2, 3], [3]]
+    assert np.array(apart) == pytest.approx(np.array(together), rel=1e-9)
+
+
 def test_held_out_predictions_are_as_good_as_an_independent_fit(spark, given, stored, independent_fit, reported):
     rows = training.als_holdout_predictions(spark, given).collect()
     held_out = within(stored, range(80, 100))
