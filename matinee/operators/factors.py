@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot, is_sound
-from matinee.operators.joins import Salting, lookup
+from matinee.operators.joins import Salting, hashed, lookup, lookup_long_tail
 from matinee.operators.ratings import Audience, listed_movies, ratings, restrict_to
 
 
@@ -63,11 +63,11 @@ def stored_ratings_with(
 ) -> DataFrame:
     """Like `lookup_both`, for the `ratings` in user documents.
 
-    The user's row is joined while the ratings are still nested, so they are shuffled one by one only once.
+    The user's row is joined while the ratings are still nested. Only those of rare movies are shuffled one by one.
     """
-    attached = documents.join(users.withColumnRenamed("user_id", "_id"), "_id", how)
+    attached = documents.join(hashed(users.withColumnRenamed("user_id", "_id")), "_id", how)
     rated = ratings(attached, *carried, *users.drop("user_id").columns)
-    return lookup(rated, movies, "movie_id", how, salting=Salting(listed_movies(documents), "movie_id"))
+    return lookup_long_tail(rated, movies, "movie_id", how, listed_movies(documents))
 
 
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:

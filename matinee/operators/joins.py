@@ -23,6 +23,8 @@ _MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1_000
 _BYTES_PER_CORE = 32 * 2**20
 _BYTES_PER_PARTITION = 2**20
+_MAX_COMMON_KEYS = 20_000
+_HASHED_BYTES_PER_PARTITION = 32 * 2**20
 
 
 def _bytes_of(plan: JavaObject) -> int:
@@ -135,6 +137,28 @@ def lookup(
     return salting.scatter(facts).join(salting.replicate(dimension), salting.join_columns, how).drop(_SALT)
 
 
+def hashed(dimension: DataFrame) -> DataFrame:
+    """Have a shuffled join hold only ``dimension`` in memory, if its partitions are small, and sort neither side."""
+    fits = _likely_bytes(dimension) <= shuffle_partitions(dimension.sparkSession) * _HASHED_BYTES_PER_PARTITION
+    return dimension.hint("shuffle_hash") if fits and not fits_broadcast(dimension) else dimension
+
+
+def lookup_long_tail(facts: DataFrame, dimension: DataFrame, key: str, how: str, keys: DataFrame) -> DataFrame:
+    """Like `lookup`, for ``facts`` without null keys that are cheaper to compute twice than to shuffle.
+
+    The rows of the commonest keys meet a broadcast of just those keys and stay where they are. Only the long tail is
+    shuffled, and it has no hot key. ``keys`` is a cheap table with the keys of ``facts``. A sample of it is enough,
+    since it only decides where rows are joined and never which.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    seen = keys.select(key).sample(_PROBE_SHARE, seed=0).groupBy(key).count().where(F.col("count") >= _MIN_SIGHTINGS)
+    common = F.broadcast(materialize(seen.orderBy(F.desc("count"), key).limit(_MAX_COMMON_KEYS).select(key)))
+    common_rows = F.broadcast(dimension.join(common, key, "left_semi"))
+    head = facts.join(common, key, "left_semi").join(common_rows, key, how)
+    return head.unionByName(facts.join(common, key, "left_anti").join(hashed(dimension), key, how))
+
+
 class ArrangedFacts(NamedTuple):
     """Rows that are already salted, partitioned and sorted for joins on one key."""
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import Salting, lookup, repeated_lookup
+from matinee.operators.joins import Salting, lookup, lookup_long_tail, repeated_lookup
 from matinee.operators.ranking import latest_per_key, number_rows, top_per_group
 from matinee.session import small_table
 from tests.compare import assert_rows, plan_of, rows_of
@@ -33,6 +33,14 @@ def test_salting_keeps_every_task_near_its_fair_share(facts, dimension, as_if_la
     assert sizes.agg(F.max("count")).first()[0] < 1.75 * ROWS / 8
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_long_tail_join_gives_the_rows_of_a_plain_one_without_sorting(facts, dimension, as_if_large, how):
+    keyed = facts.fillna(450)
+    joined = lookup_long_tail(keyed, dimension, "key", how, keyed)
+    assert "Sort" not in plan_of(joined)
+    assert rows_of(joined) == rows_of(keyed.join(dimension, "key", how))
+
+
 def test_evenly_spread_keys_are_not_salted(spark):
     assert not Salting(spark.range(ROWS), "id").has_hot_keys
 
