@@ -24,10 +24,14 @@ def genre_rows(movies: DataFrame) -> DataFrame:
     return tokens.select("movie_id", (F.col("offset") + 1).alias("position"), "genre", "title")
 
 
+def genre_lists(movies: DataFrame) -> DataFrame:
+    """Each ``movie_id`` with the array of its distinct genres as ``genre``."""
+    return catalogue(movies).select("movie_id", distinct_genres("genres").alias("genre"))
+
+
 def by_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Repeat each row for every distinct ``genre`` of its movie; rows without any drop out."""
-    genres = catalogue(movies).select("movie_id", distinct_genres("genres").alias("genre"))
-    return lookup(rows, genres, "movie_id").withColumn("genre", F.explode("genre"))
+    return lookup(rows, genre_lists(movies), "movie_id").withColumn("genre", F.explode("genre"))
 
 
 def link_rows(links: DataFrame) -> DataFrame:

@@ -60,6 +60,11 @@ def partitions_for(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows.sparkSession), max(cores, _likely_bytes(rows) // _BYTES_PER_PARTITION))
 
 
+def partitions_to_unnest(rows: DataFrame) -> int:
+    """Partitions in proportion to the stored size of nested ``rows``, which take far more room once unnested."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, _likely_bytes(rows) // _BYTES_PER_PARTITION)
+
+
 def salt_of(rows: DataFrame, salts: int) -> Column:
     """One of ``salts`` numbers per row. A retried task must agree with the first, so it hashes the row.
 

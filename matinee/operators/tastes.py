@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from matinee.functions.text import distinct_genres
 from matinee.functions.vectors import is_finite
-from matinee.operators.catalog import by_genre, catalogue
+from matinee.operators.catalog import catalogue, genre_lists
 from matinee.operators.descriptions import flatten
+from matinee.operators.joins import lookup_long_tail, partitions_to_unnest
 from matinee.operators.ranking import top_per_group
-from matinee.operators.ratings import ratings
+from matinee.operators.ratings import listed_movies, ratings
 from matinee.operators.segments import DEMOGRAPHICS, SEGMENT, by_segment
 
 
 def _user_genre_totals(users: DataFrame, movies: DataFrame, *carried: str) -> DataFrame:
-    rated = by_genre(ratings(users, *carried).drop("position"), movies)
+    """Ratings are dealt by user before they are added up, so that no task holds the totals of very many users."""
+    rated = ratings(users, *carried).drop("position")
+    rated = lookup_long_tail(rated, genre_lists(movies), "movie_id", "inner", listed_movies(users))
+    rated = rated.repartition(partitions_to_unnest(users), "user_id").withColumn("genre", F.explode("genre"))
     totals = [F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")]
     return rated.groupBy("user_id", "genre", *carried).agg(*totals)
 

@@ -1,8 +1,11 @@
 """Jobs over the stored ratings move and hold few of them when a hit draws most."""
 
+import re
+
 import pytest
 
-from matinee.plans import evaluation
+from matinee.operators import joins
+from matinee.plans import evaluation, insights
 from tests.compare import assert_rows, plan_of
 from tests.samples import write_collections
 
@@ -31,3 +34,18 @@ def test_predictions_shuffle_only_the_ratings_of_rare_movies(spark, one_hit, as_
     rows = evaluation.actual_vs_predicted(spark, one_hit)
     assert_hits_stay_in_place(rows)
     assert_rows(rows.groupBy("rating", "prediction").count(), [(5, 5.0, USERS * REPEATS), (1, 5.0, USERS)])
+
+
+def partitions_by_user(rows):
+    [count] = re.findall(r"hashpartitioning\(user_id#.*?(\d+)\)", plan_of(rows))
+    return int(count)
+
+
+def test_genre_profiles_take_more_tasks_for_more_users(spark, one_hit, as_if_large, monkeypatch):
+    size = joins.estimated_bytes(spark.read.parquet(f"{one_hit}/users.parquet"))
+    wanted = 2 * spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr(joins, "_BYTES_PER_PARTITION", max(1, size // wanted))
+    rows = insights.user_genre_profiles(spark, one_hit)
+    assert partitions_by_user(rows) >= wanted
+    expected = [("Drama", REPEATS + 1, 1, USERS), ("War", REPEATS, 2, USERS)]
+    assert_rows(rows.groupBy("genre", "n_ratings", "rank").count(), expected)
