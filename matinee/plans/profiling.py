@@ -29,6 +29,8 @@ COMPLETENESS = f"SELECT count(*) AS n_movies, {_PRESENT_COUNTS} FROM movies"
 
 # Movies and users are counted apart: two distinct counts in one aggregate would triple the rows shuffled.
 # In the one join on single ratings, those of the 100 most-rated movies are salted over 256 keys each.
+# Only the movies are held in memory there; the ratings stream past them unsorted. They are then dealt by user, so
+# that each pair of a user and a language is remembered by one task and not by nearly all.
 RATINGS_BY_LANGUAGE = """
 WITH ratings AS (
     SELECT _id AS user_id, movieid, rating FROM users LATERAL VIEW inline(movies) entry
@@ -48,9 +50,11 @@ salted_ratings AS (
 salted_languages AS (
     SELECT /*+ BROADCAST(hits) */ movieid, original_language, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
     FROM languages LEFT JOIN hits USING (movieid)),
+heard AS (
+    SELECT /*+ SHUFFLE_HASH(salted_languages), REPARTITION(user_id) */ user_id, original_language
+    FROM salted_ratings JOIN salted_languages USING (movieid, salt)),
 audiences AS (
-    SELECT original_language AS language, count(DISTINCT user_id) AS n_users
-    FROM salted_ratings JOIN salted_languages USING (movieid, salt) GROUP BY original_language)
+    SELECT original_language AS language, count(DISTINCT user_id) AS n_users FROM heard GROUP BY original_language)
 SELECT original_language, n_ratings, n_movies, n_users, mean_rating
 FROM volumes JOIN audiences ON original_language <=> language
 """

@@ -65,7 +65,7 @@ def test_the_language_report_spreads_a_hit_movie_over_many_join_keys(spark, tmp_
         movies_full=[(7, None, None, None, None), (1_599, None, None, None, None)],
     )
     result = profiling.sql_over_tables(spark, source)
-    assert re.search(r"SortMergeJoin \[movieid#\d+L, salt#", plan_of(result))
+    assert re.search(r"ShuffledHashJoin \[movieid#\d+L, salt#", plan_of(result))
     assert_rows(result, [(None, 601, 2, 600, 3_001 / 601)])
     definitions = profiling.RATINGS_BY_LANGUAGE.rpartition("\nSELECT")[0]
     largest = f"{definitions} SELECT count(*) AS n FROM salted_ratings GROUP BY movieid, salt ORDER BY n DESC"
