@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from matinee.functions.batches import tiles, to_lists, to_matrix
 from matinee.operators.factors import both_sides
-from matinee.operators.joins import Salting, lookup, repeated_lookup
+from matinee.operators.joins import Salting, lookup
+from matinee.operators.solvers import BlockedRatings
 from matinee.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 # Ids in ascending order, and a row of numbers for each.
 Keyed = Iterator[tuple[np.ndarray, np.ndarray]]
 
-_BIAS_PASSES_PER_QUERY = 3
-
 
 def _added_up(parts: Keyed) -> Keyed:
     """Add up the rows of each id. The last id of a part is held back, as the next part may continue it."""
@@ -100,19 +99,7 @@ def fit_biases(ratings: DataFrame, iterations: int, damping: float) -> DataFrame
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
-    mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
-    centred = ratings.select("user_id", "movie_id", (F.col("rating") - mean).alias("excess"))
-
-    def biases(rated: DataFrame, key: str) -> DataFrame:
-        bias = F.sum(F.col("excess") - F.col("bias")) / (F.count("*") + damping)
-        return rated.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
-
-    with repeated_lookup(centred, "movie_id") as by_movie, repeated_lookup(centred, "user_id") as by_user:
-        movies = biases(centred.withColumn("bias", F.lit(0.0)), "movie_id")
-        for done in range(2, iterations + 1):
-            movies = biases(by_user.join(biases(by_movie.join(movies), "user_id")), "movie_id")
-            if done % _BIAS_PASSES_PER_QUERY == 0 or done == iterations:
-                movies = materialize(movies)
-        users = materialize(biases(by_movie.join(movies), "user_id"))
-    fitted = both_sides(users, movies)
-    return fitted.select("side", "id", "n_ratings", (F.col("bias") + mean).alias("expected_rating"))
+    blocked = BlockedRatings(ratings)
+    expected = F.col("features")[0] + (blocked.mean or 0.0)
+    fitted = both_sides(*blocked.biases(iterations, damping))
+    return fitted.select("side", "id", "n_ratings", expected.alias("expected_rating"))

@@ -151,6 +151,23 @@ def test_hits_are_summed_in_the_blocks_of_their_users(spark, only_hits):
         assert_rows(found, [(key, sizes[key], vector.tolist()) for key, vector in vectors.items()])
 
 
+def test_biases_are_fitted_in_blocks_and_follow_the_definition(spark, configure):
+    ratings = ratings_with_hits() + [(5, movie % 40, float(movie % 3 + 1)) for movie in range(200)]
+    average, biases = mean(rating for *_, rating in ratings), [Counter(), Counter()]
+    counts = [Counter(rating[side] for rating in ratings) for side in (0, 1)]
+    for side in (1, 0, 1, 0):
+        biases[side] = Counter()
+        for *ids, rating in ratings:
+            excess = rating - average - biases[1 - side][ids[1 - side]]
+            biases[side][ids[side]] += excess / (counts[side][ids[side]] + 3)
+    configure(limits.RATINGS_PER_BLOCK.setting, 400)
+    with patch.object(least_squares, "BlockedRatings", wraps=solvers.BlockedRatings) as blocked:
+        found = least_squares.fit_biases(small_table(spark, ratings, TRIPLES), 2, 3)
+    blocked.assert_called_once()
+    sides = zip(("user", "movie"), counts, biases)
+    assert_rows(found, [(side, key, sizes[key], average + own[key]) for side, sizes, own in sides for key in sizes])
+
+
 def test_trials_that_share_passes_equal_fits_of_their_own(spark, awkward):
     ratings = brute_force.stored_ratings(awkward)
     matrix = RatingMatrix(small_table(spark, ratings, TRIPLES), blocks=3)
