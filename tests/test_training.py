@@ -168,6 +168,13 @@ def test_biases_are_fitted_in_blocks_and_follow_the_definition(spark, configure)
     assert_rows(found, [(side, key, sizes[key], average + own[key]) for side, sizes, own in sides for key in sizes])
 
 
+def test_more_ratings_give_more_slices_and_not_more_copies_of_each_vector(spark):
+    table = spark.range(600_000).selectExpr("id div 20 AS user_id", "id % 9973 AS movie_id", "3 AS rating")
+    with patch.object(type(spark.sparkContext), "defaultParallelism", 2):
+        matrix = RatingMatrix(table)
+    assert (matrix.blocks, matrix._lists["user"].count()) == (2, 4)
+
+
 def test_trials_that_share_passes_equal_fits_of_their_own(spark, awkward):
     ratings = brute_force.stored_ratings(awkward)
     matrix = RatingMatrix(small_table(spark, ratings, TRIPLES), blocks=3)
