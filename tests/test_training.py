@@ -12,7 +12,7 @@ import pytest
 from matinee import defaults, limits
 from matinee.operators import als, least_squares, solvers
 from matinee.operators.als import AlsSettings, RatingMatrix
-from matinee.operators.factors import sound_vectors
+from matinee.operators.factors import FactorModel, sound_vectors
 from matinee.operators.solvers import Run
 from matinee.plans import recommendations, training
 from matinee.session import small_table
@@ -303,6 +303,17 @@ def test_a_warm_start_follows_the_definition(spark, awkward, tmp_path):
     assert training.als_load(spark, awkward, model=str(tmp_path)).count() == len(users) + len(movies)
 
 
+def test_a_warm_start_is_the_same_in_many_slices(spark, monkeypatch):
+    monkeypatch.setattr(solvers, "_RATINGS_PER_SLICE", 50)
+    monkeypatch.setattr(solvers, "_LEAST_RATINGS_PER_TASK", 400)
+    ratings, known = ratings_with_hits(), {0: [1.0, 0.5], 4: [0.25, 2.0]}
+    movies = small_table(spark, known.items(), "movie_id bigint, features array<double>")
+    model = als.continue_from(small_table(spark, ratings, TRIPLES), FactorModel(None, movies, 2), 0.1, 2)
+    start = defaultdict(lambda: np.zeros(2), {movie: np.array(vector) for movie, vector in known.items()})
+    for found, vectors in zip((model.users, model.movies), brute_force.alternate(ratings, start, 2)):
+        assert_rows(found.drop("n_ratings"), [(key, vector.tolist()) for key, vector in vectors.items()])
+
+
 def test_folding_in_solves_only_missing_users_and_stores_them(spark, awkward, tmp_path):
     known, movies = (brute_force.vectors_in(awkward, name, 10) for name in ("user_factors", "movie_factors"))
     ratings = [r for r in brute_force.stored_ratings(awkward) if r[0] not in known and r[1] in movies]
