@@ -1,15 +1,17 @@
 """Jobs over the stored ratings move and hold few of them when a hit draws most."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from matinee.operators import joins
+from matinee.operators import factors, joins
 from matinee.plans import evaluation, insights
 from tests.compare import assert_rows, plan_of
 from tests.samples import write_collections
 
 USERS, REPEATS = 100, 50
+RMSE = 4 / (REPEATS + 1) ** 0.5
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,13 @@ def test_predictions_shuffle_only_the_ratings_of_rare_movies(spark, one_hit, as_
     assert_rows(rows.groupBy("rating", "prediction").count(), [(5, 5.0, USERS * REPEATS), (1, 5.0, USERS)])
 
 
+def test_saved_models_are_compared_without_shuffling_the_hits(spark, one_hit, as_if_large):
+    with patch.object(factors, "lookup_long_tail", wraps=joins.lookup_long_tail) as join:
+        rows = evaluation.best_params(spark, one_hit)
+    assert_hits_stay_in_place(joins.lookup_long_tail(*join.call_args.args))
+    assert_rows(rows.select("n_scored", "rmse", "is_best"), [(USERS * (REPEATS + 1), RMSE, True)])
+
+
 def partitions_by_user(rows):
     [count] = re.findall(r"hashpartitioning\(user_id#.*?(\d+)\)", plan_of(rows))
     return int(count)
