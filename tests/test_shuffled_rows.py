@@ -45,6 +45,12 @@ def test_saved_models_are_compared_without_shuffling_the_hits(spark, one_hit, as
     assert_rows(rows.select("n_scored", "rmse", "is_best"), [(USERS * (REPEATS + 1), RMSE, True)])
 
 
+def test_segments_are_measured_without_shuffling_the_hits(spark, one_hit, as_if_large):
+    rows = evaluation.rmse_by_segment(spark, one_hit)
+    assert_hits_stay_in_place(rows)
+    assert_rows(rows.select("dim_value", "rmse"), [(value, RMSE) for value in ("F", "30", "cook", None)])
+
+
 def partitions_by_user(rows):
     [count] = re.findall(r"hashpartitioning\(user_id#.*?(\d+)\)", plan_of(rows))
     return int(count)
