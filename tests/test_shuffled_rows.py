@@ -64,3 +64,10 @@ def test_genre_profiles_take_more_tasks_for_more_users(spark, one_hit, as_if_lar
     assert partitions_by_user(rows) >= wanted
     expected = [("Drama", REPEATS + 1, 1, USERS), ("War", REPEATS, 2, USERS)]
     assert_rows(rows.groupBy("genre", "n_ratings", "rank").count(), expected)
+
+
+def test_segment_totals_are_dealt_by_user_before_they_are_added_up(spark, one_hit, as_if_large):
+    rows = insights.genre_ratings_by_demographic(spark, one_hit)
+    assert re.search(r"hashpartitioning\(user_id#\d+L, \d+\), REPARTITION_BY_NUM", plan_of(rows))
+    overall = rows.where("dimension = 'all'").select("genre", "n_ratings", "n_users")
+    assert_rows(overall, [("Drama", USERS * (REPEATS + 1), USERS), ("War", USERS * REPEATS, USERS)])
