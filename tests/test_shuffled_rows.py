@@ -51,6 +51,12 @@ def test_segments_are_measured_without_shuffling_the_hits(spark, one_hit, as_if_
     assert_rows(rows.select("dim_value", "rmse"), [(value, RMSE) for value in ("F", "30", "cook", None)])
 
 
+def test_a_model_is_measured_without_shuffling_the_hits(spark, one_hit, as_if_large):
+    rows = evaluation.als_evaluate(spark, one_hit)
+    assert_hits_stay_in_place(rows)
+    assert_rows(rows.drop("mae"), [(USERS * (REPEATS + 1), 0, RMSE)])
+
+
 def partitions_by_user(rows):
     [count] = re.findall(r"hashpartitioning\(user_id#.*?(\d+)\)", plan_of(rows))
     return int(count)
