@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from statistics import mean
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from matinee.plans import recommendations, training
 from matinee.session import small_table
 from matinee.sources.collections import read_collection
 from matinee.sources.models import ModelRegistry, ModelStore
+from matinee.sources.scratch import shared_folder
 from tests import brute_force
 from tests.brute_force import bucket, errors, root_mean_square, swapped
 from tests.compare import assert_rows, plan_of, rows_of
@@ -137,6 +139,29 @@ def test_a_fit_leaves_no_shuffle_files_behind(spark):
     assert not shuffle_files() - before
 
 
+@pytest.fixture
+def scratch_tables(spark):
+    """Counts the intermediate tables that the test has made and that are still on disk."""
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.rglob("_SUCCESS"))
+    return lambda: len(set(folder.rglob("_SUCCESS")) - earlier)
+
+
+def test_more_iterations_take_no_more_room(spark, scratch_tables):
+    matrix, runs = RatingMatrix(small_table(spark, ratings_with_hits(), TRIPLES), blocks=2), [Run(2, 0.1)]
+    before = scratch_tables()
+    stops = matrix.alternate(runs, matrix.random_start(runs, defaults.SEED), [1, 2, 3])
+    found = [(users.count(), movies.count(), scratch_tables() - before) for _, users, movies in stops]
+    assert found == [(300, 10, 2)] * 3
+
+
+def test_trials_leave_no_vectors_behind(spark, scratch_tables):
+    matrix = RatingMatrix(small_table(spark, ratings_with_hits(), TRIPLES))
+    before = scratch_tables()
+    matrix.run_trials([als.Trial(AlsSettings(2, 1, 0.1), range(64, 80))])
+    assert scratch_tables() == before
+
+
 @pytest.mark.parametrize("only_hits", [False, True])
 def test_hits_are_summed_in_the_blocks_of_their_users(spark, only_hits):
     ratings = [rating for rating in ratings_with_hits() if rating[1] < 3 or not only_hits]
