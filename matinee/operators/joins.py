@@ -148,12 +148,15 @@ def hashed(dimension: DataFrame) -> DataFrame:
     return dimension.hint("shuffle_hash") if fits and not fits_broadcast(dimension) else dimension
 
 
-def lookup_long_tail(facts: DataFrame, dimension: DataFrame, key: str, how: str, keys: DataFrame) -> DataFrame:
+def lookup_long_tail(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, keys: DataFrame, *, partitions: int | None = None
+) -> DataFrame:
     """Like `lookup`, for ``facts`` without null keys that are cheaper to compute twice than to shuffle.
 
     The rows of the commonest keys meet a broadcast of just those keys and stay where they are. Only the long tail is
     shuffled, and it has no hot key. ``keys`` is a cheap table with the keys of ``facts``. A sample of it is enough,
-    since it only decides where rows are joined and never which.
+    since it only decides where rows are joined and never which. With ``partitions``, at least so many tasks join
+    the tail.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
@@ -161,7 +164,10 @@ def lookup_long_tail(facts: DataFrame, dimension: DataFrame, key: str, how: str,
     common = F.broadcast(materialize(seen.orderBy(F.desc("count"), key).limit(_MAX_COMMON_KEYS).select(key)))
     common_rows = F.broadcast(dimension.join(common, key, "left_semi"))
     head = facts.join(common, key, "left_semi").join(common_rows, key, how)
-    return head.unionByName(facts.join(common, key, "left_anti").join(hashed(dimension), key, how))
+    tail = facts.join(common, key, "left_anti")
+    if partitions:
+        tail = tail.repartition(max(partitions, partitions_for(dimension)), key)
+    return head.unionByName(tail.join(hashed(dimension), key, how))
 
 
 class ArrangedFacts(NamedTuple):

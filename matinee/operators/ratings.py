@@ -34,6 +34,12 @@ def entry_count(entries: Column | str) -> Column:
     return F.coalesce(F.array_size(entries), F.lit(0)).cast("bigint")
 
 
+def dealt(users: DataFrame, partitions: int, *carried: str) -> DataFrame:
+    """The documents over so many ``partitions``. Lists travel as two plain arrays, which is the smaller form."""
+    plain = users.select("_id", *carried, "movies.movieid", "movies.rating").repartition(partitions, "_id")
+    return plain.select("_id", *carried, F.arrays_zip("movieid", "rating").alias("movies"))
+
+
 def entries(users: DataFrame, *carried: str) -> DataFrame:
     """One row per list entry, null ones too: ``user_id``, ``position`` from 1, ``movie_id``, ``rating``."""
     listed = users.select("_id", *carried, F.posexplode("movies").alias("offset", "entry"))

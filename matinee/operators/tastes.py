@@ -9,15 +9,24 @@ from matinee.operators.catalog import catalogue, genre_lists
 from matinee.operators.descriptions import flatten
 from matinee.operators.joins import lookup_long_tail, partitions_to_unnest
 from matinee.operators.ranking import top_per_group
-from matinee.operators.ratings import listed_movies, ratings
+from matinee.operators.ratings import dealt, listed_movies, ratings
 from matinee.operators.segments import DEMOGRAPHICS, SEGMENT, by_segment
 
+# A task that only passes ratings on can hold those of this many tasks that add them up.
+_SHARES_PER_SENDER = 4
+
 
 def _user_genre_totals(users: DataFrame, movies: DataFrame, *carried: str) -> DataFrame:
-    """Ratings are dealt by user before they are added up, so that no task holds the totals of very many users."""
-    rated = ratings(users, *carried).drop("position")
-    rated = lookup_long_tail(rated, genre_lists(movies), "movie_id", "inner", listed_movies(users))
-    rated = rated.repartition(partitions_to_unnest(users), "user_id").withColumn("genre", F.explode("genre"))
+    """Ratings are dealt by user before they are added up, so that no task holds the totals of very many users.
+
+    A task buffers all that it sends to many others. The documents are therefore dealt out while still nested, and
+    every step that sends single ratings has a number of tasks that follows the input.
+    """
+    partitions = partitions_to_unnest(users)
+    senders = max(users.sparkSession.sparkContext.defaultParallelism, partitions // _SHARES_PER_SENDER)
+    rated = ratings(dealt(users, senders, *carried), *carried).drop("position")
+    rated = lookup_long_tail(rated, genre_lists(movies), "movie_id", "inner", listed_movies(users), partitions=senders)
+    rated = rated.repartition(partitions, "user_id").withColumn("genre", F.explode("genre"))
     totals = [F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")]
     return rated.groupBy("user_id", "genre", *carried).agg(*totals)
 

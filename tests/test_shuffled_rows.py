@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from matinee.operators import factors, joins
+from matinee.operators import factors, joins, tastes
 from matinee.plans import evaluation, insights
 from tests.compare import assert_rows, plan_of
 from tests.samples import write_collections
@@ -77,3 +77,13 @@ def test_segment_totals_are_dealt_by_user_before_they_are_added_up(spark, one_hi
     assert re.search(r"hashpartitioning\(user_id#\d+L, \d+\), REPARTITION_BY_NUM", plan_of(rows))
     overall = rows.where("dimension = 'all'").select("genre", "n_ratings", "n_users")
     assert_rows(overall, [("Drama", USERS * (REPEATS + 1), USERS), ("War", USERS * REPEATS, USERS)])
+
+
+def test_more_users_are_unnested_and_joined_to_genres_by_more_tasks(spark, one_hit, as_if_large):
+    senders = spark.sparkContext.defaultParallelism + 9
+    with patch.object(tastes, "partitions_to_unnest", return_value=4 * senders):
+        rows = insights.genre_ratings_by_demographic(spark, one_hit)
+    for key in ("_id", "movie_id"):
+        assert re.search(rf"hashpartitioning\({key}#\d+L, {senders}\), REPARTITION_BY_NUM", plan_of(rows))
+    by_age = rows.where("dimension = 'age'").select("genre", "n_ratings", "n_users")
+    assert_rows(by_age, [("Drama", USERS * (REPEATS + 1), USERS), ("War", USERS * REPEATS, USERS)])
