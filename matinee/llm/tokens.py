@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -63,23 +64,30 @@ def tokenise_into_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int,
 class CachingEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but has it look at each distinct word only once.
 
-    A byte-level tokenizer always starts anew at a space that precedes a word, so texts can be cut into chunks there.
-    For any other tokenizer a chunk is a whole text.
+    A byte-level tokenizer always starts anew at a space that precedes a word, on both sides of a line feed that does,
+    and where letters or digits end. Texts are cut into chunks there, so that a known word is not new again beside
+    other punctuation. For any other tokenizer a chunk is a whole text.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(self._tokenizer)
+        self._starts_word, self._ends_word = _word_edges(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the position at which each text ends."""
         data, bounds = flat_bytes(texts)
+        pairs = (data[:-1].astype(np.uint16) << 8) | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut[1 : len(data)] = self._ends_word[pairs]
+        starts_word = np.append(self._starts_word[pairs], False)
+        # White space that ends a text does not precede the first word of the next.
+        starts_word[bounds - 1] = False
+        starts = np.flatnonzero(starts_word)
+        is_cut[starts] = True
+        is_cut[starts[data[starts] == ord("\n")] + 1] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -105,13 +113,20 @@ class CachingEncoder:
             yield to_lists(np.array(encoding.ids, TOKEN), sizes)
 
 
-def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
-    """Marks the bytes for which a text can be cut ahead of the space before them without changing its ids."""
+def _word_edges(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the pairs of bytes ahead of which, and those between which, a text can be cut without changing its ids."""
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     added = tokenizer.get_added_tokens_decoder().values()
-    safe = np.zeros(256, bool)
+    starts, ends = np.zeros((2, 256, 256), bool)
     byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     if byte_level and tokenizer.normalizer is None and not any(token.rstrip or " " in token.content for token in added):
-        safe[ord("!") :] = True
-        safe[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return safe
+        starts[ord(" "), ord("!") :] = True
+        starts[ord("\n"), ord("!") :] = not any("\n" in token.content for token in added)
+        starts[:, [*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
+        if not any(token.single_word for token in added):
+            in_word = np.array([chr(byte).isalnum() for byte in range(128)])
+            ends[:128, :128] = np.outer(in_word, ~in_word)
+        for token in added:
+            for pair in pairwise(token.content.encode()):
+                ends[pair] = False
+    return starts.ravel(), ends.ravel()

@@ -3,13 +3,14 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from matinee.llm.jobs import TOKENIZER_FILE, pack_documents
 from matinee.llm.packing import assemble_sequences, best_fit_decreasing, pack, reduce_by_dominance
@@ -83,6 +84,25 @@ def test_the_caching_encoder_agrees_with_the_tokenizer(name, parts):
     assert [text.tolist() for text in np.split(ids, ends[:-1])] == expected
 
 
+def test_a_known_word_is_not_tokenised_again_beside_other_punctuation():
+    fresh, text = CachingEncoder(tokenizer().to_str()), "tea, cake.\ntea.\ncake, tea"
+    fresh.encode(pa.array(["tea tea", "cake cake", ",", ".", "\n"]))
+    with patch.object(fresh, "_tokenizer", None):
+        ids, _ = fresh.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer().encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("content", ["a.", "ab", "\nb", "b\n", ".1"])
+@pytest.mark.parametrize("option", ["normalized", "single_word", "lstrip"])
+def test_cuts_respect_added_tokens(content, option):
+    extended = Tokenizer.from_file(tokenizer_path())
+    extended.add_tokens([AddedToken(content, **{option: True})])
+    strings = list(map("".join, np.random.default_rng(0).choice([*"aabb1._' \n\né"], (2_000, 8))))
+    ids, ends = CachingEncoder(extended.to_str()).encode(pa.array(strings))
+    expected = [extended.encode(text, add_special_tokens=False).ids for text in strings]
+    assert [text.tolist() for text in np.split(ids, ends[:-1])] == expected
+
+
 @hypothesis.settings(deadline=None, max_examples=500)
 @hypothesis.given(st.lists(st.integers(1, CAPACITY) | st.integers(6, 14), max_size=9))
 def test_the_reduction_never_costs_a_sequence(lengths):
