@@ -162,6 +162,13 @@ def test_trials_leave_no_vectors_behind(spark, scratch_tables):
     assert scratch_tables() == before
 
 
+def test_only_the_saved_model_outlasts_the_training(spark, awkward, scratch_tables, tmp_path):
+    users, store = read_collection(spark, awkward, "users"), ModelStore(spark, str(tmp_path))
+    saved, _ = training.load_or_train(users, store, grid=[(2, 1, 0.1)])
+    assert scratch_tables() == 0
+    assert set(vectors_of(saved.model.users)) == {u for u, *_ in within(brute_force.stored_ratings(awkward), range(80))}
+
+
 @pytest.mark.parametrize("only_hits", [False, True])
 def test_hits_are_summed_in_the_blocks_of_their_users(spark, only_hits):
     ratings = [rating for rating in ratings_with_hits() if rating[1] < 3 or not only_hits]
