@@ -124,10 +124,10 @@ def compare_saved_models(
         padded = F.concat("features", F.array_repeat(F.lit(0).cast("float"), width - F.col("model_rank")))
         vectors = F.map_from_entries(F.collect_list(F.struct("model_name", padded)))
         sound = ranked.where(is_sound("features", F.col("model_rank")))
-        return materialize(sound.groupBy(key).agg(vectors.alias(name)))
+        return sound.groupBy(key).agg(vectors.alias(name))
 
     users = vectors_by_model(user_factors, "user_id", "users")
-    movies = vectors_by_model(movie_factors, "movie_id", "movies")
+    movies = materialize(vectors_by_model(movie_factors, "movie_id", "movies"))
     rows = stored_ratings_with(documents, users, movies, "inner")
     rows = rows.select("rating", "movies", F.explode("users").alias("model_name", "user"))
     rows = rows.withColumn("movie", F.try_element_at("movies", F.col("model_name")))

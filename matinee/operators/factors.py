@@ -67,7 +67,7 @@ def stored_ratings_with(
     """
     attached = documents.join(hashed(users.withColumnRenamed("user_id", "_id")), "_id", how)
     rated = ratings(attached, *carried, *users.drop("user_id").columns)
-    return lookup_long_tail(rated, movies, "movie_id", how, listed_movies(documents))
+    return lookup_long_tail(rated, movies, "movie_id", how, listed_movies(documents), owner="user_id")
 
 
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from matinee.session import shuffle_partitions
 from matinee.sources.scratch import materialize
 
 _SALT = "_salt"
+_CELL = "_cell"
 _PROBE_SHARE = 0.01
 _MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1_000
@@ -148,15 +149,42 @@ def hashed(dimension: DataFrame) -> DataFrame:
     return dimension.hint("shuffle_hash") if fits and not fits_broadcast(dimension) else dimension
 
 
+def _join_in_shards(facts: DataFrame, dimension: DataFrame, key: str, how: str, owner: str) -> DataFrame:
+    """Join without scattering the consecutive rows of one ``owner``, so that the shuffle compresses what they repeat.
+
+    ``dimension`` is cut into as few shards as fit a task each. While those are fewer than the cores, each is copied
+    to several tasks, which share the owners among them.
+    """
+    spark = facts.sparkSession
+    shards = max(2, math.ceil(_likely_bytes(dimension) / _HASHED_BYTES_PER_PARTITION))
+    if shards >= shuffle_partitions(spark):
+        return facts.join(hashed(dimension), key, how)
+    copies = math.ceil(spark.sparkContext.defaultParallelism / shards)
+
+    def in_cells(rows: DataFrame, copy: Column) -> DataFrame:
+        cell = F.pmod(F.hash(F.col(key).cast("bigint")), shards) * copies + F.col(_CELL)
+        return rows.withColumn(_CELL, copy).withColumn(_CELL, cell).repartitionById(shards * copies, _CELL)
+
+    copied = in_cells(dimension, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).hint("shuffle_hash")
+    return in_cells(facts, F.pmod(F.xxhash64(owner), copies).cast("int")).join(copied, [key, _CELL], how).drop(_CELL)
+
+
 def lookup_long_tail(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str, keys: DataFrame, *, partitions: int | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str,
+    keys: DataFrame,
+    *,
+    partitions: int | None = None,
+    owner: str | None = None,
 ) -> DataFrame:
     """Like `lookup`, for ``facts`` without null keys that are cheaper to compute twice than to shuffle.
 
     The rows of the commonest keys meet a broadcast of just those keys and stay where they are. Only the long tail is
     shuffled, and it has no hot key. ``keys`` is a cheap table with the keys of ``facts``. A sample of it is enough,
     since it only decides where rows are joined and never which. With ``partitions``, at least so many tasks join
-    the tail.
+    the tail. Where the keys are whole numbers and consecutive rows repeat wide columns, name their ``owner`` instead.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
@@ -165,6 +193,8 @@ def lookup_long_tail(
     common_rows = F.broadcast(dimension.join(common, key, "left_semi"))
     head = facts.join(common, key, "left_semi").join(common_rows, key, how)
     tail = facts.join(common, key, "left_anti")
+    if owner:
+        return head.unionByName(_join_in_shards(tail, dimension, key, how, owner))
     if partitions:
         tail = tail.repartition(max(partitions, partitions_for(dimension)), key)
     return head.unionByName(tail.join(hashed(dimension), key, how))

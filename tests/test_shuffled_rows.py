@@ -4,6 +4,7 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.operators import factors, joins, tastes
 from matinee.plans import evaluation, insights
@@ -57,6 +58,24 @@ def test_a_model_is_measured_without_shuffling_the_hits(spark, one_hit, as_if_la
     assert_rows(rows.drop("mae"), [(USERS * (REPEATS + 1), 0, RMSE)])
 
 
+def vector_table(spark, side, count):
+    return spark.range(count).selectExpr(f"id AS {side}_id", f"array(float(id)) AS {side}_features")
+
+
+@pytest.mark.parametrize(("how", "per_user"), [("inner", 50), ("left", 60)])
+def test_the_vectors_of_a_user_go_to_few_tasks_however_many_rare_movies_they_rated(spark, as_if_large, how, per_user):
+    listed = "transform(sequence(0L, 59L), movie -> named_struct('movieid', movie, 'rating', 3)) AS movies"
+    documents = spark.range(20).selectExpr("id AS _id", listed)
+    users, movies = vector_table(spark, "user", 20), vector_table(spark, "movie", 50)
+    rows = factors.stored_ratings_with(documents, users, movies, how)
+    assert not re.search(r"Exchange hashpartitioning\(movie_id", plan_of(rows))
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.user_id, row.task) for row in found}) == 20 * 2
+    assert sorted((row.user_id, row.movie_id, row.user_features, row.movie_features) for row in found) == [
+        (user, movie, [user], [movie] if movie < 50 else None) for user in range(20) for movie in range(per_user)
+    ]
+
+
 def partitions_by_user(rows):
     [count] = re.findall(r"hashpartitioning\(user_id#.*?(\d+)\)", plan_of(rows))
     return int(count)
