@@ -63,9 +63,12 @@ def stored_ratings_with(
 ) -> DataFrame:
     """Like `lookup_both`, for the `ratings` in user documents.
 
-    The user's row is joined while the ratings are still nested. Only those of rare movies are shuffled one by one.
+    The user's row is joined while the ratings are still nested, in two plain arrays, which is their smaller form.
+    Only those of rare movies are shuffled one by one.
     """
-    attached = documents.join(hashed(users.withColumnRenamed("user_id", "_id")), "_id", how)
+    plain = documents.select("_id", *carried, "movies.movieid", "movies.rating")
+    attached = plain.join(hashed(users.withColumnRenamed("user_id", "_id")), "_id", how)
+    attached = attached.withColumn("movies", F.arrays_zip("movieid", "rating"))
     rated = ratings(attached, *carried, *users.drop("user_id").columns)
     return lookup_long_tail(rated, movies, "movie_id", how, listed_movies(documents), owner="user_id")
 

@@ -52,6 +52,19 @@ def test_segments_are_measured_without_shuffling_the_hits(spark, one_hit, as_if_
     assert_rows(rows.select("dim_value", "rmse"), [(value, RMSE) for value in ("F", "30", "cook", None)])
 
 
+def test_rating_lists_meet_the_user_vectors_as_plain_arrays(spark, tmp_path, as_if_large):
+    lists = [[None, (7, 4), (None, 3), (7, None), (8, 2), (7, 4)], None, []]
+    source = write_collections(
+        tmp_path,
+        users=[(user, "F", 30, "cook", listed) for user, listed in enumerate(lists)],
+        user_factors=[(0, "als_model", [0.5] * 10)],
+        movie_factors=[(7, "als_model", [1.0] * 10)],
+    )
+    rows = evaluation.rmse_by_segment(spark, source)
+    assert re.search(r"Exchange hashpartitioning\(_id#.*\n.*Project .*movies#\d+\.movieid AS", plan_of(rows))
+    assert_rows(rows.drop("dimension"), [(value, 2, 1, 1.0, 1.0) for value in ("F", "30", "cook", None)])
+
+
 def test_a_model_is_measured_without_shuffling_the_hits(spark, one_hit, as_if_large):
     rows = evaluation.als_evaluate(spark, one_hit)
     assert_hits_stay_in_place(rows)
