@@ -117,7 +117,8 @@ def compare_saved_models(
     twice per model. Shorter vectors are padded with zeros, which lets one expression score every rank.
     """
     settings = ["model_rank", "num_iter", "reg_lambda"]
-    width = max(models.agg(F.max("model_rank")).first()[0] or 1, 1)
+    n_models, highest_rank = models.agg(F.count("*"), F.max("model_rank")).first()
+    width = max(highest_rank or 1, 1)
 
     def vectors_by_model(factors: DataFrame, key: str, name: str) -> DataFrame:
         ranked = lookup(factor_rows(factors), models.select("model_name", "model_rank"), "model_name")
@@ -128,7 +129,7 @@ def compare_saved_models(
 
     users = vectors_by_model(user_factors, "user_id", "users")
     movies = materialize(vectors_by_model(movie_factors, "movie_id", "movies"))
-    rows = stored_ratings_with(documents, users, movies, "inner")
+    rows = stored_ratings_with(documents, users, movies, "inner", width=n_models * width)
     rows = rows.select("rating", "movies", F.explode("users").alias("model_name", "user"))
     rows = rows.withColumn("movie", F.try_element_at("movies", F.col("model_name")))
     errors = errors_by(rows.withColumn("prediction", dot("user", "movie", width)), "model_name")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot, is_sound
+from matinee.limits import BROADCAST_NUMBERS
 from matinee.operators.joins import Salting, hashed, lookup, lookup_long_tail
 from matinee.operators.ratings import Audience, listed_movies, ratings, restrict_to
 
@@ -32,7 +33,7 @@ class FactorModel:
 
     def predict_stored(self, documents: DataFrame, *carried: str) -> DataFrame:
         """Like `predict`, for the `ratings` in user documents."""
-        rows = stored_ratings_with(documents, *self._vectors(), "left", *carried)
+        rows = stored_ratings_with(documents, *self._vectors(), "left", *carried, width=self.rank)
         return self._scored(rows, ["user_id", "position", "movie_id", "rating", *carried])
 
     def count_stored(self, documents: DataFrame) -> dict[str, int]:
@@ -59,18 +60,20 @@ def lookup_both(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str)
 
 
 def stored_ratings_with(
-    documents: DataFrame, users: DataFrame, movies: DataFrame, how: str, *carried: str
+    documents: DataFrame, users: DataFrame, movies: DataFrame, how: str, *carried: str, width: int
 ) -> DataFrame:
     """Like `lookup_both`, for the `ratings` in user documents.
 
     The user's row is joined while the ratings are still nested, in two plain arrays, which is their smaller form.
-    Only those of rare movies are shuffled one by one.
+    Only those of rare movies are shuffled one by one. A movie's row holds up to ``width`` numbers, which decides how
+    many of the much rated ones fit a broadcast.
     """
     plain = documents.select("_id", *carried, "movies.movieid", "movies.rating")
     attached = plain.join(hashed(users.withColumnRenamed("user_id", "_id")), "_id", how)
     attached = attached.withColumn("movies", F.arrays_zip("movieid", "rating"))
     rated = ratings(attached, *carried, *users.drop("user_id").columns)
-    return lookup_long_tail(rated, movies, "movie_id", how, listed_movies(documents), owner="user_id")
+    room = BROADCAST_NUMBERS.of(documents.sparkSession) // max(width, 1)
+    return lookup_long_tail(rated, movies, "movie_id", how, listed_movies(documents), owner="user_id", max_common=room)
 
 
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:

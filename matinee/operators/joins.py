@@ -178,6 +178,7 @@ def lookup_long_tail(
     *,
     partitions: int | None = None,
     owner: str | None = None,
+    max_common: int = _MAX_COMMON_KEYS,
 ) -> DataFrame:
     """Like `lookup`, for ``facts`` without null keys that are cheaper to compute twice than to shuffle.
 
@@ -185,11 +186,12 @@ def lookup_long_tail(
     shuffled, and it has no hot key. ``keys`` is a cheap table with the keys of ``facts``. A sample of it is enough,
     since it only decides where rows are joined and never which. With ``partitions``, at least so many tasks join
     the tail. Where the keys are whole numbers and consecutive rows repeat wide columns, name their ``owner`` instead.
+    Common keys beyond ``max_common`` are joined with the tail.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     seen = keys.select(key).sample(_PROBE_SHARE, seed=0).groupBy(key).count().where(F.col("count") >= _MIN_SIGHTINGS)
-    common = F.broadcast(materialize(seen.orderBy(F.desc("count"), key).limit(_MAX_COMMON_KEYS).select(key)))
+    common = F.broadcast(materialize(seen.orderBy(F.desc("count"), key).limit(max_common).select(key)))
     common_rows = F.broadcast(dimension.join(common, key, "left_semi"))
     head = facts.join(common, key, "left_semi").join(common_rows, key, how)
     tail = facts.join(common, key, "left_anti")

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.operators import factors, joins, tastes
 from matinee.plans import evaluation, insights
 from tests.compare import assert_rows, plan_of
@@ -80,7 +81,7 @@ def test_the_vectors_of_a_user_go_to_few_tasks_however_many_rare_movies_they_rat
     listed = "transform(sequence(0L, 59L), movie -> named_struct('movieid', movie, 'rating', 3)) AS movies"
     documents = spark.range(20).selectExpr("id AS _id", listed)
     users, movies = vector_table(spark, "user", 20), vector_table(spark, "movie", 50)
-    rows = factors.stored_ratings_with(documents, users, movies, how)
+    rows = factors.stored_ratings_with(documents, users, movies, how, width=1)
     assert not re.search(r"Exchange hashpartitioning\(movie_id", plan_of(rows))
     found = rows.withColumn("task", F.spark_partition_id()).collect()
     assert len({(row.user_id, row.task) for row in found}) == 20 * 2
@@ -89,6 +90,21 @@ def test_the_vectors_of_a_user_go_to_few_tasks_however_many_rare_movies_they_rat
     ]
 
 
+@pytest.mark.parametrize(("numbers", "in_place"), [(limits.BROADCAST_NUMBERS.default, 25_000), (100, 100)])
+def test_as_many_hits_stay_in_place_as_fit_a_broadcast(spark, configure, monkeypatch, numbers, in_place):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(limits.BROADCAST_NUMBERS.setting, numbers)
+    monkeypatch.setattr(joins, "_PROBE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "_MIN_SIGHTINGS", 1)
+    listed = "transform(sequence(0L, 24999L), movie -> named_struct('movieid', movie, 'rating', 3)) AS movies"
+    users = vector_table(spark, "user", 2).toDF("user_id", "features")
+    model = factors.FactorModel(users, vector_table(spark, "movie", 25_000).toDF("movie_id", "features"), 1)
+    with patch.object(joins, "_join_in_shards", wraps=joins._join_in_shards) as join_tail:
+        rows = model.predict_stored(spark.range(1, 2).selectExpr("id AS _id", listed))
+    assert join_tail.call_args.args[0].count() == 25_000 - in_place
+    assert sorted(rows.select("movie_id", "prediction").collect()) == [(movie, movie) for movie in range(25_000)]
+
+
 def partitions_by_user(rows):
     [count] = re.findall(r"hashpartitioning\(user_id#.*?(\d+)\)", plan_of(rows))
     return int(count)
