@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from statistics import mean
 from unittest.mock import patch
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -19,7 +18,6 @@ from matinee.plans import recommendations, training
 from matinee.session import small_table
 from matinee.sources.collections import read_collection
 from matinee.sources.models import ModelRegistry, ModelStore
-from matinee.sources.scratch import shared_folder
 from tests import brute_force
 from tests.brute_force import bucket, errors, root_mean_square, swapped
 from tests.compare import assert_rows, plan_of, rows_of
@@ -140,11 +138,11 @@ def test_a_fit_leaves_no_shuffle_files_behind(spark):
 
 
 @pytest.fixture
-def scratch_tables(spark):
+def scratch_tables(monkeypatch, tmp_path_factory):
     """Counts the intermediate tables that the test has made and that are still on disk."""
-    folder = Path(urlparse(shared_folder(spark)).path)
-    earlier = set(folder.rglob("_SUCCESS"))
-    return lambda: len(set(folder.rglob("_SUCCESS")) - earlier)
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("matinee.sources.scratch.shared_folder", lambda _: str(folder))
+    return lambda: len(list(folder.rglob("_SUCCESS")))
 
 
 def test_more_iterations_take_no_more_room(spark, scratch_tables):
