@@ -13,7 +13,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# The most 8-byte numbers of candidate vectors that a search broadcasts; the rest is shuffled.
+# The most 8-byte numbers of vectors that a search, or a join to the hit movies, broadcasts; the rest is shuffled.
 BROADCAST_NUMBERS = Limit("spark.matinee.broadcastNumbers", 8_000_000)
 
 # The 8-byte numbers that one in-memory block of work is sized for; larger groups are split.
